@@ -1,0 +1,43 @@
+"""Changes that rewrite only some partitions of a stored table."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+
+from tillhouse.operators.joins import lookup_join
+from tillhouse.storage.warehouse import Append, Warehouse
+
+
+def partitions_holding(warehouse: Warehouse, table: str, keys: DataFrame, partition: Column) -> set[str]:
+    """The partitions with a row for any of ``keys``. Reads only the key and partition columns."""
+    (key,) = keys.columns
+    holding = lookup_join(warehouse.read(table), keys, key, "left_semi")
+    return {row.label for row in holding.select(partition.alias("label")).distinct().collect()}
+
+
+def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, partition: Column) -> Append:
+    """The change that removes all stored rows of ``keys``, one column of distinct values, and adds ``rows``.
+
+    Partitions that lose a row are rewritten. Rows for any other partition are simply appended.
+    """
+    (key,) = keys.columns
+    touched = partitions_holding(warehouse, table, keys, partition)
+    if touched:
+        rows = lookup_join(warehouse.read(table, touched), keys, key, "left_anti").unionByName(rows)
+    return Append(table, rows, partition, dropping=touched)
+
+
+def append_compacting(
+    warehouse: Warehouse, table: str, rows: DataFrame, partition: Column, max_writes: int = 32
+) -> Append:
+    """The change that appends ``rows`` and merges the partitions that frequent appends have fragmented."""
+    crowded = crowded_partitions(warehouse, table, max_writes)
+    if crowded:
+        rows = warehouse.read(table, crowded).unionByName(rows)
+    return Append(table, rows, partition, dropping=crowded)
+
+
+def crowded_partitions(warehouse: Warehouse, table: str, max_writes: int) -> Collection[str]:
+    """The partitions that consist of at least ``max_writes`` separate writes."""
+    stored = warehouse.partitions(table) if table in warehouse else {}
+    return [label for label, folders in stored.items() if len(folders) >= max_writes]
