@@ -29,11 +29,6 @@ def month_of(name: str) -> Column:
     return F.trunc(date_of(name), "month")
 
 
-def year_month(moment: Column) -> Column:
-    """The month of a date or time as text, such as ``2024-12``."""
-    return F.substring_index(moment.cast("date").cast("string"), "-", 2)
-
-
 def month_number(name: str) -> Column:
     """Months counted from year 0, so that differences are calendar months."""
     return (F.year(name) * 12 + F.month(name)).cast("bigint")

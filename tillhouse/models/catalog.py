@@ -70,7 +70,7 @@ def with_ancestors(name: str) -> set[str]:
 
 def replacement(name: str, rows: DataFrame) -> Replace:
     """The change that stores ``rows`` as a model. Only the item fact is partitioned, by month."""
-    return Replace(name, rows, facts.order_month() if name == facts.ITEM_FACT else None)
+    return Replace(name, rows, facts.BY_ORDER_MONTH if name == facts.ITEM_FACT else None)
 
 
 class Models:

@@ -1,17 +1,15 @@
 """The item fact and the order fact. Revenue in both is gross: no status is filtered."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import year_month
 from tillhouse.functions.money import MONEY_TOTAL
 from tillhouse.models.intermediate import costed_items, order_lines
 from tillhouse.operators.joins import lookup_join
+from tillhouse.storage.warehouse import by_month
 
 ITEM_FACT = "fct_order_items"
-UNDATED = "undated"
+BY_ORDER_MONTH = by_month("order_date")
 
 ITEM_FACT_COLUMNS = (
     "order_item_key", "order_key", "customer_key", "product_key",
@@ -31,16 +29,6 @@ def is_cancelled() -> Column:
     return F.col("item_status").eqNullSafe("Cancelled")
 
 
-def order_month() -> Column:
-    """The partition of the stored item fact that a row belongs to, such as ``2024-12``."""
-    return F.coalesce(year_month(F.col("order_date")), F.lit(UNDATED))
-
-
-def month_label(day: date) -> str:
-    """The :func:`order_month` partition that holds a date."""
-    return day.isoformat()[:7]
-
-
 def order_fact(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Every order header with the totals of its lines, which are null for an order without items.
 

@@ -4,21 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOOKUP_KEY = "_lookup_key"
+_UNLIMITED_PARTITIONS = 2**31 - 1
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", condition: Column | None = None
-) -> DataFrame:
-    """Join possibly skewed ``rows`` to a ``lookup`` that was grouped or windowed by ``key``.
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a grouped or windowed frame for a join whose other side may have a hot key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. A grouped lookup is already partitioned by the key, gets no shuffle of its own, and
-    so leaves the hot key in one task. Passing its key through a generator hides that partitioning.
-    A lookup that turns out to be small is still broadcast, after Spark has measured it.
+    shuffle. A frame grouped by the join key is already partitioned by it, gets no shuffle of its
+    own, and so leaves the hot key in one task. This coalesce merges nothing, but makes Spark forget
+    that partitioning. A frame that turns out to be small is still broadcast, once Spark has measured it.
     """
-    detached = lookup.withColumn(_LOOKUP_KEY, F.explode(F.array(key))).drop(key)
+    return lookup.coalesce(_UNLIMITED_PARTITIONS)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Join possibly skewed ``rows`` to a :func:`splittable` ``lookup``, keeping their column order."""
     matches = F.col(key) == F.col(_LOOKUP_KEY)
-    return rows.join(detached, matches if condition is None else matches & condition, how).drop(_LOOKUP_KEY)
+    if condition is not None:
+        matches &= condition
+    return rows.join(splittable(lookup.withColumnRenamed(key, _LOOKUP_KEY)), matches, how).drop(_LOOKUP_KEY)
 
 
 def join_valid_at(rows: DataFrame, versions: DataFrame, key: str, moment: str) -> DataFrame:

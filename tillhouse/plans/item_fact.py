@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.catalog import Models
-from tillhouse.models.facts import ITEM_FACT, ITEM_FACT_COLUMNS, UNDATED, month_label, order_month
+from tillhouse.models.facts import BY_ORDER_MONTH, ITEM_FACT, ITEM_FACT_COLUMNS
 from tillhouse.operators.joins import distinct_keys, lookup_join
 from tillhouse.operators.merge import collapse_by_key, newer_than_target
 from tillhouse.sources.feed import batch_numbers, sources_after
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED
-from tillhouse.storage.rewrites import partitions_holding, replace_keys
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.warehouse import Append, Change, Warehouse
+from tillhouse.storage.warehouse import UNDATED, Append, Change, Warehouse
 
 KEY = "order_item_key"
 REJECTED_ITEMS = "fct_order_items_rejected"
@@ -43,17 +42,15 @@ def load_changes(sources: Sources, warehouse: Warehouse, full_refresh: bool = Fa
     judged = collapse_by_key(candidates, [KEY])
     accepted = judged.where(~F.col("conflict")).selectExpr(*ITEM_FACT_COLUMNS)
     rejected = lookup_join(candidates, judged.where("conflict").select(KEY), KEY, "left_semi")
-    return [
-        replace_keys(warehouse, ITEM_FACT, accepted.select(KEY), accepted, order_month()),
-        _set_aside(warehouse, rejected),
-    ]
+    merge = Append(ITEM_FACT, accepted, BY_ORDER_MONTH, superseding=accepted.select(KEY))
+    return [merge, _set_aside(warehouse, rejected)]
 
 
 def _set_aside(warehouse: Warehouse, rejected: DataFrame) -> Append:
     """A rejected row can stay above the cursor for several runs, but is recorded by the first only."""
     if REJECTED_ITEMS in warehouse:
         rejected = rejected.subtract(warehouse.read(REJECTED_ITEMS))
-    return Append(REJECTED_ITEMS, rejected, order_month())
+    return Append(REJECTED_ITEMS, rejected, BY_ORDER_MONTH)
 
 
 def load_each_delivery(sources: Sources, warehouse: Warehouse) -> None:
@@ -67,16 +64,15 @@ def backfill_item_fact(sources: Sources, warehouse: Warehouse, first_day: date,
     """Make the stored item fact equal a full refresh for the order dates in an inclusive range.
 
     An item that has moved into the range loses its rows outside it. Only the months that overlap
-    the range or hold such rows are rewritten, all in one commit, so a backfill is safe to repeat.
+    the range are rewritten, all in one commit, so a backfill is safe to repeat.
     """
     if first_day > last_day:
         raise ValueError(f"The range starts on {first_day}, after its end on {last_day}")
-    in_range = F.coalesce(F.col("order_date").between(first_day, last_day), F.lit(False))
-    first_month, last_month = month_label(first_day), month_label(last_day)
+    in_range = F.col("order_date").between(first_day, last_day)
+    first_month, last_month = first_day.isoformat()[:7], last_day.isoformat()[:7]
+    months = [month for month in warehouse.partitions(ITEM_FACT) if first_month <= month <= last_month]
     with scratch_scope():
-        fresh = materialize(Models(sources)[ITEM_FACT].where(F.col("order_date").between(first_day, last_day)))
+        fresh = materialize(Models(sources)[ITEM_FACT].where(in_range))
         keys = distinct_keys(fresh, KEY)
-        months = {month for month in warehouse.partitions(ITEM_FACT) if first_month <= month <= last_month}
-        months |= partitions_holding(warehouse, ITEM_FACT, keys, order_month())
         kept = lookup_join(warehouse.read(ITEM_FACT, months).where(~in_range), keys, KEY, "left_anti")
-        warehouse.commit(Append(ITEM_FACT, kept.unionByName(fresh), order_month(), dropping=months))
+        warehouse.commit(Append(ITEM_FACT, kept.unionByName(fresh), BY_ORDER_MONTH, dropping=months, superseding=keys))

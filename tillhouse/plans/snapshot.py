@@ -10,12 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_of, naive_utc, utc_time
+from tillhouse.functions.dates import naive_utc, utc_time
 from tillhouse.operators.history import History, sightings, versions
 from tillhouse.operators.joins import distinct_keys, lookup_join
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Append, Change, Mark, Warehouse
 
 OPEN, CLOSED = "open", "closed"
+BY_STATE = f"if(valid_to is null, '{OPEN}', '{CLOSED}')"
 
 
 class StaleRunError(ValueError):
@@ -50,13 +52,38 @@ def extract_changes(
         return []
 
     seen = sightings(extracts, history)
-    open_versions = warehouse.read(history.table, [OPEN]) if history.table in warehouse else None
-    advanced = versions(seen, history, open_versions, run_times)
+    return _advance(warehouse, history, seen, _conflicting_rows(extracts, seen, history), run_times)
+
+
+def snapshot_each_extract(warehouse: Warehouse, history: History, extracts: DataFrame) -> None:
+    """Catch a history up with an archive of staged extracts: one run for each that it hasn't seen.
+
+    The archive is split by extract once, so that a run reads nothing but its own.
+    """
+    latest = latest_run(warehouse, history)
+    if latest is not None:
+        extracts = extracts.where(F.col("extracted_at") > utc_time(latest))
+    with scratch_scope():
+        seen = materialize(sightings(extracts, history), partition_by="extracted_at")
+        rejected = materialize(_conflicting_rows(extracts, seen, history))
+        for run_at in extract_times(seen):
+            in_run = F.col("extracted_at") == utc_time(run_at)
+            warehouse.commit(*_advance(warehouse, history, seen.where(in_run), rejected.where(in_run), [run_at]))
+
+
+def _conflicting_rows(extracts: DataFrame, seen: DataFrame, history: History) -> DataFrame:
     conflicts = seen.where("conflict").select(history.key, F.col("extracted_at").alias("conflict_at"))
-    rejected = lookup_join(extracts, conflicts, history.key, "left_semi", F.col("extracted_at") == F.col("conflict_at"))
+    rows = extracts.select(history.key, *history.columns, "extracted_at")
+    return lookup_join(rows, conflicts, history.key, "left_semi", F.col("extracted_at") == F.col("conflict_at"))
+
+
+def _advance(
+    warehouse: Warehouse, history: History, seen: DataFrame, rejected: DataFrame, run_times: Sequence[datetime]
+) -> list[Change]:
+    open_versions = warehouse.read(history.table, [OPEN]) if history.table in warehouse else None
     return [
-        Append(history.table, advanced, F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED), dropping=[OPEN]),
-        Append(f"{history.table}_rejected", rejected, date_of("extracted_at").cast("string")),
+        Append(history.table, versions(seen, history, open_versions, run_times), BY_STATE, dropping=[OPEN]),
+        Append(f"{history.table}_rejected", rejected),
         Mark(f"{history.table}.run_at", max(run_times).isoformat()),
     ]
 
@@ -76,12 +103,3 @@ def read_history(warehouse: Warehouse, history: History, extracts: DataFrame) ->
     if history.table in warehouse:
         return warehouse.read(history.table)
     return versions(sightings(extracts.where(F.lit(False)), history), history)
-
-
-def snapshot_each_extract(warehouse: Warehouse, history: History, extracts: DataFrame) -> None:
-    """Catch a history up with an archive of staged extracts: one run for each that it hasn't seen."""
-    latest = latest_run(warehouse, history) or datetime.min
-    for run_at in extract_times(extracts):
-        if run_at > latest:
-            extract = extracts.where(F.col("extracted_at") == utc_time(run_at))
-            warehouse.commit(*extract_changes(warehouse, history, extract, [run_at]))

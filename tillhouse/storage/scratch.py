@@ -37,11 +37,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.location
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and read the written result back, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 

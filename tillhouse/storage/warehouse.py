@@ -11,41 +11,56 @@ An environment takes one writing process at a time.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 from threading import RLock
-from typing import Any
+from typing import Any, TypedDict
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tillhouse.operators.frames import small_frame
+from tillhouse.operators.joins import splittable
 from tillhouse.session import SKEW_SETTINGS, apply_defaults, in_parallel
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
 
-UNPARTITIONED = "all"
+# A partition made of this many writes has all but its first merged into the next one.
+MAX_WRITES = 32
+
+UNDATED = "undated"
+
+_WHOLE = "all"
+_SUPERSEDED = "__superseded"
+_WRITTEN_IN = "_written_in"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table. ``partition`` labels each row with a short plain name."""
+    """Make ``rows`` the whole table. ``partition`` is an SQL expression that labels each row."""
 
     table: str
     rows: DataFrame
-    partition: Column | None = None
+    partition: str | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table, in place of the partitions named in ``dropping``."""
+    """Add ``rows`` to a table, in place of the partitions in ``dropping`` and the keys in ``superseding``.
+
+    ``superseding`` is one key column of distinct values, and makes this a merge. A few corrections
+    can touch every partition, so the old rows are not rewritten. Their keys are noted instead, and
+    readers skip them until the table is compacted.
+    """
 
     table: str
     rows: DataFrame
-    partition: Column | None = None
+    partition: str | None = None
     dropping: Collection[str] = ()
+    superseding: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -63,6 +78,12 @@ class MissingTableError(LookupError):
     """The environment holds no table of that name."""
 
 
+class _Table(TypedDict):
+    schema: dict
+    partition: str | None
+    folders: dict[str, list[str]]
+
+
 class Warehouse:
     """Reads and commits the tables under ``root/environment``."""
 
@@ -83,7 +104,7 @@ class Warehouse:
         return table in self._current()["tables"]
 
     def tables(self) -> list[str]:
-        return sorted(self._current()["tables"])
+        return sorted(name for name in self._current()["tables"] if not name.endswith(_SUPERSEDED))
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The last committed value of a :class:`Mark`."""
@@ -91,55 +112,116 @@ class Warehouse:
 
     def partitions(self, table: str) -> dict[str, list[str]]:
         """The table's partition labels, each with its folders below :attr:`location`."""
-        return self._entry(table)["partitions"]
+        return self._tables_with(table)[table]["folders"]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as committed now, or just some of its partitions. Later commits don't affect it."""
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
-        folders = [
-            f"{self.location}/{folder}"
-            for label, folders in entry["partitions"].items()
-            if partitions is None or label in partitions
-            for folder in folders
-        ]
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        tables = self._tables_with(table)
+        rows = self._scan(tables[table], _folders(tables[table], partitions))
+        superseded = tables.get(table + _SUPERSEDED)
+        if superseded and superseded["folders"]:
+            keys = self._scan(superseded, _folders(superseded))
+            is_outdated = F.col(keys.columns[0]).eqNullSafe(F.col("_key")) & (F.col(_WRITTEN_IN) < F.col("_since"))
+            rows = rows.join(keys.toDF("_key", "_since"), is_outdated, "left_anti")
+        return rows.drop(_WRITTEN_IN)
 
     def commit(self, *changes: Change) -> None:
         """Write the changes' rows side by side, then make all of them visible at once."""
         if not changes:
             return
         writes = [change for change in changes if not isinstance(change, Mark)]
-        written = in_parallel(self.spark, [partial(self._write, write) for write in writes])
-        marks = {change.name: change.value for change in changes if isinstance(change, Mark)}
+        if len({write.table for write in writes}) < len(writes):
+            raise ValueError("A commit takes one change per table")
+        merges = [w for w in writes if isinstance(w, Append) and w.superseding is not None and w.table in self]
+        writes += map(self._superseded_keys, merges)
+        started = self._current()
+        written = in_parallel(self.spark, [partial(self._write, write, started) for write in writes])
+
         with self._lock:
             before = self._current()
             tables = dict(before["tables"])
-            for write, folders in zip(writes, written):
-                tables[write.table] = _entry_after(write, folders, tables.get(write.table))
-            after = {"version": before["version"] + 1, "tables": tables, "marks": before["marks"] | marks}
+            for write, table in zip(writes, written):
+                if tables.get(write.table) != started["tables"].get(write.table):
+                    raise RuntimeError(f"Another job changed {write.table} in {self.location} meanwhile")
+                tables[write.table] = table
+                if isinstance(write, Replace):
+                    tables.pop(write.table + _SUPERSEDED, None)
+            marks = before["marks"] | {change.name: change.value for change in changes if isinstance(change, Mark)}
+            after = {"version": before["version"] + 1, "tables": tables, "marks": marks}
             self._commits.create_text(_manifest_name(after["version"]), json.dumps(after))
             self._manifest = after
 
-    def _write(self, write: Replace | Append) -> dict[str, str]:
+        for merge in merges:
+            if self._is_worn(merge.table):
+                self.compact(merge.table)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table without its superseded rows. Merges do this when a tenth of it is superseded."""
+        self.commit(Replace(table, self.read(table), self._tables_with(table)[table]["partition"]))
+
+    def unused_folders(self) -> list[str]:
+        """The writes that no table uses any longer, for a retention job to remove while nothing runs."""
+        tables = self._current()["tables"].values()
+        used = {folder.partition("/part=")[0] for table in tables for folder in _folders(table)}
+        root = Folder(self.spark, self.location)
+        found = [f"{table}/{write}" for table in root.names("[!_]*") for write in root.names(f"{table}/*")]
+        return [f"{self.location}/{folder}" for folder in found if folder not in used]
+
+    def _superseded_keys(self, merge: Append) -> Append:
+        """Only keys that are really stored get noted, so plain inserts cost readers nothing."""
+        (key,) = merge.superseding.columns
+        stored = self.read(merge.table, self.partitions(merge.table).keys() - set(merge.dropping)).select(key)
+        matched = stored.join(splittable(merge.superseding.toDF("_new")), F.col(key).eqNullSafe(F.col("_new")), "semi")
+        return Append(merge.table + _SUPERSEDED, matched.distinct(), partition=f"'{_WHOLE}'")
+
+    def _is_worn(self, table: str) -> bool:
+        """Checked every few merges only, as it takes two counts."""
+        tables = self._current()["tables"]
+        stored, superseded = tables[table], tables[table + _SUPERSEDED]
+        if len(_folders(superseded)) % 8 != 7:
+            return False
+        return self._scan(superseded, _folders(superseded)).count() * 10 >= self._scan(stored, _folders(stored)).count()
+
+    def _write(self, write: Replace | Append, manifest: dict[str, Any]) -> _Table:
+        """Write the rows to a new folder, and describe the table as it will be once that is committed."""
+        rows = write.rows.withColumn(_WRITTEN_IN, F.lit(manifest["version"]).cast("bigint"))
+        folders: dict[str, list[str]] = {}
+        stored = manifest["tables"].get(write.table)
+        if isinstance(write, Append) and stored is not None:
+            held, added = StructType.fromJson(stored["schema"]).simpleString(), write.rows.schema.simpleString()
+            if (held, stored["partition"]) != (added, write.partition):
+                raise ValueError(f"{write.table} holds {held} by {stored['partition']}, not {added} by {write.partition}")
+            for label, kept in stored["folders"].items():
+                if label not in write.dropping:
+                    folders[label] = kept[:1] if len(kept) >= MAX_WRITES else kept[:]
+            fragments = [folder for label, kept in folders.items() for folder in stored["folders"][label][len(kept) :]]
+            if fragments:
+                rows = rows.unionByName(self._scan(stored, fragments))
+
         folder = f"{write.table}/{uuid4().hex}"
         location = f"{self.location}/{folder}"
         if write.partition is None:
-            write.rows.write.parquet(location)
-            return {UNPARTITIONED: folder}
-        # Rebalancing gives small partitions one file each and spreads a huge one over many tasks.
-        labelled = write.rows.withColumn("part", write.partition).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(location)
-        names = Folder(self.spark, location).names("part=*")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
-
-    def _entry(self, table: str) -> dict[str, Any]:
+            rows.write.parquet(location)
+            folders.setdefault(_WHOLE, []).append(folder)
+        else:
+            # Rebalancing gives small partitions one file each and spreads a huge one over many tasks.
+            rows.withColumn("part", F.expr(write.partition)).hint("rebalance", "part").write.parquet(
+                location, partitionBy="part"
+            )
+            for name in Folder(self.spark, location).names("part=*"):
+                folders.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")
+        return {"schema": write.rows.schema.jsonValue(), "partition": write.partition, "folders": folders}
+
+    def _scan(self, table: _Table, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add(_WRITTEN_IN, LongType())
+        locations = [f"{self.location}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*locations) if locations else small_frame(self.spark, [], schema)
+
+    def _tables_with(self, table: str) -> dict[str, _Table]:
         tables = self._current()["tables"]
         if table not in tables:
             raise MissingTableError(f"{self.location} has no table {table}")
-        return tables[table]
+        return tables
 
     def _current(self) -> dict[str, Any]:
         with self._lock:
@@ -148,17 +230,15 @@ class Warehouse:
             return self._manifest
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+def by_month(column: str) -> str:
+    """A partition expression: the month of a date or time column, such as ``2024-12``, or ``undated``."""
+    return f"coalesce(substring_index(string(date({column})), '-', 2), '{UNDATED}')"
+
 
+def _folders(table: _Table, partitions: Collection[str] | None = None) -> list[str]:
+    labels = [label for label in table["folders"] if partitions is None or label in partitions]
+    return [folder for label in labels for folder in table["folders"][label]]
 
-def _entry_after(write: Replace | Append, written: dict[str, str], before: dict | None) -> dict[str, Any]:
-    partitions: dict[str, list[str]] = {}
-    if isinstance(write, Append) and before is not None:
-        stored, added = StructType.fromJson(before["schema"]).simpleString(), write.rows.schema.simpleString()
-        if stored != added:
-            raise ValueError(f"Cannot append {added} to {write.table}, which holds {stored}")
-        partitions = {label: kept for label, kept in before["partitions"].items() if label not in write.dropping}
-    for label, folder in written.items():
-        partitions[label] = [*partitions.get(label, []), folder]
-    return {"schema": write.rows.schema.jsonValue(), "partitions": partitions}
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -7,35 +7,30 @@ from tillhouse.functions.money import MONEY_TOTAL
 from tillhouse.models.intermediate import lifetime_measures
 from tillhouse.models.staging import stage_order_items
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import latest_per_key
+from tillhouse.operators.joins import distinct_keys
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
-from tillhouse.storage.rewrites import crowded_partitions
-from tillhouse.storage.warehouse import Append, Change, Mark, Replace, Warehouse
+from tillhouse.storage.warehouse import Append, Change, Warehouse
 from tillhouse.streaming.runner import StreamJob, first_arrivals
 
 LIFETIMES = "live_customer_lifetime"
 
 
-def customer_lifetime_job(sources: Sources, warehouse: Warehouse, max_revisions: int = 32) -> StreamJob:
-    """Store a new revision of the measures of each customer that a batch changes.
+def customer_lifetime_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
+    """Keep ``live_customer_lifetime`` equal to ``int_customer_orders`` on all items so far.
 
-    Other customers are not rewritten, except that superseded revisions are cleared out every
-    ``max_revisions`` batches. Read the result with :func:`current_lifetimes`.
+    Spark's state remembers which orders each customer has had, so an order counts once however far
+    apart its items arrive. A batch writes only the customers that it changes.
     """
-    revision_mark = f"{LIFETIMES}.revision"
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        revision = warehouse.mark(revision_mark, 0) + 1
-        changed = batch.groupBy("customer_key").agg(*lifetime_measures(F.count("new_order_key")))
+        changed = distinct_keys(batch, "customer_key")
+        measures = batch.groupBy("customer_key").agg(*lifetime_measures(F.count("new_order_key")))
         if LIFETIMES in warehouse:
-            changed = _with_earlier_measures(changed, warehouse.read(LIFETIMES))
-        changed = changed.withColumn("revision", F.lit(revision).cast("bigint"))
-        if crowded_partitions(warehouse, LIFETIMES, max_revisions):
-            write = Replace(LIFETIMES, _latest(warehouse.read(LIFETIMES).unionByName(changed)))
-        else:
-            write = Append(LIFETIMES, changed)
-        return [write, Mark(revision_mark, revision)]
+            is_changed = F.col("customer_key").eqNullSafe(F.col("changed_key"))
+            earlier = warehouse.read(LIFETIMES).join(changed.toDF("changed_key"), is_changed, "left_semi")
+            measures = _combined(union_all([earlier, measures]))
+        return [Append(LIFETIMES, measures, superseding=changed)]
 
     items = stage_order_items(sources.stream(ORDER_ITEMS))
     new_orders = first_arrivals(items.selectExpr("customer_key", "order_key as new_order_key"))
@@ -43,26 +38,11 @@ def customer_lifetime_job(sources: Sources, warehouse: Warehouse, max_revisions:
     return StreamJob(LIFETIMES, warehouse, rows, changes_of)
 
 
-def current_lifetimes(warehouse: Warehouse) -> DataFrame:
-    """One row per customer, equal to ``int_customer_orders`` on all items so far."""
-    return _latest(warehouse.read(LIFETIMES)).drop("revision")
-
-
-def _latest(revisions: DataFrame) -> DataFrame:
-    return latest_per_key(revisions, "customer_key", "revision")
-
-
-def _with_earlier_measures(added: DataFrame, revisions: DataFrame) -> DataFrame:
-    is_changed = F.col("customer_key").eqNullSafe(F.col("changed_key"))
-    earlier = _latest(revisions.join(added.selectExpr("customer_key as changed_key"), is_changed, "left_semi"))
-    return (
-        union_all([earlier, added])
-        .groupBy("customer_key")
-        .agg(
-            F.sum("lifetime_order_count").alias("lifetime_order_count"),
-            F.sum("lifetime_units").alias("lifetime_units"),
-            F.sum("lifetime_order_value").cast(MONEY_TOTAL).alias("lifetime_order_value"),
-            F.min("first_order_date").alias("first_order_date"),
-            F.max("most_recent_order_date").alias("most_recent_order_date"),
-        )
+def _combined(measures: DataFrame) -> DataFrame:
+    return measures.groupBy("customer_key").agg(
+        F.sum("lifetime_order_count").alias("lifetime_order_count"),
+        F.sum("lifetime_units").alias("lifetime_units"),
+        F.sum("lifetime_order_value").cast(MONEY_TOTAL).alias("lifetime_order_value"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("most_recent_order_date").alias("most_recent_order_date"),
     )

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_time
 from tillhouse.models.catalog import Models
-from tillhouse.models.facts import ITEM_FACT, is_cancelled, item_fact, order_month
+from tillhouse.models.facts import BY_ORDER_MONTH, ITEM_FACT, is_cancelled, item_fact
 from tillhouse.models.staging import stage_order_items
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import distinct_keys, flag_known, lookup_join
 from tillhouse.sources.feed import winning_changes
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED, ORDERS, PRODUCTS
-from tillhouse.storage.rewrites import append_compacting, partitions_holding, replace_keys
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Append, Change, Mark, Replace, Warehouse
 from tillhouse.streaming.runner import StreamJob, add_to_totals, first_arrivals
@@ -30,22 +29,22 @@ QUARANTINED_CHANGES = "item_feed_quarantine"
 VERDICT_COUNTS = "item_feed_verdicts"
 SHIPMENT_WATCH = "shipment_watch"
 NOT_YET_DUE = "not-yet-due"
+BY_ALERT = f"coalesce(alert, '{NOT_YET_DUE}')"
 
 
 def item_fact_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     """Apply inserts, updates and deletes to ``live_fct_order_items``, built from the item source at first.
 
-    It is the item fact plus each row's winning ``change_id``. A batch rewrites only the months that
-    hold one of its items.
+    It is the item fact plus each row's winning ``change_id``. A batch writes only its own items.
     """
     if LIVE_ITEM_FACT not in warehouse:
         unchanged = Models(sources)[ITEM_FACT].withColumn("change_id", F.lit(None).cast("bigint"))
-        warehouse.commit(Replace(LIVE_ITEM_FACT, unchanged, order_month()))
+        warehouse.commit(Replace(LIVE_ITEM_FACT, unchanged, BY_ORDER_MONTH))
 
     def changes_of(winners: DataFrame) -> list[Change]:
         models = Models(sources.reopened())
         rows = item_fact(winners.where("not is_deleted"), models["stg_orders"], models["stg_products"], "change_id")
-        return [replace_keys(warehouse, LIVE_ITEM_FACT, winners.select(KEY), rows, order_month())]
+        return [Append(LIVE_ITEM_FACT, rows, BY_ORDER_MONTH, superseding=winners.select(KEY))]
 
     return StreamJob(LIVE_ITEM_FACT, warehouse, stage_order_items(winning_changes(sources.stream(ITEM_FEED))), changes_of)
 
@@ -59,13 +58,13 @@ def feed_quality_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     def changes_of(rows: DataFrame) -> list[Change]:
         judged = materialize(_with_verdict(rows, sources.reopened()))
         changes = judged.where("is_first").drop("is_first")
-        is_clean, batch_no = F.col("verdict").isin("ok", "deletion"), F.col("batch_no")
+        is_clean = F.col("verdict").isin("ok", "deletion")
         counts = judged.groupBy("batch_no", "verdict").agg(
             F.count_if("is_first").alias("changes"), F.count_if(~F.col("is_first")).alias("deliveries")
         )
         return [
-            append_compacting(warehouse, CLEAN_CHANGES, changes.where(is_clean).drop("verdict"), batch_no),
-            append_compacting(warehouse, QUARANTINED_CHANGES, changes.where(~is_clean), batch_no),
+            Append(CLEAN_CHANGES, changes.where(is_clean).drop("verdict"), "batch_no"),
+            Append(QUARANTINED_CHANGES, changes.where(~is_clean), "batch_no"),
             add_to_totals(warehouse, VERDICT_COUNTS, counts, ["batch_no", "verdict"]),
         ]
 
@@ -101,24 +100,22 @@ def late_shipment_job(sources: Sources, warehouse: Warehouse, limit: timedelta =
         clock = datetime.fromisoformat(warehouse.mark(clock_mark, datetime.min.isoformat()))
         clock = max(clock, newest or clock)
 
+        changed = states.select(KEY)
         deadline = F.col("item_created_at") + limit
         at_risk = deadline.isNotNull() & (F.isnull("shipped_at") | (F.col("shipped_at") > deadline))
         watched = states.where(~F.col("is_deleted") & ~is_cancelled() & at_risk).select(
-            KEY, "order_key", "order_date", "item_created_at", deadline.alias("deadline_at"), "shipped_at"
+            KEY, "order_key", "item_created_at", deadline.alias("deadline_at"), "shipped_at"
         )
-        touched = {NOT_YET_DUE}
-        partition = F.when(F.isnull("alert"), NOT_YET_DUE).otherwise(order_month())
         if SHIPMENT_WATCH in warehouse:
-            touched |= partitions_holding(warehouse, SHIPMENT_WATCH, states.select(KEY), partition)
-            others = lookup_join(warehouse.read(SHIPMENT_WATCH, touched), states.select(KEY), KEY, "left_anti")
-            watched = watched.unionByName(others.drop("alert"))
+            waiting = lookup_join(warehouse.read(SHIPMENT_WATCH, [NOT_YET_DUE]), changed, KEY, "left_anti")
+            watched = watched.unionByName(waiting.drop("alert"))
 
         alert = F.when(F.isnotnull("shipped_at"), "shipped_late").when(utc_time(clock) > F.col("deadline_at"), "overdue")
-        write = Append(SHIPMENT_WATCH, watched.withColumn("alert", alert), partition, dropping=touched)
+        write = Append(SHIPMENT_WATCH, watched.withColumn("alert", alert), BY_ALERT, [NOT_YET_DUE], superseding=changed)
         return [write, Mark(clock_mark, clock.isoformat())]
 
     feed = stage_order_items(sources.stream(ITEM_FEED))
-    state = F.struct("order_key", "order_date", "item_created_at", "shipped_at", "item_status", "is_deleted")
+    state = F.struct("order_key", "item_created_at", "shipped_at", "item_status", "is_deleted")
     states = feed.groupBy(KEY).agg(
         F.max_by(state, "change_id").alias("state"), F.max("changed_at").alias("last_changed_at")
     )
@@ -127,4 +124,4 @@ def late_shipment_job(sources: Sources, warehouse: Warehouse, limit: timedelta =
 
 def current_alerts(warehouse: Warehouse) -> DataFrame:
     """The units that were ``shipped_late`` or are ``overdue``."""
-    return warehouse.read(SHIPMENT_WATCH, warehouse.partitions(SHIPMENT_WATCH).keys() - {NOT_YET_DUE}).drop("order_date")
+    return warehouse.read(SHIPMENT_WATCH, ["shipped_late", "overdue"])

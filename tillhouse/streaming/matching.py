@@ -8,16 +8,14 @@ reach of its own rows, and the join is an ordinary one that Spark can split.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import year_month
 from tillhouse.models.staging import stage_order_items, stage_orders
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS
-from tillhouse.storage.rewrites import append_compacting
-from tillhouse.storage.warehouse import Change, Warehouse
+from tillhouse.storage.warehouse import Append, Change, Warehouse, by_month
 from tillhouse.streaming.runner import StreamJob
 
 MATCHES = "order_item_matches"
@@ -36,18 +34,17 @@ def order_item_match_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     """Append each pair of an item and its header to ``order_item_matches`` when the second of them arrives."""
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        item_time, order_time = F.col("item_created_at"), F.col("order_created_at")
-        items = batch.where(item_time.isNotNull()).select(*ITEM_COLUMNS)
-        orders = batch.where(order_time.isNotNull()).select(*ORDER_COLUMNS)
+        items = batch.where(F.isnotnull("item_created_at")).select(*ITEM_COLUMNS)
+        orders = batch.where(F.isnotnull("order_created_at")).select(*ORDER_COLUMNS)
         matches = _matches(items, orders)
         if MATCHES in warehouse:
-            months = _months_in_reach(batch, F.coalesce(item_time, order_time))
+            months = _months_in_reach(batch)
             earlier_items, earlier_orders = warehouse.read(SEEN_ITEMS, months), warehouse.read(SEEN_ORDERS, months)
             matches = _matches(items, orders.unionByName(earlier_orders)).unionByName(_matches(earlier_items, orders))
         return [
-            append_compacting(warehouse, MATCHES, matches, year_month(item_time)),
-            append_compacting(warehouse, SEEN_ITEMS, items, year_month(item_time)),
-            append_compacting(warehouse, SEEN_ORDERS, orders, year_month(order_time)),
+            Append(MATCHES, matches, by_month("item_created_at")),
+            Append(SEEN_ITEMS, items, by_month("item_created_at")),
+            Append(SEEN_ORDERS, orders, by_month("order_created_at")),
         ]
 
     streams = [
@@ -63,7 +60,7 @@ def _matches(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(orders, "order_key").where(in_time).select(*ITEM_COLUMNS, *ORDER_COLUMNS[1:])
 
 
-def _months_in_reach(batch: DataFrame, created_at: Column) -> set[str]:
-    reach = max(EARLIEST_ITEM, LATEST_ITEM)
-    months = F.explode(F.array(year_month(created_at - reach), year_month(created_at + reach)))
-    return {month for (month,) in batch.select(months).distinct().collect()}
+def _months_in_reach(batch: DataFrame) -> set[str]:
+    created_at, reach = F.coalesce("item_created_at", "order_created_at"), max(EARLIEST_ITEM, LATEST_ITEM)
+    bounds = batch.select(F.explode(F.array(created_at - reach, created_at + reach)).alias("bound"))
+    return {month for (month,) in bounds.selectExpr(by_month("bound")).distinct().collect()}

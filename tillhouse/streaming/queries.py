@@ -57,7 +57,7 @@ def stream_hourly_revenue_closed(spark: SparkSession, source_dir: str, warehouse
 def stream_customer_lifetime(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every customer's lifetime measures, from the stream of sold units."""
     warehouse = _caught_up(customers.customer_lifetime_job, spark, source_dir, warehouse)
-    return decimals_as_doubles(customers.current_lifetimes(warehouse))
+    return decimals_as_doubles(warehouse.read(customers.LIFETIMES))
 
 
 def stream_order_item_match(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

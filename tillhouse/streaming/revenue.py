@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_of, hour_of, utc_time
+from tillhouse.functions.dates import hour_of, utc_time
 from tillhouse.functions.money import total
 from tillhouse.models.catalog import Models
-from tillhouse.models.facts import item_fact, order_month
+from tillhouse.models.facts import BY_ORDER_MONTH, item_fact
 from tillhouse.models.marts import SEGMENT, SEGMENT_METRICS, with_segment
 from tillhouse.models.metrics import measures_for, metric
 from tillhouse.models.staging import stage_order_items
@@ -16,9 +16,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
-from tillhouse.storage.rewrites import append_compacting
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import Change, Mark, Replace, Warehouse
+from tillhouse.storage.warehouse import Append, Change, Mark, Replace, Warehouse
 from tillhouse.streaming.runner import StreamJob, add_to_totals, first_arrivals, stored_plus
 
 SEGMENT_REVENUE = "live_revenue_by_segment"
@@ -48,7 +47,7 @@ def segment_revenue_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
             new_orders = new_orders.join(counted, ["order_key", "segment"], "left_anti")
         added = union_all([orders.select(*SEGMENT, *amounts), new_orders.selectExpr("segment.*", "1L as order_count")])
         mart = stored_plus(warehouse, SEGMENT_REVENUE, added, SEGMENT).select(*SEGMENT, *map(metric, SEGMENT_METRICS))
-        return [Replace(SEGMENT_REVENUE, mart), append_compacting(warehouse, COUNTED_ORDERS, new_orders, order_month())]
+        return [Replace(SEGMENT_REVENUE, mart), Append(COUNTED_ORDERS, new_orders, BY_ORDER_MONTH)]
 
     return StreamJob(SEGMENT_REVENUE, warehouse, stage_order_items(sources.stream(ORDER_ITEMS)), changes_of)
 
@@ -93,9 +92,9 @@ def hourly_revenue_job(sources: Sources, warehouse: Warehouse, wait: timedelta =
         hours = stored_plus(warehouse, OPEN_HOURS, _per_hour(items.where(in_time)), ["hour_start"])
         closes = F.col("hour_start") < utc_time(closed_until)
         return [
-            append_compacting(warehouse, CLOSED_HOURS, hours.where(closes), F.year(date_of("hour_start"))),
+            Append(CLOSED_HOURS, hours.where(closes), "year(date(hour_start))"),
             Replace(OPEN_HOURS, hours.where(~closes)),
-            append_compacting(warehouse, LATE_ITEMS, items.where(~in_time), order_month()),
+            Append(LATE_ITEMS, items.where(~in_time), BY_ORDER_MONTH),
             Mark(closing_mark, closed_until.isoformat()),
         ]
 

@@ -51,7 +51,7 @@ class StreamJob:
         with scratch_scope():
             # Evaluating the batch exactly once advances Spark's state, also on a repeat. Reading it
             # back outside the stream's session restores adaptive execution, and with it skew handling.
-            rows = materialize(batch, self.warehouse.spark)
+            rows = materialize(batch, spark=self.warehouse.spark)
             if batch_id > self.warehouse.mark(progress, -1):
                 self.warehouse.commit(*self.changes_of(rows), Mark(progress, batch_id))
 
