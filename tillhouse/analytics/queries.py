@@ -1,7 +1,7 @@
 """Ready-made reports on the raw tables in ``source_dir``.
 
-They derive the models they need on the fly. To report on a built warehouse instead, pass its
-stored tables to the functions that these call.
+Given a ``warehouse``, a report reads the facts and dimensions stored there. Whatever isn't stored
+is derived from the sources on the fly.
 """
 
 from collections.abc import Mapping
@@ -23,48 +23,55 @@ from tillhouse.storage.warehouse import Replace, Warehouse
 YEAR_END = date(2025, 1, 1)
 
 
-def governed_metrics_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def governed_metrics_cube(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Revenue, margin and average order value at every combination of month, channel, country and department."""
-    models = _models(spark, source_dir)
+    models = _models(spark, source_dir, warehouse)
     facts = with_segment(models["fct_order_items"], models["dim_customers"]).withColumn("month", month_of("order_date"))
     return decimals_as_doubles(semantic.metrics_cube(facts, ("month", "traffic_source", "country", "department")))
 
 
 def governed_metric_requests(
-    spark: SparkSession, source_dir: str, requests: Mapping[str, semantic.MetricRequest] = semantic.STANDING_REQUESTS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    requests: Mapping[str, semantic.MetricRequest] = semantic.STANDING_REQUESTS,
 ) -> DataFrame:
     """The answers to named metric requests, one row per period, slice and metric."""
-    return semantic.answer_all(_models(spark, source_dir), requests)
+    return semantic.answer_all(_models(spark, source_dir, warehouse), requests)
 
 
-def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Gap-free daily orders, units and revenue, with trailing and year-to-date totals."""
-    return decimals_as_doubles(revenue.daily_trend(_facts(spark, source_dir)))
+    return decimals_as_doubles(revenue.daily_trend(_facts(spark, source_dir, warehouse)))
 
 
-def monthly_category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_category_growth(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each category's monthly revenue against the month before, the year before and its department."""
-    return decimals_as_doubles(revenue.category_growth(_facts(spark, source_dir)))
+    return decimals_as_doubles(revenue.category_growth(_facts(spark, source_dir, warehouse)))
 
 
-def net_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+def net_revenue_bridge(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """From the marts' gross revenue to net revenue, by taking out cancelled and returned units."""
-    return decimals_as_doubles(revenue.gross_to_net(_facts(spark, source_dir)))
+    return decimals_as_doubles(revenue.gross_to_net(_facts(spark, source_dir, warehouse)))
 
 
-def price_volume_bridge(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+def price_volume_bridge(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, year: int = 2024
+) -> DataFrame:
     """Each category's revenue change on the year before, as volume, price, new and lost products."""
-    return decimals_as_doubles(revenue.price_volume_effects(_facts(spark, source_dir), year - 1, year))
+    return decimals_as_doubles(revenue.price_volume_effects(_facts(spark, source_dir, warehouse), year - 1, year))
 
 
-def top_products_per_category(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+def top_products_per_category(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, count: int = 10
+) -> DataFrame:
     """The best-selling products by revenue within each department and category."""
-    return decimals_as_doubles(products.best_sellers(_facts(spark, source_dir), count))
+    return decimals_as_doubles(products.best_sellers(_facts(spark, source_dir, warehouse), count))
 
 
-def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every product as class A, B or C, by cumulative share of revenue."""
-    return decimals_as_doubles(products.abc_classes(_facts(spark, source_dir)))
+    return decimals_as_doubles(products.abc_classes(_facts(spark, source_dir, warehouse)))
 
 
 def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,9 +81,9 @@ def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return decimals_as_doubles(pricing.sales_with_versions(models["stg_order_items"], history))
 
 
-def margin_at_historic_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+def margin_at_historic_cost(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Monthly margin with the cost in force at each sale, and how far today's cost distorts it."""
-    models = _models(spark, source_dir)
+    models = _models(spark, source_dir, warehouse)
     extracts = stage_products(models[PRODUCT_EXTRACTS])
     return decimals_as_doubles(pricing.restate_margin(models["fct_order_items"], extracts))
 
@@ -98,9 +105,9 @@ def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.copurchase_rank(_models(spark, source_dir)["stg_order_items"])
 
 
-def frequent_category_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+def frequent_category_sets(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """All sets of categories that are often bought in one order."""
-    return baskets.category_sets(_facts(spark, source_dir))
+    return baskets.category_sets(_facts(spark, source_dir, warehouse))
 
 
 def double_submitted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,30 +115,32 @@ def double_submitted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.resubmitted_orders(_models(spark, source_dir)["stg_order_items"])
 
 
-def customer_rfm_scores(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, as_of: date = YEAR_END
+) -> DataFrame:
     """Every buying customer scored from 1 to 5 on recency, order frequency and spend."""
-    return decimals_as_doubles(customers.rfm_scores(_facts(spark, source_dir), as_of))
+    return decimals_as_doubles(customers.rfm_scores(_facts(spark, source_dir, warehouse), as_of))
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each first-purchase cohort month by month: who buys again and how much value builds up."""
-    return decimals_as_doubles(customers.cohorts(_facts(spark, source_dir)))
+    return decimals_as_doubles(customers.cohorts(_facts(spark, source_dir, warehouse)))
 
 
-def channel_conversion_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def channel_conversion_value(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How many sign-ups of each channel buy within 30 days, and what they spend within 90."""
-    models = _models(spark, source_dir)
+    models = _models(spark, source_dir, warehouse)
     return decimals_as_doubles(customers.signup_conversion(models["fct_order_items"], models["dim_customers"]))
 
 
-def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_order_sequence(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each customer's orders numbered in time, with the gap since the last and running lifetime value."""
-    return decimals_as_doubles(customers.order_sequence(_facts(spark, source_dir)))
+    return decimals_as_doubles(customers.order_sequence(_facts(spark, source_dir, warehouse)))
 
 
-def customer_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_growth_accounting(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each month's new, retained, reactivated and lapsed buyers, and new against returning revenue."""
-    return decimals_as_doubles(customers.growth_accounting(_facts(spark, source_dir)))
+    return decimals_as_doubles(customers.growth_accounting(_facts(spark, source_dir, warehouse)))
 
 
 def rolling_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,24 +153,26 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity.persons(Sources(spark, source_dir).with_undeclared(USERS))
 
 
-def fulfillment_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def fulfillment_lead_times(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Exact median and 90th-percentile times to ship and to deliver, per center and month."""
-    return fulfillment.lead_times(_facts(spark, source_dir))
+    return fulfillment.lead_times(_facts(spark, source_dir, warehouse))
 
 
-def unshipped_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def unshipped_backlog_daily(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each center's end-of-day backlog of ordered but unshipped units."""
-    return decimals_as_doubles(fulfillment.daily_backlog(_facts(spark, source_dir)))
+    return decimals_as_doubles(fulfillment.daily_backlog(_facts(spark, source_dir, warehouse)))
 
 
-def return_lag_curve(spark: SparkSession, source_dir: str, observed_until: date = YEAR_END) -> DataFrame:
+def return_lag_curve(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, observed_until: date = YEAR_END
+) -> DataFrame:
     """Each category's cumulative return rate by days since delivery, allowing for recent units."""
-    return fulfillment.return_curve(_facts(spark, source_dir), observed_until)
+    return fulfillment.return_curve(_facts(spark, source_dir, warehouse), observed_until)
 
 
-def shipping_distance_by_center(spark: SparkSession, source_dir: str) -> DataFrame:
+def shipping_distance_by_center(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How far each center ships, against the distance from each customer's nearest center."""
-    models = _models(spark, source_dir)
+    models = _models(spark, source_dir, warehouse)
     users = models.sources.with_undeclared(USERS)
     return fulfillment.shipping_distances(models["fct_order_items"], users, models["dim_distribution_centers"])
 
@@ -169,13 +180,13 @@ def shipping_distance_by_center(spark: SparkSession, source_dir: str) -> DataFra
 def approx_distinct_buyers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one sketch of buyers per month and category, and estimate every level from those alone."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse.commit(Replace("buyer_sketches", sketches.buyer_sketches(_facts(spark, source_dir))))
+    warehouse.commit(Replace("buyer_sketches", sketches.buyer_sketches(_facts(spark, source_dir, warehouse))))
     return sketches.distinct_buyers(warehouse.read("buyer_sketches"))
 
 
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimated monthly order value quantiles, which the mart's average hides."""
-    return sketches.order_value_quantiles(_models(spark, source_dir)["fct_orders"])
+    return sketches.order_value_quantiles(_models(spark, source_dir, warehouse)["fct_orders"])
 
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,14 +194,16 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.heavy_keys(Sources(spark, source_dir).table(ORDER_ITEMS), ("user_id", "product_id", "order_id"))
 
 
-def approx_category_buyer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_category_buyer_overlap(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimated shared customers of each pair of categories, for cross-selling."""
-    return sketches.buyer_overlap(_facts(spark, source_dir))
+    return sketches.buyer_overlap(_facts(spark, source_dir, warehouse))
 
 
-def _models(spark: SparkSession, source_dir: str) -> Models:
-    return Models(Sources(spark, source_dir))
+def _models(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> Models:
+    return Models(Sources(spark, source_dir), warehouse)
 
 
-def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models(spark, source_dir)["fct_order_items"]
+def _facts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _models(spark, source_dir, warehouse)["fct_order_items"]

@@ -1,6 +1,7 @@
 """Each model, trained and applied on the raw tables in ``source_dir``.
 
 Where the outcome is known by now it is returned beside the prediction, so a run is also a backtest.
+Given a ``warehouse``, a model reads the item fact stored there instead of deriving it.
 """
 
 from datetime import date, datetime
@@ -22,43 +23,58 @@ from tillhouse.models.catalog import Models
 from tillhouse.models.facts import ITEM_FACT
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import USERS
+from tillhouse.storage.warehouse import Warehouse
 
 
-def return_risk_model(spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2024, 7, 1)) -> DataFrame:
+def return_risk_model(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, cutoff: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
     """The probability that each unit sold from ``cutoff`` on is returned."""
-    models = Models(Sources(spark, source_dir))
+    models = Models(Sources(spark, source_dir), warehouse)
     return return_risk(models[ITEM_FACT], models["stg_products"], models["stg_customers"], cutoff)
 
 
-def delivery_time_model(spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2024, 7, 1)) -> DataFrame:
+def delivery_time_model(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, cutoff: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
     """The hours that each unit sold from ``cutoff`` on takes to reach its customer."""
-    models = Models(Sources(spark, source_dir))
+    models = Models(Sources(spark, source_dir), warehouse)
     users = models.sources.with_undeclared(USERS)
     return delivery_hours(models[ITEM_FACT], users, models["stg_distribution_centers"], cutoff)
 
 
 def repeat_purchase_model(
-    spark: SparkSession, source_dir: str, cutoff: date = date(2024, 10, 1), horizon_days: int = 92
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = date(2024, 10, 1),
+    horizon_days: int = 92,
 ) -> DataFrame:
     """The probability that each existing customer buys again in the quarter from ``cutoff`` on."""
-    return repeat_purchase(Models(Sources(spark, source_dir))[ITEM_FACT], cutoff, horizon_days)
+    return repeat_purchase(Models(Sources(spark, source_dir), warehouse)[ITEM_FACT], cutoff, horizon_days)
 
 
-def customer_value_segments(spark: SparkSession, source_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
+def customer_value_segments(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, as_of: date = date(2025, 1, 1)
+) -> DataFrame:
     """Buying customers in five segments by recency, order frequency and spend."""
-    profiles = purchase_profiles(Models(Sources(spark, source_dir))[ITEM_FACT], as_of)
+    profiles = purchase_profiles(Models(Sources(spark, source_dir), warehouse)[ITEM_FACT], as_of)
     return decimals_as_doubles(value_segments(profiles))
 
 
-def product_recommendations(spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2024, 10, 1)) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2024, 10, 1)
+) -> DataFrame:
     """Ten products that each customer hasn't bought, learned from everyone's purchases before ``cutoff``."""
     items = Models(Sources(spark, source_dir))["stg_order_items"]
     return recommend(items.where(F.col("item_created_at") < utc_time(cutoff)))
 
 
-def category_demand_forecast(spark: SparkSession, source_dir: str, first_day: date = date(2024, 10, 1)) -> DataFrame:
+def category_demand_forecast(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, first_day: date = date(2024, 10, 1)
+) -> DataFrame:
     """Each category's daily units for the four weeks from ``first_day`` on."""
-    return forecast_units(Models(Sources(spark, source_dir))[ITEM_FACT], first_day)
+    return forecast_units(Models(Sources(spark, source_dir), warehouse)[ITEM_FACT], first_day)
 
 
 def product_category_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
