@@ -32,8 +32,10 @@ def land(folder, table: str, rows: list[dict]) -> None:
     schema = pyarrow.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
-    path = files / f"part-{len(list(files.iterdir())):03}.parquet"
-    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(parsed, schema), path)
+    name = f"part-{len(list(files.iterdir())):03}.parquet"
+    # Hidden until complete, in case a stream is watching the folder.
+    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(parsed, schema), files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def write(folder, **tables: list[dict]) -> str:

@@ -1,21 +1,26 @@
 """Every query that has an SQL statement returns what DuckDB makes of that statement."""
 
+import inspect
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from tests.support import assert_matches_sql
+from tillhouse.session import in_parallel
 from tillhouse.statements import statement, statement_files
 
-MODULES = {name: import_module(f"tillhouse.{path.parts[-3]}.queries") for name, path in statement_files().items()}
-STATED = sorted(name for name, module in MODULES.items() if name in vars(module) and callable(vars(module)[name]))
+STATED = [
+    query
+    for name, path in sorted(statement_files().items())
+    for module in [import_module(f"tillhouse.{path.parts[-3]}.queries")]
+    if inspect.isfunction(query := getattr(module, name, None)) and query.__module__ == module.__name__
+]
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
-def source_dir(request, data_dir, messy_dir, empty_dir):
-    return {"sample": data_dir("0.001"), "messy": messy_dir, "empty": empty_dir}[request.param]
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(spark, data_dir, messy_dir, empty_dir, query):
+    def check(source_dir):
+        assert_matches_sql(query(spark, source_dir), source_dir, statement(query.__name__))
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, source_dir, name):
-    assert_matches_sql(getattr(MODULES[name], name)(spark, source_dir), source_dir, statement(name))
+    in_parallel(spark, [partial(check, source_dir) for source_dir in (data_dir("0.001"), messy_dir, empty_dir)])

@@ -22,6 +22,10 @@ totals AS (
         count(DISTINCT customer_key) AS customer_count, sum(sale_price) AS revenue, sum(gross_margin) AS margin,
         ((20000 * count(*) FILTER (is_returned) + count(*)) // (2 * count(*))) / 10000 AS return_rate
     FROM sliced GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'company_totals' AS request, '{}' AS slice, 0 AS order_count,
+        ['order_count', 'total_revenue', 'avg_order_value', 'gross_margin_pct'] AS metrics
+    WHERE NOT EXISTS (FROM facts)
 )
 SELECT request, period, slice, metric, value
 FROM {metrics_of_totals} UNPIVOT INCLUDE NULLS (value FOR metric IN (

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models import dimensions, facts, intermediate, marts, staging
+from tillhouse.session import in_parallel
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import CENTERS, DECLARED, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 from tillhouse.storage.warehouse import Replace, Warehouse
@@ -90,7 +93,8 @@ class Models:
     def derive(self, name: str) -> DataFrame:
         """The model computed afresh from its inputs, whether or not it is stored."""
         model = CATALOG[name]
-        return model.derive(*[self[parent] for parent in model.inputs])
+        # Opening a source costs a small job that reads its schema.
+        return model.derive(*in_parallel(self.sources.spark, [partial(getitem, self, name) for name in model.inputs]))
 
     def rebuild(self, name: str) -> Replace:
         """The change that replaces a stored model with its fresh rows."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,11 +18,20 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# No result depends on these. Recurring runs and micro-batches repeat the same plans, so generated
+# code is worth keeping, and recording a Python call site for every column slows planning down.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_changing_settings = RLock()
+
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and sizing are left to spark-submit or to ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     apply_defaults(spark, SKEW_SETTINGS)
     return spark
 
@@ -37,12 +47,13 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Like :func:`apply_defaults`, for the length of a ``with`` block."""
-    applied = apply_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    with _changing_settings:
+        applied = apply_defaults(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
