@@ -1,6 +1,7 @@
 """Helpers for comparing Spark results with DuckDB's and with plain Python values."""
 
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -60,3 +61,21 @@ def _agree(got, wanted) -> bool:
 
 def assert_matches_sql(frame: DataFrame, source_dir: str, sql: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(source_dir, sql))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. Once the frame has been collected, this is the plan that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def brute_force_page_rank(weights: dict[tuple, int], iterations: int) -> dict:
+    links = defaultdict(dict)
+    for (a, b), weight in weights.items():
+        links[a][b] = links[b][a] = weight
+    scores = dict.fromkeys(links, 1 / len(links))
+    for _ in range(iterations):
+        scores = {
+            item: 0.15 / len(links) + 0.85 * sum(scores[n] * w / sum(links[n].values()) for n, w in neighbours.items())
+            for item, neighbours in links.items()
+        }
+    return scores

@@ -1,15 +1,19 @@
 """Every query that has an SQL statement returns what DuckDB makes of that statement."""
 
 import inspect
+import re
 from functools import partial
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from tillhouse.session import in_parallel
 from tillhouse.statements import statement, statement_files
 
+# Cross joins, Python workers, and sorts or windows in a single task.
+UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort \[.*\n.*Exchange SinglePartition")
+
 STATED = [
     query
     for name, path in sorted(statement_files().items())
@@ -21,6 +25,8 @@ STATED = [
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, messy_dir, empty_dir, query):
     def check(source_dir):
-        assert_matches_sql(query(spark, source_dir), source_dir, statement(query.__name__))
+        result = query(spark, source_dir)
+        assert_matches_sql(result, source_dir, statement(query.__name__))
+        assert not UNSCALABLE_STEPS.findall(plan_of(result))
 
     in_parallel(spark, [partial(check, source_dir) for source_dir in (data_dir("0.001"), messy_dir, empty_dir)])

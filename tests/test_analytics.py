@@ -5,11 +5,9 @@ from datetime import date
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import assert_matches_sql, fetch, ordered, rows_of
-from tests.test_operators import brute_force_page_rank
+from tests.support import assert_matches_sql, brute_force_page_rank, fetch, ordered, rows_of
 from tillhouse import Models, Sources
 from tillhouse.analytics import baskets, fulfillment, identity, queries, sketches
 from tillhouse.analytics.semantic import MetricRequest, answer
@@ -20,10 +18,12 @@ from tillhouse.statements import statement
 
 
 def test_copurchase_rank_equals_twenty_plain_iterations(spark, messy_dir):
-    orders = "SELECT list(DISTINCT product_id) FROM raw_order_items WHERE product_id + order_id NOTNULL GROUP BY order_id"
+    orders = """SELECT list(DISTINCT product_id) FROM raw_order_items
+        WHERE product_id NOTNULL AND order_id NOTNULL GROUP BY order_id"""
     weights = Counter(pair for (basket,) in fetch(messy_dir, orders) for pair in combinations(sorted(basket), 2))
     ranked = queries.product_copurchase_rank(spark, messy_dir).collect()
-    assert {row.product_key: row.score for row in ranked} == pytest.approx(brute_force_page_rank(weights, 20), rel=1e-10)
+    scores = {row.product_key: row.score for row in ranked}
+    assert scores == pytest.approx(brute_force_page_rank(weights, 20), rel=1e-10)
     assert {row.product_key: row.neighbour_count for row in ranked} == Counter(p for pair in weights for p in pair)
 
 
@@ -61,12 +61,14 @@ def test_the_nearest_center_is_found_over_several_passes(spark, data_dir):
 
 def test_a_report_reads_the_stored_fact_when_given_a_warehouse(spark, sources_of, warehouse):
     load_item_fact(sources_of(**shop.clean()), warehouse)
-    assert rows_of(queries.net_revenue_bridge(spark, sources_of().location, warehouse), "net_revenue") == [(50,), (100,)]
+    bridge = queries.net_revenue_bridge(spark, sources_of().location, warehouse)
+    assert rows_of(bridge, "net_revenue") == [(50,), (100,)]
 
 
 def test_metric_requests_agree_with_the_marts_and_honour_filters(spark, messy_dir):
     models = Models(Sources(spark, messy_dir))
-    assert rows_of(answer(models, MetricRequest(SEGMENT_METRICS, SEGMENT))) == rows_of(models["mart_revenue_by_segment"])
+    segments = answer(models, MetricRequest(SEGMENT_METRICS, SEGMENT))
+    assert rows_of(segments) == rows_of(models["mart_revenue_by_segment"])
 
     filters = {"category": ["Socks", None], "brand": [None]}
     request = MetricRequest(["units_sold"], [], "day", filters, date(2024, 2, 29), date(2024, 7, 1))
@@ -75,7 +77,9 @@ def test_metric_requests_agree_with_the_marts_and_honour_filters(spark, messy_di
     assert rows_of(answer(models, request)) == ordered(fetch(messy_dir, expected))
 
 
-@pytest.mark.parametrize("arguments", [([],), (["profit"],), (["units_sold"], ["colour"]), (["units_sold"], [], "decade")])
+@pytest.mark.parametrize(
+    "arguments", [([],), (["profit"],), (["units_sold"], ["colour"]), (["units_sold"], [], "decade")]
+)
 def test_an_ungoverned_request_is_refused(sources_of, arguments):
     with pytest.raises(ValueError):
         answer(Models(sources_of()), MetricRequest(*arguments))
@@ -92,7 +96,8 @@ def test_small_sketches_are_exact_at_every_level(spark, messy_dir):
     for category, customer in fetch(messy_dir, f"SELECT category, customer_key FROM {facts}"):
         if None not in (category, customer):
             buyers[category].add(customer)
-    overlaps = [(a, b, len(buyers[a] | buyers[b]), len(buyers[a] & buyers[b])) for a, b in combinations(sorted(buyers), 2)]
+    pairs = combinations(sorted(buyers), 2)
+    overlaps = [(a, b, len(buyers[a] | buyers[b]), len(buyers[a] & buyers[b])) for a, b in pairs]
     assert rows_of(queries.approx_category_buyer_overlap(spark, messy_dir)) == overlaps
 
 

@@ -52,7 +52,8 @@ def test_return_risk_ranks_later_returns_and_is_calibrated(spark, data_dir):
 
 def test_delivery_times_beat_the_training_median(spark, data_dir):
     hours = f"""SELECT order_item_key, min(item_created_at) AS sold_at,
-        date_diff('microsecond', sold_at, min(delivered_at)) / 3.6e9 AS hours FROM {FACTS} GROUP BY 1 HAVING hours > 0"""
+        date_diff('microsecond', sold_at, min(delivered_at)) / 3.6e9 AS hours
+        FROM {FACTS} GROUP BY 1 HAVING hours > 0"""
     actual = pandas.DataFrame(fetch(data_dir("0.01"), hours), columns=["order_item_key", "sold_at", "hours"])
     scored = table(queries.delivery_time_model(spark, data_dir("0.01")))
     assert sorted(scored.order_item_key) == sorted(items_sold(data_dir("0.01"), "sold_at >= '2024-07-01'"))
@@ -122,7 +123,8 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
-    daily = f"SELECT category, order_date, count(*) FROM {FACTS} WHERE category NOTNULL AND order_date NOTNULL GROUP BY ALL"
+    daily = f"""SELECT category, order_date, count(*) FROM {FACTS}
+        WHERE category NOTNULL AND order_date NOTNULL GROUP BY ALL"""
     units = Counter({(category, day): count for category, day, count in fetch(data_dir("0.01"), daily)})
     last_week = {(c, day.weekday()): n for (c, day), n in units.items() if "2024-09-24" <= str(day) <= "2024-09-30"}
     forecast = queries.category_demand_forecast(spark, data_dir("0.01")).collect()
@@ -146,7 +148,8 @@ def test_categories_are_recovered_from_the_other_products(spark, data_dir):
 def test_a_product_never_votes_for_its_own_category(spark, sources_of):
     jeans = [shop.product(id) for id in range(10)]
     loner, blank = shop.product(10, name="Velvet Cape", category="Capes"), {"id": 11}
-    predicted = queries.product_category_imputation(spark, sources_of(raw_products=[*jeans, loner, loner, blank]).location)
+    sources = sources_of(raw_products=[*jeans, loner, loner, blank])
+    predicted = queries.product_category_imputation(spark, sources.location)
     assert rows_of(predicted, "predicted_category") == [("Jeans",)] * 12
 
 
@@ -180,6 +183,7 @@ def test_predictions_ignore_what_happens_after_the_cutoff(spark, sources_of, que
 @pytest.mark.parametrize("query", MODELS, ids=lambda query: query.__name__)
 def test_models_cope_with_next_to_no_data(spark, sources_of, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
-    items = [shop.item(1, delivered_at="2024-01-08"), shop.item(2, user_id=None, product_id=None, created_at="2024-08-01")]
+    anonymous = shop.item(2, user_id=None, product_id=None, created_at="2024-08-01")
+    items = [shop.item(1, delivered_at="2024-01-08"), anonymous]
     rows = query(spark, sources_of(**shop.clean() | {"raw_order_items": items}).location).collect()
     assert all(row[-1] is not None and row[-1] == row[-1] for row in rows)

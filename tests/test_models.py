@@ -93,9 +93,8 @@ def test_category_mart_is_a_ratio_of_sums(models):
 
 
 def test_repeated_headers_and_products_multiply_lines(sources_of):
-    repeated = Models(
-        sources_of(raw_orders=[shop.order(100)] * 2, raw_products=[shop.product(10)] * 3, raw_order_items=[shop.item(1)])
-    )
+    copies = {"raw_orders": [shop.order(100)] * 2, "raw_products": [shop.product(10)] * 3}
+    repeated = Models(sources_of(raw_order_items=[shop.item(1)], **copies))
     assert repeated["fct_order_items"].count() == 6
     assert rows_of(repeated["fct_orders"], "item_count", "total_revenue") == [(6, Decimal(300))] * 2
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ordered, rows_of
+from tests.support import brute_force_page_rank, ordered, rows_of
 from tillhouse.functions.geo import great_circle_km, location
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.operators.components import component_roots
@@ -25,7 +25,8 @@ def test_ratios_round_the_exact_quotient_half_away_from_zero(spark):
     just_below_a_tie = ("4999999999999.99", "100000000000000000.00")
     cases = [("0.01", "200"), ("-0.01", "200"), ("0.01", "-200"), ("2", "3"), ("0", "5"), just_below_a_tie]
     rows = [(Decimal(n), Decimal(d)) for n, d in cases]
-    pairs = small_frame(spark, [*rows, (Decimal(1), Decimal(0)), (None, Decimal(1))], "n decimal(28,2), d decimal(28,2)")
+    undefined = [(Decimal(1), Decimal(0)), (None, Decimal(1))]
+    pairs = small_frame(spark, rows + undefined, "n decimal(28,2), d decimal(28,2)")
 
     def expected(quotient):
         return Fraction(math.floor(abs(quotient) * 10**4 + Fraction(1, 2)), 10**4) * (1 if quotient > 0 else -1)
@@ -35,7 +36,8 @@ def test_ratios_round_the_exact_quotient_half_away_from_zero(spark):
 
 
 def test_distance_reaches_the_antipode_and_needs_valid_places(spark):
-    places = small_frame(spark, [(10.0, 0.0, -10.0, 180.0), (95.0, 0.0, 0.0, 0.0)], "a double, b double, c double, d double")
+    routes = [(10.0, 0.0, -10.0, 180.0), (95.0, 0.0, 0.0, 0.0)]
+    places = small_frame(spark, routes, "a double, b double, c double, d double")
     distances = rows_of(places.select(great_circle_km(location("a", "b"), location("c", "d"))))
     assert distances == [(pytest.approx(math.pi * 6371),), (None,)]
 
@@ -108,19 +110,6 @@ def random_baskets():
     return [*baskets, set(range(100, 112)), set(range(100, 112)), {500}]
 
 
-def brute_force_page_rank(weights, iterations):
-    links = defaultdict(dict)
-    for (a, b), weight in weights.items():
-        links[a][b] = links[b][a] = weight
-    scores = dict.fromkeys(links, 1 / len(links))
-    for _ in range(iterations):
-        scores = {
-            item: 0.15 / len(links) + 0.85 * sum(scores[n] * w / sum(links[n].values()) for n, w in neighbours.items())
-            for item, neighbours in links.items()
-        }
-    return scores
-
-
 @pytest.mark.parametrize("narrow", [1, 8, 100])
 def test_basket_graph_is_exact_wherever_wide_baskets_begin(spark, narrow):
     baskets = random_baskets()

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.support import fetch, rows_of
 from tillhouse import Models, Sources
+from tillhouse.operators.frames import small_frame
+from tillhouse.operators.history import History
 from tillhouse.plans.sampling import rows_per_customer, sample_customers
 from tillhouse.quality.audit import ITEM_COUNT, NULL_PRICES, ORDER_COUNT, ORPHAN_ITEMS, audit_facts
 from tillhouse.quality.declarations import DATA_TESTS
 from tillhouse.quality.freshness import check_freshness
+from tillhouse.quality.history_audit import history_findings
 from tillhouse.quality.quarantine import RULES, quarantine_sources
+from tillhouse.quality.queries import promotion_impact
 from tillhouse.quality.suite import run_data_tests
 from tillhouse.sources.schemas import CENTERS, PRODUCTS, USERS, WAREHOUSE_SOURCES
 
@@ -52,6 +56,38 @@ def test_freshness_thresholds_are_exclusive_and_only_errors_fail(sources_of):
     assert not check_freshness(sources, datetime(2024, 3, 11, microsecond=1)).passed
 
 
+def test_a_build_comparison_counts_added_removed_and_changed_keys(spark, sources_of):
+    feed = [
+        shop.change(1, 1, shop.item(1, sale_price="45.50")),
+        shop.change(2, 1, shop.item(2), is_deleted=True),
+        shop.change(3, 1, shop.item(4, 101, user_id=2, created_at="2024-02-11")),
+    ]
+    assert rows_of(promotion_impact(spark, sources_of(**shop.clean(), order_item_feed=feed).location)) == [
+        ("dim_customers", 2, 2, 0, 0, 2, 0),
+        ("dim_dates", 2, 3, 1, 0, 0, 0),
+        ("dim_distribution_centers", 1, 1, 0, 0, 0, 0),
+        ("dim_products", 2, 2, 0, 0, 0, 0),
+        ("fct_order_items", 3, 3, 1, 1, 1, -4.5),
+        ("fct_orders", 2, 2, 0, 0, 2, -4.5),
+        ("mart_product_category_margin", 2, 1, 0, 1, 1, -4.5),
+        ("mart_revenue_by_segment", 2, 2, 0, 0, 2, -4.5),
+    ]
+
+
+def test_the_history_audit_finds_damaged_periods(spark):
+    periods = {1: [(1, 2), (2, None)], 2: [(1, 3), (2, None)], 3: [(1, 2), (3, None)], 4: [(1, None), (2, None)]}
+    periods |= {5: [(1, 1), (2, None)], 6: [(1, 2)]}
+    versions = [
+        (key, "a", datetime(2024, start, 1), end and datetime(2024, end, 1))
+        for key, spans in periods.items()
+        for start, end in spans
+    ]
+    stored = small_frame(spark, versions, "key int, value string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    findings = history_findings(stored, stored, History("history", "key", ("value",), ("value",)))
+    expected = [(2, "overlap"), (3, "gap"), (4, "overlap"), (5, "empty_period"), (6, "gap"), (6, "unrecorded")]
+    assert rows_of(findings) == expected
+
+
 def test_every_key_is_kept_once_or_quarantined_with_all_its_rows(spark, messy_dir, tmp_path):
     sources = Sources(spark, messy_dir)
     split = quarantine_sources(sources, str(tmp_path))

@@ -9,7 +9,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, fulfillment, identity, pricing, products, revenue, semantic, sketches
+from tillhouse.analytics import (
+    baskets,
+    customers,
+    fulfillment,
+    identity,
+    pricing,
+    products,
+    revenue,
+    semantic,
+    sketches,
+)
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.catalog import Models

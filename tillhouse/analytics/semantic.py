@@ -85,25 +85,43 @@ def answer_all(models: Models, requests: Mapping[str, MetricRequest]) -> DataFra
 def metrics_cube(facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The finance metrics at every subset of a few coarse dimensions, with exact order counts.
 
-    ``rolled_up`` has one bit per dimension left out, the first dimension highest. An order that lies
-    in a single cell can simply be added up at every level. Only the others are copied to each
-    level and counted distinctly, which spares most of the cube's shuffle.
+    ``rolled_up`` has one bit per dimension left out, the first dimension highest.
+
+    A plain cube would shuffle every order once per level. But an order whose cells differ in at
+    most one dimension can simply be added up: it counts once, plus once per further cell at the
+    levels that keep that dimension. Only the rare other orders are counted distinctly.
     """
     additive = ("units_sold", "total_revenue", "total_gross_margin")
     sums = [F.sum(name).alias(name) for name in additive]
-    order_cells = facts.groupBy("order_key", *dimensions).agg(*measures_for(additive))
-    spans_cells = F.count("*").over(Window.partitionBy("order_key")) > 1
-    cells = (
-        order_cells.withColumn("spanning_order", F.when(spans_cells, F.col("order_key")))
-        .groupBy("spanning_order", *dimensions)
-        .agg(F.count("*").alias("orders"), *sums)
+    order_cells = _with_spread(facts.groupBy("order_key", *dimensions).agg(*measures_for(additive)), dimensions)
+    scattered_order = F.when(F.size("varies_in") > 1, F.col("order_key")).alias("scattered_order")
+    cells = order_cells.groupBy(*dimensions, "is_first", "varies_in", scattered_order).agg(
+        F.count("*").alias("orders"), *sums
     )
-    order_count = F.count_distinct("spanning_order") + total_where(F.isnull("spanning_order"), "orders")
+
+    simple = F.isnull("scattered_order")
+    order_count = F.count_distinct("scattered_order") + total_where(simple & F.col("is_first"), "orders")
+    for name in dimensions:
+        further_cells = total_where(simple & ~F.col("is_first") & F.array_contains("varies_in", name), "orders")
+        order_count += (1 - F.grouping(name)) * further_cells
     levels = cells.cube(*dimensions).agg(F.grouping_id().alias("rolled_up"), order_count.alias("order_count"), *sums)
     ratios = map(metric, ("avg_order_value", "gross_margin_pct"))
     return levels.select("rolled_up", *dimensions, "order_count", *additive, *ratios)
 
 
+def _with_spread(order_cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Mark each order's first cell, and name the dimensions that the order ``varies_in``."""
+    order = Window.partitionBy("order_key").orderBy(*dimensions)
+    whole_order = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = order_cells.select(
+        "*",
+        (F.row_number().over(order) == 1).alias("is_first"),
+        *[F.col(name).eqNullSafe(F.first(name).over(order)).alias(f"same_{name}") for name in dimensions],
+    )
+    varying = [F.when(~F.bool_and(f"same_{name}").over(whole_order), name) for name in dimensions]
+    return compared.withColumn("varies_in", F.array_compact(F.array(*varying)))
+
+
 def _with_dimensions(models: Models, needed: set[str]) -> DataFrame:
     facts = models["fct_order_items"]
     of_customer = [name for name in CUSTOMER_DIMENSIONS if name in needed]

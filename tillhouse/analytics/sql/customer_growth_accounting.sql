@@ -7,7 +7,8 @@ moves AS (
 )
 SELECT month, count(amount) AS active_customers, count(*) FILTER (move = 'new') AS new_customers,
     count(*) FILTER (move = 'retained') AS retained_customers,
-    count(*) FILTER (move = 'reactivated') AS reactivated_customers, count(*) FILTER (move = 'lapsed') AS lapsed_customers,
+    count(*) FILTER (move = 'reactivated') AS reactivated_customers,
+        count(*) FILTER (move = 'lapsed') AS lapsed_customers,
     coalesce(sum(amount) FILTER (move = 'new'), 0)::DOUBLE AS new_revenue,
     coalesce(sum(amount) FILTER (move != 'new'), 0)::DOUBLE AS returning_revenue
 FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM months)

@@ -1,5 +1,6 @@
 WITH RECURSIVE tidy AS (
-    SELECT id, nullif(lower(trim(COLUMNS('email|first_name|last_name|street_address|postal_code'), ' ')), '') FROM raw_users
+    SELECT id, nullif(lower(trim(COLUMNS('email|first_name|last_name|street_address|postal_code'), ' ')), '')
+    FROM raw_users
 ),
 links AS (
     SELECT a.id AS a, b.id AS b FROM tidy a JOIN tidy b USING (email) WHERE email != 'none@mail.example'

@@ -1,6 +1,7 @@
 WITH facts AS {item_facts},
 days AS (
-    SELECT d, count(DISTINCT order_key) AS order_count, count(order_key) AS units, coalesce(sum(sale_price), 0) AS amount
+    SELECT d, count(DISTINCT order_key) AS order_count, count(order_key) AS units,
+        coalesce(sum(sale_price), 0) AS amount
     FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS d FROM facts)
     LEFT JOIN facts ON order_date = d GROUP BY d
 )

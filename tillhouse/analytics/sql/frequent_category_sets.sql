@@ -7,5 +7,6 @@ held (order_key, chosen) AS (
     WHERE len(chosen) = 0 OR category > chosen[-1]
     QUALIFY count(*) OVER (PARTITION BY grown) * 1000 >= greatest(5000, n)
 )
-SELECT array_to_string(chosen, '|') AS categories, len(chosen) AS set_size, count(*) AS order_count, count(*) / n AS support
+SELECT array_to_string(chosen, '|') AS categories, len(chosen) AS set_size, count(*) AS order_count,
+    count(*) / n AS support
 FROM held, baskets WHERE len(chosen) > 0 GROUP BY chosen, n

@@ -8,5 +8,6 @@ WITH timed AS (
 )
 SELECT * EXCLUDE (ship, transit), coalesce(len(ship), 0) AS shipped_units, coalesce(len(transit), 0) AS delivered_units,
     ship[(len(ship) + 1) // 2] AS ship_p50_seconds, ship[(9 * len(ship) + 9) // 10] AS ship_p90_seconds,
-    transit[(len(transit) + 1) // 2] AS transit_p50_seconds, transit[(9 * len(transit) + 9) // 10] AS transit_p90_seconds
+    transit[(len(transit) + 1) // 2] AS transit_p50_seconds,
+        transit[(9 * len(transit) + 9) // 10] AS transit_p90_seconds
 FROM timed

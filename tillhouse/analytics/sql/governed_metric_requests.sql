@@ -6,14 +6,16 @@ sliced (request, metrics, period, slice, order_key, customer_key, sale_price, gr
     UNION ALL SELECT 'monthly_channels', ['total_revenue', 'avg_order_value'], date_trunc('month', order_date)::DATE,
         json_object('traffic_source', traffic_source)::TEXT,
         order_key, customer_key, sale_price, gross_margin, is_returned FROM with_users
-    UNION ALL SELECT 'quarterly_categories', ['gross_margin_pct', 'return_rate'], date_trunc('quarter', order_date)::DATE,
+    UNION ALL SELECT 'quarterly_categories', ['gross_margin_pct', 'return_rate'],
+        date_trunc('quarter', order_date)::DATE,
         json_object('department', department, 'category', category)::TEXT,
         order_key, customer_key, sale_price, gross_margin, is_returned FROM facts
     UNION ALL SELECT 'yearly_paid_countries', ['customer_count', 'total_revenue'], date_trunc('year', order_date)::DATE,
         json_object('country', country)::TEXT, order_key, customer_key, sale_price, gross_margin, is_returned
         FROM with_users WHERE traffic_source IN ('Search', 'Social', 'Display')
     UNION ALL SELECT 'weekly_center_output', ['units_sold'], date_trunc('week', order_date)::DATE,
-        json_object('distribution_center_name', name)::TEXT, order_key, customer_key, sale_price, gross_margin, is_returned
+        json_object('distribution_center_name', name)::TEXT, order_key, customer_key, sale_price, gross_margin,
+            is_returned
         FROM facts LEFT JOIN raw_distribution_centers ON id = distribution_center_key
         WHERE item_status IN ('Shipped', 'Complete', 'Returned')
 ),

@@ -1,6 +1,8 @@
 WITH versions AS {product_versions}
-SELECT v.product_key, v.valid_from AS changed_at, p.retail_price::DOUBLE AS old_price, v.retail_price::DOUBLE AS new_price,
-    count(*) FILTER (created_at < v.valid_from) AS units_before, count(*) FILTER (created_at >= v.valid_from) AS units_after,
+SELECT v.product_key, v.valid_from AS changed_at, p.retail_price::DOUBLE AS old_price,
+    v.retail_price::DOUBLE AS new_price,
+    count(*) FILTER (created_at < v.valid_from) AS units_before,
+        count(*) FILTER (created_at >= v.valid_from) AS units_after,
     coalesce(sum(sale_price) FILTER (created_at < v.valid_from), 0)::DOUBLE AS revenue_before,
     coalesce(sum(sale_price) FILTER (created_at >= v.valid_from), 0)::DOUBLE AS revenue_after
 FROM versions v

@@ -10,5 +10,6 @@ SELECT category, coalesce(sum(cents0), 0) / 100 AS base_revenue, coalesce(sum(ce
     coalesce(sum(cents1 - cents0 - volume), 0) / 100 AS price_effect,
     coalesce(sum(cents1) FILTER (n0 = 0), 0) / 100 AS new_revenue,
     coalesce(sum(cents0) FILTER (n1 = 0), 0) / 100 AS lost_revenue
-FROM (SELECT *, (n1 - n0) * cents0 AS moved, sign(moved) * ((2 * abs(moved) + n0) // nullif(2 * n0, 0)) AS volume FROM products)
+FROM (SELECT *, (n1 - n0) * cents0 AS moved, sign(moved) * ((2 * abs(moved) + n0) // nullif(2 * n0, 0)) AS volume
+    FROM products)
 GROUP BY ALL

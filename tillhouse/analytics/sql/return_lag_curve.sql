@@ -5,7 +5,8 @@ WITH spells AS (
 ),
 steps AS (
     SELECT category, days AS days_since_delivery,
-        (SELECT count(*) FROM spells s WHERE s.category IS NOT DISTINCT FROM r.category AND s.days >= r.days) AS at_risk,
+        (SELECT count(*) FROM spells s WHERE s.category IS NOT DISTINCT
+            FROM r.category AND s.days >= r.days) AS at_risk,
         count(*) AS returned_units
     FROM spells r WHERE came_back GROUP BY category, days
 )

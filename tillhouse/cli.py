@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import queries as analytics_queries
 from tillhouse.analytics.semantic import DIMENSIONS, TIME_GRAINS, MetricRequest, answer
 from tillhouse.ml import queries as ml_queries
-from tillhouse.models.catalog import Models
+from tillhouse.models.catalog import TABLES, Models
 from tillhouse.models.metrics import MEASURES, RATIOS
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
@@ -26,6 +26,7 @@ from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.audit import audit_environment
 from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.quarantine import quarantine_sources
+from tillhouse.quality.reconciliation import compare_builds
 from tillhouse.quality.report import Report
 from tillhouse.session import build_session
 from tillhouse.sources.feed import sources_after
@@ -90,6 +91,15 @@ def _promote(spark: SparkSession, options: Namespace) -> Report:
     return promote(_sources(spark, options), _warehouse(spark, options), prod, options.approved)
 
 
+def _diff(spark: SparkSession, options: Namespace) -> None:
+    """Show what publishing the environment would change in another."""
+    sources, published = _sources(spark, options), Warehouse(spark, options.root, options.to)
+    proposed = _warehouse(spark, options)
+    for warehouse in (published, proposed):
+        warehouse.require(TABLES)
+    compare_builds(Models(sources, published), Models(sources, proposed)).show(truncate=False)
+
+
 def _load_items(spark: SparkSession, options: Namespace) -> None:
     """Merge new items into the item fact."""
     load_item_fact(_sources(spark, options), _warehouse(spark, options), options.full_refresh)
@@ -214,6 +224,7 @@ def _parser() -> ArgumentParser:
     output = option("--output", required=True, help="a folder for the new tables")
     maybe_output = option("--output", help="a new folder for the whole result; without it, show the first rows")
     full_refresh = option("--full-refresh", action="store_true", help="rebuild the item fact as a whole")
+    target = option("--to", default="prod", help="the environment to publish to")
 
     build = command("build", _build, sources, stored, full_refresh)
     build.add_argument("--run-at", type=a_time, required=True, help="the UTC time to record in the product history")
@@ -222,8 +233,8 @@ def _parser() -> ArgumentParser:
     scope.add_argument("--select", metavar="MODEL", help="build only this model and its ancestors")
     command("resume", _resume, sources, stored)
     command("refresh", _refresh, sources, stored)
-    promotion = command("promote", _promote, sources, stored)
-    promotion.add_argument("--to", default="prod", help="the environment to publish to")
+    command("diff", _diff, sources, stored, target)
+    promotion = command("promote", _promote, sources, stored, target)
     promotion.add_argument("--approved", action="store_true", help="without this, nothing is published")
     command("load-items", _load_items, sources, stored, full_refresh)
     backfill = command("backfill", _backfill, sources, stored)

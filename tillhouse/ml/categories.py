@@ -35,9 +35,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
 def _clues() -> Column:
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "product_name", "brand")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     price_band = F.floor(2 * F.log2(1 + F.greatest("retail_price", F.lit(0))))
-    # Every product has the last clue, so one without any other gets the most common category.
-    attributes = F.array(F.concat(F.lit("department:"), "department"), F.concat(F.lit("price:"), price_band), F.lit("*"))
-    return F.array_distinct(F.array_compact(F.concat(words, attributes)))
+    attributes = [F.concat(F.lit("department:"), "department"), F.concat(F.lit("price:"), price_band)]
+    # Every product has the clue "*", so one without any other gets the most common category.
+    return F.array_distinct(F.array_compact(F.concat(words, F.array(*attributes, F.lit("*")))))
 
 
 def _leading_categories(clues: DataFrame) -> DataFrame:

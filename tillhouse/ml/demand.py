@@ -25,9 +25,10 @@ def forecast_units(facts: DataFrame, first_day: date, days: int = 28) -> DataFra
     daily = materialize(facts.dropna(subset=["category", "order_date"]).groupBy("category", "order_date").count())
     past = daily.withColumn("days_ago", F.datediff(F.lit(first_day), "order_date")).where("days_ago > 0")
 
+    lately, a_year_earlier = _units_between(1, TREND_DAYS), _units_between(YEAR_DAYS + 1, YEAR_DAYS + TREND_DAYS)
     store = past.agg(
         F.max("days_ago").alias("history_days"),
-        ((_units_between(1, TREND_DAYS) + 1) / (_units_between(YEAR_DAYS + 1, YEAR_DAYS + TREND_DAYS) + 1)).alias("growth"),
+        ((lately + 1) / (a_year_earlier + 1)).alias("growth"),
         F.array(*map(_units_on_weekday, range(7))).alias("weekdays"),
     ).first()
     history_days = store.history_days or 1

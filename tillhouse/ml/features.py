@@ -44,10 +44,11 @@ def with_held_out_sums(rows: DataFrame, examples: DataFrame, key: str, amounts:
     def without_each_fold(amount: str) -> Column:
         return F.array(*[F.sum(F.when(F.col("fold") != fold, F.col(amount))) for fold in range(FOLDS + 1)])
 
-    names = {amount: f"{key}_{amount}" for amount in amounts}
-    sums = examples.dropna(subset=[key, "fold"]).groupBy(key).agg(*[without_each_fold(a).alias(names[a]) for a in names])
+    names = [f"{key}_{amount}" for amount in amounts]
+    per_fold = [without_each_fold(amount).alias(name) for amount, name in zip(amounts, names)]
+    sums = examples.dropna(subset=[key, "fold"]).groupBy(key).agg(*per_fold)
     own_fold = F.coalesce("fold", F.lit(FOLDS))
-    return lookup_join(rows, sums, key, "left").withColumns({n: or_zero(F.get(n, own_fold)) for n in names.values()})
+    return lookup_join(rows, sums, key, "left").withColumns({name: or_zero(F.get(name, own_fold)) for name in names})
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -58,7 +59,7 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: Colu
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    examples = training.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
     weighted = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))

@@ -39,8 +39,8 @@ def _seed_groups(history: DataFrame, groups: int) -> DataFrame:
 def _buyers_per_group(history: DataFrame, members: DataFrame, groups: int) -> tuple[DataFrame, list[int]]:
     """Each product's ``buyers``, as an array with a count per group, and each group's purchases."""
     counts = F.array(*[F.count_if(F.col("group") == group) for group in range(groups)])
-    joined = lookup_join(history, members, "customer_key", "left")
-    products = materialize(joined.groupBy("product_key").agg(counts.alias("buyers"), F.count("group").alias("all_buyers")))
+    per_product = lookup_join(history, members, "customer_key", "left").groupBy("product_key")
+    products = materialize(per_product.agg(counts.alias("buyers"), F.count("group").alias("all_buyers")))
     return products, list(products.agg(*[total(F.col("buyers")[group]) for group in range(groups)]).first())
 
 
@@ -68,7 +68,8 @@ def _rankings(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     products, sizes = _buyers_per_group(history, members, groups)
     overall_share = F.col("all_buyers") / max(sum(sizes), 1)
     scores = [
-        (F.col("buyers")[group] + GROUP_PRIOR * overall_share) / (size + GROUP_PRIOR) for group, size in enumerate(sizes)
+        (F.col("buyers")[group] + GROUP_PRIOR * overall_share) / (size + GROUP_PRIOR)
+        for group, size in enumerate(sizes)
     ]
     scored = products.select("product_key", F.posexplode(F.array(*scores)).alias("group", "score"))
     scored = scored.withColumns({"best_first": -F.col("score"), "products": F.lit(1)})

@@ -24,7 +24,8 @@ def value_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     standardized = [(log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads)]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    clustered = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="cluster").fit(points).transform(points)
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="cluster").fit(points)
+    clustered = model.transform(points)
 
     spends = clustered.groupBy("cluster").agg(F.avg("spend").alias("spend")).collect()
     by_spend = [row.cluster for row in sorted(spends, key=lambda row: (row.spend, row.cluster))]

@@ -54,6 +54,13 @@ FACTS = ("fct_orders", "fct_order_items")
 MARTS = ("mart_revenue_by_segment", "mart_product_category_margin")
 TABLES = (*DIMENSIONS, *FACTS, *MARTS)
 
+REVENUE_COLUMNS = {
+    "fct_order_items": "sale_price",
+    "fct_orders": "total_revenue",
+    "mart_revenue_by_segment": "total_revenue",
+    "mart_product_category_margin": "total_revenue",
+}
+
 # History accumulates from run to run, so it has a parent but cannot be derived from it.
 SNAPSHOT = "snap_products"
 

@@ -9,7 +9,7 @@ and each operator here accounts for that second part without ever forming those
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
@@ -83,23 +83,12 @@ def page_rank(graph: BasketGraph, iterations: int, damping: float) -> DataFrame:
     Implicit members exchange score through their basket: each pays in once, receives the basket's
     sum, and takes its own payment back out. An iteration is therefore linear in the memberships.
     """
-    links = _both_ways(graph.listed).selectExpr("*", "weight as strength", "false as via_basket")
+    links = materialize(_links(graph))
+    items = links.select("item").distinct()
     payouts = None
     if graph.implicit is not None:
-        sizes = graph.implicit.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
-        members = lookup_join(graph.implicit, sizes, "basket")
-        paid_in = members.selectExpr("item", "basket as target", "1 as weight", "others as strength", "true as via_basket")
-        taken_back = members.selectExpr("item", "item as target", "-1 as weight", "0 as strength", "false as via_basket")
-        links = union_all([links, paid_in, taken_back])
-        payouts = paid_in.select("item", "target", "via_basket")
-
-    strengths = links.groupBy("item").agg(F.sum("strength").alias("total_strength"))
-    share = (F.col("weight") / F.col("total_strength")).alias("share")
-    links = materialize(lookup_join(links, strengths, "item").select("item", "target", "via_basket", share))
-    items = links.select("item").distinct()
-    if payouts is not None:
-        payouts = payouts.unionByName(items.selectExpr("item", "item as target", "false as via_basket"))
-        payouts = materialize(payouts.select("item", F.struct("target", "via_basket").alias("pool")))
+        to_itself = items.selectExpr("item", "item as target", "false as via_basket")
+        payouts = materialize(union_all([links.where("via_basket"), to_itself]).select("item", _pool()))
 
     even_share = 1 / max(items.count(), 1)
     scores = items.withColumn("score", F.lit(even_share))
@@ -111,13 +100,31 @@ def page_rank(graph: BasketGraph, iterations: int, damping: float) -> DataFrame:
     return scores
 
 
+def _links(graph: BasketGraph) -> DataFrame:
+    """The ``share`` of each ``item``'s score that goes to a ``target``: an item, or ``via_basket`` a basket."""
+    links = _both_ways(graph.listed).selectExpr("*", "weight as strength", "false as via_basket")
+    if graph.implicit is not None:
+        sizes = graph.implicit.groupBy("basket").agg((F.count("*") - 1).alias("strength")).where("strength > 0")
+        members = lookup_join(graph.implicit, sizes, "basket")
+        paid_in = members.selectExpr("item", "basket as target", "1 as weight", "strength", "true as via_basket")
+        taken_back = members.selectExpr("item", "item as target", "-1 as weight", "false as via_basket")
+        links = union_all([links, paid_in, taken_back])
+    strengths = links.groupBy("item").agg(F.sum("strength").alias("total_strength"))
+    share = (F.col("weight") / F.col("total_strength")).alias("share")
+    return lookup_join(links, strengths, "item").select("item", "target", "via_basket", share)
+
+
+def _pool() -> Column:
+    return F.struct("target", "via_basket").alias("pool")
+
+
 def _flows(links: DataFrame, scores: DataFrame, payouts: DataFrame | None) -> DataFrame:
     """The amounts (``flow``) that arrive at each ``item`` in one iteration."""
     sent = lookup_join(links, scores, "item").withColumn("flow", F.col("score") * F.col("share"))
     if payouts is None:
         return sent.selectExpr("target as item", "flow")
     pools = sent.groupBy("target", "via_basket").agg(F.sum("flow").alias("flow"))
-    return lookup_join(payouts, pools.select(F.struct("target", "via_basket").alias("pool"), "flow"), "pool")
+    return lookup_join(payouts, pools.select(_pool(), "flow"), "pool")
 
 
 def _narrow_pairs(members: DataFrame) -> DataFrame:

@@ -46,20 +46,24 @@ def scan_in_order(
 
 
 def _carries(sliced: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """For each piece of a group that spans several slices, what it needs to know about the others."""
-    pieces = sliced.groupBy("_slice", *group_by).agg(
-        F.max(F.struct(*order_by)).alias("_last"), *[F.sum(name).alias(name) for name in sums]
+    """For the first and last group of each slice, what it needs to know about its pieces in other slices."""
+    key = F.struct(*group_by)
+    edges = sliced.groupBy("_slice").agg(F.min(key).alias("_first_group"), F.max(key).alias("_last_group"))
+    pieces = (
+        sliced.join(F.broadcast(edges), "_slice")
+        .where((key == F.col("_first_group")) | (key == F.col("_last_group")))
+        .groupBy("_slice", *group_by)
+        .agg(F.max(F.struct(*order_by)).alias("_last"), *[F.sum(name).alias(name) for name in sums])
     )
     group = Window.partitionBy(*group_by).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     entire = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return pieces.select(
         *[F.col(name).alias(f"_of_{name}") for name in ("_slice", *group_by)],
-        F.count("*").over(entire).alias("_pieces"),
         F.lag("_last").over(group).alias("_previous"),
         *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums],
         *[F.sum(name).over(entire).alias(f"_total_{name}") for name in sums],
-    ).where("_pieces > 1")
+    )
 
 
 def cumulative_histogram(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""How long ago each source last received a row."""
+"""How long ago each source last received a row, and how far back its changes reach."""
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hours_between, utc_time
+from tillhouse.functions.dates import date_of, hours_between, utc_time
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ordering import exact_percentiles
 from tillhouse.quality.report import Report
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, USERS
@@ -24,3 +26,15 @@ def check_freshness(
     age = hours_between(F.col("latest_created_at"), utc_time(checked_at))
     status = F.when(age <= warn_after_hours, "pass").when(age <= error_after_hours, "warn").otherwise("error")
     return Report(newest.withColumns({"age_hours": age, "status": status}), lambda row: row.status != "error")
+
+
+def change_ages(feed: DataFrame) -> DataFrame:
+    """Per delivery of the item feed, percentiles of the days between an item's sale and its change.
+
+    A cursor-based load misses changes to older items. These say how wide a backfill has to be to
+    pick up half, 90%, 99% or all of them.
+    """
+    age = F.datediff(date_of("changed_at"), date_of("created_at")).cast("bigint")
+    changes = feed.select("batch_no", "change_id", age.alias("age_days")).distinct()
+    ages = exact_percentiles(changes, ["batch_no"], "age_days", (50, 90, 99, 100))
+    return ages.toDF("batch_no", "changes", "dated_changes", "p50_days", "p90_days", "p99_days", "max_days")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.catalog import FACTS, STAGING, TABLES, Models
 from tillhouse.models.facts import ITEM_FACT
+from tillhouse.models.snapshots import PRODUCT_HISTORY, product_versions
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.build import build_models
 from tillhouse.plans.item_fact import load_each_delivery
@@ -22,13 +23,14 @@ from tillhouse.quality.declarations import (
     RELATIONSHIPS,
     DataTest,
 )
-from tillhouse.quality.freshness import check_freshness
+from tillhouse.quality.freshness import change_ages, check_freshness
+from tillhouse.quality.history_audit import history_findings
 from tillhouse.quality.profile import profile_text_columns
 from tillhouse.quality.quarantine import quarantine_sources
 from tillhouse.quality.suite import declared_on, run_data_tests
 from tillhouse.sources.feed import sources_after
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import WAREHOUSE_SOURCES
+from tillhouse.sources.schemas import ITEM_FEED, PRODUCT_EXTRACTS, WAREHOUSE_SOURCES
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
@@ -151,5 +153,23 @@ def incremental_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return decimals_as_doubles(reconciliation.item_fact_drift(warehouse.read(ITEM_FACT), fresh))
 
 
+def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a build from the latest item source would change in each table: keys added, removed and altered."""
+    sources = Sources(spark, source_dir)
+    return decimals_as_doubles(reconciliation.compare_builds(Models(sources), Models(sources_after(sources))))
+
+
+def product_history_audit(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Where the product history, stored or else that of the extracts, is damaged or behind today's catalog."""
+    models = Models(Sources(spark, source_dir))
+    history = warehouse.read(PRODUCT_HISTORY.table) if warehouse else product_versions(models[PRODUCT_EXTRACTS])
+    return history_findings(history, models["stg_products"], PRODUCT_HISTORY)
+
+
+def feed_change_ages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days back each delivery of the item feed reaches, to choose the range of a backfill."""
+    return change_ages(Sources(spark, source_dir).table(ITEM_FEED))
+
+
 def _labelled(test: DataTest, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(test.model).alias("model"), F.lit(test.column).alias("column_name"), "*")

@@ -1,14 +1,17 @@
 """Explaining why tables that ought to agree don't."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
-from tillhouse.models.catalog import Models
-from tillhouse.operators.frames import union_all
+from tillhouse.models.catalog import REVENUE_COLUMNS, TABLES, Models
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.joins import lookup_join
+from tillhouse.quality.declarations import COMPOSITE_GRAINS, PRIMARY_KEYS
+from tillhouse.session import in_parallel
 
 
 def reconcile_revenue(models: Models) -> DataFrame:
@@ -94,19 +97,49 @@ def reconcile_headers(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def item_fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The items whose rows in a stored item fact differ, in any column or in number, from a fresh one."""
-    is_fresh = F.col("is_fresh")
-    both = stored.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-    variants = both.groupBy(*fresh.columns).agg(
-        F.count_if(~is_fresh).alias("stored"), F.count_if(is_fresh).alias("fresh")
+    drift = F.when(F.col("old_rows") == 0, "missing").when(F.col("new_rows") == 0, "removed").otherwise("stale")
+    differing = compare_by_key(stored, fresh, ["order_item_key"], "sale_price").where("differs")
+    return differing.select(
+        "order_item_key",
+        drift.alias("drift"),
+        F.col("old_rows").alias("stored_rows"),
+        F.col("new_rows").alias("fresh_rows"),
+        F.col("amount_change").alias("revenue_gap"),
     )
-    surplus = F.col("fresh") - F.col("stored")
-    per_item = variants.groupBy("order_item_key").agg(
+
+
+def compare_builds(current: Models, proposed: Models) -> DataFrame:
+    """What publishing a proposed build would change, one row per table, for whoever has to approve it."""
+
+    def summarize(name: str) -> Row:
+        old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
+        grain = [PRIMARY_KEYS[name]] if name in PRIMARY_KEYS else COMPOSITE_GRAINS[name]
+        keys = compare_by_key(current[name], proposed[name], grain, REVENUE_COLUMNS.get(name))
+        return keys.agg(
+            F.lit(name),
+            total(old_rows),
+            total(new_rows),
+            F.count_if(old_rows == 0),
+            F.count_if(new_rows == 0),
+            F.count_if(F.col("differs") & (old_rows > 0) & (new_rows > 0)),
+            total("amount_change").cast("decimal(38,2)"),
+        ).first()
+
+    spark = current.sources.spark
+    columns = """model string, current_rows bigint, proposed_rows bigint,
+        added_keys bigint, removed_keys bigint, changed_keys bigint, revenue_change decimal(38,2)"""
+    return small_frame(spark, in_parallel(spark, [partial(summarize, name) for name in TABLES]), columns)
+
+
+def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], amount: str | None = None) -> DataFrame:
+    """Per key: whether its multiset of rows ``differs``, its rows on each side, and the change in an amount."""
+    is_new = F.col("is_new")
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    variants = both.groupBy(*new.columns).agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
+    surplus = F.col("new") - F.col("old")
+    return variants.groupBy(*keys).agg(
         F.bool_or(surplus != 0).alias("differs"),
-        F.sum("stored").alias("stored_rows"),
-        F.sum("fresh").alias("fresh_rows"),
-        total(surplus * F.col("sale_price")).alias("revenue_gap"),
-    )
-    drift = F.when(F.col("stored_rows") == 0, "missing").when(F.col("fresh_rows") == 0, "removed").otherwise("stale")
-    return per_item.where("differs").select(
-        "order_item_key", drift.alias("drift"), "stored_rows", "fresh_rows", "revenue_gap"
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        (total(surplus * F.col(amount)) if amount else F.lit(0)).alias("amount_change"),
     )

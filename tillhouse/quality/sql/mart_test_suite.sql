@@ -18,7 +18,8 @@ cells (model, column_name, value) AS (
     UNION ALL SELECT 'dim_products', 'product_key', id::TEXT FROM raw_products
     UNION ALL SELECT 'dim_distribution_centers', 'distribution_center_key', id::TEXT FROM raw_distribution_centers
     UNION ALL SELECT 'dim_dates', 'date_key', date_key::TEXT FROM {dim_dates}
-    UNION ALL SELECT 'fct_orders', unnest(['order_key', 'customer_key']), unnest([order_id, user_id])::TEXT FROM raw_orders
+    UNION ALL SELECT 'fct_orders', unnest(['order_key', 'customer_key']), unnest([order_id, user_id])::TEXT
+        FROM raw_orders
     UNION ALL SELECT 'fct_order_items', unnest(['order_item_key', 'order_key', 'product_key', 'customer_key']),
         unnest([order_item_key, order_key, product_key, customer_key])::TEXT FROM {item_facts}
     UNION ALL SELECT 'mart_revenue_by_segment', 'total_revenue', total_revenue::TEXT FROM {mart_revenue_by_segment}

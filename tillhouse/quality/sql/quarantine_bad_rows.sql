@@ -1,9 +1,11 @@
 WITH users AS (
     SELECT id, count(*) AS n,
-        CASE WHEN count(DISTINCT t) > 1 THEN 'conflict' WHEN min(gender) NOT IN ('M', 'F') THEN 'bad_value' END AS reason
+        CASE WHEN count(DISTINCT t) > 1 THEN 'conflict' WHEN min(gender) NOT IN ('M', 'F')
+            THEN 'bad_value' END AS reason
     FROM raw_users t GROUP BY id
 ),
-products AS (SELECT id, count(*) AS n, if(count(DISTINCT t) > 1, 'conflict', NULL) AS reason FROM raw_products t GROUP BY id),
+products AS (SELECT id, count(*) AS n, if(count(DISTINCT t) > 1, 'conflict', NULL) AS reason
+    FROM raw_products t GROUP BY id),
 headers AS (
     SELECT order_id AS id, count(*) AS n, CASE
         WHEN count(DISTINCT t) > 1 THEN 'conflict'
@@ -15,7 +17,8 @@ headers AS (
 items AS (
     SELECT id, count(*) AS n, CASE
         WHEN count(DISTINCT t) > 1 THEN 'conflict'
-        WHEN bool_or(order_id IS NULL OR user_id IS NULL OR product_id IS NULL OR sale_price IS NULL) THEN 'missing_value'
+        WHEN bool_or(order_id IS NULL OR user_id IS NULL OR product_id IS NULL OR sale_price IS NULL)
+            THEN 'missing_value'
         WHEN min(order_id) NOT IN (SELECT h.id FROM headers h WHERE h.reason IS NULL)
             OR min(product_id) NOT IN (SELECT p.id FROM products p WHERE p.reason IS NULL) THEN 'orphan' END AS reason
     FROM raw_order_items t GROUP BY id

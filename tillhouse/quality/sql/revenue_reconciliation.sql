@@ -11,7 +11,8 @@ stages AS (
     UNION ALL SELECT 'known', count(*), sum(sale_price) FROM known
     UNION ALL SELECT 'segmented', count(*), sum(sale_price) FROM segmented
 )
-SELECT line, a.units - coalesce(b.units, 0) AS units, (coalesce(a.revenue, 0) - coalesce(b.revenue, 0))::DOUBLE AS revenue
+SELECT line, a.units - coalesce(b.units, 0) AS units,
+    (coalesce(a.revenue, 0) - coalesce(b.revenue, 0))::DOUBLE AS revenue
 FROM (VALUES
     ('staged', 'staged', NULL), ('orphan_items', 'ordered', 'staged'), ('repeated_orders', 'headed', 'ordered'),
     ('repeated_products', 'facts', 'headed'), ('item_fact', 'facts', NULL), ('unknown_customers', 'known', 'facts'),

@@ -15,6 +15,7 @@ faults AS (
     SELECT model, column_name, 'not_null' AS test FROM {check_not_null}
     UNION ALL SELECT model, column_name, 'relationships' FROM {check_relationships}
     UNION ALL SELECT model, column_name, 'accepted_values' FROM {check_accepted_values}
-    UNION ALL SELECT model, column_name, 'unique' FROM {check_unique} JOIN declared USING (model) WHERE 'unique' IN tests
+    UNION ALL SELECT model, column_name, 'unique'
+        FROM {check_unique} JOIN declared USING (model) WHERE 'unique' IN tests
 )
 FROM {results_of_declared}

@@ -106,6 +106,11 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(name for name in self._current()["tables"] if not name.endswith(_SUPERSEDED))
 
+    def require(self, tables: Iterable[str]) -> None:
+        """Raise :class:`MissingTableError` unless all of the tables are stored."""
+        for table in tables:
+            self._tables_with(table)
+
     def mark(self, name: str, default: Any = None) -> Any:
         """The last committed value of a :class:`Mark`."""
         return self._current()["marks"].get(name, default)
@@ -188,13 +193,7 @@ class Warehouse:
         folders: dict[str, list[str]] = {}
         stored = manifest["tables"].get(write.table)
         if isinstance(write, Append) and stored is not None:
-            held, added = StructType.fromJson(stored["schema"]).simpleString(), write.rows.schema.simpleString()
-            if (held, stored["partition"]) != (added, write.partition):
-                raise ValueError(f"{write.table} holds {held} by {stored['partition']}, not {added} by {write.partition}")
-            for label, kept in stored["folders"].items():
-                if label not in write.dropping:
-                    folders[label] = kept[:1] if len(kept) >= MAX_WRITES else kept[:]
-            fragments = [folder for label, kept in folders.items() for folder in stored["folders"][label][len(kept) :]]
+            folders, fragments = _kept_by(write, stored)
             if fragments:
                 rows = rows.unionByName(self._scan(stored, fragments))
 
@@ -205,9 +204,8 @@ class Warehouse:
             folders.setdefault(_WHOLE, []).append(folder)
         else:
             # Rebalancing gives small partitions one file each and spreads a huge one over many tasks.
-            rows.withColumn("part", F.expr(write.partition)).hint("rebalance", "part").write.parquet(
-                location, partitionBy="part"
-            )
+            labelled = rows.withColumn("part", F.expr(write.partition)).hint("rebalance", "part")
+            labelled.write.parquet(location, partitionBy="part")
             for name in Folder(self.spark, location).names("part=*"):
                 folders.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")
         return {"schema": write.rows.schema.jsonValue(), "partition": write.partition, "folders": folders}
@@ -235,6 +233,21 @@ def by_month(column: str) -> str:
     return f"coalesce(substring_index(string(date({column})), '-', 2), '{UNDATED}')"
 
 
+def _kept_by(append: Append, stored: _Table) -> tuple[dict[str, list[str]], list[str]]:
+    """The folders that an append leaves in each partition, and the small ones that it takes into its own."""
+    held = StructType.fromJson(stored["schema"]).simpleString(), stored["partition"]
+    added = append.rows.schema.simpleString(), append.partition
+    if held != added:
+        raise ValueError(f"{append.table} holds the columns and partitioning {held}, not {added}")
+    kept, fragments = {}, []
+    for label, folders in stored["folders"].items():
+        if label not in append.dropping:
+            count = 1 if len(folders) >= MAX_WRITES else len(folders)
+            kept[label] = folders[:count]
+            fragments += folders[count:]
+    return kept, fragments
+
+
 def _folders(table: _Table, partitions: Collection[str] | None = None) -> list[str]:
     labels = [label for label in table["folders"] if partitions is None or label in partitions]
     return [folder for label in labels for folder in table["folders"][label]]

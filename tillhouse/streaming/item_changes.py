@@ -46,7 +46,8 @@ def item_fact_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
         rows = item_fact(winners.where("not is_deleted"), models["stg_orders"], models["stg_products"], "change_id")
         return [Append(LIVE_ITEM_FACT, rows, BY_ORDER_MONTH, superseding=winners.select(KEY))]
 
-    return StreamJob(LIVE_ITEM_FACT, warehouse, stage_order_items(winning_changes(sources.stream(ITEM_FEED))), changes_of)
+    latest = stage_order_items(winning_changes(sources.stream(ITEM_FEED)))
+    return StreamJob(LIVE_ITEM_FACT, warehouse, latest, changes_of)
 
 
 def feed_quality_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
@@ -110,7 +111,8 @@ def late_shipment_job(sources: Sources, warehouse: Warehouse, limit: timedelta =
             waiting = lookup_join(warehouse.read(SHIPMENT_WATCH, [NOT_YET_DUE]), changed, KEY, "left_anti")
             watched = watched.unionByName(waiting.drop("alert"))
 
-        alert = F.when(F.isnotnull("shipped_at"), "shipped_late").when(utc_time(clock) > F.col("deadline_at"), "overdue")
+        is_due = utc_time(clock) > F.col("deadline_at")
+        alert = F.when(F.isnotnull("shipped_at"), "shipped_late").when(is_due, "overdue")
         write = Append(SHIPMENT_WATCH, watched.withColumn("alert", alert), BY_ALERT, [NOT_YET_DUE], superseding=changed)
         return [write, Mark(clock_mark, clock.isoformat())]
 

@@ -39,8 +39,12 @@ def segment_revenue_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     def changes_of(items: DataFrame) -> list[Change]:
         models = Models(sources.reopened())
         facts = with_segment(item_fact(items, models["stg_orders"], models["stg_products"]), models["stg_customers"])
-        orders = facts.groupBy("order_key", *SEGMENT).agg(F.min("order_date").alias("order_date"), *measures_for(amounts))
-        orders = materialize(orders.withColumn("segment", F.struct(*SEGMENT)))
+        orders = materialize(
+            facts.groupBy("order_key", *SEGMENT)
+            .agg(F.min("order_date").alias("order_date"), *measures_for(amounts))
+            # Inside a struct, a null channel or country matches itself in a join.
+            .withColumn("segment", F.struct(*SEGMENT))
+        )
         new_orders = orders.select("order_key", "segment", "order_date")
         if COUNTED_ORDERS in warehouse:
             counted = warehouse.read(COUNTED_ORDERS).join(new_orders, "order_key", "left_semi")
