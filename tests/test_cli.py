@@ -20,6 +20,8 @@ def test_the_exit_status_tells_whether_the_checks_passed(run, capsys):
     assert "run\tbuild\t0\tTrue" in capsys.readouterr().out
     assert run(shop.clean(), "verify") == 0
     assert run(shop.flawed(), "audit") == 1
+    assert run(shop.flawed(), "test", "stg_products", "stg_customers", stored=False) == 0
+    assert run(shop.flawed(), "test", "stg_orders", stored=False) == 1
     assert run(shop.clean(), "freshness", "2030-01-01", stored=False) == 1
 
 

@@ -59,7 +59,7 @@ def category_sets(facts: DataFrame, min_orders: int = 5, min_support: Fraction =
     if needed > basket_count:
         frequent = small_frame(facts.sparkSession, [], "items array<string>, freq bigint")
     else:
-        # The miner rounds its share back up to a count; half an order of slack makes that exact.
+        # The miner takes the ceiling of share times baskets; half an order of slack makes that exact.
         frequent = FPGrowth(minSupport=(needed - 0.5) / basket_count).fit(baskets).freqItemsets
     return frequent.select(
         F.array_join(F.sort_array("items"), "|").alias("categories"),

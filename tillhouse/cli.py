@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import queries as analytics_queries
 from tillhouse.analytics.semantic import DIMENSIONS, TIME_GRAINS, MetricRequest, answer
 from tillhouse.ml import queries as ml_queries
-from tillhouse.models.catalog import TABLES, Models
+from tillhouse.models.catalog import CATALOG, TABLES, Models
 from tillhouse.models.metrics import MEASURES, RATIOS
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
@@ -28,6 +28,7 @@ from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.quarantine import quarantine_sources
 from tillhouse.quality.reconciliation import compare_builds
 from tillhouse.quality.report import Report
+from tillhouse.quality.suite import declared_on, run_data_tests
 from tillhouse.session import build_session
 from tillhouse.sources.feed import sources_after
 from tillhouse.sources.reader import SOURCE_FORMATS, Sources
@@ -127,6 +128,11 @@ def _upkeep(spark: SparkSession, options: Namespace) -> None:
     apply_item_changes(sources, warehouse, sources.table(ITEM_FEED).where(F.col("batch_no") == options.batch_no))
 
 
+def _test(spark: SparkSession, options: Namespace) -> Report:
+    """Run the data tests of some models, stored or not."""
+    return run_data_tests(_models(spark, options), declared_on(options.models, available=CATALOG))
+
+
 def _verify(spark: SparkSession, options: Namespace) -> Report:
     """Run every data test and audit on the stored tables."""
     return verify(_sources(spark, options), _warehouse(spark, options))
@@ -171,7 +177,7 @@ def _metrics(spark: SparkSession, options: Namespace) -> None:
     """Answer a request for governed metrics."""
     filters = {dimension: values for dimension, *values in options.where}
     request = MetricRequest(options.metrics, options.by, options.grain, filters, options.first_day, options.last_day)
-    _deliver(answer(Models(_sources(spark, options), options.root and _warehouse(spark, options)), request), options)
+    _deliver(answer(_models(spark, options), request), options)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -193,6 +199,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.root, options.environment)
 
 
+def _models(spark: SparkSession, options: Namespace) -> Models:
+    return Models(_sources(spark, options), _warehouse(spark, options) if options.root else None)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -245,6 +255,7 @@ def _parser() -> ArgumentParser:
     snapshot.add_argument("--with-deletes", action="store_true", help="keep the history that closes retired products")
     command("upkeep", _upkeep, sources, stored).add_argument("batch_no", type=int)
 
+    command("test", _test, sources, maybe_stored).add_argument("models", nargs="+", choices=CATALOG)
     command("verify", _verify, sources, stored)
     command("audit", _audit, sources, stored)
     command("freshness", _freshness, sources).add_argument("checked_at", type=a_time)

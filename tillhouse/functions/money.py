@@ -27,7 +27,7 @@ def total_where(condition: Column, amount: Column | str) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two amounts or counts, rounded half away from zero; null over zero.
 
-    Decimal division rounds once by itself, which can push a near-tie over the edge. Integer
+    A decimal quotient is already rounded, which can push a near-tie over the edge. Integer
     division to one extra digit only truncates, so the final rounding sees the true digit.
     """
     scaled = numerator.cast("decimal(30,2)") * 10 ** (places + 1)

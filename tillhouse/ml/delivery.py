@@ -1,10 +1,10 @@
-"""How long a unit will take to reach its customer, judged at the time of sale."""
+"""How long a unit will take to reach its customer, predicted at the time of sale."""
 
 from datetime import datetime
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.fulfillment import CENTER, center_sites, customer_homes
@@ -41,13 +41,17 @@ def delivery_hours(facts: DataFrame, users: DataFrame, centers: DataFrame, train
     training = items.where("is_training and actual_hours is not null")
     scored = items.where("not is_training")
 
-    plausible = training.approxQuantile("actual_hours", [0.005, 0.995], 0.001)
-    if not plausible:
+    quantiles = training.approxQuantile("actual_hours", [0.005, 0.5], 0.001)
+    if not quantiles:
         return scored.select("order_item_key", "actual_hours", F.lit(HOURS_WITHOUT_EXAMPLES).alias("predicted_hours"))
-    shortest, longest = map(F.lit, plausible)
+    shortest, median = quantiles
 
-    # A few mistyped delivery dates would otherwise dominate the squared error.
-    examples = hasher.transform(training).withColumn("label", F.least("actual_hours", longest))
-    model = LinearRegression(solver="normal", regParam=1e-2).fit(examples)
-    predicted = F.greatest("prediction", shortest).alias("predicted_hours")
+    examples = hasher.transform(training).withColumn("weight", _outlier_weight(median))
+    model = LinearRegression(labelCol="actual_hours", weightCol="weight", solver="normal", regParam=1e-2).fit(examples)
+    predicted = F.greatest("prediction", F.lit(shortest)).alias("predicted_hours")
     return model.transform(hasher.transform(scored)).select("order_item_key", "actual_hours", predicted)
+
+
+def _outlier_weight(median_hours: float) -> Column:
+    """Fade out deliveries that took over three times the median, so mistyped dates can't steer the fit."""
+    return F.pow(F.least(F.lit(1.0), 3 * median_hours / F.col("actual_hours")), 3)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total_where
@@ -13,6 +13,9 @@ RECENT_DAYS = 56
 TREND_DAYS = 91
 YEAR_DAYS = 364
 
+# A wholesale order or a flash sale teaches the model no more than this many busy days would.
+SPIKE_LIMIT = 2
+
 
 def forecast_units(facts: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast ``days`` days for each category with facts before ``first_day``, next to the actual units.
@@ -24,6 +27,8 @@ def forecast_units(facts: DataFrame, first_day: date, days: int = 28) -> DataFra
         raise ValueError(f"days must lie between 1 and {YEAR_DAYS}, not {days}")
     daily = materialize(facts.dropna(subset=["category", "order_date"]).groupBy("category", "order_date").count())
     past = daily.withColumn("days_ago", F.datediff(F.lit(first_day), "order_date")).where("days_ago > 0")
+    busy_day = F.percentile("count", 0.9).over(Window.partitionBy("category"))
+    past = past.withColumn("count", F.least("count", SPIKE_LIMIT * busy_day))
 
     lately, a_year_earlier = _units_between(1, TREND_DAYS), _units_between(YEAR_DAYS + 1, YEAR_DAYS + TREND_DAYS)
     store = past.agg(

@@ -1,4 +1,4 @@
-"""How likely a unit is to come back, judged at the time of sale."""
+"""How likely a unit is to come back, predicted at the time of sale."""
 
 from datetime import datetime
 

@@ -7,6 +7,7 @@ from tillhouse.functions.dates import date_of
 from tillhouse.models.intermediate import customer_lifetimes, with_center_name
 from tillhouse.operators.frames import spine
 from tillhouse.operators.joins import flag_known, lookup_join
+from tillhouse.storage.scratch import materialize
 
 SUNDAY, SATURDAY = 1, 7
 
@@ -39,7 +40,7 @@ def date_dimension(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def date_spine(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The date dimension without gaps; ``is_observed`` marks the dates on which something happened."""
-    observed = _observed_dates(orders, items)
+    observed = materialize(_observed_dates(orders, items))
     return flag_known(spine(observed, "day"), observed, "is_observed").select(*_calendar_columns(), "is_observed")
 
 

@@ -11,6 +11,7 @@ from tillhouse.storage.warehouse import by_month
 ITEM_FACT = "fct_order_items"
 BY_ORDER_MONTH = by_month("order_date")
 
+# The columns of the item fact, in order.
 ITEM_FACT_COLUMNS = (
     "order_item_key", "order_key", "customer_key", "product_key",
     "category", "department", "distribution_center_key", "item_status",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The columns of an enriched order line, in order.
 ENRICHED_COLUMNS = (
     "order_item_key", "order_key", "customer_key", "product_key",
     "product_name", "brand", "category", "department", "distribution_center_key", "distribution_center_name",

@@ -39,9 +39,9 @@ def load_changes(sources: Sources, warehouse: Warehouse, full_refresh: bool = Fa
     newest_month = sorted(warehouse.partitions(ITEM_FACT).keys() - {UNDATED})[-1:]
     newer = newer_than_target(models[ITEM_FACT], warehouse.read(ITEM_FACT, newest_month), "item_created_at")
     candidates = materialize(newer.drop("cursor_at"))
-    judged = collapse_by_key(candidates, [KEY])
-    accepted = judged.where(~F.col("conflict")).selectExpr(*ITEM_FACT_COLUMNS)
-    rejected = lookup_join(candidates, judged.where("conflict").select(KEY), KEY, "left_semi")
+    per_item = collapse_by_key(candidates, [KEY])
+    accepted = per_item.where(~F.col("conflict")).selectExpr(*ITEM_FACT_COLUMNS)
+    rejected = lookup_join(candidates, per_item.where("conflict").select(KEY), KEY, "left_semi")
     merge = Append(ITEM_FACT, accepted, BY_ORDER_MONTH, superseding=accepted.select(KEY))
     return [merge, _set_aside(warehouse, rejected)]
 

@@ -39,7 +39,7 @@ RULES = {
     ),
 }
 
-# Parents are judged before their children, so that a rejection cascades.
+# Parents are screened before their children, so that a rejection cascades.
 PASSES = ((USERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
 
@@ -61,8 +61,8 @@ def quarantine_sources(sources: Sources, location: str) -> Quarantined:
     spark = sources.spark
     verdicts: dict[str, DataFrame] = {}
     for names in PASSES:
-        judged = [_judge(sources.with_undeclared(name), RULES[name], verdicts) for name in names]
-        verdicts.update(zip(names, in_parallel(spark, [partial(materialize, rows) for rows in judged])))
+        screened = [_screen(sources.with_undeclared(name), RULES[name], verdicts) for name in names]
+        verdicts.update(zip(names, in_parallel(spark, [partial(materialize, rows) for rows in screened])))
 
     kept_rows, rejected_rows, rejected_keys = {CENTERS: sources.with_undeclared(CENTERS)}, {}, []
     for name, verdict in verdicts.items():
@@ -84,7 +84,7 @@ def quarantine_sources(sources: Sources, location: str) -> Quarantined:
     return Quarantined(kept, rejected, union_all(rejected_keys))
 
 
-def _judge(rows: DataFrame, rules: Rules, verdicts: Mapping[str, DataFrame]) -> DataFrame:
+def _screen(rows: DataFrame, rules: Rules, verdicts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key, with the ``reason`` for rejecting it or null."""
     keys = collapse_by_key(rows, [rules.key])
     reason = F.when(F.col("conflict"), "conflict")

@@ -69,30 +69,34 @@ def _mart_line(line: str, mart: DataFrame) -> DataFrame:
 
 def reconcile_headers(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders whose staged header and items disagree on existence, unit count or customer."""
-    rows = union_all(
+    # A mention names a customer or an item, never both, so one grouping finds the distinct ones of each.
+    mentions = union_all(
         [
-            orders.select("order_key", "customer_key", "num_items", F.lit(True).alias("is_header")),
-            items.select("order_key", "customer_key", "order_item_key", F.lit(False).alias("is_header")),
+            orders.select("order_key", "customer_key", "num_items", F.lit(True).alias("has_header")),
+            items.select("order_key", "customer_key"),
+            items.select("order_key", "order_item_key"),
         ]
     )
     per_order = (
-        rows.where(F.isnotnull("order_key"))
+        mentions.where(F.isnotnull("order_key"))
+        .groupBy("order_key", "customer_key", "order_item_key")
+        .agg(F.bool_or("has_header").alias("has_header"), F.max("num_items").alias("num_items"))
         .groupBy("order_key")
         .agg(
-            F.bool_or("is_header").alias("has_header"),
+            F.bool_or("has_header").alias("has_header"),
             F.max("num_items").alias("declared_units"),
-            F.count_distinct("order_item_key").alias("item_units"),
-            F.count_distinct("customer_key").alias("customers"),
+            F.count("order_item_key").alias("item_units"),
+            F.count("customer_key").alias("customers"),
         )
     )
     issue = (
-        F.when(~F.col("has_header"), "no_header")
+        F.when(F.isnull("has_header"), "no_header")
         .when(F.col("item_units") == 0, "no_items")
         .when(F.col("declared_units") != F.col("item_units"), "count_differs")
         .when(F.col("customers") > 1, "customer_differs")
     )
-    judged = per_order.select("order_key", issue.alias("issue"), "declared_units", "item_units", "customers")
-    return judged.where(F.isnotnull("issue"))
+    checked = per_order.select("order_key", issue.alias("issue"), "declared_units", "item_units", "customers")
+    return checked.where(F.isnotnull("issue"))
 
 
 def item_fact_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -26,14 +26,17 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each key that occurs more than once, with its rows and its distinct rows (``variants``)."""
+    """Each key that occurs more than once, with its rows and its distinct rows (``variants``).
+
+    The keys are counted on their own first, so that only the repeated ones have their rows compared.
+    """
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
     return (
-        rows.where(F.isnotnull(key))
+        lookup_join(rows, repeated, key, "left_semi")
         .groupBy(*rows.columns)
         .count()
         .groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
-        .where("row_count > 1")
     )
 
 

@@ -36,6 +36,11 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether every task runs in this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session's owner has not chosen, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

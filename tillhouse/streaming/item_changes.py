@@ -57,10 +57,10 @@ def feed_quality_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     """
 
     def changes_of(rows: DataFrame) -> list[Change]:
-        judged = materialize(_with_verdict(rows, sources.reopened()))
-        changes = judged.where("is_first").drop("is_first")
+        screened = materialize(_with_verdict(rows, sources.reopened()))
+        changes = screened.where("is_first").drop("is_first")
         is_clean = F.col("verdict").isin("ok", "deletion")
-        counts = judged.groupBy("batch_no", "verdict").agg(
+        counts = screened.groupBy("batch_no", "verdict").agg(
             F.count_if("is_first").alias("changes"), F.count_if(~F.col("is_first")).alias("deliveries")
         )
         return [

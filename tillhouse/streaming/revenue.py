@@ -87,13 +87,13 @@ def hourly_revenue_job(sources: Sources, warehouse: Warehouse, wait: timedelta =
 
     def changes_of(items: DataFrame) -> list[Change]:
         was_closed_until = datetime.fromisoformat(warehouse.mark(closing_mark, datetime.min.isoformat()))
+        in_time = F.coalesce(F.col("item_created_at") >= utc_time(was_closed_until), F.lit(False))
+        hours = materialize(stored_plus(warehouse, OPEN_HOURS, _per_hour(items.where(in_time)), ["hour_start"]))
+
         (newest,) = items.agg(F.max("item_created_at")).first()
         closed_until = was_closed_until
         if newest is not None and newest - was_closed_until > wait:
             closed_until = (newest - wait).replace(minute=0, second=0, microsecond=0)
-
-        in_time = F.coalesce(F.col("item_created_at") >= utc_time(was_closed_until), F.lit(False))
-        hours = stored_plus(warehouse, OPEN_HOURS, _per_hour(items.where(in_time)), ["hour_start"])
         closes = F.col("hour_start") < utc_time(closed_until)
         return [
             Append(CLOSED_HOURS, hours.where(closes), "year(date(hour_start))"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import union_all
-from tillhouse.session import temporary_defaults
+from tillhouse.session import is_local, temporary_defaults
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Change, Mark, Replace, Warehouse
 
@@ -39,7 +39,11 @@ class StreamJob:
         """Process input every ``interval``, such as ``"1 minute"``, or just what has landed so far."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.commit_batch).trigger(**trigger)
-        with temporary_defaults(self.warehouse.spark, STATE_SETTINGS):
+        spark, settings = self.warehouse.spark, dict(STATE_SETTINGS)
+        if is_local(spark):
+            # State partitions are never merged adaptively, and one machine has no use for 200 stores.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with temporary_defaults(spark, settings):
             return writer.start(checkpointLocation=f"{self.warehouse.location}/_checkpoints/{self.name}")
 
     def catch_up(self) -> None:
