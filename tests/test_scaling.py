@@ -10,7 +10,7 @@ from tillhouse import Models, Sources
 from tillhouse.analytics import queries
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordering import scan_in_order
-from tillhouse.storage.warehouse import Replace
+from tillhouse.storage.changes import Replace
 
 ROWS = 90_000
 

@@ -5,13 +5,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tillhouse import Warehouse
 from tillhouse.operators.frames import small_frame
-from tillhouse.storage import warehouse as storage
+from tillhouse.storage import tables
+from tillhouse.storage.changes import Append, Mark, Replace
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from tillhouse.storage.warehouse import Append, Mark, MissingTableError, Replace
+from tillhouse.storage.warehouse import ConcurrentChangeError, MissingTableError
 
 
 @pytest.fixture
@@ -47,6 +48,20 @@ def test_a_failed_write_commits_nothing(warehouse, frame):
         warehouse.read("u")
 
 
+def test_a_write_that_was_overtaken_is_refused(warehouse, frame, monkeypatch):
+    write = tables.TableFiles.write
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        reopen(warehouse).commit(Append("t", frame((1, "first"))))
+        return write(*arguments)
+
+    monkeypatch.setattr(tables.TableFiles, "write", overtaken)
+    with pytest.raises(ConcurrentChangeError):
+        warehouse.commit(Append("t", frame((2, "second"))))
+    assert rows_of(warehouse.read("t")) == [(1, "first")]
+
+
 def test_dropping_a_partition_leaves_the_others_unwritten(warehouse, frame):
     warehouse.commit(Replace("t", frame((1, "a"), (2, "b"), (3, "c")), "value"))
     untouched = warehouse.partitions("t")["a"]
@@ -72,7 +87,7 @@ def test_a_merge_replaces_deletes_and_revives_keys(warehouse, frame):
 def test_inserts_alone_leave_a_plain_scan(warehouse, frame):
     merge(warehouse, frame((1, "a")))
     merge(warehouse, frame((2, "a")))
-    assert not any("superseded" in path for path in warehouse.read("t").inputFiles())
+    assert "Join" not in plan_of(warehouse.read("t"))
 
 
 def test_repeated_merges_compact_the_table_by_themselves(warehouse, frame):
@@ -83,7 +98,7 @@ def test_repeated_merges_compact_the_table_by_themselves(warehouse, frame):
 
 
 def test_small_writes_are_folded_together(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_WRITES", 3)
+    monkeypatch.setattr(tables, "MAX_WRITES", 3)
     for key in range(6):
         merge(warehouse, frame((key, "new"), (key - 1, "updated")))
     assert rows_of(warehouse.read("t")) == [*((key, "updated") for key in range(-1, 5)), (5, "new")]

@@ -15,7 +15,7 @@ from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS, ORDERS, PRODUCT_EXTRACTS
 from tillhouse.statements import statement
-from tillhouse.storage.warehouse import Mark
+from tillhouse.storage.changes import Mark
 from tillhouse.streaming import item_changes, queries, revenue
 from tillhouse.streaming.products import product_history_job
 

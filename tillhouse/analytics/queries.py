@@ -28,7 +28,8 @@ from tillhouse.models.snapshots import product_versions
 from tillhouse.models.staging import stage_products
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, PRODUCT_EXTRACTS, USERS
-from tillhouse.storage.warehouse import Replace, Warehouse
+from tillhouse.storage.changes import Replace
+from tillhouse.storage.warehouse import Warehouse
 
 YEAR_END = date(2025, 1, 1)
 

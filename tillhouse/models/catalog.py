@@ -11,7 +11,8 @@ from tillhouse.models import dimensions, facts, intermediate, marts, staging
 from tillhouse.session import in_parallel
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import CENTERS, DECLARED, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
-from tillhouse.storage.warehouse import Replace, Warehouse
+from tillhouse.storage.changes import Replace
+from tillhouse.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

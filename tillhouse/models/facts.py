@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import MONEY_TOTAL
 from tillhouse.models.intermediate import costed_items, order_lines
 from tillhouse.operators.joins import lookup_join
-from tillhouse.storage.warehouse import by_month
+from tillhouse.storage.changes import by_month
 
 ITEM_FACT = "fct_order_items"
 BY_ORDER_MONTH = by_month("order_date")

@@ -12,8 +12,9 @@ from tillhouse.operators.merge import collapse_by_key, newer_than_target
 from tillhouse.sources.feed import batch_numbers, sources_after
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED
+from tillhouse.storage.changes import UNDATED, Append, Change
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.warehouse import UNDATED, Append, Change, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 KEY = "order_item_key"
 REJECTED_ITEMS = "fct_order_items_rejected"

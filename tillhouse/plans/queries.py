@@ -27,8 +27,9 @@ from tillhouse.quality.quarantine import quarantine_sources
 from tillhouse.sources.feed import batch_numbers, sources_after, winning_changes
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS, PRODUCT_EXTRACTS
+from tillhouse.storage.changes import Replace
 from tillhouse.storage.scratch import materialize, scratch_folder
-from tillhouse.storage.warehouse import Replace, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 DEFAULT_RUN_AT = datetime(2025, 1, 29)
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import naive_utc, utc_time
 from tillhouse.operators.history import History, sightings, versions
 from tillhouse.operators.joins import distinct_keys, lookup_join
+from tillhouse.storage.changes import Append, Change, Mark
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.warehouse import Append, Change, Mark, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 OPEN, CLOSED = "open", "closed"
 BY_STATE = f"if(valid_to is null, '{OPEN}', '{CLOSED}')"

@@ -17,8 +17,9 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import distinct_keys, lookup_join
 from tillhouse.sources.feed import winning_changes
 from tillhouse.sources.reader import Sources
+from tillhouse.storage.changes import Append, Replace
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.warehouse import Append, Replace, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 JOURNAL = "category_journal"
 TOTALS = "category_totals"

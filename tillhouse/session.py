@@ -16,6 +16,13 @@ Result = TypeVar("Result")
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
+
+# On one machine, a partition can be a third of the whole job and still be below a cluster's limits.
+LOCAL_SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 # No result depends on these. Recurring runs and micro-batches repeat the same plans, so generated
@@ -32,10 +39,15 @@ _changing_settings = RLock()
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and sizing are left to spark-submit or to ``settings``."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, SKEW_SETTINGS)
+    expect_skew(spark)
     return spark
 
 
+def expect_skew(spark: SparkSession) -> None:
+    """Let adaptive execution split hot partitions, without overriding any setting that was chosen."""
+    apply_defaults(spark, SKEW_SETTINGS | LOCAL_SKEW_SETTINGS if is_local(spark) else SKEW_SETTINGS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in this one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

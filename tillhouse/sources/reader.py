@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant_as_utc
-from tillhouse.session import SKEW_SETTINGS, apply_defaults
+from tillhouse.session import expect_skew
 from tillhouse.sources.schemas import DECLARED, TIME
 
 SOURCE_FORMATS = ("parquet", "orc", "catalog")
@@ -30,7 +30,7 @@ class Sources:
     ):
         if source_format not in SOURCE_FORMATS:
             raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
-        apply_defaults(spark, SKEW_SETTINGS)
+        expect_skew(spark)
         self.spark = spark
         self.location = location.rstrip("/")
         self.source_format = source_format

@@ -7,93 +7,61 @@ folder instead, and becomes visible when a small numbered manifest names it::
     <root>/<environment>/fct_order_items/<write id>/part=2024-12/*.parquet
 
 A job that stops midway therefore leaves the previous tables readable. Nothing is ever deleted.
-An environment takes one writing process at a time.
+An environment takes one writing process at a time, which may run jobs on different tables at once.
 """
 
 import json
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from threading import RLock
-from typing import Any, TypedDict
-from uuid import uuid4
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from tillhouse.operators.frames import small_frame
-from tillhouse.operators.joins import splittable
-from tillhouse.session import SKEW_SETTINGS, apply_defaults, in_parallel
+from tillhouse.session import expect_skew, in_parallel
+from tillhouse.storage.changes import Change, Mark, Replace
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.tables import TableFiles, TableVersion
 
-# A partition made of this many writes has all but its first merged into the next one.
-MAX_WRITES = 32
 
-UNDATED = "undated"
-
-_WHOLE = "all"
-_SUPERSEDED = "__superseded"
-_WRITTEN_IN = "_written_in"
-
-
-@dataclass(frozen=True)
-class Replace:
-    """Make ``rows`` the whole table. ``partition`` is an SQL expression that labels each row."""
-
-    table: str
-    rows: DataFrame
-    partition: str | None = None
-
-
-@dataclass(frozen=True)
-class Append:
-    """Add ``rows`` to a table, in place of the partitions in ``dropping`` and the keys in ``superseding``.
+class MissingTableError(LookupError):
+    """The environment holds no table of that name."""
 
-    ``superseding`` is one key column of distinct values, and makes this a merge. A few corrections
-    can touch every partition, so the old rows are not rewritten. Their keys are noted instead, and
-    readers skip them until the table is compacted.
-    """
 
-    table: str
-    rows: DataFrame
-    partition: str | None = None
-    dropping: Collection[str] = ()
-    superseding: DataFrame | None = None
+class ConcurrentChangeError(RuntimeError):
+    """Another job committed to a table while this one was writing to it."""
 
 
 @dataclass(frozen=True)
-class Mark:
-    """Record a job's progress, as a small JSON value, in the same commit as its rows."""
-
-    name: str
-    value: Any
-
-
-Change = Replace | Append | Mark
-
-
-class MissingTableError(LookupError):
-    """The environment holds no table of that name."""
+class _Manifest:
+    number: int = 0
+    tables: dict[str, TableVersion] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "_Manifest":
+        fields = json.loads(text)
+        tables = {name: TableVersion.from_dict(version) for name, version in fields["tables"].items()}
+        return cls(fields["number"], tables, fields["marks"])
 
-class _Table(TypedDict):
-    schema: dict
-    partition: str | None
-    folders: dict[str, list[str]]
+    @property
+    def next_file(self) -> str:
+        return f"{self.number + 1:010d}.json"
 
 
 class Warehouse:
     """Reads and commits the tables under ``root/environment``."""
 
     def __init__(self, spark: SparkSession, root: str, environment: str = "dev"):
-        apply_defaults(spark, SKEW_SETTINGS)
+        expect_skew(spark)
         self.spark = spark
         self.location = f"{root.rstrip('/')}/{environment}"
+        self._files = TableFiles(spark, self.location)
         self._commits = Folder(spark, f"{self.location}/_commits")
         self._lock = RLock()
-        self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
+        self._manifest = _Manifest()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -101,157 +69,66 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def __contains__(self, table: str) -> bool:
-        return table in self._current()["tables"]
+        return table in self._current().tables
 
     def tables(self) -> list[str]:
-        return sorted(name for name in self._current()["tables"] if not name.endswith(_SUPERSEDED))
+        return sorted(self._current().tables)
 
     def require(self, tables: Iterable[str]) -> None:
         """Raise :class:`MissingTableError` unless all of the tables are stored."""
-        for table in tables:
-            self._tables_with(table)
+        missing = set(tables).difference(self._current().tables)
+        if missing:
+            raise MissingTableError(f"{self.location} has no table {', '.join(sorted(missing))}")
 
     def mark(self, name: str, default: Any = None) -> Any:
-        """The last committed value of a :class:`Mark`."""
-        return self._current()["marks"].get(name, default)
+        """The last committed value of a :class:`~tillhouse.storage.changes.Mark`."""
+        return self._current().marks.get(name, default)
 
     def partitions(self, table: str) -> dict[str, list[str]]:
         """The table's partition labels, each with its folders below :attr:`location`."""
-        return self._tables_with(table)[table]["folders"]
+        return self._version(table).folders
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as committed now, or just some of its partitions. Later commits don't affect it."""
-        tables = self._tables_with(table)
-        rows = self._scan(tables[table], _folders(tables[table], partitions))
-        superseded = tables.get(table + _SUPERSEDED)
-        if superseded and superseded["folders"]:
-            keys = self._scan(superseded, _folders(superseded))
-            is_outdated = F.col(keys.columns[0]).eqNullSafe(F.col("_key")) & (F.col(_WRITTEN_IN) < F.col("_since"))
-            rows = rows.join(keys.toDF("_key", "_since"), is_outdated, "left_anti")
-        return rows.drop(_WRITTEN_IN)
+        return self._files.read(self._version(table), partitions)
 
     def commit(self, *changes: Change) -> None:
         """Write the changes' rows side by side, then make all of them visible at once."""
         if not changes:
             return
+        marks = {change.name: change.value for change in changes if isinstance(change, Mark)}
         writes = [change for change in changes if not isinstance(change, Mark)]
-        if len({write.table for write in writes}) < len(writes):
+        tables = [write.table for write in writes]
+        if len(set(tables)) < len(tables):
             raise ValueError("A commit takes one change per table")
-        merges = [w for w in writes if isinstance(w, Append) and w.superseding is not None and w.table in self]
-        writes += map(self._superseded_keys, merges)
-        started = self._current()
-        written = in_parallel(self.spark, [partial(self._write, write, started) for write in writes])
 
+        stored = self._current().tables
+        written = in_parallel(self.spark, [partial(self._files.write, w, stored.get(w.table)) for w in writes])
         with self._lock:
             before = self._current()
-            tables = dict(before["tables"])
-            for write, table in zip(writes, written):
-                if tables.get(write.table) != started["tables"].get(write.table):
-                    raise RuntimeError(f"Another job changed {write.table} in {self.location} meanwhile")
-                tables[write.table] = table
-                if isinstance(write, Replace):
-                    tables.pop(write.table + _SUPERSEDED, None)
-            marks = before["marks"] | {change.name: change.value for change in changes if isinstance(change, Mark)}
-            after = {"version": before["version"] + 1, "tables": tables, "marks": marks}
-            self._commits.create_text(_manifest_name(after["version"]), json.dumps(after))
+            if any(before.tables.get(table) != stored.get(table) for table in tables):
+                raise ConcurrentChangeError(f"One of {tables} in {self.location} has changed meanwhile")
+            after = _Manifest(before.number + 1, before.tables | dict(zip(tables, written)), before.marks | marks)
+            self._commits.create_text(before.next_file, json.dumps(asdict(after)))
             self._manifest = after
 
-        for merge in merges:
-            if self._is_worn(merge.table):
-                self.compact(merge.table)
-
     def compact(self, table: str) -> None:
-        """Rewrite a table without its superseded rows. Merges do this when a tenth of it is superseded."""
-        self.commit(Replace(table, self.read(table), self._tables_with(table)[table]["partition"]))
+        """Rewrite a table without its superseded rows and small files."""
+        self.commit(Replace(table, self.read(table), self._version(table).partition))
 
     def unused_folders(self) -> list[str]:
         """The writes that no table uses any longer, for a retention job to remove while nothing runs."""
-        tables = self._current()["tables"].values()
-        used = {folder.partition("/part=")[0] for table in tables for folder in _folders(table)}
+        used = {write for version in self._current().tables.values() for write in version.writes()}
         root = Folder(self.spark, self.location)
         found = [f"{table}/{write}" for table in root.names("[!_]*") for write in root.names(f"{table}/*")]
-        return [f"{self.location}/{folder}" for folder in found if folder not in used]
-
-    def _superseded_keys(self, merge: Append) -> Append:
-        """Only keys that are really stored get noted, so plain inserts cost readers nothing."""
-        (key,) = merge.superseding.columns
-        stored = self.read(merge.table, self.partitions(merge.table).keys() - set(merge.dropping)).select(key)
-        matched = stored.join(splittable(merge.superseding.toDF("_new")), F.col(key).eqNullSafe(F.col("_new")), "semi")
-        return Append(merge.table + _SUPERSEDED, matched.distinct(), partition=f"'{_WHOLE}'")
-
-    def _is_worn(self, table: str) -> bool:
-        """Checked every few merges only, as it takes two counts."""
-        tables = self._current()["tables"]
-        stored, superseded = tables[table], tables[table + _SUPERSEDED]
-        if len(_folders(superseded)) % 8 != 7:
-            return False
-        return self._scan(superseded, _folders(superseded)).count() * 10 >= self._scan(stored, _folders(stored)).count()
-
-    def _write(self, write: Replace | Append, manifest: dict[str, Any]) -> _Table:
-        """Write the rows to a new folder, and describe the table as it will be once that is committed."""
-        rows = write.rows.withColumn(_WRITTEN_IN, F.lit(manifest["version"]).cast("bigint"))
-        folders: dict[str, list[str]] = {}
-        stored = manifest["tables"].get(write.table)
-        if isinstance(write, Append) and stored is not None:
-            folders, fragments = _kept_by(write, stored)
-            if fragments:
-                rows = rows.unionByName(self._scan(stored, fragments))
-
-        folder = f"{write.table}/{uuid4().hex}"
-        location = f"{self.location}/{folder}"
-        if write.partition is None:
-            rows.write.parquet(location)
-            folders.setdefault(_WHOLE, []).append(folder)
-        else:
-            # Rebalancing gives small partitions one file each and spreads a huge one over many tasks.
-            labelled = rows.withColumn("part", F.expr(write.partition)).hint("rebalance", "part")
-            labelled.write.parquet(location, partitionBy="part")
-            for name in Folder(self.spark, location).names("part=*"):
-                folders.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")
-        return {"schema": write.rows.schema.jsonValue(), "partition": write.partition, "folders": folders}
-
-    def _scan(self, table: _Table, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add(_WRITTEN_IN, LongType())
-        locations = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*locations) if locations else small_frame(self.spark, [], schema)
+        return [f"{self.location}/{write}" for write in found if write not in used]
 
-    def _tables_with(self, table: str) -> dict[str, _Table]:
-        tables = self._current()["tables"]
-        if table not in tables:
-            raise MissingTableError(f"{self.location} has no table {table}")
-        return tables
+    def _version(self, table: str) -> TableVersion:
+        self.require([table])
+        return self._manifest.tables[table]
 
-    def _current(self) -> dict[str, Any]:
+    def _current(self) -> _Manifest:
         with self._lock:
-            if self._commits.exists(_manifest_name(self._manifest["version"] + 1)):
-                self._manifest = json.loads(self._commits.read_text(self._commits.last_name("*.json")))
+            if self._commits.exists(self._manifest.next_file):
+                self._manifest = _Manifest.from_json(self._commits.read_text(self._commits.last_name("*.json")))
             return self._manifest
-
-
-def by_month(column: str) -> str:
-    """A partition expression: the month of a date or time column, such as ``2024-12``, or ``undated``."""
-    return f"coalesce(substring_index(string(date({column})), '-', 2), '{UNDATED}')"
-
-
-def _kept_by(append: Append, stored: _Table) -> tuple[dict[str, list[str]], list[str]]:
-    """The folders that an append leaves in each partition, and the small ones that it takes into its own."""
-    held = StructType.fromJson(stored["schema"]).simpleString(), stored["partition"]
-    added = append.rows.schema.simpleString(), append.partition
-    if held != added:
-        raise ValueError(f"{append.table} holds the columns and partitioning {held}, not {added}")
-    kept, fragments = {}, []
-    for label, folders in stored["folders"].items():
-        if label not in append.dropping:
-            count = 1 if len(folders) >= MAX_WRITES else len(folders)
-            kept[label] = folders[:count]
-            fragments += folders[count:]
-    return kept, fragments
-
-
-def _folders(table: _Table, partitions: Collection[str] | None = None) -> list[str]:
-    labels = [label for label in table["folders"] if partitions is None or label in partitions]
-    return [folder for label in labels for folder in table["folders"][label]]
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"

@@ -10,7 +10,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import distinct_keys
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
-from tillhouse.storage.warehouse import Append, Change, Warehouse
+from tillhouse.storage.changes import Append, Change
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob, first_arrivals
 
 LIFETIMES = "live_customer_lifetime"

@@ -18,8 +18,9 @@ from tillhouse.operators.joins import distinct_keys, flag_known, lookup_join
 from tillhouse.sources.feed import winning_changes
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED, ORDERS, PRODUCTS
+from tillhouse.storage.changes import Append, Change, Mark, Replace
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import Append, Change, Mark, Replace, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob, add_to_totals, first_arrivals
 
 KEY = "order_item_key"

@@ -15,7 +15,8 @@ from tillhouse.models.staging import stage_order_items, stage_orders
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS
-from tillhouse.storage.warehouse import Append, Change, Warehouse, by_month
+from tillhouse.storage.changes import Append, Change, by_month
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob
 
 MATCHES = "order_item_matches"

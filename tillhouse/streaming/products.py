@@ -8,7 +8,8 @@ from tillhouse.operators.history import History
 from tillhouse.plans.snapshot import extract_changes, extract_times
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import PRODUCT_EXTRACTS
-from tillhouse.storage.warehouse import Change, Warehouse
+from tillhouse.storage.changes import Change
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob
 
 

@@ -16,8 +16,9 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
+from tillhouse.storage.changes import Append, Change, Mark, Replace
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import Append, Change, Mark, Replace, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob, add_to_totals, first_arrivals, stored_plus
 
 SEGMENT_REVENUE = "live_revenue_by_segment"

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import union_all
 from tillhouse.session import is_local, temporary_defaults
+from tillhouse.storage.changes import Change, Mark, Replace
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.warehouse import Change, Mark, Replace, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 # No row may be dropped for lateness, so state has no watermark and must not live on the heap.
 STATE_SETTINGS = {
