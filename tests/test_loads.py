@@ -10,10 +10,14 @@ from tillhouse import Models
 from tillhouse.models.facts import ITEM_FACT
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
+from tillhouse.operators.frames import small_frame
+from tillhouse.operators.merge import InvalidBatchError
 from tillhouse.plans import upkeep
 from tillhouse.plans.item_fact import REJECTED_ITEMS, backfill_item_fact, load_item_fact
+from tillhouse.plans.merge import merge_into
 from tillhouse.plans.snapshot import CLOSED, StaleRunError, snapshot_each_extract, take_snapshot
 from tillhouse.sources.schemas import ITEM_FEED, PRODUCT_EXTRACTS
+from tillhouse.storage.changes import Replace
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
 
@@ -68,6 +72,30 @@ def test_a_backfill_repairs_its_range_and_rewrites_no_other_month(sources_of, wa
     assert other_months.items() <= warehouse.partitions(ITEM_FACT).items()
 
 
+def test_the_cursor_skips_a_month_that_a_backfill_has_emptied(sources_of, warehouse):
+    def with_items(**days):
+        items = [shop.item(number, created_at=day) for number, day in enumerate(days.values())]
+        return sources_of(**shop.clean() | {"raw_order_items": items})
+
+    load_item_fact(with_items(first="2024-01-05", misdated="2024-06-01"), warehouse)
+    corrected = with_items(first="2024-01-05", fixed="2024-01-06")
+    backfill_item_fact(corrected, warehouse, date(2024, 1, 1), date(2024, 1, 9))
+    load_item_fact(with_items(first="2024-01-05", fixed="2024-01-06", late="2024-01-02", new="2024-01-07"), warehouse)
+    assert rows_of(warehouse.read(ITEM_FACT), "order_item_key") == [(0,), (1,), (3,)]
+
+
+def test_a_stored_merge_can_be_repeated_and_survives_a_bad_batch(spark, warehouse):
+    def frame(*rows):
+        return small_frame(spark, rows, "key int, value string")
+
+    warehouse.commit(Replace("t", frame((1, "a"), (2, "a"))))
+    for _ in range(2):
+        merge_into(warehouse, "t", frame((2, "b"), (3, "b")), "key")
+    with pytest.raises(InvalidBatchError):
+        merge_into(warehouse, "t", frame((1, "b"), (1, "c")), "key")
+    assert rows_of(warehouse.read("t")) == [(1, "a", "kept"), (2, "b", "updated"), (3, "b", "updated")]
+
+
 @pytest.fixture
 def snapshot(sources_of, warehouse):
     def run(run_at, *products, history=PRODUCT_HISTORY):

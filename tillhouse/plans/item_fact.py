@@ -37,8 +37,7 @@ def load_changes(sources: Sources, warehouse: Warehouse, full_refresh: bool = Fa
     if full_refresh or ITEM_FACT not in warehouse:
         return [models.rebuild(ITEM_FACT)]
 
-    newest_month = sorted(warehouse.partitions(ITEM_FACT).keys() - {UNDATED})[-1:]
-    newer = newer_than_target(models[ITEM_FACT], warehouse.read(ITEM_FACT, newest_month), "item_created_at")
+    newer = newer_than_target(models[ITEM_FACT], _newest_month(warehouse), "item_created_at")
     candidates = materialize(newer.drop("cursor_at"))
     per_item = collapse_by_key(candidates, [KEY])
     accepted = per_item.where(~F.col("conflict")).selectExpr(*ITEM_FACT_COLUMNS)
@@ -47,6 +46,15 @@ def load_changes(sources: Sources, warehouse: Warehouse, full_refresh: bool = Fa
     return [merge, _set_aside(warehouse, rejected)]
 
 
+def _newest_month(warehouse: Warehouse) -> DataFrame:
+    """The stored rows of the last month that has any, which is all it takes to find the cursor."""
+    for month in sorted(warehouse.partitions(ITEM_FACT).keys() - {UNDATED}, reverse=True):
+        rows = warehouse.read(ITEM_FACT, [month])
+        if not rows.isEmpty():
+            return rows
+    return warehouse.read(ITEM_FACT, [])
+
+
 def _set_aside(warehouse: Warehouse, rejected: DataFrame) -> Append:
     """A rejected row can stay above the cursor for several runs, but is recorded by the first only."""
     if REJECTED_ITEMS in warehouse:

@@ -15,10 +15,11 @@ from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DEL
 from tillhouse.models.staging import stage_products
 from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.history import History
-from tillhouse.operators.merge import newer_than_target, upsert
+from tillhouse.operators.merge import newer_than_target
 from tillhouse.plans import upkeep
 from tillhouse.plans.build import build_gated, build_selected, build_warehouse
 from tillhouse.plans.item_fact import backfill_item_fact, load_each_delivery, load_item_fact
+from tillhouse.plans.merge import merge_into
 from tillhouse.plans.promotion import promote
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.sampling import rows_per_customer, sample_customers
@@ -28,7 +29,7 @@ from tillhouse.sources.feed import batch_numbers, sources_after, winning_changes
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS, PRODUCT_EXTRACTS
 from tillhouse.storage.changes import Replace
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
 DEFAULT_RUN_AT = datetime(2025, 1, 29)
@@ -106,10 +107,10 @@ def incremental_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """A stored copy of the item source, after merging each item's latest change that isn't a deletion."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    warehouse.commit(Replace("items", sources.table(ORDER_ITEMS)))
-    target = warehouse.read("items")
-    batch = winning_changes(sources.table(ITEM_FEED).where(~F.col("is_deleted"))).select(*target.columns)
-    warehouse.commit(Replace("items", upsert(target, materialize(batch), "id")))
+    items = sources.table(ORDER_ITEMS)
+    batch = winning_changes(sources.table(ITEM_FEED).where(~F.col("is_deleted"))).select(*items.columns)
+    warehouse.commit(Replace("items", items))
+    merge_into(warehouse, "items", batch, "id")
     return decimals_as_doubles(warehouse.read("items"))
 
 
