@@ -16,6 +16,8 @@ def run(sources_of, tmp_path):
 
 
 def test_the_exit_status_tells_whether_the_checks_passed(run, capsys):
+    assert run(shop.clean(), "audit") == 2
+    assert "has no table fct_order_items" in capsys.readouterr().err
     assert run(shop.clean(), "build", "--run-at", "2024-03-01") == 0
     assert "run\tbuild\t0\tTrue" in capsys.readouterr().out
     assert run(shop.clean(), "verify") == 0

@@ -1,6 +1,7 @@
-"""The command line: one subcommand per job. The exit status is 1 when a job's checks fail."""
+"""Run a warehouse job. The exit status is 1 if its checks fail, and 2 if it cannot run as asked."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -20,7 +21,7 @@ from tillhouse.plans.item_fact import backfill_item_fact, load_item_fact
 from tillhouse.plans.promotion import promote
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.sampling import sample_customers
-from tillhouse.plans.snapshot import snapshot_each_extract, take_snapshot
+from tillhouse.plans.snapshot import StaleRunError, snapshot_each_extract, take_snapshot
 from tillhouse.plans.upkeep import apply_item_changes, start_category_totals
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.audit import audit_environment
@@ -31,9 +32,9 @@ from tillhouse.quality.report import Report
 from tillhouse.quality.suite import declared_on, run_data_tests
 from tillhouse.session import build_session
 from tillhouse.sources.feed import sources_after
-from tillhouse.sources.reader import SOURCE_FORMATS, Sources
+from tillhouse.sources.reader import SOURCE_FORMATS, SourceError, Sources
 from tillhouse.sources.schemas import ITEM_FEED, PRODUCT_EXTRACTS
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import MissingTableError, Warehouse
 from tillhouse.streaming import customers, item_changes, matching, products, revenue
 
 STREAMS = {
@@ -57,8 +58,13 @@ REPORTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job, print its report if it has one, and return the exit status."""
     options = _parser().parse_args(arguments)
-    report = options.job(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        report = options.job(SparkSession.getActiveSession() or build_session(), options)
+    except (MissingTableError, SourceError, StaleRunError) as error:
+        print(f"tillhouse: {error}", file=sys.stderr)
+        return 2
     if report is None:
         return 0
     print(*report.frame.columns, sep="\t")
@@ -80,14 +86,16 @@ def _resume(spark: SparkSession, options: Namespace) -> None:
     print(*resume_build(_sources(spark, options), _warehouse(spark, options)), sep="\n")
 
 
-def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Rerun the warehouse after a source refresh, and print its control totals."""
-    for name, value in refresh_warehouse(_sources(spark, options), _warehouse(spark, options))._asdict().items():
+def _refresh(spark: SparkSession, options: Namespace) -> Report:
+    """Rerun the warehouse after a source refresh, and print its control totals and audits."""
+    totals, audits = refresh_warehouse(_sources(spark, options), _warehouse(spark, options))
+    for name, value in totals._asdict().items():
         print(name, value, sep="\t")
+    return audits
 
 
 def _promote(spark: SparkSession, options: Namespace) -> Report:
-    """Rebuild the environment, and publish it if every check passes."""
+    """Publish the environment's tables if every check passes."""
     prod = Warehouse(spark, options.root, options.to)
     return promote(_sources(spark, options), _warehouse(spark, options), prod, options.approved)
 

@@ -12,6 +12,7 @@ def utc_time(moment: datetime) -> Column:
 
 
 def naive_utc(moment: datetime) -> datetime:
+    """The UTC wall time of a moment. One without a zone is UTC already."""
     return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
 
 
@@ -21,6 +22,7 @@ def instant_as_utc(instant: Column) -> Column:
 
 
 def date_of(name: str) -> Column:
+    """The UTC calendar date of a time column."""
     return F.col(name).cast("date")
 
 
@@ -45,4 +47,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
+    """Elapsed fractional hours, negative if the end comes first."""
     return seconds_between(start, end).cast("double") / 3600

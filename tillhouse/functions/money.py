@@ -11,6 +11,7 @@ MONEY_TOTAL = "decimal(28,2)"
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -76,6 +76,7 @@ def parents(name: str) -> set[str]:
 
 
 def with_ancestors(name: str) -> set[str]:
+    """A model together with everything upstream of it."""
     return {name}.union(*map(with_ancestors, parents(name)))
 
 

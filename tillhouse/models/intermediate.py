@@ -29,6 +29,7 @@ def order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 
 def with_center_name(rows: DataFrame, centers: DataFrame) -> DataFrame:
+    """Rows with the name of their center, which is null for an unknown one."""
     names = centers.select("distribution_center_key", "distribution_center_name")
     return rows.join(names, "distribution_center_key", "left")
 

@@ -10,6 +10,8 @@ from tillhouse.functions.money import rounded_ratio
 
 
 class Ratio(NamedTuple):
+    """One measure over another, rounded to some decimal places."""
+
     numerator: str
     denominator: str
     places: int

@@ -10,10 +10,12 @@ from tillhouse.functions.dates import date_of
 
 
 def stage_customers(users: DataFrame) -> DataFrame:
+    """One row per account row, keyed by ``customer_key``."""
     return users.withColumnsRenamed({"id": "customer_key", "created_at": "customer_created_at"})
 
 
 def stage_orders(orders: DataFrame) -> DataFrame:
+    """One row per header row, keyed by ``order_key``, with the UTC date on which it was placed."""
     names = {
         "order_id": "order_key",
         "user_id": "customer_key",
@@ -38,12 +40,14 @@ def stage_order_items(items: DataFrame) -> DataFrame:
 
 
 def stage_products(products: DataFrame) -> DataFrame:
+    """One row per catalog row, keyed by ``product_key``."""
     return products.withColumnsRenamed(
         {"id": "product_key", "name": "product_name", "distribution_center_id": "distribution_center_key"}
     )
 
 
 def stage_centers(centers: DataFrame) -> DataFrame:
+    """One row per fulfilment center, keyed by ``distribution_center_key``."""
     return centers.withColumnsRenamed({"id": "distribution_center_key", "name": "distribution_center_name"})
 
 

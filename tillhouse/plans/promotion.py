@@ -2,9 +2,9 @@
 
 from functools import partial
 
-from tillhouse.models.catalog import STAGING, TABLES, Models, replacement
+from tillhouse.models.catalog import TABLES, Models, replacement
 from tillhouse.operators.frames import small_frame
-from tillhouse.plans.build import build_models, row_counts, verify
+from tillhouse.plans.build import row_counts, verify
 from tillhouse.quality.report import Report
 from tillhouse.session import in_parallel
 from tillhouse.sources.reader import Sources
@@ -12,14 +12,14 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def promote(sources: Sources, dev: Warehouse, prod: Warehouse, approved: bool) -> Report:
-    """Rebuild ``dev``, and copy its tables to ``prod`` if that is approved and every check passes.
+    """Copy the tables built in ``dev`` to ``prod``, if that is approved and every test and audit passes.
 
     Prod receives all tables in a single commit, or is left untouched. The rows are copied, so prod
     never depends on dev's files. Reports one row per table.
     """
     if dev.location == prod.location:
         raise ValueError(f"Dev and prod must be separate locations, but both are {dev.location}")
-    build_models(sources, dev, (*STAGING, *TABLES), full_refresh=True)
+    dev.require(TABLES)
     dev_rows, checks = in_parallel(
         sources.spark, [partial(row_counts, Models(sources, dev), TABLES), partial(verify, sources, dev)]
     )

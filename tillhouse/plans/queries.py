@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import decimals_as_doubles
+from tillhouse.models.catalog import STAGING, TABLES
 from tillhouse.models.facts import ITEM_FACT
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
@@ -17,7 +18,7 @@ from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.history import History
 from tillhouse.operators.merge import newer_than_target
 from tillhouse.plans import upkeep
-from tillhouse.plans.build import build_gated, build_selected, build_warehouse
+from tillhouse.plans.build import build_gated, build_models, build_selected, build_warehouse
 from tillhouse.plans.item_fact import backfill_item_fact, load_each_delivery, load_item_fact
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.promotion import promote
@@ -54,7 +55,7 @@ def scheduled_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build once, refresh after each delivery of the item feed, and report every run's control totals."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
     states = [sources, *(sources_after(sources, batch_no) for batch_no in batch_numbers(sources.table(ITEM_FEED)))]
-    runs = [(run_no, *refresh_warehouse(state, warehouse)) for run_no, state in enumerate(states)]
+    runs = [(run_no, *refresh_warehouse(state, warehouse).totals) for run_no, state in enumerate(states)]
     columns = """run_no bigint, fact_rows bigint, item_count_gap bigint, null_prices bigint,
         order_revenue decimal(38,2), segment_revenue decimal(38,2), category_revenue decimal(38,2)"""
     return decimals_as_doubles(small_frame(spark, runs, columns))
@@ -65,10 +66,12 @@ def promote_dev_to_prod(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, root = Sources(spark, source_dir), scratch_folder(spark)
     dev, prod = Warehouse(spark, root, "dev"), Warehouse(spark, root, "prod")
     attempts = {"raw": sources, "cleaned": quarantine_sources(sources, f"{root}/sources").kept}
-    return union_all(
-        promote(candidate, dev, prod, approved=True).frame.select(F.lit(attempt).alias("attempt"), "*")
-        for attempt, candidate in attempts.items()
-    )
+    reports = []
+    for attempt, candidate in attempts.items():
+        build_models(candidate, dev, (*STAGING, *TABLES), full_refresh=True)
+        outcome = promote(candidate, dev, prod, approved=True)
+        reports.append(outcome.frame.select(F.lit(attempt).alias("attempt"), "*"))
+    return union_all(reports)
 
 
 def fct_order_items_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,6 +90,7 @@ def _advance(
 
 
 def latest_run(warehouse: Warehouse, history: History) -> datetime | None:
+    """The time of the last run recorded in the history, if there was one."""
     recorded = warehouse.mark(f"{history.table}.run_at")
     return None if recorded is None else datetime.fromisoformat(recorded)
 

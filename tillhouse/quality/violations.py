@@ -22,6 +22,7 @@ LIFECYCLE_RULES = {
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that lack a value in the column."""
     return rows.where(F.isnull(column))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant_as_utc
 from tillhouse.session import expect_skew
 from tillhouse.sources.schemas import DECLARED, TIME
+from tillhouse.storage.files import Folder
 
 SOURCE_FORMATS = ("parquet", "orc", "catalog")
 
@@ -53,9 +54,10 @@ class Sources:
         if self.source_format == "catalog":
             rows = reader.table(f"{self.location}.{name}")
         else:
+            schema, entry = self._open(name).schema, f"{name}.{self.source_format}"
             # A file stream refuses the path of a single file, but takes a pattern that matches one.
-            pattern = f"{self.location}/{{{name}.{self.source_format}}}"
-            rows = reader.load(pattern, self.source_format, self._open(name).schema)
+            pattern = f"{{{entry}}}" if Folder(self.spark, self.location).is_file(entry) else entry
+            rows = reader.load(f"{self.location}/{pattern}", self.source_format, schema)
         return _conform(rows, name).selectExpr(*DECLARED[name])
 
     def replacing(self, name: str, rows: DataFrame) -> "Sources":

@@ -16,6 +16,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._child(name)).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in name order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
