@@ -175,14 +175,15 @@ def rolling_buyers(orders: DataFrame, window_days: Sequence[int] = (1, 7, 30, 36
         .select(F.col("order_date").alias("calendar_date"), gap.alias("gap"))
         .groupBy("calendar_date", "gap")
         .count()
-        .withColumn("days", F.explode(F.lit(list(window_days))))
-    )
+    ).withColumn("days", F.explode(F.lit(list(window_days))))
     starts = purchases.selectExpr("days", "calendar_date", "count as change")
     ends = purchases.selectExpr("days", "calendar_date + least(gap, days) as calendar_date", "-count as change")
     reported = spine(purchases, "calendar_date", per=["days"]).withColumn("is_reported", F.lit(True))
     buyers = F.sum("change").over(Window.partitionBy("days").orderBy("calendar_date"))
     return (
         union_all([starts, ends, reported])
+        .groupBy("days", "calendar_date")
+        .agg(F.sum("change").alias("change"), F.bool_or("is_reported").alias("is_reported"))
         .withColumn("buyers", buyers)
         .where("is_reported")
         .groupBy("calendar_date")
