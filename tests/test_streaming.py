@@ -18,6 +18,7 @@ from tillhouse.statements import statement
 from tillhouse.storage.changes import Mark
 from tillhouse.streaming import item_changes, queries, revenue
 from tillhouse.streaming.products import product_history_job
+from tillhouse.streaming.runner import StreamJob
 
 STREAMED_TABLES = {
     queries.stream_item_fact_upsert: [ITEM_FEED],
@@ -112,6 +113,14 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_correction(spark, t
     assert deliver(3, "2024-01-08", waiting | {"shipped_at": "2024-01-06"}) == [(2, "overdue")]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_continue(sources_of, warehouse, tmp_path, monkeypatch):
+    job = revenue.segment_revenue_job(sources_of(**shop.clean()), warehouse)
+    job.catch_up()
+    monkeypatch.setattr(StreamJob, "checkpoint", str(tmp_path / "another-checkpoint"))
+    with pytest.raises(StreamingQueryException, match="is not the checkpoint"):
+        job.catch_up()
+
+
 def test_a_running_stream_sees_orders_that_land_after_its_start(spark, tmp_path, warehouse):
     source_dir = shop.write(tmp_path / "sources", **shop.clean())
     running = revenue.segment_revenue_job(Sources(spark, source_dir, files_per_batch=1), warehouse).start("1 second")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.storage.scratch import materialize
 
 PROFILE = ("recency_days", "order_count", "spend")
+ATTEMPTS = 3
 
 
 def value_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -24,9 +25,13 @@ def value_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     standardized = [(log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads)]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="cluster").fit(points)
-    clustered = model.transform(points)
+    # An unlucky start can leave a cluster empty.
+    for attempt in range(ATTEMPTS):
+        model = KMeans(k=segments, seed=seed + attempt, maxIter=40, tol=1e-2, predictionCol="cluster").fit(points)
+        clustered = model.transform(points)
+        spends = clustered.groupBy("cluster").agg(F.avg("spend").alias("spend")).collect()
+        if len(spends) == segments:
+            break
 
-    spends = clustered.groupBy("cluster").agg(F.avg("spend").alias("spend")).collect()
     by_spend = [row.cluster for row in sorted(spends, key=lambda row: (row.spend, row.cluster))]
     return clustered.select(*profiles.columns, F.array_position(F.lit(by_spend), F.col("cluster")).alias("segment"))

@@ -28,7 +28,7 @@ def scan_in_order(
     if not group_by:
         return scan_in_order(rows.withColumn("_whole", F.lit(True)), ["_whole"], order_by, sums).drop("_whole")
 
-    # Written out, because slice bounds come from a sample and must not move between the two reads.
+    # Written out, because slice bounds come from a sample and must not move between reads.
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
     piece_columns = ["_slice", *group_by]
     same_piece = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece_columns])
@@ -48,6 +48,7 @@ def scan_in_order(
 def _carries(sliced: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """For the first and last group of each slice, what it needs to know about its pieces in other slices."""
     key = F.struct(*group_by)
+    # One row per slice, and so at most one per shuffle partition.
     edges = sliced.groupBy("_slice").agg(F.min(key).alias("_first_group"), F.max(key).alias("_last_group"))
     pieces = (
         sliced.join(F.broadcast(edges), "_slice")

@@ -4,6 +4,7 @@ Spark's checkpoint fixes which input belongs to each micro-batch, and may run th
 after a stop. Each batch's changes are committed together with its number, so a repeat is skipped.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.frames import union_all
 from tillhouse.session import is_local, temporary_defaults
 from tillhouse.storage.changes import Change, Mark, Replace
+from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
@@ -36,29 +38,37 @@ class StreamJob:
     rows: DataFrame
     changes_of: Callable[[DataFrame], Sequence[Change]]
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.warehouse.location}/_checkpoints/{self.name}"
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Process input every ``interval``, such as ``"1 minute"``, or just what has landed so far."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.commit_batch).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._commit_batch).trigger(**trigger)
         spark, settings = self.warehouse.spark, dict(STATE_SETTINGS)
         if is_local(spark):
             # State partitions are never merged adaptively, and one machine has no use for 200 stores.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with temporary_defaults(spark, settings):
-            return writer.start(checkpointLocation=f"{self.warehouse.location}/_checkpoints/{self.name}")
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, and return."""
         self.start().awaitTermination()
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        progress = f"{self.name}.batch_id"
+    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark, mark = self.warehouse.spark, f"{self.name}.stream"
+        stream_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
+        progress = self.warehouse.mark(mark, {"id": stream_id, "batch_id": -1})
+        if progress["id"] != stream_id:
+            raise RuntimeError(f"{self.checkpoint} is not the checkpoint that {self.name} was filled from")
         with scratch_scope():
             # Evaluating the batch exactly once advances Spark's state, also on a repeat. Reading it
             # back outside the stream's session restores adaptive execution, and with it skew handling.
-            rows = materialize(batch, spark=self.warehouse.spark)
-            if batch_id > self.warehouse.mark(progress, -1):
-                self.warehouse.commit(*self.changes_of(rows), Mark(progress, batch_id))
+            rows = materialize(batch, spark=spark)
+            if batch_id > progress["batch_id"]:
+                self.warehouse.commit(*self.changes_of(rows), Mark(mark, {"id": stream_id, "batch_id": batch_id}))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
