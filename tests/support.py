@@ -45,8 +45,8 @@ def _sortable(value):
 
 
 def assert_same_table(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
-    """The same columns, types and rows, in any order. Floats may differ in their last digits."""
-    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
+    """The same columns and types, and the same rows in any order. Floats may differ in their last digits."""
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     got, wanted = (ordered(zip(*(t[name].to_pylist() for name in actual.column_names))) for t in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):

@@ -1,3 +1,4 @@
-SELECT p.*, (p.retail_price::DECIMAL(18, 2) - p.cost::DECIMAL(18, 2))::DOUBLE AS list_margin,
-    (SELECT name FROM raw_distribution_centers WHERE id = p.distribution_center_key) AS distribution_center_name
-FROM {stg_products} p
+SELECT * EXCLUDE (distribution_center_key),
+    (retail_price::DECIMAL(18, 2) - cost::DECIMAL(18, 2))::DOUBLE AS list_margin, distribution_center_key,
+    (SELECT name FROM raw_distribution_centers WHERE id = distribution_center_key) AS distribution_center_name
+FROM {stg_products}

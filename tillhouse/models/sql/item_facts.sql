@@ -1 +1 @@
-WITH items AS (FROM raw_order_items) FROM {facts_of_items}
+WITH items AS (SELECT *, NULL AS tag FROM raw_order_items) SELECT * EXCLUDE (tag) FROM {facts_of_items}

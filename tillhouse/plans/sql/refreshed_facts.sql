@@ -1 +1 @@
-WITH items AS (SELECT * EXCLUDE (change_id) FROM {latest_items}) FROM {facts_of_items}
+SELECT * EXCLUDE (change_id) FROM {latest_facts}

@@ -1,7 +1,6 @@
 -- The incrementally loaded item fact after each run. A run's cursor is the greatest creation time
 -- in the first load or among the unambiguous rows of the runs before it.
-WITH items AS {items_by_run},
-facts AS {facts_of_items},
+WITH facts AS {facts_by_run},
 unambiguous AS (
     FROM (SELECT DISTINCT * FROM facts WHERE run_no > 0) QUALIFY count(*) OVER (PARTITION BY run_no, order_item_key) = 1
 ),

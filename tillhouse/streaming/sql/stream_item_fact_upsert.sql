@@ -1 +1 @@
-WITH items AS {latest_items}, facts AS {facts_of_items} FROM {presented_facts}
+WITH facts AS {latest_facts} FROM {presented_facts}
