@@ -80,11 +80,6 @@ def with_ancestors(name: str) -> set[str]:
     return {name}.union(*map(with_ancestors, parents(name)))
 
 
-def replacement(name: str, rows: DataFrame) -> Replace:
-    """The change that stores ``rows`` as a model. Only the item fact is partitioned, by month."""
-    return Replace(name, rows, facts.BY_ORDER_MONTH if name == facts.ITEM_FACT else None)
-
-
 class Models:
     """Looks a model up in the warehouse if it is stored there, and derives it lazily otherwise."""
 
@@ -106,8 +101,8 @@ class Models:
         return model.derive(*in_parallel(self.sources.spark, [partial(getitem, self, name) for name in model.inputs]))
 
     def rebuild(self, name: str) -> Replace:
-        """The change that replaces a stored model with its fresh rows."""
-        return replacement(name, self.derive(name))
+        """The change that replaces a stored model with its fresh rows. Only the item fact is partitioned."""
+        return Replace(name, self.derive(name), facts.BY_ORDER_MONTH if name == facts.ITEM_FACT else None)
 
     def expose(self, name: str) -> DataFrame:
         """Make a model available to ``spark.sql`` under its name, without storing rows."""

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from tillhouse.models.catalog import TABLES, Models, replacement
+from tillhouse.models.catalog import TABLES, Models
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.build import row_counts, verify
 from tillhouse.quality.report import Report
@@ -25,7 +25,7 @@ def promote(sources: Sources, dev: Warehouse, prod: Warehouse, approved: bool) -
     )
     promoted = approved and checks.passed
     if promoted:
-        prod.commit(*[replacement(name, dev.read(name)) for name in TABLES])
+        prod.copy_from(dev, TABLES)
 
     published = [name for name in TABLES if name in prod]
     prod_rows = row_counts(Models(sources, prod), published) if published else {}

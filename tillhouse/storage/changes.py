@@ -11,11 +11,15 @@ UNDATED = "undated"
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table. ``partition`` is an SQL expression that gives each row a plain label."""
+    """Make ``rows`` the whole table. ``partition`` is an SQL expression that gives each row a plain label.
+
+    Rows read from a table with the same partitions are grouped already, and need no ``rebalance``.
+    """
 
     table: str
     rows: DataFrame
     partition: str | None = None
+    rebalance: bool = True
 
 
 @dataclass(frozen=True)

@@ -71,8 +71,11 @@ class TableFiles:
 
     def write(self, change: Replace | Append, stored: TableVersion | None) -> TableVersion:
         """Write a change's rows, and return the version that follows ``stored``."""
-        if isinstance(change, Replace) or stored is None:
-            return self._add(change.table, change.rows, TableVersion(change.rows.schema.jsonValue(), change.partition))
+        empty = TableVersion(change.rows.schema.jsonValue(), change.partition)
+        if isinstance(change, Replace):
+            return self._add(change.table, change.rows, empty, change.rebalance)
+        if stored is None:
+            return self._add(change.table, change.rows, empty)
 
         held = StructType.fromJson(stored.schema).simpleString(), stored.partition
         added = change.rows.schema.simpleString(), change.partition
@@ -103,7 +106,7 @@ class TableFiles:
             return self.write(Replace(change.table, self.read(merged), change.partition), merged)
         return merged
 
-    def _add(self, table: str, rows: DataFrame, version: TableVersion) -> TableVersion:
+    def _add(self, table: str, rows: DataFrame, version: TableVersion, rebalance: bool = True) -> TableVersion:
         write_no = version.write_no + 1
         rows = rows.withColumn(_WRITE_NO, F.lit(write_no).cast("bigint"))
         folders, fragments = {}, []
@@ -120,8 +123,10 @@ class TableFiles:
             rows.write.parquet(location)
             folders.setdefault(_WHOLE, []).append(folder)
         else:
-            # Rebalancing gives small partitions one file each and spreads a huge one over many tasks.
-            labelled = rows.withColumn("part", F.expr(version.partition)).hint("rebalance", "part")
+            labelled = rows.withColumn("part", F.expr(version.partition))
+            if rebalance:
+                # This gives small partitions one file each and spreads a huge one over many tasks.
+                labelled = labelled.hint("rebalance", "part")
             labelled.write.parquet(location, partitionBy="part")
             for name in Folder(self.spark, location).names("part=*"):
                 folders.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")

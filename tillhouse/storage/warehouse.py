@@ -112,6 +112,10 @@ class Warehouse:
             self._commits.create_text(before.next_file, json.dumps(asdict(after)))
             self._manifest = after
 
+    def copy_from(self, other: "Warehouse", tables: Iterable[str]) -> None:
+        """Replace some tables with those of another environment, in one commit and without a shuffle."""
+        self.commit(*[Replace(t, other.read(t), other._version(t).partition, rebalance=False) for t in tables])
+
     def compact(self, table: str) -> None:
         """Rewrite a table without its superseded rows and small files."""
         self.commit(Replace(table, self.read(table), self._version(table).partition))
