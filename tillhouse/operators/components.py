@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import advance, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     links = materialize(ends.where("high != low").distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = advance(links, _small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

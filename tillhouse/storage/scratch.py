@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tillhouse.session import is_local
 from tillhouse.storage.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,19 +33,40 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder, kept until the enclosing :func:`scratch_scope` or the application ends."""
+    return _new_folder(spark).location
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
-    return folder.location
+    return folder
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and read the written result back, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    folder = _new_folder(spark)
+    location = f"{folder.location}/rows"
     rows.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind frames that :func:`materialize` returned. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _folder_of.pop(frame, None):
+            folder.remove()
+
+
+def advance(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, then release the ``previous`` one."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
 
 
 @contextmanager
