@@ -123,9 +123,9 @@ def test_replaced_writes_are_listed_but_not_deleted(warehouse, frame):
 
 def test_a_manifest_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.create_text("1.json", "première")
+    folder.create("1.json", "première".encode())
     with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "second")
+        folder.create("1.json", b"second")
     assert folder.read_text("1.json") == "première"
 
 

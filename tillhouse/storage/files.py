@@ -35,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, refusing to replace an existing one."""
         draft = self._child(f"draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._child(name)):

@@ -109,7 +109,7 @@ class Warehouse:
             if any(before.tables.get(table) != stored.get(table) for table in tables):
                 raise ConcurrentChangeError(f"One of {tables} in {self.location} has changed meanwhile")
             after = _Manifest(before.number + 1, before.tables | dict(zip(tables, written)), before.marks | marks)
-            self._commits.create_text(before.next_file, json.dumps(asdict(after)))
+            self._commits.create(before.next_file, json.dumps(asdict(after)).encode())
             self._manifest = after
 
     def copy_from(self, other: "Warehouse", tables: Iterable[str]) -> None:
