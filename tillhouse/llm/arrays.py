@@ -26,8 +26,14 @@ def gather(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> It
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples. Going through numpy is several times faster, but only exact without nulls."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(
+            *(
+                column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+                for column in batch.columns
+            )
+        )
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
