@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import packing, piece_coding, simhash
+from tillhouse.llm import lines, packing, piece_coding, recompression, simhash, suffix_dedup
 from tillhouse.llm.piece_model import read_model
 from tillhouse.llm.tokens import ID_BYTES, tokenizer_file
 
 PACKING_VOCABULARY, END_OF_DOCUMENT, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 PIECE_MODEL = "piece_bpe_32k.model"
 SHINGLE_WORDS, NEAR_BITS = 4, 4
+REPEAT_BYTES, REPEAT_WORDS, REPEAT_LINES = 50, 13, 3
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,39 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def _removed_units() -> Column:
+    return F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def repeated_byte_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in 50-byte strings of earlier documents, and a digest of the others."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeated_bytes(documents, REPEAT_BYTES).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        _removed_units().alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        _sha256("kept_bytes").alias("kept_sha256"),
+    )
+
+
+def repeated_word_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many words lie in 13-word sequences of earlier documents, and a digest of the others."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return recompression.remove_repeated_words(documents, REPEAT_WORDS, keep_spacing=False).select(
+        "doc_id", "n_words", _removed_units().alias("n_removed"), _sha256("kept_text").alias("kept_sha256")
+    )
+
+
+def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's text without the runs of three or more lines that occurred before."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    counted = documents.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"))
+    return lines.remove_repeated_lines(counted, REPEAT_LINES).select(
+        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text"
+    )
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
