@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -92,3 +92,14 @@ def exact_percentiles(rows: DataFrame, group_by: Sequence[str], value: str, perc
             *[F.min(F.when(running * 100 >= total * p, F.col(value))).alias(f"p{p}") for p in percents],
         )
     )
+
+
+def range_number(value: Column, bounds: Sequence) -> Column:
+    """How many of the ascending ``bounds`` lie below ``value``, by binary search. Null gives 0."""
+    if not bounds:
+        return F.lit(0)
+    listed = F.lit(list(bounds))
+    steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda low, step: F.when(F.get(listed, low + step - 1) < value, low + step).otherwise(low)
+    )

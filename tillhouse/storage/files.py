@@ -13,6 +13,11 @@ class Folder:
         self._path = self._to_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, so that it means the same outside this session."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -37,13 +42,17 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, refusing to replace an existing one."""
-        draft = self._child(f"draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"draft-{uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        if self.exists(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
     def _child(self, name: str):
