@@ -26,14 +26,16 @@ def gather(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> It
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows as tuples. Going through numpy is several times faster, but only exact without nulls."""
+    """The rows as tuples. A column of lists that has no nulls gives numpy arrays."""
     for batch in batches:
-        yield from zip(
-            *(
-                column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
-                for column in batch.columns
-            )
-        )
+        yield from zip(*map(_values, batch.columns))
+
+
+def _values(column: pa.Array) -> list:
+    # Going through numpy is several times faster, but turns integers into floats next to a null.
+    if column.null_count or pa.types.is_struct(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
