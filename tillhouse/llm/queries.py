@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import lines, packing, piece_coding, recompression, simhash, suffix_dedup
+from tillhouse.llm import lines, packing, piece_coding, recompression, simhash, suffix_dedup, vector_search, warc
 from tillhouse.llm.piece_model import read_model
 from tillhouse.llm.tokens import ID_BYTES, tokenizer_file
+from tillhouse.storage.scratch import scratch_folder
 
 PACKING_VOCABULARY, END_OF_DOCUMENT, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 PIECE_MODEL = "piece_bpe_32k.model"
 SHINGLE_WORDS, NEAR_BITS = 4, 4
 REPEAT_BYTES, REPEAT_WORDS, REPEAT_LINES = 50, 13, 3
+VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,23 @@ def piece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str |
         _sha256("token_ids").alias("ids_sha256"),
         _sha256("decoded").alias("decoded_sha256"),
     )
+
+
+def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every 20th embedding, its 20 best matches among all others, on components scaled to integers."""
+
+    def scaled(component: Column) -> Column:
+        return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * VECTOR_SCALE))
+
+    embeddings = read_table(spark, source_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", scaled).alias("embedding"))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return vector_search.search(vector_search.build_index(vectors), queries, NEIGHBOURS)
+
+
+def archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared scratch folder, and report the records read back."""
+    folder = scratch_folder(spark)
+    warc.write_archives(read_table(spark, source_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
