@@ -18,12 +18,13 @@ from tillhouse.session import expect_skew
 from tillhouse.storage.scratch import release
 
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_run: int = 3, report: str | None = None) -> DataFrame:
     """Delete from ``text`` every run of ``min_run`` or more lines that also starts at an earlier place.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, and is judged on
     the input. Lines end at line feeds and are compared by their 64-bit hashes. Blank lines are not counted
-    or compared, and go only when they lie inside a deleted run. Adds ``removed_lines``, numbered from 0.
+    or compared, and go only when they lie inside a deleted run. ``report`` names a column to add, which lists
+    the deleted lines' numbers from 0.
 
     Every row is returned. A null text stays null, and one that loses all its lines becomes empty. Repeated
     rows get the same result, different texts of one id are ordered by a hash, and a row without an id
@@ -43,8 +44,9 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3) -> DataFrame:
     notes = settle(lines.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
     release(fingerprints, runs)
 
-    none = F.array().cast("array<int>")
-    return _delete(apply_notes(documents, notes, lambda note: {"removed_lines": F.coalesce(note["lines"], none)}))
+    removed, none = report or unused_name(documents, "removed"), F.array().cast("array<int>")
+    cleaned = _delete(apply_notes(documents, notes, lambda note: {removed: F.coalesce(note["lines"], none)}), removed)
+    return cleaned if report else cleaned.drop(removed)
 
 
 def winnow(documents: DataFrame, min_run: int) -> DataFrame:
@@ -86,9 +88,9 @@ def _extend(fingerprints: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def _delete(marked: DataFrame) -> DataFrame:
+def _delete(marked: DataFrame, removed: str) -> DataFrame:
     name = unused_name(marked, "lines")
-    lines, touched = F.col(name), F.size("removed_lines") > 0
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+    lines, touched = F.col(name), F.size(removed) > 0
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     text = F.when(touched, F.array_join(F.transform(kept, lambda number: lines[number]), "\n")).otherwise(F.col("text"))
     return marked.withColumn(name, F.when(touched, F.split("text", "\n"))).withColumn("text", text).drop(name)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import lines, packing, piece_coding, recompression, simhash, suffix_dedup, vector_search, warc
+from tillhouse.llm import lines, packing, piece_coding, recompression, simhash, suffix_dedup, toxicity, vector_search, warc
 from tillhouse.llm.piece_model import read_model
 from tillhouse.llm.tokens import ID_BYTES, tokenizer_file
 from tillhouse.storage.scratch import scratch_folder
@@ -13,6 +13,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SHINGLE_WORDS, NEAR_BITS = 4, 4
 REPEAT_BYTES, REPEAT_WORDS, REPEAT_LINES = 50, 13, 3
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
+FOLDS, TOXIC_FROM = 5, 0.5
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,7 +58,7 @@ def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that occurred before."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     counted = documents.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"))
-    return lines.remove_repeated_lines(counted, REPEAT_LINES).select(
+    return lines.remove_repeated_lines(counted, REPEAT_LINES, report="removed_lines").select(
         "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text"
     )
 
@@ -104,3 +105,23 @@ def archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, source_dir, "pages"), folder)
     records = warc.read_archives(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Train outside the held-out fold. Clean labels serve only to estimate the class prior."""
+    known = labels.where(F.isnotnull("doc_id") & ~_is_held_out())
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    prior = verdicts.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0
+    return toxicity.train(documents.where(~_is_held_out()), verdicts.where("toxic = 1"), prior)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it lies in the fifth that was held out of training."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(documents, read_table(spark, source_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -21,38 +21,52 @@ from tillhouse.llm.passages import Windows, shared_passages
 from tillhouse.llm.shards import SPAN_ROWS, SPANS, SPANS_TYPE, maximal_spans, parts_between, repeated_spans
 from tillhouse.llm.suffix_array import common_prefixes, sort_suffixes
 
+SHARD_BYTES = 1 << 19
 MERGED_BYTES_PER_SLICE = 12 << 20
 _SPAN_COLUMNS = ("doc_id", "row_key", "start", "end")
 
 
-def remove_repeated_bytes(
-    documents: DataFrame, window: int = 50, whole_characters: bool = False, shard_bytes: int = 1 << 18
-) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, window: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove each byte covered by ``window`` bytes that also start in a document with a smaller ``doc_id``.
 
     Adds ``removed_spans``, the maximal removed runs as half-open byte ranges, and ``kept_bytes``. Matches
-    are judged on the input and never cross documents. A cut can fall inside a character;
-    ``whole_characters`` leaves the rest of such a character out of ``kept_bytes`` too.
+    are judged on the input and never cross documents. A cut can fall inside a character.
 
     A null text is empty. Rows with the same id are not earlier than each other, and a row without an id
     neither loses bytes nor causes a loss. Texts of any length are handled whole.
     """
-    windows = Windows(window)
-    passages = shared_passages(documents, windows, partial(minimizers, window))
-    notes = repeated_spans(passages, windows, partial(_window_classes, window), _merge_shards, shard_bytes)
 
     @F.arrow_udf(f"removed_spans {SPANS}, kept_bytes binary")
     def cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
         removed = [maximal_spans(found) for found in spans.to_pylist()]
-        kept = map(parts_between, texts.to_pylist(), removed)
-        if whole_characters:
-            kept = ([part.decode(errors="ignore").encode() for part in parts] for parts in kept)
-        columns = [pa.array(removed, SPANS_TYPE), pa.array(list(map(b"".join, kept)), pa.binary())]
+        kept = [b"".join(parts_between(text, gone)) for text, gone in zip(texts.to_pylist(), removed)]
+        columns = [pa.array(removed, SPANS_TYPE), pa.array(kept, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["removed_spans", "kept_bytes"])
 
-    found = unused_name(documents, "found")
-    marked = apply_notes(documents, notes, lambda note: {found: note["spans"]})
-    return with_fields(marked, cut_bytes(utf8("text"), found), "removed_spans", "kept_bytes").drop(found)
+    marked, spans = _with_spans(documents, window, shard_bytes)
+    return with_fields(marked, cut_bytes(utf8("text"), spans), "removed_spans", "kept_bytes").drop(spans)
+
+
+def strip_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Like :func:`remove_repeated_bytes`, but rewrites ``text``: a cut character goes whole, and null stays null."""
+
+    @F.arrow_udf("string")
+    def cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        kept = map(parts_between, texts.to_pylist(), map(maximal_spans, spans.to_pylist()))
+        return pa.array(["".join(part.decode(errors="ignore") for part in parts) for parts in kept], pa.string())
+
+    marked, spans = _with_spans(documents, window, shard_bytes)
+    # Untouched texts need not travel to Python.
+    cut = cut_text(F.when(F.isnull(spans), F.lit(b"")).otherwise(utf8("text")), spans)
+    return marked.withColumn("text", F.when(F.isnull(spans), F.col("text")).otherwise(cut)).drop(spans)
+
+
+def _with_spans(documents: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, str]:
+    """The documents with a column of their repeated spans, and that column's name."""
+    windows, name = Windows(window), unused_name(documents, "spans")
+    passages = shared_passages(documents, windows, partial(minimizers, window))
+    notes = repeated_spans(passages, windows, partial(_window_classes, window), _merge_shards, shard_bytes)
+    return apply_notes(documents, notes, lambda note: {name: note["spans"]}), name
 
 
 def minimizers(window: int, data: bytes) -> np.ndarray:
