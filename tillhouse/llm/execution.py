@@ -2,8 +2,11 @@
 
 import io
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 from threading import Lock
+from typing import Generic, TypeVar
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,22 @@ SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "t
 _supplied: WeakSet = WeakSet()
 _supplying = Lock()
 
+Value = TypeVar("Value")
+_held_by_worker: dict[str, object] = {}
+
+
+class PerWorker(Generic[Value]):
+    """A value that each Python worker makes once for all its tasks of one job, and drops for the next job's."""
+
+    def __init__(self, make: Callable[[], Value]):
+        self._make, self._job = make, uuid4().hex
+
+    def get(self) -> Value:
+        if self._job not in _held_by_worker:
+            _held_by_worker.clear()
+            _held_by_worker[self._job] = self._make()
+        return _held_by_worker[self._job]
+
 
 def prepare(spark: SparkSession) -> None:
     """Ready a session for operators that run Python on the executors. Chosen settings are left alone."""

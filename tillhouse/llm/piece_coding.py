@@ -10,7 +10,7 @@ Both directions are one narrow pass: nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -19,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import utf8
-from tillhouse.llm.execution import prepare
+from tillhouse.llm.documents import utf8, with_fields
+from tillhouse.llm.execution import PerWorker, prepare
 from tillhouse.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
-from tillhouse.llm.tokens import ID_BYTES, Memo, pack_ids
+from tillhouse.llm.tokens import ID_BYTES, WordCache, pack_ids
 
 SPACE_MARK = "▁"
 _NO_MERGE = float("-inf")
-_WORDS = re.compile(" *[^ ]+| +")
+_REMEMBERED_PAIRS = 400_000
 _BROKEN_BYTES = re.compile("[\udc80-\udcff]")
 
 
@@ -38,15 +38,11 @@ def encode(
     A null text is the empty text, which has no ids of its own. Rows are encoded independently and whole.
     """
     prepare(rows.sparkSession)
-    before, after = (pack_ids([model.begin_id]), pack_ids([model.end_id])) if mark_ends else (b"", b"")
+    encoder = PerWorker(partial(Encoder, model, mark_ends))
 
     @F.arrow_udf("binary")
-    def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        words = Memo(encoder.encode_word)
-        for batch in batches:
-            texts = (encoder.split(text.decode(errors="replace")) for text in batch.to_pylist())
-            yield pa.array([before + b"".join(map(words.__getitem__, text)) + after for text in texts], pa.binary())
+    def encode_pieces(texts: pa.Array) -> pa.Array:
+        return pa.array(encoder.get().encode(texts.to_pylist()), pa.binary())
 
     # Marked so that the optimizer never evaluates it once for each use of the column.
     return rows.withColumn(output, encode_pieces.asNondeterministic()(utf8(text)))
@@ -58,23 +54,37 @@ def decode(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids", out
     Control ids vanish, and each byte that is not part of a character becomes U+FFFD.
     """
     prepare(rows.sparkSession)
+    decoder = PerWorker(partial(Decoder, model))
 
     @F.arrow_udf("string")
-    def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(model)
-        for batch in batches:
-            yield pa.array(decoder.decode(batch.to_pylist()), pa.string())
+    def decode_pieces(ids: pa.Array) -> pa.Array:
+        return pa.array(decoder.get().decode(ids.to_pylist()), pa.string())
 
     return rows.withColumn(output, decode_pieces(F.coalesce(token_ids, F.lit(b""))))
 
 
+def round_trip(rows: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """Add the ``token_ids`` of :func:`encode` and the text ``decoded`` from them, in one trip to Python."""
+    prepare(rows.sparkSession)
+    coders = PerWorker(lambda: (Encoder(model), Decoder(model)))
+
+    @F.arrow_udf("token_ids binary, decoded string")
+    def recode_pieces(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.get()
+        ids = encoder.encode(texts.to_pylist())
+        columns = [pa.array(ids, pa.binary()), pa.array(decoder.decode(ids), pa.string())]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    return with_fields(rows, recode_pieces(utf8(text)), "token_ids", "decoded")
+
+
 class Encoder:
     """The backtracking search. Tokens are handled as their texts, with a plain space for the space mark."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, mark_ends: bool = True):
         entries = list(enumerate(zip(model.pieces, model.kinds)))
         ids = {piece.replace(SPACE_MARK, " "): number for number, (piece, kind) in entries if kind == NORMAL}
-        self._prefix = " " if model.dummy_prefix else ""
+        self._prefix = b" " if model.dummy_prefix else b""
         self._scores = {token: model.scores[number] for token, number in ids.items()}
         self._ids = {token: pack_ids([number]) for token, number in ids.items()}
         self._byte_ids = {int(piece[1:-1], 16): pack_ids([number]) for number, (piece, kind) in entries if kind == BYTE}
@@ -88,15 +98,28 @@ class Encoder:
         for token in self._shorter:
             self._automaton.add_word(token, (token, len(token) - 1))
         self._automaton.make_automaton()
-        scores = self._scores
-        self._compatible = Memo(lambda pair: _merge("".join(pair), scores) == [token for token in pair if token])
-
-    def split(self, text: str) -> list[str]:
-        """The normalized text, cut wherever no token can reach across."""
-        text = text and self._prefix + text.replace(SPACE_MARK, " ")
-        return [text] if self._spans_words else _WORDS.findall(text)
-
-    def encode_word(self, word: str) -> bytes:
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        self._ends = (pack_ids([model.begin_id]), pack_ids([model.end_id])) if mark_ends else (b"", b"")
+        self._words = WordCache(self._encode_word)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text. Texts are cut before each run of spaces, unless a token can reach across."""
+        texts = [text and self._prefix + text.replace(SPACE_MARK.encode(), b" ") for text in texts]
+        data, rows = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_space, opens = np.frombuffer(data, np.uint8) == ord(" "), np.zeros(len(data) + 1, bool)
+        if not self._spans_words:
+            opens[1:-1] = is_space[1:] > is_space[:-1]
+        opens[rows] = True
+        cuts = np.flatnonzero(opens).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        encoded = self._words.encode(words, np.searchsorted(cuts, rows).astype(np.int32))
+        return [ids.join(self._ends) for ids in encoded.to_pylist()]
+
+    def _survives_merging(self, left: str, right: str) -> bool:
+        """Whether merging two tokens' characters gives them back. A word's first token has an empty ``left``."""
+        return _merge(left + right, self._scores) == ([left, right] if left else [right])
+
+    def _encode_word(self, word: str) -> bytes:
         ids = self._ids
         return b"".join([ids.get(token) or self._spell_bytes(token) for token in self._search(word)])
 
@@ -116,7 +139,7 @@ class Encoder:
                 failed[at >> 3] |= 1 << (at & 7)
                 undone = tokens.pop()
                 at, token = at - len(undone), shorter.get(undone)
-            elif not failed[(end := at + len(token)) >> 3] >> (end & 7) & 1 and compatible[tokens[-1], token]:
+            elif not failed[(end := at + len(token)) >> 3] >> (end & 7) & 1 and compatible(tokens[-1], token):
                 tokens.append(token)
                 at, token = end, longest[end]
             else:

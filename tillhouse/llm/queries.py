@@ -78,8 +78,7 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 def piece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = read_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = piece_coding.encode(read_table(spark, source_dir, "documents").select("doc_id", "text"), model)
-    return piece_coding.decode(encoded, model, output="decoded").select(
+    return piece_coding.round_trip(read_table(spark, source_dir, "documents"), model).select(
         "doc_id",
         (F.octet_length("token_ids") / ID_BYTES).cast("long").alias("n_tokens"),
         _sha256("token_ids").alias("ids_sha256"),

@@ -10,6 +10,9 @@ import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -44,6 +47,32 @@ class Memo(dict):
         return value
 
 
+class WordCache:
+    """Encodes texts word by word, and each distinct word once. It starts afresh when full, so memory stays bounded."""
+
+    def __init__(self, encode_word: Callable[[str], bytes], capacity_bytes: int = 64 << 20):
+        self._encode_word, self._capacity_bytes = encode_word, capacity_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, words: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
+        """The joined ids of each text, whose words lie between neighbouring ``offsets``."""
+        coded = words.dictionary_encode()
+        # The extra place at the end takes the cached words that this batch lacks.
+        place = np.full(len(coded.dictionary) + 1, -1)
+        place[pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        new = np.flatnonzero(place[:-1] < 0)
+        place[new] = np.arange(len(new)) + len(self._words)
+
+        fresh = coded.dictionary.take(new)
+        encoded = [self._encode_word(word.decode(errors="replace")) for word in fresh.to_numpy(zero_copy_only=False)]
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.binary())])
+        ids = self._ids.take(place[:-1]).take(coded.indices)
+        if self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
+            self._words = self._ids = pa.array([], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, packed.
 
