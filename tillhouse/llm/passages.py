@@ -8,7 +8,7 @@ Each remaining window is given a bucket, again by its anchor alone, so equal win
 The bucket is a tag of one place where the anchor occurs. Copied text therefore keeps one bucket over
 a long stretch, and travels as one passage rather than as many overlapping windows.
 
-An anchor that a task sees very often is common. Its occurrences are spread over all slices, and one
+An anchor that a task sees in many documents is common. Its occurrences are spread over all slices, and one
 of them goes to the anchor's own slice as a signal, so that all of them end up in ``COMMON_BUCKET``.
 """
 
@@ -153,7 +153,7 @@ def _deal_anchors(
     for group in gather(found, lambda stretches: len(stretches[0]), _ANCHORS_AT_ONCE):
         anchor, key, start, count = map(np.concatenate, zip(*group))
         group.clear()
-        common = _occurs_over(anchor, COMMON_AFTER)
+        common = _in_many_documents(anchor, key)
         spread = np.flatnonzero(common)
         spread = np.delete(spread, np.unique(anchor[spread], return_index=True)[1])
         target = (anchor >> np.uint64(32)).astype(np.uint32)
@@ -162,6 +162,16 @@ def _deal_anchors(
         yield pack_slices(target % slices, anchor=short, common=common, row_key=key, start=start, count=count)
 
 
+def _in_many_documents(anchor: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether each anchor is in over ``COMMON_AFTER`` of the documents, whose anchors lie together."""
+    common = _occurs_over(anchor, COMMON_AFTER)
+    frequent = np.flatnonzero(common)
+    frequent = frequent[np.argsort(anchor[frequent], kind="stable")]
+    sightings = run_starts(anchor[frequent], key[frequent])
+    common[frequent] = over_runs(_occurs_over(anchor[frequent[sightings]], COMMON_AFTER), sightings, len(frequent))
+    return common
+
+
 def _occurs_over(values: np.ndarray, times: int) -> np.ndarray:
     ordered = np.sort(values)
     frequent = np.unique(ordered[times:][ordered[times:] == ordered[:-times]])

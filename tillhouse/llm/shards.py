@@ -1,8 +1,8 @@
 """Deciding, shard by shard, which windows of the shared passages also start in an earlier document.
 
 Passages are range-partitioned by bucket and cut into shards of a fixed size, so a bucket of any size
-is spread evenly. Equal windows share a bucket. Only a shard's first and last bucket can go on in
-other shards, so only their windows need a second look, and of those only the shard's earliest.
+is spread evenly. Equal windows share a bucket. Only a bucket that is cut by a shard's edge goes on
+in other shards, so only its windows need a second look, and of those only the shard's earliest.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import gather, rows_of, run_starts
+from tillhouse.llm.arrays import rows_of, run_starts
 from tillhouse.llm.execution import settle
 from tillhouse.llm.passages import Windows
 from tillhouse.storage.scratch import release
@@ -48,10 +48,30 @@ def repeated_spans(
     return notes
 
 
+def _shards(rows: Iterator[tuple], overlap: int, shard_units: int) -> Iterator[tuple[list[tuple], list[int]]]:
+    """Cut a partition's passages into shards, between buckets if that at most doubles a shard's size.
+
+    Each comes with its buckets that may go on elsewhere: at the partition's ends, or beyond a forced cut.
+    """
+    shard, size, cut_buckets = [], 0, None
+    for row in rows:
+        bucket, count = row[0], row[4]
+        if cut_buckets is None:
+            cut_buckets = [bucket]
+        elif size >= shard_units and (bucket != shard[-1][0] or size >= 2 * shard_units):
+            continued = [bucket] if bucket == shard[-1][0] else []
+            yield shard, cut_buckets + continued
+            shard, size, cut_buckets = [], 0, continued
+        shard.append(row)
+        size += count + overlap
+    if shard:
+        yield shard, [*cut_buckets, shard[-1][0]]
+
+
 def _match_shards(
     windows: Windows, classes: Classes, shard_units: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for shard in gather(rows_of(batches), lambda row: row[4] + windows.length - 1, shard_units):
+    for shard, cut_buckets in _shards(rows_of(batches), windows.length - 1, shard_units):
         *numbers, passages = zip(*shard)
         bucket, doc_id, key, start, count = map(np.array, numbers)
         units = windows.concatenate([windows.split(passage) for passage in passages])
@@ -65,7 +85,7 @@ def _match_shards(
 
         runs = run_starts(passage, repeated)
         firsts, lasts = runs[repeated[runs]], np.append(runs[1:], len(passage))[repeated[runs]] - 1
-        undecided = np.flatnonzero(np.isin(bucket, bucket[[0, -1]])[passage] & ~repeated)
+        undecided = np.flatnonzero(np.isin(bucket, cut_buckets)[passage] & ~repeated)
         undecided = undecided[np.argsort(window_class[undecided])]
         contents = [windows.join(units[at : at + windows.length]) for at in position[undecided].tolist()]
 

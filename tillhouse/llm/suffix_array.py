@@ -7,7 +7,7 @@ from tillhouse.llm.arrays import eight_bytes_at
 # Two ranks and a position must fit one 64-bit sort key.
 POSITION_BITS = 21
 MAX_BYTES = (1 << POSITION_BITS) - 1
-_LANE = 64
+_LANE = 32
 
 
 def sort_suffixes(data: bytes, depth: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from tillhouse.llm.passages import Windows, shared_passages
 from tillhouse.llm.shards import SPAN_ROWS, SPANS, SPANS_TYPE, maximal_spans, parts_between, repeated_spans
 from tillhouse.llm.suffix_array import common_prefixes, sort_suffixes
 
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 18
 MERGED_BYTES_PER_SLICE = 12 << 20
 _SPAN_COLUMNS = ("doc_id", "row_key", "start", "end")
 
