@@ -15,10 +15,11 @@ from tests.support import brute_force_page_rank, ordered, rows_of
 from tillhouse.functions.geo import great_circle_km, location
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.cooccurrence import basket_graph, neighbour_counts, page_rank, repeated_pairs
-from tillhouse.operators.frames import small_frame
+from tillhouse.operators.cooccurrence import neighbour_counts, page_rank, pairs_in_baskets, repeated_pairs
+from tillhouse.operators.frames import small_frame, spine
+from tillhouse.operators.joins import near_keys
 from tillhouse.operators.merge import InvalidBatchError, collapse_by_key, newer_than_target, upsert
-from tillhouse.operators.ordering import exact_percentiles, scan_in_order
+from tillhouse.operators.ordering import exact_percentiles, range_number, scan_in_order
 
 
 def test_ratios_round_the_exact_quotient_half_away_from_zero(spark):
@@ -110,21 +111,48 @@ def random_baskets():
     return [*baskets, set(range(100, 112)), set(range(100, 112)), {500}]
 
 
-@pytest.mark.parametrize("narrow", [1, 8, 100])
-def test_basket_graph_is_exact_wherever_wide_baskets_begin(spark, narrow):
+@pytest.mark.parametrize("block", [4, 100])
+def test_shared_baskets_are_exact_for_any_block_size(spark, block):
     baskets = random_baskets()
     weights = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    graph = basket_graph(small_frame(spark, members, "basket bigint, item bigint"), narrow)
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members = small_frame(spark, rows, "basket bigint, item bigint")
 
-    assert rows_of(repeated_pairs(graph)) == sorted((*pair, n) for pair, n in weights.items() if n >= 2)
-    assert dict(neighbour_counts(graph).collect()) == Counter(item for pair in weights for item in pair)
-    assert dict(page_rank(graph, 7, 0.85).collect()) == pytest.approx(brute_force_page_rank(weights, 7), rel=1e-10)
+    assert rows_of(repeated_pairs(members, block)) == sorted((*pair, n) for pair, n in weights.items() if n >= 2)
+    assert dict(neighbour_counts(members, block).collect()) == Counter(item for pair in weights for item in pair)
+    scores = dict(page_rank(members, 7, 0.85, block).collect())
+    assert scores == pytest.approx(brute_force_page_rank(weights, 7), rel=1e-10)
 
 
 def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     giant = spark.range(50_000).selectExpr("0L as basket", "id as item")
-    graph = basket_graph(giant.union(small_frame(spark, [(1, 3), (1, 4), (1, -1)], "basket bigint, item bigint")))
-    assert graph.listed.count() == 3
-    assert rows_of(repeated_pairs(graph)) == [(3, 4, 2)]
-    assert rows_of(neighbour_counts(graph).groupBy("neighbours").count()) == [(2, 1), (49_999, 49_998), (50_000, 2)]
+    members = giant.union(small_frame(spark, [(1, 3), (1, 4), (1, -1)], "basket bigint, item bigint"))
+    assert rows_of(repeated_pairs(members)) == [(3, 4, 2)]
+    twice = members.union(giant.withColumn("basket", F.lit(2)))
+    assert rows_of(neighbour_counts(twice).groupBy("neighbours").count()) == [(2, 1), (49_999, 49_998), (50_000, 2)]
+
+
+def test_a_wide_basket_lists_each_needed_pair_once_over_many_tasks(spark):
+    rows = spark.range(1_500).selectExpr("id div 1500 as basket", "id as member", "id < 1000 as is_needed")
+    per_task = dict(pairs_in_baskets(rows, 100).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 1_500 * 1_499 // 2 - 500 * 499 // 2
+    assert max(per_task) < sum(per_task) / 3
+
+
+def test_key_ranges_cover_the_batch_and_little_else(spark):
+    keys = [-(2**63), -5, 0, *range(7_000, 7_100), *range(100, 5_000, 150), 2**63 - 1]
+    batch = small_frame(spark, [*zip(keys), (None,)], "id bigint")
+    near = {key for (key,) in near_keys(spark.range(-10, 100_000).union(batch), batch, "id").collect()}
+    assert set(keys) <= near and len(near) < 5_000
+    assert near_keys(batch, batch.limit(0), "id").isEmpty()
+
+
+def test_a_range_number_counts_the_bounds_below_a_value(spark):
+    bounds = [2, 3, 5, 7, 11]
+    numbered = spark.range(13).select("id", range_number(F.col("id"), bounds))
+    assert rows_of(numbered) == [(value, sum(bound < value for bound in bounds)) for value in range(13)]
+
+
+def test_a_spine_has_every_day_once_across_its_stretches(spark):
+    days = spine(spark.sql("select explode(array(date'2000-01-01', date'2009-12-31')) as day"), "day")
+    assert rows_of(days.agg(F.count("*"), F.count_distinct("day"))) == [(3653, 3653)]

@@ -1,6 +1,5 @@
 """What is bought together, and which baskets were submitted twice."""
 
-from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
 from math import ceil
@@ -9,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import basket_graph, neighbour_counts, page_rank, repeated_pairs
+from tillhouse.operators.cooccurrence import neighbour_counts, page_rank, repeated_pairs
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import distinct_keys, lookup_join
 from tillhouse.operators.ordering import scan_in_order
@@ -24,7 +23,7 @@ def product_pairs(items: DataFrame) -> DataFrame:
     """Support, confidence and lift of the products that share at least two orders of the staged items."""
     members = _basket_members(items)
     orders = members.groupBy("item").count()
-    pairs = repeated_pairs(basket_graph(members))
+    pairs = repeated_pairs(members)
     for end in ("a", "b"):
         pairs = lookup_join(pairs, orders.toDF(end, f"orders_{end}"), end)
     baskets = distinct_keys(members, "basket").agg(F.count("*")).scalar()
@@ -43,9 +42,8 @@ def product_pairs(items: DataFrame) -> DataFrame:
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """How central each product is among those bought together: its neighbours and weighted PageRank."""
-    graph = basket_graph(_basket_members(items))
-    graph = replace(graph, listed=materialize(graph.listed))
-    ranked = neighbour_counts(graph).join(page_rank(graph, iterations, damping), "item")
+    members = _basket_members(items)
+    ranked = neighbour_counts(members).join(page_rank(members, iterations, damping), "item")
     return ranked.toDF("product_key", "neighbour_count", "score")
 
 

@@ -104,7 +104,7 @@ def growth_accounting(facts: DataFrame) -> DataFrame:
         )
     )
     month_before = monthly.select(F.add_months("month", 1).alias("month"), F.col("active_customers").alias("before"))
-    months = spine(monthly, "month", "1 month").join(monthly, "month", "left").join(month_before, "month", "left")
+    months = spine(monthly, "month", unit="month").join(monthly, "month", "left").join(month_before, "month", "left")
     return months.withColumns({name: or_zero(name) for name in months.columns if name != "month"}).select(
         "month",
         "active_customers",

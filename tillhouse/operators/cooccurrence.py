@@ -1,114 +1,145 @@
-"""The graph of items that share baskets, exact for baskets of any width.
+"""Items that share baskets, exact for baskets of any width. The input is distinct ``(basket, item)`` rows.
 
 Listing every pair in a basket is quadratic, and one wholesale order can hold much of the catalog.
-So pairs are *listed* only where that is cheap: in narrow baskets, and for the few items that recur
-in very many wide ones. Every other membership of a wide basket stays *implicit*, as one row. The
-weight of a pair is its listed count plus the number of baskets in which both items are implicit,
-and each operator here accounts for that second part without ever forming those pairs.
+So an item's widest basket is never listed for it: whether a partner is in there takes one lookup.
+The other baskets list a pair at most once each, and a wide one is cut into blocks so that every
+pair of blocks can go to a task of its own. PageRank needs no pairs of wide baskets at all.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.joins import flag_known, lookup_join
+from tillhouse.storage.scratch import advance, materialize
 
-NARROW_BASKET = 100
+BLOCK_ITEMS = 100
 ITERATIONS_PER_WRITE = 5
 
 
-@dataclass(frozen=True)
-class BasketGraph:
-    """``listed`` has ``a < b`` and ``weight``; ``implicit`` has ``basket``, ``item`` and ``width``, if any."""
+def repeated_pairs(members: DataFrame, block: int = BLOCK_ITEMS) -> DataFrame:
+    """The pairs ``a < b`` that share at least two baskets, with that number as ``weight``.
 
-    listed: DataFrame
-    implicit: DataFrame | None
+    Of two shared baskets the narrower is neither item's widest, so every such pair is listed.
+    """
+    placed = _with_widest(members)
+    pairs = _listed(materialize(placed.where("basket != widest.basket").withColumn("is_needed", F.lit(True))), block)
+    weight = F.col("listings") + F.col("shares_widest").cast("int")
+    weighed = _with_widest_shared(pairs, members).where(weight >= 2)
+    ends = ("one.item", "other.item")
+    return weighed.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), weight.alias("weight"))
 
 
-def basket_graph(members: DataFrame, narrow: int = NARROW_BASKET) -> BasketGraph:
-    """The graph of distinct ``(basket, item)`` rows. ``narrow`` affects the cost, never the result."""
-    wide = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > narrow)
-    if wide.isEmpty():
-        return BasketGraph(_weigh(_narrow_pairs(members)), None)
+def neighbour_counts(members: DataFrame, block: int = BLOCK_ITEMS) -> DataFrame:
+    """Each ``item`` that shares a basket with another, and its number of distinct ``neighbours``.
 
-    in_wide = lookup_join(members, wide, "basket")
-    recurrence = in_wide.groupBy("item").agg(F.count("*").alias("wide_baskets"))
-    # This keeps an item's list of implicit baskets below the square root of the widest basket.
-    is_implicit = F.pow("wide_baskets", 2) < F.col("width")
-    in_wide = materialize(lookup_join(in_wide, recurrence, "item").withColumn("is_implicit", is_implicit))
-    recurring = in_wide.where(~F.col("is_implicit")).select("basket", F.col("item").alias("partner"))
-    wide_pairs = (
-        in_wide.join(recurring, "basket")
-        .where("is_implicit or item < partner")
-        .select(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-    )
-    narrow_pairs = _narrow_pairs(lookup_join(members, wide, "basket", "left_anti"))
-    implicit = in_wide.where("is_implicit").select("basket", "item", "width")
-    return BasketGraph(_weigh(narrow_pairs.unionByName(wide_pairs)), implicit)
+    These are the rest of its widest basket, plus the items that it meets only elsewhere. Items with the
+    same baskets, by a 128-bit hash of them, have the same count, and one of them stands for all.
+    """
+    halves = [F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(f"half_{seed}") for seed in (1, 2)]
+    items = members.groupBy("item").agg(F.struct(*halves).alias("baskets"))
+    kinds = materialize(items.groupBy("baskets").agg(F.min("item").alias("item"), F.count("*").alias("twins")))
+    placed = lookup_join(_with_widest(members), kinds.drop("baskets"), "item")
+    placed = materialize(placed.withColumn("is_needed", F.col("basket") != F.col("widest.basket")))
 
+    gains = """stack(2,
+        one.item, if(shares_widest, 0, other.twins),
+        other.item, if(one.widest = other.widest, 0, one.twins)) as (item, neighbours)"""
+    elsewhere = _with_widest_shared(_listed(placed, block, "twins"), members).selectExpr(gains)
+    in_widest = placed.where("not is_needed").selectExpr("item", "widest.width - 1 as neighbours")
+    counts = union_all([elsewhere, in_widest]).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    per_kind = counts.where("neighbours > 0").join(kinds, "item").select("baskets", "neighbours")
+    return lookup_join(items, per_kind, "baskets").drop("baskets")
 
-def repeated_pairs(graph: BasketGraph) -> DataFrame:
-    """The pairs ``a < b`` that share at least two baskets, with that number as ``weight``."""
-    if graph.implicit is None:
-        return graph.listed.where("weight >= 2")
 
-    # An unlisted pair qualifies only through two implicit baskets, so each match here is a result.
-    baskets_of = _implicit_baskets(graph.implicit)
-    in_both = _array_pairs(baskets_of, "baskets", "item").select("item", F.struct("a", "b").alias("both"))
-    twice = in_both.toDF("a", "both").join(in_both.toDF("b", "both"), "both").where("a < b").drop("both")
-    candidates = union_all([graph.listed, twice]).groupBy("a", "b").agg(total("weight").alias("weight"))
-    weighed = _with_shared_implicit(candidates, baskets_of).withColumn("weight", F.col("weight") + F.col("shared"))
-    return weighed.where("weight >= 2").select("a", "b", "weight")
+def _widths(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("width"))
 
 
-def neighbour_counts(graph: BasketGraph) -> DataFrame:
-    """Each ``item`` that shares a basket with another, and its number of distinct ``neighbours``."""
-    if graph.implicit is None:
-        return _both_ways(graph.listed).groupBy("item").agg(F.count("*").alias("neighbours"))
+def _with_widest(members: DataFrame) -> DataFrame:
+    """Add each item's ``widest`` basket, as a struct that orders baskets by width and then by id."""
+    sized = lookup_join(members, _widths(members), "basket")
+    return lookup_join(members, sized.groupBy("item").agg(F.max(F.struct("width", "basket")).alias("widest")), "item")
 
-    baskets_of = _implicit_baskets(graph.implicit)
-    only_listed = _both_ways(_with_shared_implicit(graph.listed, baskets_of).where("shared = 0"))
-    reached = lookup_join(baskets_of, _implicit_reach(baskets_of), "baskets")
-    parts = [only_listed.selectExpr("item", "1 as neighbours"), reached.selectExpr("item", "reach - 1 as neighbours")]
-    return union_all(parts).groupBy("item").agg(F.sum("neighbours").alias("neighbours")).where("neighbours > 0")
 
+def _listed(placed: DataFrame, block: int, *carried: str) -> DataFrame:
+    """The distinct pairs that baskets list, and how often. ``one`` is the item whose widest basket is narrower."""
+    described = placed.withColumn("member", F.struct("widest", "item", *carried))
+    return pairs_in_baskets(described, block).groupBy("one", "other").agg(F.count("*").alias("listings"))
 
-def page_rank(graph: BasketGraph, iterations: int, damping: float) -> DataFrame:
+
+def pairs_in_baskets(rows: DataFrame, block: int) -> DataFrame:
+    """Once per ``basket``, each pair of ``member`` values ``one < other`` of which at least one ``is_needed``."""
+    blocks = rows.groupBy("basket").agg(
+        F.ceil(F.count_if("is_needed") / block).alias("needed"),
+        F.ceil(F.count_if(~F.col("is_needed")) / block).alias("others"),
+    )
+    # Needed members lie in the blocks from 0 up, and the others in those from -1 down.
+    spread, needed = F.xxhash64("member"), F.col("is_needed")
+    own = F.when(needed, F.pmod(spread, "needed")).otherwise(-1 - F.pmod(spread, "others"))
+    partners = F.sequence(F.when(needed, -F.col("others")).otherwise(0), F.col("needed") - 1)
+    tiled = (
+        lookup_join(rows, blocks.where("needed > 0"), "basket")
+        .select("basket", "member", own.alias("own"), F.explode(partners).alias("partner"))
+        .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
+    )
+    # The count is explicit, because adaptive execution would merge partitions that are small before expansion.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [F.collect_list(F.when(F.col("own") == F.col(side), F.col("member"))) for side in ("low", "high")]
+    tiles = tiled.repartition(partitions, "basket", "low", "high").groupBy("basket", "low", "high")
+    return (
+        tiles.agg(sides[0].alias("lefts"), sides[1].alias("rights"))
+        .withColumn("left", F.explode("lefts"))
+        .withColumn("right", F.explode(F.expr("if(low = high, filter(rights, each -> each > left), rights)")))
+        .select(F.least("left", "right").alias("one"), F.greatest("left", "right").alias("other"))
+    )
+
+
+def _with_widest_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add whether ``other`` is in the widest basket of ``one``. No wider basket can hold both."""
+    asked = pairs.withColumn("membership", F.struct("one.widest.basket", "other.item"))
+    return flag_known(asked, members.select(F.struct("basket", "item").alias("membership")), "shares_widest")
+
+
+def page_rank(members: DataFrame, iterations: int, damping: float, block: int = BLOCK_ITEMS) -> DataFrame:
     """The weighted PageRank ``score`` of each ``item`` with a neighbour, starting from equal scores.
 
-    Implicit members exchange score through their basket: each pays in once, receives the basket's
-    sum, and takes its own payment back out. An iteration is therefore linear in the memberships.
+    Members of a basket wider than a block exchange score through it: each pays in once, receives the
+    basket's sum, and takes its own payment back out. An iteration is therefore linear in the memberships.
     """
-    links = materialize(_links(graph))
+    links = materialize(_links(members, block))
     items = links.select("item").distinct()
     payouts = None
-    if graph.implicit is not None:
+    if not links.where("via_basket").isEmpty():
         to_itself = items.selectExpr("item", "item as target", "false as via_basket")
         payouts = materialize(union_all([links.where("via_basket"), to_itself]).select("item", _pool()))
 
     even_share = 1 / max(items.count(), 1)
-    scores = items.withColumn("score", F.lit(even_share))
+    scores = written = items.withColumn("score", F.lit(even_share))
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = written = advance(written, scores)
         received = _flows(links, scores, payouts).groupBy("item").agg(F.sum("flow").alias("flow"))
         scores = received.select("item", ((1 - damping) * even_share + damping * F.col("flow")).alias("score"))
     return scores
 
 
-def _links(graph: BasketGraph) -> DataFrame:
+def _links(members: DataFrame, block: int) -> DataFrame:
     """The ``share`` of each ``item``'s score that goes to a ``target``: an item, or ``via_basket`` a basket."""
-    links = _both_ways(graph.listed).selectExpr("*", "weight as strength", "false as via_basket")
-    if graph.implicit is not None:
-        sizes = graph.implicit.groupBy("basket").agg((F.count("*") - 1).alias("strength")).where("strength > 0")
-        members = lookup_join(graph.implicit, sizes, "basket")
-        paid_in = members.selectExpr("item", "basket as target", "1 as weight", "strength", "true as via_basket")
-        taken_back = members.selectExpr("item", "item as target", "-1 as weight", "false as via_basket")
-        links = union_all([links, paid_in, taken_back])
+    wide = _widths(members).where(F.col("width") > block)
+    narrow = lookup_join(members, wide, "basket", "left_anti")
+    lists = narrow.groupBy("basket").agg(F.collect_list("item").alias("all"))
+    pairs = lists.withColumn("item", F.explode("all")).withColumn("target", F.explode("all")).where("item < target")
+    direct = pairs.groupBy("item", "target").agg(F.count("*").alias("weight"))
+    both_ways = "stack(2, item, target, target, item) as (item, target)"
+    pooled = lookup_join(members, wide, "basket")
+    links = union_all(
+        [
+            direct.selectExpr(both_ways, "weight", "weight as strength", "false as via_basket"),
+            pooled.selectExpr("item", "basket as target", "1 as weight", "width - 1 as strength", "true as via_basket"),
+            pooled.selectExpr("item", "item as target", "-1 as weight", "false as via_basket"),
+        ]
+    )
     strengths = links.groupBy("item").agg(F.sum("strength").alias("total_strength"))
     share = (F.col("weight") / F.col("total_strength")).alias("share")
     return lookup_join(links, strengths, "item").select("item", "target", "via_basket", share)
@@ -125,49 +156,3 @@ def _flows(links: DataFrame, scores: DataFrame, payouts: DataFrame | None) -> Da
         return sent.selectExpr("target as item", "flow")
     pools = sent.groupBy("target", "via_basket").agg(F.sum("flow").alias("flow"))
     return lookup_join(payouts, pools.select(_pool(), "flow"), "pool")
-
-
-def _narrow_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return _array_pairs(baskets, "items")
-
-
-def _array_pairs(rows: DataFrame, column: str, *kept: str) -> DataFrame:
-    """Each element ``a`` of a short array with each later element ``b``."""
-    firsts = rows.select(*kept, column, F.posexplode(column).alias("position", "a"))
-    return firsts.select(*kept, "a", F.explode(F.slice(column, F.col("position") + 2, F.size(column))).alias("b"))
-
-
-def _weigh(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, a, b, b, a) as (item, target)", "weight")
-
-
-def _implicit_baskets(implicit: DataFrame) -> DataFrame:
-    """Each item's implicit ``baskets``, widest first."""
-    widest_first = F.sort_array(F.collect_list(F.struct("width", "basket")), asc=False)
-    return implicit.groupBy("item").agg(widest_first["basket"].alias("baskets"))
-
-
-def _with_shared_implicit(pairs: DataFrame, baskets_of: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = lookup_join(pairs, baskets_of.toDF(end, f"baskets_{end}"), end, "left")
-    return pairs.withColumn("shared", or_zero(F.array_size(F.array_intersect("baskets_a", "baskets_b"))))
-
-
-def _implicit_reach(baskets_of: DataFrame) -> DataFrame:
-    """For each distinct list of ``baskets``, how many items are implicit in any of them (``reach``).
-
-    The widest basket counts by its size alone. The others add the items not met in a wider one.
-    """
-    lists = baskets_of.groupBy("baskets").agg(F.count("*").alias("items"))
-    contents = lists.select(F.explode("baskets").alias("basket"), F.col("baskets").alias("theirs"), "items")
-    sizes = contents.groupBy("basket").agg(F.sum("items").alias("items"))
-    own = lists.select("baskets", F.posexplode("baskets").alias("position", "basket"))
-    first_met_here = F.array_intersect("baskets", "theirs")[0] == F.col("basket")
-    in_widest = lookup_join(own.where("position = 0"), sizes, "basket")
-    in_others = lookup_join(own.where("position > 0"), contents, "basket").where(first_met_here)
-    return union_all([in_widest, in_others]).groupBy("baskets").agg(F.sum("items").alias("reach"))

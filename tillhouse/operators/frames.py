@@ -4,11 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_STRETCH = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -22,9 +24,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spine(rows: DataFrame, column: str, step: str = "1 day", per: Sequence[str] = ()) -> DataFrame:
-    """Every date from the overall least to the greatest in ``column``, once ``per`` group if given."""
-    dates = rows.agg(F.sequence(F.min(column), F.max(column), F.expr(f"interval {step}")).alias("dates"))
+def spine(rows: DataFrame, column: str, unit: str = "day", per: Sequence[str] = ()) -> DataFrame:
+    """Every day or month from the overall least to the greatest date in ``column``, once ``per`` group if given.
+
+    It is made in stretches, so one absurd date does not put millions of entries into a single array.
+    """
+
+    def steps(count: int) -> Column:
+        return F.expr(f"interval {count} {unit}")
+
+    span = rows.agg(F.struct(F.min(column).alias("first"), F.max(column).alias("last")).alias("span"))
     if per:
-        dates = rows.select(*per).distinct().withColumn("dates", dates.scalar())
-    return dates.select(*per, F.explode("dates").alias(column))
+        span = rows.select(*per).distinct().withColumn("span", span.scalar())
+    stretches = span.withColumn("start", F.explode(F.sequence("span.first", "span.last", steps(_STRETCH))))
+    dates = F.sequence("start", F.least("span.last", F.col("start") + steps(_STRETCH - 1)), steps(1))
+    return stretches.select(*per, F.explode(dates).alias(column))

@@ -1,10 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOOKUP_KEY = "_lookup_key"
 _UNLIMITED_PARTITIONS = 2**31 - 1
+_KEY_RANGES = 16
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -47,3 +51,18 @@ def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     (key,) = keys.columns
     flagged = lookup_join(rows, keys.withColumn(flag, F.lit(True)), key, "left")
     return flagged.withColumn(flag, F.col(flag).isNotNull())
+
+
+def near_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows within a few ranges that hold all of a batch's integer keys. A join with the batch loses nothing.
+
+    The ranges are literals, so a table that lies roughly in key order skips most of its row groups and
+    pages, and looking up a small batch of recent keys costs the same however long the history is.
+    """
+    # 64 bands for each doubling of the key, so at most about 8,000 rows are collected.
+    band = F.signum(key) * F.floor(F.log2(F.abs(F.col(key).cast("double")) + 1) * 64)
+    bands = sorted(row[1:] for row in batch.dropna(subset=key).groupBy(band).agg(F.min(key), F.max(key)).collect())
+    widest_gaps = sorted(range(1, len(bands)), key=lambda at: bands[at - 1][1] - bands[at][0])[: _KEY_RANGES - 1]
+    cuts = sorted({0, *widest_gaps, len(bands)})
+    ranges = [F.col(key).between(bands[first][0], bands[end - 1][1]) for first, end in zip(cuts, cuts[1:])]
+    return rows.where(reduce(or_, ranges, F.lit(False)))
