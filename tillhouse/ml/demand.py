@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total_where
@@ -13,33 +13,31 @@ RECENT_DAYS = 56
 TREND_DAYS = 91
 YEAR_DAYS = 364
 
-# A wholesale order or a flash sale teaches the model no more than this many busy days would.
-SPIKE_LIMIT = 2
-
 
 def forecast_units(facts: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast ``days`` days for each category with facts before ``first_day``, next to the actual units.
 
     A forecast is the category's level times the store's weekday pattern. The level averages its
-    recent sales with, given enough history, the same weeks a year earlier grown at the store's rate.
+    recent sales with the same weeks a year earlier, grown at the store's rate. That second term weighs
+    as much as the history covers of last year's trend period.
     """
     if not 0 < days <= YEAR_DAYS:
         raise ValueError(f"days must lie between 1 and {YEAR_DAYS}, not {days}")
     daily = materialize(facts.dropna(subset=["category", "order_date"]).groupBy("category", "order_date").count())
     past = daily.withColumn("days_ago", F.datediff(F.lit(first_day), "order_date")).where("days_ago > 0")
-    busy_day = F.percentile("count", 0.9).over(Window.partitionBy("category"))
-    past = past.withColumn("count", F.least("count", SPIKE_LIMIT * busy_day))
 
-    lately, a_year_earlier = _units_between(1, TREND_DAYS), _units_between(YEAR_DAYS + 1, YEAR_DAYS + TREND_DAYS)
     store = past.agg(
         F.max("days_ago").alias("history_days"),
-        ((lately + 1) / (a_year_earlier + 1)).alias("growth"),
+        _units_between(1, TREND_DAYS).alias("lately"),
+        _units_between(YEAR_DAYS + 1, YEAR_DAYS + TREND_DAYS).alias("a_year_earlier"),
         F.array(*map(_units_on_weekday, range(7))).alias("weekdays"),
     ).first()
     history_days = store.history_days or 1
-    level = _units_between(1, RECENT_DAYS) / min(RECENT_DAYS, history_days)
-    if history_days >= YEAR_DAYS + TREND_DAYS:
-        level = (level + _units_between(YEAR_DAYS - days + 1, YEAR_DAYS) / days * store.growth) / 2
+    covered = min(max(history_days - YEAR_DAYS, 0), TREND_DAYS) / TREND_DAYS
+    growth = (store.lately * covered + 1) / (store.a_year_earlier + 1)
+    recent = _units_between(1, RECENT_DAYS) / min(RECENT_DAYS, history_days)
+    last_year = _units_between(YEAR_DAYS - days + 1, YEAR_DAYS) / days * growth
+    level = (recent + covered * last_year) / (1 + covered)
     weekday_factors = [7 * (units + 1) / (sum(store.weekdays) + 7) for units in store.weekdays]
 
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))

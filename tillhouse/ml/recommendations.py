@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordering import scan_in_order
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, release
 
 # Purchases' worth of pull towards the overall pattern, for a product's groups and a group's products.
 PRODUCT_PRIOR = 2
@@ -25,7 +25,7 @@ def recommend(purchases: DataFrame, count: int = 10, groups: int = 8, iterations
     history = materialize(purchases.select("customer_key", "product_key").dropna().distinct())
     members = _seed_groups(history, groups)
     for _ in range(iterations):
-        members = materialize(_regroup(history, members, groups))
+        members = _regroup(history, members, groups)
     return _first_unowned(history, members, materialize(_rankings(history, members, groups)), count)
 
 
@@ -45,7 +45,7 @@ def _buyers_per_group(history: DataFrame, members: DataFrame, groups: int) -> tu
 
 
 def _regroup(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
-    """Move each customer to the group under which their purchases are most likely."""
+    """Move each customer to the group under which their purchases are most likely, and release the old groups."""
     products, sizes = _buyers_per_group(history, members, groups)
     shares = [(size + 1) / (sum(sizes) + groups) for size in sizes]
 
@@ -56,11 +56,13 @@ def _regroup(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
 
     lifts = products.select("product_key", F.array(*map(log_lift, range(groups))).alias("lifts"))
     fits = F.array(*[F.sum(F.col("lifts")[group]) for group in range(groups)])
-    return (
+    regrouped = materialize(
         lookup_join(history, lifts, "product_key")
         .groupBy("customer_key")
         .agg((F.array_position(fits, F.array_max(fits)) - 1).cast("int").alias("group"), F.count("*").alias("owned"))
     )
+    release(members, products)
+    return regrouped
 
 
 def _rankings(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
@@ -82,7 +84,8 @@ def _first_unowned(history: DataFrame, members: DataFrame, rankings: DataFrame,
     last_rank = F.col("owned") + count
     first_ranks = F.sequence(F.lit(1).cast("bigint"), last_rank, F.lit(RANKS_PER_ROW))
     ranks = F.sequence("first_rank", F.least(last_rank, F.col("first_rank") + RANKS_PER_ROW - 1))
-    considered = members.withColumn("first_rank", F.explode(first_ranks)).withColumn("rank", F.explode(ranks))
+    stretches = members.withColumn("first_rank", F.explode(first_ranks)).repartition("customer_key", "first_rank")
+    considered = stretches.withColumn("rank", F.explode(ranks))
 
     owned = lookup_join(history, members, "customer_key").join(rankings, ["group", "product_key"])
     listed = (
