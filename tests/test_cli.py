@@ -2,7 +2,7 @@ import pytest
 
 from tests import shop
 from tests.support import rows_of
-from tillhouse import Warehouse
+from tillhouse import StoredModels, Warehouse
 from tillhouse.cli import main
 
 
@@ -34,12 +34,13 @@ def test_maintenance_commands_work_on_one_environment(spark, run, tmp_path, caps
     assert run(tables, "snapshot", "--run-at", "2024-03-01") == 0
     assert run(tables, "upkeep", "1") == 0
     assert run(tables, "stream", "feed-quality") == 0
-    assert main(["compact", "fct_order_items", "--root", str(tmp_path)]) == 0
-    assert main(["unused", "--root", str(tmp_path)]) == 0
-    assert "/dev/fct_order_items/" in capsys.readouterr().out
+    assert main(["sql", "select sum(sale_price) from fct_order_items", "--root", str(tmp_path)]) == 0
+    assert "200.00" in capsys.readouterr().out
+    assert main(["dictionary", "--root", str(tmp_path)]) == 0
+    assert "fct_order_items\torder_item_key\t1\tbigint\tTrue" in capsys.readouterr().out
 
     warehouse = Warehouse(spark, str(tmp_path))
-    assert rows_of(warehouse.read("fct_order_items"), "order_item_key") == [(1,), (2,), (3,), (9,)]
+    assert rows_of(StoredModels(warehouse)["fct_order_items"], "order_item_key") == [(1,), (2,), (3,), (9,)]
     assert {"snap_products", "category_totals", "item_feed_clean"} <= set(warehouse.tables())
 
 

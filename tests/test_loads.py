@@ -1,22 +1,26 @@
 """The tables that are maintained from run to run: the item fact, product history and category totals."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
 from tests import shop
-from tests.support import rows_of
-from tillhouse import Models
+from tests.support import plan_of, rows_of
+from tillhouse import Models, Sources, StoredModels
 from tillhouse.models.facts import ITEM_FACT
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
+from tillhouse.models.stored import ItemTable
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.merge import InvalidBatchError
 from tillhouse.plans import upkeep
 from tillhouse.plans.item_fact import REJECTED_ITEMS, backfill_item_fact, load_item_fact
 from tillhouse.plans.merge import merge_into
 from tillhouse.plans.snapshot import CLOSED, StaleRunError, snapshot_each_extract, take_snapshot
-from tillhouse.sources.schemas import ITEM_FEED, PRODUCT_EXTRACTS
+from tillhouse.quality.freshness import change_ages
+from tillhouse.sources.feed import sources_after
+from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS, PRODUCT_EXTRACTS
 from tillhouse.storage.changes import Replace
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
@@ -35,12 +39,12 @@ def test_a_load_takes_only_what_was_created_after_the_cursor(sources_of, warehou
 
     for _ in range(2):
         load_item_fact(later, warehouse)
-        stored = {row.order_item_key: row for row in warehouse.read(ITEM_FACT).collect()}
-        assert rows_of(warehouse.read(ITEM_FACT), "order_item_key") == [(1,), (2,), (3,), (4,), (5,), (7,), (8,)]
+        stored = {row.order_item_key: row for row in StoredModels(warehouse)[ITEM_FACT].collect()}
+        assert rows_of(StoredModels(warehouse)[ITEM_FACT], "order_item_key") == [(1,), (2,), (3,), (4,), (5,), (7,), (8,)]
         assert stored[3].sale_price == 40 and not stored[1].is_returned
 
     load_item_fact(later, warehouse, full_refresh=True)
-    assert rows_of(warehouse.read(ITEM_FACT)) == rows_of(Models(later)[ITEM_FACT])
+    assert rows_of(StoredModels(warehouse)[ITEM_FACT]) == rows_of(Models(later)[ITEM_FACT])
 
 
 def test_differing_candidates_are_set_aside_once(sources_of, warehouse):
@@ -51,7 +55,7 @@ def test_differing_candidates_are_set_aside_once(sources_of, warehouse):
     later = sources_of(**tables | {"raw_order_items": copies + conflict})
     for _ in range(2):
         load_item_fact(later, warehouse)
-    assert rows_of(warehouse.read(ITEM_FACT), "order_item_key") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(StoredModels(warehouse)[ITEM_FACT], "order_item_key") == [(1,), (2,), (3,), (4,)]
     assert rows_of(warehouse.read(REJECTED_ITEMS), "order_item_key", "sale_price") == [(5, 1), (5, 2)]
 
 
@@ -62,14 +66,15 @@ def test_a_backfill_repairs_its_range_and_rewrites_no_other_month(sources_of, wa
 
     before = {1: "2024-01-05", 2: "2024-01-06", 3: "2024-02-09", 4: "2024-02-10", 5: None}
     load_item_fact(with_items(before, "1"), warehouse)
-    other_months = {month: warehouse.partitions(ITEM_FACT)[month] for month in ("2024-01", "undated")}
+    base = ItemTable(warehouse, ITEM_FACT).base
+    other_months = {month: warehouse.partitions(base)[month] for month in ("2024-01", "undated")}
 
     later = with_items({1: "2024-01-05", 2: "2024-02-20 23:59", 3: "2024-02-09", 6: "2024-02-11"}, "2")
     for _ in range(2):
         backfill_item_fact(later, warehouse, date(2024, 2, 10), date(2024, 2, 20))
-        stored = rows_of(warehouse.read(ITEM_FACT), "order_item_key", "sale_price")
+        stored = rows_of(StoredModels(warehouse)[ITEM_FACT], "order_item_key", "sale_price")
         assert stored == [(1, 1), (2, 2), (3, 1), (5, 1), (6, 2)]
-    assert other_months.items() <= warehouse.partitions(ITEM_FACT).items()
+    assert other_months.items() <= warehouse.partitions(base).items()
 
 
 def test_the_cursor_skips_a_month_that_a_backfill_has_emptied(sources_of, warehouse):
@@ -81,7 +86,44 @@ def test_the_cursor_skips_a_month_that_a_backfill_has_emptied(sources_of, wareho
     corrected = with_items(first="2024-01-05", fixed="2024-01-06")
     backfill_item_fact(corrected, warehouse, date(2024, 1, 1), date(2024, 1, 9))
     load_item_fact(with_items(first="2024-01-05", fixed="2024-01-06", late="2024-01-02", new="2024-01-07"), warehouse)
-    assert rows_of(warehouse.read(ITEM_FACT), "order_item_key") == [(0,), (1,), (3,)]
+    assert rows_of(StoredModels(warehouse)[ITEM_FACT], "order_item_key") == [(0,), (1,), (3,)]
+
+
+def test_a_backfill_folds_the_increments_and_revives_no_replaced_row(sources_of, warehouse):
+    def with_items(days):
+        return sources_of(**shop.clean() | {ORDER_ITEMS: [shop.item(id, created_at=day) for id, day in days.items()]})
+
+    fact = ItemTable(warehouse, ITEM_FACT)
+    load_item_fact(with_items({1: "2024-01-05", 2: "2024-01-06"}), warehouse)
+    load_item_fact(with_items({1: "2024-02-05", 2: "2024-01-06", 3: "2024-02-06", 4: "2024-03-01"}), warehouse)
+    without_first = with_items({2: "2024-01-06", 3: "2024-02-06", 4: "2024-03-01"})
+    backfill_item_fact(without_first, warehouse, date(2024, 2, 1), date(2024, 2, 29))
+    assert rows_of(fact.read(), "order_item_key") == [(2,), (3,), (4,)]
+    assert rows_of(warehouse.read(fact.increments), "order_item_key", "is_deleted") == [(1, True)]
+
+
+def test_a_backfill_from_a_reported_day_recovers_that_share_of_the_changes(sources_of, warehouse):
+    ages = [0, 1, 2, 3, 4, 5, 6, 20, 40, 90]
+    items = [shop.item(id, created_at=MARCH - timedelta(days=age)) for id, age in enumerate(ages)]
+    feed = [shop.change(item["id"], 1, item | {"sale_price": "1"}, changed_at=item["created_at"]) for item in items]
+    sources = sources_of(**shop.clean() | {ORDER_ITEMS: items, ITEM_FEED: feed})
+    (reach,) = change_ages(sources.table(ITEM_FEED)).collect()
+    assert (reach.p50_days, reach.p90_days, reach.max_days) == (4, 40, 90)
+
+    load_item_fact(sources, warehouse)
+    for first_day, recovered in ((reach.p50_first_day, 5), (reach.p90_first_day, 9), (reach.first_day, 10)):
+        backfill_item_fact(sources_after(sources), warehouse, first_day, reach.last_day)
+        assert StoredModels(warehouse)[ITEM_FACT].where("sale_price = 1").count() == recovered
+
+
+def test_a_source_partitioned_by_date_is_pruned_even_behind_its_feed(spark, sources_of, tmp_path):
+    plain = sources_of(**shop.clean(), order_item_feed=[shop.change(1, 1, shop.item(9, created_at="2024-02-11"))])
+    dated = plain.table(ORDER_ITEMS).selectExpr("*", "date(created_at) as created_date")
+    dated.write.parquet(f"{tmp_path}/{ORDER_ITEMS}.parquet", partitionBy="created_date")
+    sources = sources_after(Sources(spark, str(tmp_path)).replacing(ITEM_FEED, plain.table(ITEM_FEED)))
+    recent = sources.created_between(ORDER_ITEMS, date(2024, 2, 1), None)
+    assert re.search(r"PartitionFilters: \[[^]]*created_date#\d+ >= 2024-02-01", plan_of(recent))
+    assert rows_of(recent, "id") == [(3,), (9,)]
 
 
 def test_a_stored_merge_can_be_repeated_and_survives_a_bad_batch(spark, warehouse):

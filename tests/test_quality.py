@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.support import fetch, rows_of
 from tillhouse import Models, Sources
+from tillhouse.models.snapshots import PRODUCT_HISTORY
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.history import History
 from tillhouse.plans.sampling import rows_per_customer, sample_customers
-from tillhouse.quality.audit import ITEM_COUNT, NULL_PRICES, ORDER_COUNT, ORPHAN_ITEMS, audit_facts
+from tillhouse.plans.snapshot import BY_STATE, take_snapshot
+from tillhouse.quality.audit import ITEM_COUNT, NULL_PRICES, ORDER_COUNT, ORPHAN_ITEMS, run_audits
 from tillhouse.quality.declarations import DATA_TESTS
 from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.history_audit import history_findings
 from tillhouse.quality.quarantine import RULES, quarantine_sources
-from tillhouse.quality.queries import promotion_impact
+from tillhouse.quality.queries import product_history_audit, promotion_impact
 from tillhouse.quality.suite import run_data_tests
 from tillhouse.sources.schemas import CENTERS, PRODUCTS, USERS, WAREHOUSE_SOURCES
+from tillhouse.storage.changes import Append
 
 
 def test_each_flaw_fails_exactly_its_tests(sources_of):
@@ -34,12 +37,13 @@ def test_each_flaw_fails_exactly_its_tests(sources_of):
     ]
 
 
-def test_audits_count_a_null_order_key_as_an_orphan(sources_of):
+def test_audits_count_a_null_order_key_as_an_orphan(spark, sources_of):
     models = Models(sources_of(**shop.flawed()))
     unkeyed = {"order_key": F.nullif("order_key", F.lit(104))}
     items = models["fct_order_items"].withColumns(unkeyed)
     orders = models["fct_orders"].where("order_key != 100").withColumns(unkeyed)
-    report = audit_facts(items, orders, models["stg_order_items"], models["stg_orders"])
+    staged = {name: models[name] for name in ("stg_order_items", "stg_orders")}
+    report = run_audits(spark, staged | {"fct_order_items": items, "fct_orders": orders})
     results = {row.check_name: row.result for row in report.failures}
     assert results == {ITEM_COUNT: -1, ORDER_COUNT: -1, ORPHAN_ITEMS: 3, NULL_PRICES: 1}
 
@@ -88,6 +92,16 @@ def test_the_history_audit_finds_damaged_periods(spark):
     assert rows_of(findings) == expected
 
 
+def test_the_history_audit_reads_the_stored_table(spark, sources_of, warehouse):
+    sources = sources_of(**shop.clean())
+    take_snapshot(warehouse, PRODUCT_HISTORY, Models(sources)["stg_products"], datetime(2024, 1, 1))
+    assert product_history_audit(spark, sources.location, warehouse).isEmpty()
+    # A second open version, planted for the test.
+    planted = warehouse.read("snap_products").where("product_key = 10")
+    warehouse.commit(Append("snap_products", planted, BY_STATE))
+    assert rows_of(product_history_audit(spark, sources.location, warehouse)) == [(10, "overlap")]
+
+
 def test_every_key_is_kept_once_or_quarantined_with_all_its_rows(spark, messy_dir, tmp_path):
     sources = Sources(spark, messy_dir)
     split = quarantine_sources(sources, str(tmp_path))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of
 from tillhouse import Models, Sources
 from tillhouse.analytics import queries
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, near_keys
 from tillhouse.operators.ordering import scan_in_order
+from tillhouse.quality import queries as quality
 from tillhouse.storage.changes import Replace
 
 ROWS = 90_000
@@ -79,3 +80,26 @@ def test_no_model_forces_a_broadcast(spark, data_dir, cluster_limits):
 def test_top_products_are_cut_before_the_shuffle(spark, data_dir):
     plan = plan_of(queries.top_products_per_category(spark, data_dir("0.001")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.governed_metric_requests, quality.mart_test_suite, quality.check_composite_grain],
+    ids=lambda query: query.__name__,
+)
+def test_steps_that_share_the_item_fact_do_not_derive_it_again(spark, data_dir, settings, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items_to_orders = re.compile(r"Join \[order_key#\w+\], \[order_key#\w+\], Inner")
+    assert items_to_orders.search(plan_of(Models(Sources(spark, data_dir("0.001")))["fct_order_items"]))
+    assert not items_to_orders.search(plan_of(query(spark, data_dir("0.001"))))
+
+
+def test_looking_up_recent_keys_reads_no_more_of_a_longer_history(spark, warehouse, settings):
+    def rows_read(size):
+        warehouse.commit(Replace("history", spark.range(size).withColumn("value", F.xxhash64("id")).sort("id")))
+        found = near_keys(warehouse.read("history"), spark.range(size - 50, size), "id")
+        assert len(found.collect()) == 50
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_read(2_000_000) <= 2 * rows_read(200_000) <= 50_000

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
-from tillhouse import Warehouse
+from tillhouse import StoredModels, Warehouse
+from tillhouse.models.stored import ITEM_KEY, ItemTable
 from tillhouse.operators.frames import small_frame
 from tillhouse.storage import tables
-from tillhouse.storage.changes import Append, Mark, Replace
+from tillhouse.storage.changes import Append, Drop, Mark, Replace
 from tillhouse.storage.files import Folder
-from tillhouse.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tillhouse.storage.scratch import advance, materialize, scratch_folder, scratch_scope, shared_folder
 from tillhouse.storage.warehouse import ConcurrentChangeError, MissingTableError
 
 
@@ -24,10 +25,6 @@ def reopen(warehouse):
     return Warehouse(warehouse.spark, str(Path(warehouse.location).parent))
 
 
-def merge(warehouse, rows, partition=None):
-    warehouse.commit(Append("t", rows, partition, superseding=rows.select("key")))
-
-
 def test_a_reader_keeps_the_version_it_started_with(warehouse, frame):
     warehouse.commit(Replace("t", frame((1, "old"))))
     before, other_reader = warehouse.read("t"), reopen(warehouse)
@@ -71,38 +68,21 @@ def test_dropping_a_partition_leaves_the_others_unwritten(warehouse, frame):
     assert warehouse.partitions("t")["a"] == untouched
 
 
-def test_a_merge_replaces_deletes_and_revives_keys(warehouse, frame):
-    warehouse.commit(Replace("t", frame((1, "a"), (1, "a"), (2, "a"), (3, "a"), (None, "a")), "value"))
-    merge(warehouse, frame((1, "b"), (4, "b"), (None, "b")), "value")
-    warehouse.commit(Append("t", frame(), "value", superseding=frame((1, ""), (2, "")).select("key")))
-    merge(warehouse, frame((2, "a")), "value")
-    expected = [(2, "a"), (3, "a"), (4, "b"), (None, "b")]
-    assert rows_of(reopen(warehouse).read("t")) == expected
-
-    warehouse.compact("t")
-    assert rows_of(warehouse.read("t")) == expected
-    assert {label: len(folders) for label, folders in warehouse.partitions("t").items()} == {"a": 1, "b": 1}
-
-
-def test_inserts_alone_leave_a_plain_scan(warehouse, frame):
-    merge(warehouse, frame((1, "a")))
-    merge(warehouse, frame((2, "a")))
-    assert "Join" not in plan_of(warehouse.read("t"))
+def test_increments_replace_delete_and_revive_items_until_a_rebuild_folds_them(warehouse, frame):
+    def items(*rows):
+        return frame(*rows).withColumnRenamed("key", ITEM_KEY)
 
+    table = ItemTable(warehouse, "t")
+    warehouse.commit(*table.rebuild(items((1, "a"), (1, "a"), (2, "a"), (3, "a")), "value"))
+    warehouse.commit(table.load(items((1, "b"), (4, "b"), (4, "c"))))
+    warehouse.commit(table.load(items(), replaced=items((1, ""), (2, "")).select(ITEM_KEY)))
+    warehouse.commit(table.load(items((2, "c"))))
+    expected = [(2, "c"), (3, "a"), (4, "b"), (4, "c")]
+    assert rows_of(StoredModels(reopen(warehouse))["t"]) == expected
 
-def test_repeated_merges_compact_the_table_by_themselves(warehouse, frame):
-    for step in range(9):
-        merge(warehouse, frame((1, str(step))))
-    assert rows_of(warehouse.read("t")) == [(1, "8")]
-    assert sum(map(len, warehouse.partitions("t").values())) <= 2
-
-
-def test_small_writes_are_folded_together(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WRITES", 3)
-    for key in range(6):
-        merge(warehouse, frame((key, "new"), (key - 1, "updated")))
-    assert rows_of(warehouse.read("t")) == [*((key, "updated") for key in range(-1, 5)), (5, "new")]
-    assert sum(map(len, warehouse.partitions("t").values())) <= 3
+    warehouse.commit(*table.rebuild(table.read()))
+    assert rows_of(table.read()) == expected
+    assert warehouse.tables() == [table.base] and "Join" not in plan_of(table.read())
 
 
 def test_an_append_must_fit_the_table(warehouse, frame):
@@ -113,12 +93,19 @@ def test_an_append_must_fit_the_table(warehouse, frame):
         warehouse.commit(Append("t", frame()), Append("t", frame()))
 
 
-def test_replaced_writes_are_listed_but_not_deleted(warehouse, frame):
-    warehouse.commit(Replace("t", frame((1, "a"))), Replace("u", frame((1, "a")), "value"))
-    ((first,),) = warehouse.partitions("t").values()
-    warehouse.commit(Replace("t", frame((2, "a"))))
-    assert warehouse.unused_folders() == [f"{warehouse.location}/{first}"]
-    assert Path(warehouse.location, first).exists()
+def test_a_dropped_table_stays_readable_for_whoever_has_begun(warehouse, frame):
+    warehouse.commit(Replace("t", frame((1, "a"))))
+    begun = warehouse.read("t")
+    warehouse.commit(Drop("t"))
+    assert "t" not in warehouse and rows_of(begun) == [(1, "a")]
+
+
+def test_an_iteration_keeps_only_its_latest_state(frame):
+    given = frame((1, "a"))
+    first = advance(given, given)
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    assert rows_of(advance(first, first.withColumn("key", F.col("key") + 1))) == [(2, "a")]
+    assert not first_file.exists()
 
 
 def test_a_manifest_is_never_replaced(spark, tmp_path):

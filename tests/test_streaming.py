@@ -1,15 +1,16 @@
 """Streams end with the batch answer, however their rows arrive and wherever they were stopped."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shop
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, fetch, ordered, rows_of
 from tillhouse import Sources
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
@@ -47,15 +48,20 @@ def die_at_commit(monkeypatch, warehouse, once_committed):
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
-def test_shuffled_deliveries_and_restarts_change_nothing(spark, tmp_path, warehouse, monkeypatch, query):
+def test_an_empty_start_shuffled_deliveries_and_restarts_change_nothing(spark, tmp_path, warehouse, monkeypatch, query):
     tables = shop.messy(seed=1)
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[query]}
-    source_dir = shop.write(tmp_path / "sources", **tables)
+    source_dir = str(tmp_path / "sources")
+    for name, rows in tables.items():
+        shop.land(source_dir, name, rows)
 
     def deliver(third):
         for name, rows in streamed.items():
             shop.land(source_dir, name, random.Random(0).sample(rows, len(rows))[third::3])
 
+    for name in streamed:
+        Path(source_dir, f"{name}.parquet").mkdir()
+    query(spark, source_dir, warehouse).collect()
     for third, once_committed in enumerate([False, True]):
         deliver(third)
         die_at_commit(monkeypatch, warehouse, once_committed)
@@ -80,6 +86,45 @@ def test_any_number_of_extracts_may_share_a_batch(spark, tmp_path, warehouse, hi
     assert_matches_sql(stored, source_dir, statement(history.table))
 
 
+@pytest.mark.parametrize("history", [PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES], ids=lambda history: history.table)
+def test_an_extract_of_many_files_is_whole_and_a_late_piece_is_set_aside(spark, tmp_path, warehouse, history):
+    def deliver(month, *files):
+        for ids in files:
+            shop.land(tmp_path, PRODUCT_EXTRACTS, [shop.product(id, extracted_at=f"2024-{month}-01") for id in ids])
+        product_history_job(Sources(spark, str(tmp_path), files_per_batch=1), warehouse, history).catch_up()
+
+    (tmp_path / f"{PRODUCT_EXTRACTS}.parquet").mkdir()
+    assert queries.stream_product_history(spark, str(tmp_path)).isEmpty()
+    deliver("01", [1], [2], [3])
+    deliver("02", [1], [2], [3])
+    deliver("02", [3, 4])
+    assert rows_of(warehouse.read(history.table), "product_key", "valid_to") == [(1, None), (2, None), (3, None)]
+    assert rows_of(warehouse.read(f"{history.table}_late"), "product_key") == [(4,)]
+
+
+def test_a_unit_from_the_future_is_diverted_and_later_hours_are_still_published(spark, tmp_path, warehouse):
+    for times in (["2024-03-10 02:00", "2099-01-01"], ["2099-01-02"], ["2024-03-11 05:00", "2024-03-12"]):
+        shop.land(tmp_path, ORDER_ITEMS, [shop.item(1, created_at=time) for time in times])
+        accounts = queries.stream_hourly_revenue_closed(spark, str(tmp_path), warehouse)
+    statuses = [status for _, status in rows_of(accounts, "hour_start", "status")]
+    assert statuses == ["published", "published", "open", "future", "future"]
+    assert rows_of(warehouse.read(revenue.LATE_ITEMS), "reason") == [("future",)] * 2
+
+
+def test_units_that_arrive_after_their_hour_has_closed_are_diverted(spark, data_dir, tmp_path, warehouse):
+    items = fetch(data_dir("0.01"), "SELECT id, created_at FROM raw_order_items")
+    late, closed_until, size = [], datetime.min, len(items) // 3 + 1
+    for start in range(0, len(items), size):
+        delivered = items[start : start + size]
+        shop.land(tmp_path, ORDER_ITEMS, [shop.item(id, created_at=at) for id, at in delivered])
+        revenue.hourly_revenue_job(Sources(spark, str(tmp_path)), warehouse).catch_up()
+        late += [(id, at) for id, at in delivered if at is None or at < closed_until]
+        newest = max(at for _, at in delivered if at)
+        closed_until = max(closed_until, (newest - timedelta(hours=6)).replace(minute=0, second=0, microsecond=0))
+    assert any(at for _, at in late)
+    assert rows_of(warehouse.read(revenue.LATE_ITEMS), "order_item_key", "item_created_at") == ordered(late)
+
+
 def test_an_hour_is_published_once_and_later_units_are_diverted(spark, tmp_path, warehouse):
     def deliver(*times):
         items = [shop.item(1, created_at=time and f"2024-03-10 {time}") for time in times]
@@ -88,6 +133,8 @@ def test_an_hour_is_published_once_and_later_units_are_diverted(spark, tmp_path,
         accounts = revenue.hourly_revenue_accounts(warehouse).selectExpr("hour(hour_start)", "status", "units")
         return rows_of(accounts)
 
+    (tmp_path / f"{ORDER_ITEMS}.parquet").mkdir()
+    assert queries.stream_hourly_revenue_closed(spark, str(tmp_path), warehouse).isEmpty()
     assert deliver("02:10", "08:59:59") == [(2, "open", 1), (8, "open", 1)]
     assert deliver("02:20", "09:00") == [(2, "published", 2), (8, "open", 1), (9, "open", 1)]
     assert deliver("02:59:59", "03:00", None) == [

@@ -79,6 +79,7 @@ def answer(models: Models, request: MetricRequest) -> DataFrame:
 
 def answer_all(models: Models, requests: Mapping[str, MetricRequest]) -> DataFrame:
     """Several named requests in one long table: ``request``, ``period``, ``slice`` as JSON, ``metric``, ``value``."""
+    models.computed_once("fct_order_items")
     return union_all(_lengthen(name, request, answer(models, request)) for name, request in requests.items())
 
 

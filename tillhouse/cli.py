@@ -13,9 +13,11 @@ from tillhouse.analytics import queries as analytics_queries
 from tillhouse.analytics.semantic import DIMENSIONS, TIME_GRAINS, MetricRequest, answer
 from tillhouse.ml import queries as ml_queries
 from tillhouse.models.catalog import CATALOG, TABLES, Models
+from tillhouse.models.documentation import data_dictionary
 from tillhouse.models.metrics import MEASURES, RATIOS
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
+from tillhouse.models.stored import StoredModels, run_sql
 from tillhouse.plans.build import build_gated, build_selected, build_warehouse, resume_build, verify
 from tillhouse.plans.item_fact import backfill_item_fact, load_item_fact
 from tillhouse.plans.promotion import promote
@@ -81,9 +83,11 @@ def _build(spark: SparkSession, options: Namespace) -> Report:
     return (build_gated if options.gated else build_warehouse)(sources, warehouse, options.run_at, options.full_refresh)
 
 
-def _resume(spark: SparkSession, options: Namespace) -> None:
+def _resume(spark: SparkSession, options: Namespace) -> Report | None:
     """Finish a build that stopped midway."""
-    print(*resume_build(_sources(spark, options), _warehouse(spark, options)), sep="\n")
+    written, statuses = resume_build(_sources(spark, options), _warehouse(spark, options))
+    print(*written, sep="\n")
+    return statuses
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> Report:
@@ -105,7 +109,7 @@ def _diff(spark: SparkSession, options: Namespace) -> None:
     sources, published = _sources(spark, options), Warehouse(spark, options.root, options.to)
     proposed = _warehouse(spark, options)
     for warehouse in (published, proposed):
-        warehouse.require(TABLES)
+        StoredModels(warehouse).require(TABLES)
     compare_builds(Models(sources, published), Models(sources, proposed)).show(truncate=False)
 
 
@@ -188,14 +192,14 @@ def _metrics(spark: SparkSession, options: Namespace) -> None:
     _deliver(answer(_models(spark, options), request), options)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table without its superseded rows and small files."""
-    _warehouse(spark, options).compact(options.table)
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Answer an SQL query over the stored models."""
+    _deliver(run_sql(_warehouse(spark, options), options.query), options)
 
 
-def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table uses any longer."""
-    print(*_warehouse(spark, options).unused_folders(), sep="\n")
+def _dictionary(spark: SparkSession, options: Namespace) -> Report:
+    """Describe every column of the stored models."""
+    return Report(data_dictionary(_warehouse(spark, options)), lambda row: True)
 
 
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
@@ -283,6 +287,6 @@ def _parser() -> ArgumentParser:
     metrics.add_argument("--first-day", type=a_day)
     metrics.add_argument("--last-day", type=a_day)
 
-    command("compact", _compact, stored).add_argument("table")
-    command("unused", _unused, stored)
+    command("sql", _sql, stored, maybe_output).add_argument("query")
+    command("dictionary", _dictionary, stored)
     return parser

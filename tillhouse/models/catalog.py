@@ -8,10 +8,14 @@ from operator import getitem
 from pyspark.sql import DataFrame
 
 from tillhouse.models import dimensions, facts, intermediate, marts, staging
+from tillhouse.models.documentation import MODELS, documented
+from tillhouse.models.stored import ItemTable, StoredModels
+from tillhouse.operators.joins import near_keys
 from tillhouse.session import in_parallel
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import CENTERS, DECLARED, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
-from tillhouse.storage.changes import Replace
+from tillhouse.storage.changes import Change, Replace
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -86,13 +90,26 @@ class Models:
     def __init__(self, sources: Sources, warehouse: Warehouse | None = None):
         self.sources = sources
         self.warehouse = warehouse
+        self._stored = {} if warehouse is None else StoredModels(warehouse)
+        self._computed: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in DECLARED:
             return self.sources.table(name)
-        if self.warehouse is not None and name in self.warehouse:
-            return self.warehouse.read(name)
-        return self.derive(name)
+        if name in self._stored:
+            return self._stored[name]
+        return self._computed[name] if name in self._computed else self.derive(name)
+
+    def computed_once(self, name: str) -> "Models":
+        """Put a model that many steps will read into scratch space, unless the warehouse has it."""
+        if name not in self._stored and name not in self._computed:
+            self._computed[name] = materialize(self.derive(name))
+        return self
+
+    def facts_of(self, items: DataFrame, *carried: str) -> DataFrame:
+        """The item fact's rows for a stored batch of staged items, reading only the orders near theirs."""
+        orders = near_keys(self["stg_orders"], items, "order_key")
+        return facts.item_fact(items, orders, self["stg_products"], *carried)
 
     def derive(self, name: str) -> DataFrame:
         """The model computed afresh from its inputs, whether or not it is stored."""
@@ -100,9 +117,12 @@ class Models:
         # Opening a source costs a small job that reads its schema.
         return model.derive(*in_parallel(self.sources.spark, [partial(getitem, self, name) for name in model.inputs]))
 
-    def rebuild(self, name: str) -> Replace:
-        """The change that replaces a stored model with its fresh rows. Only the item fact is partitioned."""
-        return Replace(name, self.derive(name), facts.BY_ORDER_MONTH if name == facts.ITEM_FACT else None)
+    def rebuild(self, name: str) -> list[Change]:
+        """The changes that replace a stored model with its fresh rows and its documentation."""
+        rows, description = documented(name, self.derive(name)), MODELS[name].text
+        if name == facts.ITEM_FACT:
+            return ItemTable(self.warehouse, name).rebuild(rows, facts.BY_ORDER_MONTH, description)
+        return [Replace(name, rows, description=description)]
 
     def expose(self, name: str) -> DataFrame:
         """Make a model available to ``spark.sql`` under its name, without storing rows."""

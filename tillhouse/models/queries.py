@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.catalog import Models
+from tillhouse.models.stored import StoredModels
 from tillhouse.sources.reader import Sources
 from tillhouse.storage.warehouse import Warehouse
 
@@ -99,5 +100,5 @@ def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def _table(spark: SparkSession, source_dir: str, warehouse: Warehouse | None, name: str) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse.commit(Models(Sources(spark, source_dir)).rebuild(name))
-    return decimals_as_doubles(warehouse.read(name))
+    warehouse.commit(*Models(Sources(spark, source_dir)).rebuild(name))
+    return decimals_as_doubles(StoredModels(warehouse)[name])

@@ -26,6 +26,14 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     return latest.select(key, "latest.*").select(*rows.columns)
 
 
+def apply_increments(base: DataFrame, increments: DataFrame, key: str) -> DataFrame:
+    """A key named in ``increments`` has the rows of its highest ``load_no`` there, but for any that ``is_deleted``."""
+    newest = increments.groupBy(key).agg(F.max("load_no").alias("newest_load"))
+    live = increments.where(~F.col("is_deleted"))
+    current = lookup_join(live, newest, key, "left_semi", F.col("load_no") >= F.col("newest_load"))
+    return lookup_join(base, newest, key, "left_anti").unionByName(current.select(*base.columns))
+
+
 def collapse_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its ``row_count`` and whether its rows differ (``conflict``).
 

@@ -1,23 +1,32 @@
-"""Keeping the stored item fact up to date: cursor-based loads, full refreshes and backfills."""
+"""Keeping the stored item fact up to date: cursor-based loads, full refreshes and backfills.
 
-from datetime import date
+A load appends its items as an increment and never looks at the older rows they replace. Readers
+apply the increments by anti-join and union. A full refresh or a backfill folds them into the base.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import utc_time
 from tillhouse.models.catalog import Models
 from tillhouse.models.facts import BY_ORDER_MONTH, ITEM_FACT, ITEM_FACT_COLUMNS
-from tillhouse.operators.joins import distinct_keys, lookup_join
-from tillhouse.operators.merge import collapse_by_key, newer_than_target
+from tillhouse.models.staging import stage_order_items
+from tillhouse.models.stored import ITEM_KEY, ItemTable, increment, open_environment
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import distinct_keys, lookup_join, near_keys
+from tillhouse.operators.merge import collapse_by_key, high_water_mark
 from tillhouse.sources.feed import batch_numbers, sources_after
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ITEM_FEED
-from tillhouse.storage.changes import UNDATED, Append, Change
+from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS
+from tillhouse.storage.changes import UNDATED, Append, Change, Replace
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
-KEY = "order_item_key"
 REJECTED_ITEMS = "fct_order_items_rejected"
+# The increment that a backfill leaves. Cursor-based loads are numbered from 1.
+BACKFILL_LOAD = 0
 
 
 def load_item_fact(sources: Sources, warehouse: Warehouse, full_refresh: bool = False) -> None:
@@ -29,36 +38,48 @@ def load_item_fact(sources: Sources, warehouse: Warehouse, full_refresh: bool =
     """
     with scratch_scope():
         warehouse.commit(*load_changes(sources, warehouse, full_refresh))
+    open_environment(warehouse)
 
 
 def load_changes(sources: Sources, warehouse: Warehouse, full_refresh: bool = False) -> list[Change]:
     """The changes of one :func:`load_item_fact` run, for a caller that commits more along with them."""
-    models = Models(sources)
-    if full_refresh or ITEM_FACT not in warehouse:
-        return [models.rebuild(ITEM_FACT)]
-
-    newer = newer_than_target(models[ITEM_FACT], _newest_month(warehouse), "item_created_at")
-    candidates = materialize(newer.drop("cursor_at"))
-    per_item = collapse_by_key(candidates, [KEY])
+    models, fact = Models(sources, warehouse), ItemTable(warehouse, ITEM_FACT)
+    if full_refresh or fact.base not in warehouse:
+        return models.rebuild(ITEM_FACT)
+
+    cursor = _cursor(fact)
+    newer = sources.created_between(ORDER_ITEMS, cursor.date(), None).where(F.col("created_at") > utc_time(cursor))
+    candidates = materialize(models.facts_of(materialize(stage_order_items(newer))))
+    per_item = collapse_by_key(candidates, [ITEM_KEY])
     accepted = per_item.where(~F.col("conflict")).selectExpr(*ITEM_FACT_COLUMNS)
-    rejected = lookup_join(candidates, per_item.where("conflict").select(KEY), KEY, "left_semi")
-    merge = Append(ITEM_FACT, accepted, BY_ORDER_MONTH, superseding=accepted.select(KEY))
-    return [merge, _set_aside(warehouse, rejected)]
+    rejected = lookup_join(candidates, per_item.where("conflict").select(ITEM_KEY), ITEM_KEY, "left_semi")
+    return [fact.load(accepted), _set_aside(warehouse, rejected, cursor)]
+
+
+def _cursor(fact: ItemTable) -> datetime:
+    """The newest creation time in the table, from its last load or else from its last month with a current row."""
+
+    def newest(rows: DataFrame) -> datetime:
+        return high_water_mark(rows, "item_created_at").first().cursor_at
+
+    last_load = max(fact.loads(), default=BACKFILL_LOAD)
+    if last_load != BACKFILL_LOAD:
+        return newest(fact.warehouse.read(fact.increments, [str(last_load)]))
+    for month in sorted(fact.warehouse.partitions(fact.base).keys() - {UNDATED}, reverse=True):
+        if _month(cursor := newest(fact.read([month]))) >= month:
+            return cursor
+    return newest(fact.read([]))
 
 
-def _newest_month(warehouse: Warehouse) -> DataFrame:
-    """The stored rows of the last month that has any, which is all it takes to find the cursor."""
-    for month in sorted(warehouse.partitions(ITEM_FACT).keys() - {UNDATED}, reverse=True):
-        rows = warehouse.read(ITEM_FACT, [month])
-        if not rows.isEmpty():
-            return rows
-    return warehouse.read(ITEM_FACT, [])
+def _month(day: date) -> str:
+    return day.isoformat()[:7]
 
 
-def _set_aside(warehouse: Warehouse, rejected: DataFrame) -> Append:
+def _set_aside(warehouse: Warehouse, rejected: DataFrame, cursor: datetime) -> Append:
     """A rejected row can stay above the cursor for several runs, but is recorded by the first only."""
     if REJECTED_ITEMS in warehouse:
-        rejected = rejected.subtract(warehouse.read(REJECTED_ITEMS))
+        months = [month for month in warehouse.partitions(REJECTED_ITEMS) if month >= _month(cursor)]
+        rejected = rejected.subtract(warehouse.read(REJECTED_ITEMS, months))
     return Append(REJECTED_ITEMS, rejected, BY_ORDER_MONTH)
 
 
@@ -72,16 +93,27 @@ def load_each_delivery(sources: Sources, warehouse: Warehouse) -> None:
 def backfill_item_fact(sources: Sources, warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Make the stored item fact equal a full refresh for the order dates in an inclusive range.
 
-    An item that has moved into the range loses its rows outside it. Only the months that overlap
-    the range are rewritten, all in one commit, so a backfill is safe to repeat.
+    An item that has moved into the range loses its rows outside it. Only the months that overlap the
+    range are rewritten, all in one commit, so a backfill is safe to repeat. The increments are folded
+    into the base, but for the few items that still have an outdated row in some other month.
     """
     if first_day > last_day:
         raise ValueError(f"The range starts on {first_day}, after its end on {last_day}")
-    in_range = F.col("order_date").between(first_day, last_day)
-    first_month, last_month = first_day.isoformat()[:7], last_day.isoformat()[:7]
-    months = [month for month in warehouse.partitions(ITEM_FACT) if first_month <= month <= last_month]
+    fact = ItemTable(warehouse, ITEM_FACT)
+    stored_months = warehouse.partitions(fact.base).keys()
+    months = [month for month in stored_months if _month(first_day) <= month <= _month(last_day)]
     with scratch_scope():
-        fresh = materialize(Models(sources)[ITEM_FACT].where(in_range))
-        keys = distinct_keys(fresh, KEY)
-        kept = lookup_join(warehouse.read(ITEM_FACT, months).where(~in_range), keys, KEY, "left_anti")
-        warehouse.commit(Append(ITEM_FACT, kept.unionByName(fresh), BY_ORDER_MONTH, dropping=months, superseding=keys))
+        items = materialize(stage_order_items(sources.created_between(ORDER_ITEMS, first_day, last_day)))
+        fresh = materialize(Models(sources).facts_of(items))
+        outside = fact.read(months).where(~F.col("order_date").between(first_day, last_day).eqNullSafe(True))
+        rows = lookup_join(outside, distinct_keys(fresh, ITEM_KEY), ITEM_KEY, "left_anti").unionByName(fresh)
+
+        changed = union_all([fresh, warehouse.read(fact.increments)] if fact.loads() else [fresh])
+        elsewhere = near_keys(warehouse.read(fact.base, stored_months - months).select(ITEM_KEY), changed, ITEM_KEY)
+        moved = materialize(lookup_join(elsewhere, distinct_keys(changed, ITEM_KEY), ITEM_KEY, "left_semi").distinct())
+        folded, pending = (lookup_join(rows, moved, ITEM_KEY, how) for how in ("left_anti", "left_semi"))
+        warehouse.commit(
+            Append(fact.base, folded, BY_ORDER_MONTH, dropping=months),
+            Replace(fact.increments, increment(pending, moved, BACKFILL_LOAD), "load_no"),
+        )
+    open_environment(warehouse)

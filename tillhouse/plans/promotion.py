@@ -3,6 +3,7 @@
 from functools import partial
 
 from tillhouse.models.catalog import TABLES, Models
+from tillhouse.models.stored import StoredModels
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.build import row_counts, verify
 from tillhouse.quality.report import Report
@@ -19,15 +20,16 @@ def promote(sources: Sources, dev: Warehouse, prod: Warehouse, approved: bool) -
     """
     if dev.location == prod.location:
         raise ValueError(f"Dev and prod must be separate locations, but both are {dev.location}")
-    dev.require(TABLES)
+    built = StoredModels(dev)
+    built.require(TABLES)
     dev_rows, checks = in_parallel(
         sources.spark, [partial(row_counts, Models(sources, dev), TABLES), partial(verify, sources, dev)]
     )
     promoted = approved and checks.passed
     if promoted:
-        prod.copy_from(dev, TABLES)
+        prod.copy_from(dev, [table for name in TABLES for table in built.tables_of(name)])
 
-    published = [name for name in TABLES if name in prod]
+    published = [name for name in TABLES if name in StoredModels(prod)]
     prod_rows = row_counts(Models(sources, prod), published) if published else {}
     rows = [(name, dev_rows[name], len(checks.failures), promoted, prod_rows.get(name)) for name in TABLES]
     columns = "model string, dev_rows bigint, failed_checks bigint, promoted boolean, prod_rows bigint"

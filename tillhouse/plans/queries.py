@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.catalog import STAGING, TABLES
+from tillhouse.models.documentation import data_dictionary
 from tillhouse.models.facts import ITEM_FACT
 from tillhouse.models.snapshots import PRODUCT_HISTORY, PRODUCT_HISTORY_WITH_DELETES
 from tillhouse.models.staging import stage_products
+from tillhouse.models.stored import StoredModels, run_sql
 from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.history import History
 from tillhouse.operators.merge import newer_than_target
@@ -35,6 +37,15 @@ from tillhouse.storage.warehouse import Warehouse
 
 DEFAULT_RUN_AT = datetime(2025, 1, 29)
 
+QUARTERLY_CENTER_SALES = """
+SELECT year, quarter, is_weekend, distribution_center_name,
+    count(DISTINCT order_key) AS order_count, count(*) AS units_sold, sum(sale_price) AS total_revenue
+FROM fct_order_items
+LEFT JOIN dim_dates ON date_key = order_date
+LEFT JOIN dim_distribution_centers USING (distribution_center_key)
+GROUP BY ALL
+"""
+
 
 def build_all(spark: SparkSession, source_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """Store the star schema, marts and product history, then test and audit them; one row per step."""
@@ -78,7 +89,7 @@ def fct_order_items_incremental(spark: SparkSession, source_dir: str) -> DataFra
     """The stored item fact after a first load and one cursor-based load per delivery of the feed."""
     warehouse = Warehouse.temporary(spark)
     load_each_delivery(Sources(spark, source_dir), warehouse)
-    return decimals_as_doubles(warehouse.read(ITEM_FACT))
+    return decimals_as_doubles(StoredModels(warehouse)[ITEM_FACT])
 
 
 def fct_order_items_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +97,7 @@ def fct_order_items_full_refresh(spark: SparkSession, source_dir: str) -> DataFr
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
     load_item_fact(sources, warehouse)
     load_item_fact(sources_after(sources), warehouse, full_refresh=True)
-    return decimals_as_doubles(warehouse.read(ITEM_FACT))
+    return decimals_as_doubles(StoredModels(warehouse)[ITEM_FACT])
 
 
 def fct_order_items_backfill(
@@ -96,7 +107,22 @@ def fct_order_items_backfill(
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
     load_item_fact(sources, warehouse)
     backfill_item_fact(sources_after(sources), warehouse, first_day, last_day)
-    return decimals_as_doubles(warehouse.read(ITEM_FACT))
+    return decimals_as_doubles(StoredModels(warehouse)[ITEM_FACT])
+
+
+def self_serve_sql(spark: SparkSession, source_dir: str, query: str = QUARTERLY_CENTER_SALES) -> DataFrame:
+    """The answer to an analyst's SQL over the incrementally loaded item fact and two dimensions, by their names."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    build_models(sources, warehouse, ["dim_dates", "dim_distribution_centers"])
+    load_each_delivery(sources, warehouse)
+    return decimals_as_doubles(run_sql(warehouse, query))
+
+
+def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the star schema and the marts, and read back each column's description, grain, rows and nulls."""
+    warehouse = Warehouse.temporary(spark)
+    build_models(Sources(spark, source_dir), warehouse, TABLES)
+    return data_dictionary(warehouse)
 
 
 def incremental_filter(spark: SparkSession, source_dir: str) -> DataFrame:

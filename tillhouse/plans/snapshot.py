@@ -4,6 +4,7 @@ Closed versions lie in a partition that is only ever appended to. A run reads an
 the open versions, so its cost follows the size of the catalog and not the length of the history.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -41,19 +42,35 @@ def extract_changes(
 ) -> list[Change]:
     """The changes that advance a history by the staged ``extracts``, which were taken at ``run_times``.
 
-    The rows of a key that differ within one extract go to ``<table>_rejected``.
+    The rows of a key that differ within one extract go to ``<table>_rejected``. Rows that come for the
+    latest extract after it was recorded, and that would have changed the history, go to ``<table>_late``.
     """
-    latest = latest_run(warehouse, history)
+    latest, late = latest_run(warehouse, history), []
     if latest is not None and run_times and min(run_times) <= latest:
         if min(run_times) < latest:
             raise StaleRunError(f"{history.table} is at {latest}, and cannot take a run dated {min(run_times)}")
+        late = _late_rows(warehouse, history, extracts.where(F.col("extracted_at") == utc_time(latest)))
         run_times = [run_at for run_at in run_times if run_at > latest]
         extracts = extracts.where(F.col("extracted_at") > utc_time(latest))
     if not run_times:
-        return []
+        return late
 
     seen = sightings(extracts, history)
-    return _advance(warehouse, history, seen, _conflicting_rows(extracts, seen, history), run_times)
+    return [*late, *_advance(warehouse, history, seen, _conflicting_rows(extracts, seen, history), run_times)]
+
+
+def _late_rows(warehouse: Warehouse, history: History, repeated: DataFrame) -> list[Change]:
+    """Set aside, once and with a warning, the rows of a recorded extract that the history does not reflect."""
+    table, identity = f"{history.table}_late", F.struct(history.key, *history.tracked).alias("identity")
+    recorded = warehouse.read(history.table, [OPEN]).select(identity)
+    rows = repeated.select(history.key, *history.columns, "extracted_at", identity)
+    rows = lookup_join(rows, recorded, "identity", "left_anti").drop("identity")
+    for known in (f"{history.table}_rejected", table):
+        rows = rows.subtract(warehouse.read(known)) if known in warehouse else rows
+    if rows.isEmpty():
+        return []
+    logging.getLogger(__name__).warning("Rows came for an extract that is already recorded; see %s", table)
+    return [Append(table, rows)]
 
 
 def snapshot_each_extract(warehouse: Warehouse, history: History, extracts: DataFrame) -> None:

@@ -2,7 +2,8 @@
 
 An append-only journal records what each item has contributed. A change books the reversal of the
 item's standing entries and then its new ones, and only those entries are added to the totals.
-Reversing what was really booked stays right even if the catalog has changed in between.
+Reversing what was really booked stays right even if the catalog has changed in between. Entries
+are written in item order, so a batch reads only the parts of the journal around its own items.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY_TOTAL, total
 from tillhouse.models.catalog import Models
-from tillhouse.models.facts import ITEM_FACT, item_fact
+from tillhouse.models.facts import ITEM_FACT
 from tillhouse.models.marts import CATEGORY
 from tillhouse.models.staging import stage_order_items
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import distinct_keys, lookup_join
+from tillhouse.operators.joins import lookup_join, near_keys
 from tillhouse.sources.feed import winning_changes
 from tillhouse.sources.reader import Sources
 from tillhouse.storage.changes import Append, Replace
@@ -40,7 +41,7 @@ def start_category_totals(sources: Sources, warehouse: Warehouse) -> None:
     """Book the whole item source, unless the environment has totals already."""
     if TOTALS not in warehouse:
         entries = _entries(Models(sources)[ITEM_FACT].withColumn("change_id", F.lit(None).cast("bigint")))
-        warehouse.commit(Replace(JOURNAL, entries))
+        warehouse.commit(Replace(JOURNAL, entries.sort(KEY)))
         warehouse.commit(Replace(TOTALS, warehouse.read(JOURNAL).groupBy(*CATEGORY).agg(*_sums())))
 
 
@@ -49,7 +50,7 @@ def apply_item_changes(sources: Sources, warehouse: Warehouse, changes: DataFram
     with scratch_scope():
         entries = materialize(_new_entries(Models(sources), warehouse.read(JOURNAL), changes))
         totals = union_all([warehouse.read(TOTALS), entries]).groupBy(*CATEGORY).agg(*_sums())
-        warehouse.commit(Append(JOURNAL, entries), Replace(TOTALS, totals.where("units_sold > 0")))
+        warehouse.commit(Append(JOURNAL, entries.sortWithinPartitions(KEY)), Replace(TOTALS, totals.where("units_sold > 0")))
 
 
 def category_totals(warehouse: Warehouse) -> DataFrame:
@@ -64,13 +65,13 @@ def category_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _new_entries(models: Models, journal: DataFrame, changes: DataFrame) -> DataFrame:
-    winners = stage_order_items(winning_changes(changes))
-    standing = lookup_join(journal, distinct_keys(changes, "id", KEY), KEY, "left_semi")
+    winners = materialize(stage_order_items(winning_changes(changes)))
+    standing = lookup_join(near_keys(journal, winners, KEY), winners.select(KEY), KEY, "left_semi")
     reversals = standing.withColumnRenamed("change_id", "booked_id").withColumns(
         {name: -F.col(name) for name in CONTRIBUTIONS}
     )
     live = winners.where(~F.col("is_deleted"))
-    bookings = _entries(item_fact(live, models["stg_orders"], models["stg_products"], "change_id"))
+    bookings = _entries(models.facts_of(live, "change_id"))
     # Every change leaves an entry, if only an empty one, so that an older change cannot revive its item.
     receipts = winners.select(KEY, "change_id")
     netted = (

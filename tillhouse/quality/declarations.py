@@ -16,14 +16,15 @@ ACCEPTED_VALUES = "accepted_values"
 class DataTest:
     """A rule on one column. Only ``not_null`` objects to nulls.
 
-    ``relationships`` looks values up in the column of the same name in ``parent``, and
-    ``accepted_values`` looks them up in ``values``.
+    ``relationships`` looks values up in ``parent``, in its ``parent_column`` or else the column of
+    the same name. ``accepted_values`` looks them up in ``values``.
     """
 
     model: str
     column: str
     kind: str
     parent: str | None = None
+    parent_column: str | None = None
     values: tuple[str, ...] = ()
 
     @property

@@ -29,12 +29,25 @@ def check_freshness(
 
 
 def change_ages(feed: DataFrame) -> DataFrame:
-    """Per delivery of the item feed, percentiles of the days between an item's sale and its change.
+    """Per delivery of the item feed, how far back its changes reach from ``delivered_on``, its latest change's day.
 
-    A cursor-based load misses changes to older items. These say how wide a backfill has to be to
-    pick up half, 90%, 99% or all of them.
+    A cursor-based load misses changes to older items. A backfill from ``p50_first_day`` through ``last_day``
+    picks up at least half of the dated changes, and likewise 90%, 99%, or from ``first_day`` all of them.
     """
-    age = F.datediff(date_of("changed_at"), date_of("created_at")).cast("bigint")
-    changes = feed.select("batch_no", "change_id", age.alias("age_days")).distinct()
-    ages = exact_percentiles(changes, ["batch_no"], "age_days", (50, 90, 99, 100))
-    return ages.toDF("batch_no", "changes", "dated_changes", "p50_days", "p90_days", "p99_days", "max_days")
+    changes = feed.select("batch_no", "change_id", date_of("created_at").alias("sold_on")).distinct()
+    shares = {"p50": 50, "p90": 90, "p99": 99, "max": 100}
+    newest_first = changes.withColumn("age", -F.unix_date("sold_on"))
+    ages = exact_percentiles(newest_first, ["batch_no"], "age", list(shares.values()))
+    deliveries = feed.groupBy("batch_no").agg(
+        F.max(date_of("changed_at")).alias("delivered_on"), F.max(date_of("created_at")).alias("last_day")
+    )
+    first_days = {name: F.date_from_unix_date(-F.col(f"p{percent}")) for name, percent in shares.items()}
+    return ages.join(deliveries, "batch_no").select(
+        "batch_no",
+        "delivered_on",
+        F.col("row_count").alias("changes"),
+        F.col("counted").alias("dated_changes"),
+        *[F.datediff("delivered_on", day).cast("bigint").alias(f"{name}_days") for name, day in first_days.items()],
+        *[day.alias(f"{name}_first_day".removeprefix("max_")) for name, day in first_days.items()],
+        "last_day",
+    )

@@ -1,6 +1,8 @@
 """Ready-made quality checks on the raw tables in ``source_dir``. A failed check raises no error."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.catalog import FACTS, STAGING, TABLES, Models
 from tillhouse.models.facts import ITEM_FACT
-from tillhouse.models.snapshots import PRODUCT_HISTORY, product_versions
+from tillhouse.models.snapshots import PRODUCT_HISTORY
+from tillhouse.models.staging import stage_products
+from tillhouse.models.stored import StoredModels
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.build import build_models
 from tillhouse.plans.item_fact import load_each_delivery
+from tillhouse.plans.snapshot import read_history, snapshot_each_extract
 from tillhouse.quality import reconciliation, violations
-from tillhouse.quality.audit import audit_environment
+from tillhouse.quality.audit import EXTENDED_CHECKS, Audit, audit_environment, run_checks
 from tillhouse.quality.declarations import (
     ACCEPTED_VALUES,
     COMPOSITE_GRAINS,
@@ -28,10 +33,11 @@ from tillhouse.quality.history_audit import history_findings
 from tillhouse.quality.profile import profile_text_columns
 from tillhouse.quality.quarantine import quarantine_sources
 from tillhouse.quality.suite import declared_on, run_data_tests
+from tillhouse.session import in_parallel
 from tillhouse.sources.feed import sources_after
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ITEM_FEED, PRODUCT_EXTRACTS, WAREHOUSE_SOURCES
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS, PRODUCT_EXTRACTS, WAREHOUSE_SOURCES
+from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -40,9 +46,9 @@ def staging_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_data_tests(Models(Sources(spark, source_dir)), declared_on(STAGING)).frame
 
 
-def mart_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_test_suite(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The failures of every test on the dimensions, facts and finance marts."""
-    return run_data_tests(Models(Sources(spark, source_dir)), declared_on(TABLES)).frame
+    return run_data_tests(_sharing_one_fact(spark, source_dir, warehouse), declared_on(TABLES)).frame
 
 
 def audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,6 +58,17 @@ def audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_environment(sources, warehouse).frame
 
 
+def declared_checks(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    checks: Sequence[Audit | DataTest] = EXTENDED_CHECKS,
+) -> DataFrame:
+    """The result of each audit and relationship in a list, on a warehouse that is built first unless given."""
+    sources = Sources(spark, source_dir)
+    return run_checks(sources, warehouse or _built(sources).warehouse, checks).frame
+
+
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged orders and items that lack a required foreign key."""
     models = Models(Sources(spark, source_dir))
@@ -77,13 +94,13 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The staged and fact rows whose foreign key has no parent."""
-    models = Models(Sources(spark, source_dir))
+    models = _sharing_one_fact(spark, source_dir, warehouse)
     return union_all(
         _labelled(
             test,
-            violations.orphan_rows(models[test.model], test.column, models[test.parent]).select(
+            violations.orphan_rows(models[test.model], test.column, models[test.parent], test.parent_column).select(
                 F.col(PRIMARY_KEYS[test.model]).alias("row_key"), F.col(test.column).alias("missing_value")
             ),
         )
@@ -102,9 +119,9 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_composite_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_composite_grain(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whether each multi-column grain holds, which catches a join that fanned out."""
-    models = Models(Sources(spark, source_dir))
+    models = _sharing_one_fact(spark, source_dir, warehouse)
     return union_all(
         violations.grain_summary(models[name], grain).select(F.lit(name).alias("model"), "*")
         for name, grain in COMPOSITE_GRAINS.items()
@@ -150,19 +167,29 @@ def incremental_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
     load_each_delivery(sources, warehouse)
     fresh = Models(sources_after(sources))[ITEM_FACT]
-    return decimals_as_doubles(reconciliation.item_fact_drift(warehouse.read(ITEM_FACT), fresh))
+    return decimals_as_doubles(reconciliation.item_fact_drift(StoredModels(warehouse)[ITEM_FACT], fresh))
 
 
-def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+def promotion_impact(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """What a build from the latest item source would change in each table: keys added, removed and altered."""
     sources = Sources(spark, source_dir)
-    return decimals_as_doubles(reconciliation.compare_builds(Models(sources), Models(sources_after(sources))))
+    latest = sources.replacing(ORDER_ITEMS, materialize(sources_after(sources).table(ORDER_ITEMS)))
+    current = partial(Models, sources, warehouse) if warehouse else partial(_built, sources)
+    return decimals_as_doubles(reconciliation.compare_builds(*in_parallel(spark, [current, partial(_built, latest)])))
 
 
 def product_history_audit(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Where the product history, stored or else that of the extracts, is damaged or behind today's catalog."""
+    """Where a stored product history is damaged or behind today's catalog.
+
+    Without a ``warehouse``, the history is first stored run by run from the catalog extracts.
+    """
     models = Models(Sources(spark, source_dir))
-    history = warehouse.read(PRODUCT_HISTORY.table) if warehouse else product_versions(models[PRODUCT_EXTRACTS])
+    if warehouse:
+        history = warehouse.read(PRODUCT_HISTORY.table)
+    else:
+        warehouse, extracts = Warehouse.temporary(spark), stage_products(models[PRODUCT_EXTRACTS])
+        snapshot_each_extract(warehouse, PRODUCT_HISTORY, extracts)
+        history = read_history(warehouse, PRODUCT_HISTORY, extracts)
     return history_findings(history, models["stg_products"], PRODUCT_HISTORY)
 
 
@@ -171,5 +198,15 @@ def feed_change_ages(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_ages(Sources(spark, source_dir).table(ITEM_FEED))
 
 
+def _built(sources: Sources) -> Models:
+    warehouse = Warehouse.temporary(sources.spark)
+    build_models(sources, warehouse, TABLES)
+    return Models(sources, warehouse)
+
+
+def _sharing_one_fact(spark: SparkSession, source_dir: str, warehouse: Warehouse | None) -> Models:
+    return Models(Sources(spark, source_dir), warehouse).computed_once(ITEM_FACT)
+
+
 def _labelled(test: DataTest, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(test.model).alias("model"), F.lit(test.column).alias("column_name"), "*")

@@ -41,9 +41,10 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def orphan_rows(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The child rows whose non-null value the parents lack."""
-    return lookup_join(children.where(F.isnotnull(column)), distinct_keys(parents, column), column, "left_anti")
+def orphan_rows(children: DataFrame, column: str, parents: DataFrame, parent_column: str | None = None) -> DataFrame:
+    """The child rows whose non-null value the parents lack, in ``parent_column`` or the column of the same name."""
+    known = distinct_keys(parents, parent_column or column, column)
+    return lookup_join(children.where(F.isnotnull(column)), known, column, "left_anti")
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Collection[str]) -> DataFrame:

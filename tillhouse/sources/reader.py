@@ -1,14 +1,15 @@
 """Reading the raw tables under their declared schemas."""
 
 from copy import copy
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant_as_utc
+from tillhouse.functions.dates import date_of, instant_as_utc
 from tillhouse.session import expect_skew
-from tillhouse.sources.schemas import DECLARED, TIME
+from tillhouse.sources.schemas import CREATED_DATE, DECLARED, PRODUCT_EXTRACTS, TIME, declared_schema
 from tillhouse.storage.files import Folder
 
 SOURCE_FORMATS = ("parquet", "orc", "catalog")
@@ -23,7 +24,8 @@ class Sources:
 
     A table is the file or folder ``<location>/<name>.<source_format>``. With the format
     ``catalog``, ``location`` is a database and the table is ``<location>.<name>``.
-    ``files_per_batch`` bounds the size of a stream's micro-batches.
+    ``files_per_batch`` bounds the size of a stream's micro-batches. It does not apply to the catalog
+    extracts, since the files of one extract must be seen together.
     """
 
     def __init__(
@@ -46,19 +48,36 @@ class Sources:
         """Like :meth:`table`, plus whatever other columns the table has, as they are."""
         return _conform(self._open(name), name)
 
+    def created_between(self, name: str, first_day: date, last_day: date | None) -> DataFrame:
+        """The rows created on or between two days. A table partitioned by ``created_date`` reads only those days."""
+        rows = self.with_undeclared(name)
+        for day in (date_of(column) for column in ("created_at", CREATED_DATE) if column in rows.columns):
+            rows = rows.where(day.between(first_day, last_day) if last_day else day >= first_day)
+        return rows.selectExpr(*DECLARED[name])
+
     def stream(self, name: str) -> DataFrame:
-        """The declared columns of a table, as a stream of the files that land in it."""
+        """The files that land in a table, as a stream with the declared schema. There need not be any yet."""
         reader = self.spark.readStream
-        if self.files_per_batch:
+        if self.files_per_batch and name != PRODUCT_EXTRACTS:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.source_format == "catalog":
-            rows = reader.table(f"{self.location}.{name}")
-        else:
-            schema, entry = self._open(name).schema, f"{name}.{self.source_format}"
-            # A file stream refuses the path of a single file, but takes a pattern that matches one.
-            pattern = f"{{{entry}}}" if Folder(self.spark, self.location).is_file(entry) else entry
-            rows = reader.load(f"{self.location}/{pattern}", self.source_format, schema)
-        return _conform(rows, name).selectExpr(*DECLARED[name])
+            return _conform(reader.table(f"{self.location}.{name}"), name).selectExpr(*DECLARED[name])
+
+        folder, entry = Folder(self.spark, self.location), f"{name}.{self.source_format}"
+        if not folder.exists(entry):
+            raise SourceError(f"Source {name} has no landing folder at {self.location}")
+        if folder.is_file(entry) or folder.names(f"{entry}/[!._]*"):
+            self.table(name)  # Refuses files that lack a declared column, which the stream would read as null.
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
+        rows = reader.load(f"{self.location}/{pattern}", self.source_format, declared_schema(name))
+        return rows.selectExpr(*DECLARED[name])
+
+    def stream_with_arrival(self, name: str) -> DataFrame:
+        """Like :meth:`stream`, plus ``arrived_at``: when the row's file landed, or else when the row was read."""
+        from_files = self.source_format != "catalog"
+        moment = F.col("_metadata.file_modification_time") if from_files else F.current_timestamp()
+        return self.stream(name).withColumn("arrived_at", instant_as_utc(moment))
 
     def replacing(self, name: str, rows: DataFrame) -> "Sources":
         """The same sources, with ``rows`` standing in for one table in batch reads."""

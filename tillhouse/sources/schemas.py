@@ -14,6 +14,9 @@ PRODUCT_EXTRACTS = "product_extracts"
 
 WAREHOUSE_SOURCES = (USERS, ORDERS, ORDER_ITEMS, PRODUCTS, CENTERS)
 
+# An optional partition column of a source, which holds the UTC date of its ``created_at``.
+CREATED_DATE = "created_date"
+
 _LIFECYCLE = {"created_at": TIME, "shipped_at": TIME, "delivered_at": TIME, "returned_at": TIME}
 
 _ITEM = {
@@ -61,3 +64,8 @@ DECLARED: dict[str, dict[str, str]] = {
     ITEM_FEED: {"change_id": "bigint", "batch_no": "bigint", "changed_at": TIME, "is_deleted": "boolean", **_ITEM},
     PRODUCT_EXTRACTS: {**_PRODUCT, "extracted_at": TIME},
 }
+
+
+def declared_schema(name: str) -> str:
+    """A source's declared columns as a DDL schema."""
+    return ", ".join(f"{column} {kind}" for column, kind in DECLARED[name].items())

@@ -19,21 +19,25 @@ class Replace:
     table: str
     rows: DataFrame
     partition: str | None = None
+    description: str | None = None
     rebalance: bool = True
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table, in place of the partitions in ``dropping`` and the keys in ``superseding``.
-
-    ``superseding`` is one key column of distinct values, and makes this a merge.
-    """
+    """Add ``rows`` to a table, in place of the partitions in ``dropping``."""
 
     table: str
     rows: DataFrame
     partition: str | None = None
     dropping: Collection[str] = ()
-    superseding: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Drop:
+    """Forget a table, if there is one. Its files stay for readers that have begun."""
+
+    table: str
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class Mark:
     value: Any
 
 
-Change = Replace | Append | Mark
+Change = Replace | Append | Drop | Mark
 
 
 def by_month(column: str) -> str:

@@ -1,57 +1,28 @@
-"""Writing and reading the Parquet folders that make up a table.
-
-Every write goes to a new folder. A merge doesn't rewrite the rows it replaces, since a handful of
-corrections can touch every partition. It notes their keys, and reading anti-joins those away.
-"""
+"""Writing and reading the Parquet folders that make up a table. Every write goes to a new folder."""
 
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import small_frame
-from tillhouse.operators.joins import splittable
-from tillhouse.session import in_parallel
 from tillhouse.storage.changes import Append, Replace
 from tillhouse.storage.files import Folder
 
-# A partition made of this many writes has all but its first folded into the next one.
-MAX_WRITES = 32
-
-# Every so many writes, a merge rewrites the table if this share of its rows is superseded.
-COMPACTION_CHECK_INTERVAL = 8
-COMPACTION_SHARE = 0.1
-
 _WHOLE = "all"
-_WRITE_NO = "_write_no"
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A table at one commit: its ``folders`` per partition label, and its table of ``superseded`` keys."""
+    """A table at one commit: its ``folders`` per partition label. Its rows are simply those of the folders."""
 
     schema: dict
     partition: str | None
+    description: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    superseded: "TableVersion | None" = None
-    write_no: int = 0
-
-    @classmethod
-    def from_dict(cls, fields: dict) -> "TableVersion":
-        return cls(**fields | {"superseded": fields["superseded"] and cls.from_dict(fields["superseded"])})
-
-    def folders_in(self, partitions: Collection[str] | None = None) -> list[str]:
-        labels = [label for label in self.folders if partitions is None or label in partitions]
-        return [folder for label in labels for folder in self.folders[label]]
-
-    def writes(self) -> set[str]:
-        """The ``<table>/<write id>`` folders that this version needs."""
-        own = {folder.partition("/part=")[0] for folder in self.folders_in()}
-        return own | self.superseded.writes() if self.superseded else own
 
 
 @dataclass(frozen=True)
@@ -62,77 +33,39 @@ class TableFiles:
     location: str
 
     def read(self, version: TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
-        rows = self._scan(version, version.folders_in(partitions))
-        if version.superseded and version.superseded.folders:
-            keys = self._scan(version.superseded)
-            is_outdated = F.col(keys.columns[0]).eqNullSafe(F.col("_key")) & (F.col(_WRITE_NO) < F.col("_since"))
-            rows = rows.join(keys.toDF("_key", "_since"), is_outdated, "left_anti")
-        return rows.drop(_WRITE_NO)
+        schema = StructType.fromJson(version.schema)
+        labels = [label for label in version.folders if partitions is None or label in partitions]
+        locations = [f"{self.location}/{folder}" for label in labels for folder in version.folders[label]]
+        return self.spark.read.schema(schema).parquet(*locations) if locations else small_frame(self.spark, [], schema)
 
     def write(self, change: Replace | Append, stored: TableVersion | None) -> TableVersion:
         """Write a change's rows, and return the version that follows ``stored``."""
         empty = TableVersion(change.rows.schema.jsonValue(), change.partition)
         if isinstance(change, Replace):
-            return self._add(change.table, change.rows, empty, change.rebalance)
+            return self._add(change, replace(empty, description=change.description), change.rebalance)
         if stored is None:
-            return self._add(change.table, change.rows, empty)
+            return self._add(change, empty)
 
         held = StructType.fromJson(stored.schema).simpleString(), stored.partition
         added = change.rows.schema.simpleString(), change.partition
         if held != added:
             raise ValueError(f"{change.table} holds the columns and partitioning {held}, not {added}")
         remaining = {label: folders for label, folders in stored.folders.items() if label not in change.dropping}
-        kept = replace(stored, folders=remaining)
-        return self._add(change.table, change.rows, kept) if change.superseding is None else self._merge(change, kept)
-
-    def _merge(self, change: Append, kept: TableVersion) -> TableVersion:
-        # Only keys that are really stored get noted, so plain inserts cost readers nothing.
-        (key,) = change.superseding.columns
-        new_keys = splittable(change.superseding.toDF("_key"))
-        matched = self.read(kept).select(key).join(new_keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-        noted = kept.superseded or TableVersion(matched.schema.jsonValue(), partition=f"'{_WHOLE}'")
-        # The keys get the same write number as the new rows, and so outdate only the rows before them.
-        merged, superseded = in_parallel(
-            self.spark,
-            [
-                partial(self._add, change.table, change.rows, kept),
-                partial(self._add, change.table, matched.distinct(), replace(noted, write_no=kept.write_no)),
-            ],
-        )
-        merged = replace(merged, superseded=superseded)
-
-        is_due = merged.write_no % COMPACTION_CHECK_INTERVAL == 0 and superseded.folders
-        if is_due and self._scan(superseded).count() >= COMPACTION_SHARE * self._scan(merged).count():
-            return self.write(Replace(change.table, self.read(merged), change.partition), merged)
-        return merged
+        return self._add(change, replace(stored, folders=remaining))
 
-    def _add(self, table: str, rows: DataFrame, version: TableVersion, rebalance: bool = True) -> TableVersion:
-        write_no = version.write_no + 1
-        rows = rows.withColumn(_WRITE_NO, F.lit(write_no).cast("bigint"))
-        folders, fragments = {}, []
-        for label, writes in version.folders.items():
-            staying = 1 if len(writes) >= MAX_WRITES else len(writes)
-            folders[label] = writes[:staying]
-            fragments += writes[staying:]
-        if fragments:
-            rows = rows.unionByName(self._scan(version, fragments))
-
-        folder = f"{table}/{uuid4().hex}"
+    def _add(self, change: Replace | Append, version: TableVersion, rebalance: bool = True) -> TableVersion:
+        folder = f"{change.table}/{uuid4().hex}"
         location = f"{self.location}/{folder}"
         if version.partition is None:
-            rows.write.parquet(location)
-            folders.setdefault(_WHOLE, []).append(folder)
+            change.rows.write.parquet(location)
+            written = {_WHOLE: folder}
         else:
-            labelled = rows.withColumn("part", F.expr(version.partition))
+            labelled = change.rows.withColumn("part", F.expr(version.partition))
             if rebalance:
                 # This gives small partitions one file each and spreads a huge one over many tasks.
                 labelled = labelled.hint("rebalance", "part")
             labelled.write.parquet(location, partitionBy="part")
-            for name in Folder(self.spark, location).names("part=*"):
-                folders.setdefault(name.removeprefix("part="), []).append(f"{folder}/{name}")
-        return replace(version, folders=folders, write_no=write_no)
-
-    def _scan(self, version: TableVersion, folders: list[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_WRITE_NO, LongType())
-        locations = [f"{self.location}/{folder}" for folder in (version.folders_in() if folders is None else folders)]
-        return self.spark.read.schema(schema).parquet(*locations) if locations else small_frame(self.spark, [], schema)
+            names = Folder(self.spark, location).names("part=*")
+            written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        added = {label: [*version.folders.get(label, []), path] for label, path in written.items()}
+        return replace(version, folders=version.folders | added)

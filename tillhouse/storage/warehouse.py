@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys it before the new rows exist. Here every w
 folder instead, and becomes visible when a small numbered manifest names it::
 
     <root>/<environment>/_commits/0000000007.json
-    <root>/<environment>/fct_order_items/<write id>/part=2024-12/*.parquet
+    <root>/<environment>/fct_order_items_base/<write id>/part=2024-12/*.parquet
 
 A job that stops midway therefore leaves the previous tables readable. Nothing is ever deleted.
 An environment takes one writing process at a time, which may run jobs on different tables at once.
@@ -18,9 +18,10 @@ from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.session import expect_skew, in_parallel
-from tillhouse.storage.changes import Change, Mark, Replace
+from tillhouse.storage.changes import Append, Change, Drop, Mark, Replace
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.tables import TableFiles, TableVersion
@@ -43,7 +44,7 @@ class _Manifest:
     @classmethod
     def from_json(cls, text: str) -> "_Manifest":
         fields = json.loads(text)
-        tables = {name: TableVersion.from_dict(version) for name, version in fields["tables"].items()}
+        tables = {name: TableVersion(**version) for name, version in fields["tables"].items()}
         return cls(fields["number"], tables, fields["marks"])
 
     @property
@@ -74,12 +75,6 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._current().tables)
 
-    def require(self, tables: Iterable[str]) -> None:
-        """Raise :class:`MissingTableError` unless all of the tables are stored."""
-        missing = set(tables).difference(self._current().tables)
-        if missing:
-            raise MissingTableError(f"{self.location} has no table {', '.join(sorted(missing))}")
-
     def mark(self, name: str, default: Any = None) -> Any:
         """The last committed value of a :class:`~tillhouse.storage.changes.Mark`."""
         return self._current().marks.get(name, default)
@@ -88,6 +83,13 @@ class Warehouse:
         """The table's partition labels, each with its folders below :attr:`location`."""
         return self._version(table).folders
 
+    def schema(self, table: str) -> StructType:
+        """The table's columns, with the comments that were stored on them."""
+        return StructType.fromJson(self._version(table).schema)
+
+    def description(self, table: str) -> str | None:
+        return self._version(table).description
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as committed now, or just some of its partitions. Later commits don't affect it."""
         return self._files.read(self._version(table), partitions)
@@ -97,8 +99,8 @@ class Warehouse:
         if not changes:
             return
         marks = {change.name: change.value for change in changes if isinstance(change, Mark)}
-        writes = [change for change in changes if not isinstance(change, Mark)]
-        tables = [write.table for write in writes]
+        writes = [change for change in changes if isinstance(change, Replace | Append)]
+        tables = [change.table for change in changes if not isinstance(change, Mark)]
         if len(set(tables)) < len(tables):
             raise ValueError("A commit takes one change per table")
 
@@ -108,28 +110,26 @@ class Warehouse:
             before = self._current()
             if any(before.tables.get(table) != stored.get(table) for table in tables):
                 raise ConcurrentChangeError(f"One of {tables} in {self.location} has changed meanwhile")
-            after = _Manifest(before.number + 1, before.tables | dict(zip(tables, written)), before.marks | marks)
+            versions = {table: version for table, version in before.tables.items() if table not in tables}
+            versions |= {write.table: version for write, version in zip(writes, written)}
+            after = _Manifest(before.number + 1, versions, before.marks | marks)
             self._commits.create(before.next_file, json.dumps(asdict(after)).encode())
             self._manifest = after
 
     def copy_from(self, other: "Warehouse", tables: Iterable[str]) -> None:
-        """Replace some tables with those of another environment, in one commit and without a shuffle."""
-        self.commit(*[Replace(t, other.read(t), other._version(t).partition, rebalance=False) for t in tables])
+        """Make some tables what they are in another environment, in one commit and without a shuffle."""
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table without its superseded rows and small files."""
-        self.commit(Replace(table, self.read(table), self._version(table).partition))
+        def copy_of(table: str) -> Replace:
+            version = other._version(table)
+            return Replace(table, other.read(table), version.partition, version.description, rebalance=False)
 
-    def unused_folders(self) -> list[str]:
-        """The writes that no table uses any longer, for a retention job to remove while nothing runs."""
-        used = {write for version in self._current().tables.values() for write in version.writes()}
-        root = Folder(self.spark, self.location)
-        found = [f"{table}/{write}" for table in root.names("[!_]*") for write in root.names(f"{table}/*")]
-        return [f"{self.location}/{write}" for write in found if write not in used]
+        self.commit(*[copy_of(table) if table in other else Drop(table) for table in tables])
 
     def _version(self, table: str) -> TableVersion:
-        self.require([table])
-        return self._manifest.tables[table]
+        version = self._current().tables.get(table)
+        if version is None:
+            raise MissingTableError(f"{self.location} has no table {table}")
+        return version
 
     def _current(self) -> _Manifest:
         with self._lock:

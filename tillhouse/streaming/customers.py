@@ -3,47 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY_TOTAL
 from tillhouse.models.intermediate import lifetime_measures
 from tillhouse.models.staging import stage_order_items
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import distinct_keys
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
 from tillhouse.storage.changes import Append, Change
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob, first_arrivals
 
-LIFETIMES = "live_customer_lifetime"
+LIFETIME_UPDATES = "customer_lifetime_updates"
+RUNNING_MEASURES = ("lifetime_units", "lifetime_order_value", "first_order_date", "most_recent_order_date")
 
 
 def customer_lifetime_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
-    """Keep ``live_customer_lifetime`` equal to ``int_customer_orders`` on all items so far.
+    """Append the measures of the customers that each batch changes; read them with :func:`current_lifetimes`.
 
-    Spark's state remembers which orders each customer has had, so an order counts once however far
-    apart its items arrive. A batch writes only the customers that it changes.
+    Spark's state holds each customer's running measures and the orders seen so far, so an order counts
+    once however far apart its items arrive, and a batch reads nothing that was stored before.
     """
 
     def changes_of(batch: DataFrame) -> list[Change]:
-        changed = distinct_keys(batch, "customer_key")
-        measures = batch.groupBy("customer_key").agg(*lifetime_measures(F.count("new_order_key")))
-        if LIFETIMES in warehouse:
-            is_changed = F.col("customer_key").eqNullSafe(F.col("changed_key"))
-            earlier = warehouse.read(LIFETIMES).join(changed.toDF("changed_key"), is_changed, "left_semi")
-            measures = _combined(union_all([earlier, measures]))
-        return [Append(LIFETIMES, measures, superseding=changed)]
+        return [Append(LIFETIME_UPDATES, _per_customer(batch))]
 
     items = stage_order_items(sources.stream(ORDER_ITEMS))
-    new_orders = first_arrivals(items.selectExpr("customer_key", "order_key as new_order_key"))
-    rows = union_all([items.select("customer_key", "order_item_key", "sale_price", "order_date"), new_orders])
-    return StreamJob(LIFETIMES, warehouse, rows, changes_of)
-
-
-def _combined(measures: DataFrame) -> DataFrame:
-    return measures.groupBy("customer_key").agg(
-        F.sum("lifetime_order_count").alias("lifetime_order_count"),
-        F.sum("lifetime_units").alias("lifetime_units"),
-        F.sum("lifetime_order_value").cast(MONEY_TOTAL).alias("lifetime_order_value"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("most_recent_order_date").alias("most_recent_order_date"),
-    )
+    running = items.groupBy("customer_key").agg(*lifetime_measures(F.lit(0))).select("customer_key", *RUNNING_MEASURES)
+    orders = first_arrivals(items.select("customer_key", "order_key"))
+    new_orders = orders.select("customer_key", F.isnotnull("order_key").cast("bigint").alias("new_orders"))
+    return StreamJob(LIFETIME_UPDATES, warehouse, union_all([running, new_orders]), changes_of)
+
+
+def current_lifetimes(warehouse: Warehouse) -> DataFrame:
+    """``int_customer_orders`` on all items so far."""
+    return _per_customer(warehouse.read(LIFETIME_UPDATES)).withColumnRenamed("new_orders", "lifetime_order_count")
+
+
+def _per_customer(updates: DataFrame) -> DataFrame:
+    """New orders add up. The other measures are those of the update with the most units, which is the latest."""
+    latest = [F.max_by(name, "lifetime_units").alias(name) for name in RUNNING_MEASURES]
+    return updates.groupBy("customer_key").agg(F.sum("new_orders").alias("new_orders"), *latest)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_time
 from tillhouse.models.catalog import Models
-from tillhouse.models.facts import BY_ORDER_MONTH, ITEM_FACT, is_cancelled, item_fact
+from tillhouse.models.facts import BY_ORDER_MONTH, ITEM_FACT, is_cancelled
 from tillhouse.models.staging import stage_order_items
+from tillhouse.models.stored import ItemTable
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import distinct_keys, flag_known, lookup_join
+from tillhouse.operators.joins import distinct_keys, flag_known, lookup_join, near_keys
 from tillhouse.sources.feed import winning_changes
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ITEM_FEED, ORDERS, PRODUCTS
@@ -29,23 +30,23 @@ CLEAN_CHANGES = "item_feed_clean"
 QUARANTINED_CHANGES = "item_feed_quarantine"
 VERDICT_COUNTS = "item_feed_verdicts"
 SHIPMENT_WATCH = "shipment_watch"
-NOT_YET_DUE = "not-yet-due"
-BY_ALERT = f"coalesce(alert, '{NOT_YET_DUE}')"
+SHIPMENT_ALERTS = "shipment_alerts"
 
 
 def item_fact_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     """Apply inserts, updates and deletes to ``live_fct_order_items``, built from the item source at first.
 
-    It is the item fact plus each row's winning ``change_id``. A batch writes only its own items.
+    It is the item fact plus each row's winning ``change_id``. A batch appends its own items as an
+    increment, and reads nothing of the table.
     """
-    if LIVE_ITEM_FACT not in warehouse:
+    fact = ItemTable(warehouse, LIVE_ITEM_FACT)
+    if fact.base not in warehouse:
         unchanged = Models(sources)[ITEM_FACT].withColumn("change_id", F.lit(None).cast("bigint"))
-        warehouse.commit(Replace(LIVE_ITEM_FACT, unchanged, BY_ORDER_MONTH))
+        warehouse.commit(*fact.rebuild(unchanged, BY_ORDER_MONTH))
 
     def changes_of(winners: DataFrame) -> list[Change]:
-        models = Models(sources.reopened())
-        rows = item_fact(winners.where("not is_deleted"), models["stg_orders"], models["stg_products"], "change_id")
-        return [Append(LIVE_ITEM_FACT, rows, BY_ORDER_MONTH, superseding=winners.select(KEY))]
+        rows = Models(sources.reopened()).facts_of(winners.where("not is_deleted"), "change_id")
+        return [fact.load(rows, replaced=winners.select(KEY))]
 
     latest = stage_order_items(winning_changes(sources.stream(ITEM_FEED)))
     return StreamJob(LIVE_ITEM_FACT, warehouse, latest, changes_of)
@@ -76,8 +77,12 @@ def feed_quality_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
 
 
 def _with_verdict(changes: DataFrame, sources: Sources) -> DataFrame:
-    known = flag_known(changes, distinct_keys(sources.table(ORDERS), "order_id"), "has_order")
-    known = flag_known(known, distinct_keys(sources.table(PRODUCTS), "id", "product_id"), "has_product")
+    def named(table: str, column: str, key: str) -> DataFrame:
+        nearby = near_keys(sources.table(table).select(F.col(column).alias(key)), changes, key)
+        return lookup_join(nearby, distinct_keys(changes, key), key, "left_semi").distinct()
+
+    known = flag_known(changes, named(ORDERS, "order_id", "order_id"), "has_order")
+    known = flag_known(known, named(PRODUCTS, "id", "product_id"), "has_product")
     verdict = (
         F.when(F.col("is_deleted"), "deletion")
         .when(F.isnull("order_id") | F.isnull("user_id") | F.isnull("product_id"), "null_key")
@@ -92,10 +97,10 @@ def _with_verdict(changes: DataFrame, sources: Sources) -> DataFrame:
 def late_shipment_job(sources: Sources, warehouse: Warehouse, limit: timedelta = timedelta(hours=72)) -> StreamJob:
     """Track the units not shipped within ``limit``; read them with :func:`current_alerts`.
 
-    The clock is the greatest ``changed_at`` so far. Unshipped units that aren't due yet wait in a
-    partition of their own, which every batch looks through, so they alert without a further change.
+    The clock is the greatest ``changed_at`` so far. Unshipped units that aren't due yet wait in
+    ``shipment_watch``, which every batch looks through, so they alert without a further change.
     """
-    clock_mark = f"{SHIPMENT_WATCH}.clock"
+    clock_mark, alerts = f"{SHIPMENT_WATCH}.clock", ItemTable(warehouse, SHIPMENT_ALERTS)
 
     def changes_of(states: DataFrame) -> list[Change]:
         (newest,) = states.agg(F.max("last_changed_at")).first()
@@ -109,13 +114,13 @@ def late_shipment_job(sources: Sources, warehouse: Warehouse, limit: timedelta =
             KEY, "order_key", "item_created_at", deadline.alias("deadline_at"), "shipped_at"
         )
         if SHIPMENT_WATCH in warehouse:
-            waiting = lookup_join(warehouse.read(SHIPMENT_WATCH, [NOT_YET_DUE]), changed, KEY, "left_anti")
-            watched = watched.unionByName(waiting.drop("alert"))
+            watched = watched.unionByName(lookup_join(warehouse.read(SHIPMENT_WATCH), changed, KEY, "left_anti"))
 
         is_due = utc_time(clock) > F.col("deadline_at")
         alert = F.when(F.isnotnull("shipped_at"), "shipped_late").when(is_due, "overdue")
-        write = Append(SHIPMENT_WATCH, watched.withColumn("alert", alert), BY_ALERT, [NOT_YET_DUE], superseding=changed)
-        return [write, Mark(clock_mark, clock.isoformat())]
+        raised, waiting = watched.withColumn("alert", alert).dropna(subset="alert"), watched.where(alert.isNull())
+        writes = [alerts.load(raised, replaced=changed)] if alerts.base in warehouse else alerts.rebuild(raised)
+        return [*writes, Replace(SHIPMENT_WATCH, waiting), Mark(clock_mark, clock.isoformat())]
 
     feed = stage_order_items(sources.stream(ITEM_FEED))
     state = F.struct("order_key", "item_created_at", "shipped_at", "item_status", "is_deleted")
@@ -127,4 +132,4 @@ def late_shipment_job(sources: Sources, warehouse: Warehouse, limit: timedelta =
 
 def current_alerts(warehouse: Warehouse) -> DataFrame:
     """The units that were ``shipped_late`` or are ``overdue``."""
-    return warehouse.read(SHIPMENT_WATCH, ["shipped_late", "overdue"])
+    return ItemTable(warehouse, SHIPMENT_ALERTS).read()

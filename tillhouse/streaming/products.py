@@ -16,7 +16,8 @@ from tillhouse.streaming.runner import StreamJob
 def product_history_job(sources: Sources, warehouse: Warehouse, history: History = PRODUCT_HISTORY) -> StreamJob:
     """Advance the stored history by each extract that lands, just as scheduled snapshots would.
 
-    Extracts must land whole and in order. Any number of them may share a micro-batch.
+    Extracts must land whole and in order. Any number of them may share a micro-batch. A piece that
+    lands after its extract was recorded is set aside in ``<table>_late``, and an older extract is an error.
     """
 
     def changes_of(extracts: DataFrame) -> list[Change]:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import decimals_as_doubles
 from tillhouse.models.snapshots import PRODUCT_HISTORY
 from tillhouse.models.staging import stage_products
+from tillhouse.models.stored import StoredModels
+from tillhouse.operators.frames import small_frame
 from tillhouse.plans.snapshot import read_history
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import PRODUCT_EXTRACTS
+from tillhouse.sources.schemas import PRODUCT_EXTRACTS, declared_schema
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import customers, item_changes, matching, products, revenue
 from tillhouse.streaming.runner import StreamJob
@@ -21,7 +23,7 @@ from tillhouse.streaming.runner import StreamJob
 def stream_item_fact_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The item fact with every change of the feed applied: late rows, returns and deletes."""
     warehouse = _caught_up(item_changes.item_fact_job, spark, source_dir, warehouse)
-    return decimals_as_doubles(warehouse.read(item_changes.LIVE_ITEM_FACT))
+    return decimals_as_doubles(StoredModels(warehouse)[item_changes.LIVE_ITEM_FACT])
 
 
 def stream_feed_quality(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def stream_hourly_revenue_closed(spark: SparkSession, source_dir: str, warehouse
 def stream_customer_lifetime(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every customer's lifetime measures, from the stream of sold units."""
     warehouse = _caught_up(customers.customer_lifetime_job, spark, source_dir, warehouse)
-    return decimals_as_doubles(warehouse.read(customers.LIFETIMES))
+    return decimals_as_doubles(customers.current_lifetimes(warehouse))
 
 
 def stream_order_item_match(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def stream_order_item_match(spark: SparkSession, source_dir: str, warehouse: War
 def stream_product_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type-2 product history, from the stream of catalog extracts."""
     warehouse = _caught_up(products.product_history_job, spark, source_dir, warehouse)
-    extracts = stage_products(Sources(spark, source_dir).table(PRODUCT_EXTRACTS))
+    extracts = stage_products(small_frame(spark, [], declared_schema(PRODUCT_EXTRACTS)))
     return decimals_as_doubles(read_history(warehouse, PRODUCT_HISTORY, extracts).drop("scd_id", "updated_at"))
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import hour_of, utc_time
 from tillhouse.functions.money import total
 from tillhouse.models.catalog import Models
-from tillhouse.models.facts import BY_ORDER_MONTH, item_fact
+from tillhouse.models.facts import BY_ORDER_MONTH
 from tillhouse.models.marts import SEGMENT, SEGMENT_METRICS, with_segment
 from tillhouse.models.metrics import measures_for, metric
 from tillhouse.models.staging import stage_order_items
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, near_keys
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import ORDER_ITEMS
 from tillhouse.storage.changes import Append, Change, Mark, Replace
@@ -33,28 +33,32 @@ def segment_revenue_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
     """Keep ``live_revenue_by_segment`` equal to the segment mart of all items so far.
 
     Amounts add up from batch to batch. An order counts once per segment, however far apart its
-    items arrive, because the orders counted so far are stored too.
+    items arrive. Spark's state tells which orders are new. Only for the few others are the segments
+    that they have counted in looked up, in a table that lies in order of key.
     """
     amounts = ("units_sold", "total_revenue", "total_gross_margin")
 
-    def changes_of(items: DataFrame) -> list[Change]:
+    def changes_of(batch: DataFrame) -> list[Change]:
         models = Models(sources.reopened())
-        facts = with_segment(item_fact(items, models["stg_orders"], models["stg_products"]), models["stg_customers"])
+        facts = with_segment(models.facts_of(batch), models["stg_customers"])
         orders = materialize(
             facts.groupBy("order_key", *SEGMENT)
-            .agg(F.min("order_date").alias("order_date"), *measures_for(amounts))
+            .agg(*measures_for(amounts))
             # Inside a struct, a null channel or country matches itself in a join.
             .withColumn("segment", F.struct(*SEGMENT))
         )
-        new_orders = orders.select("order_key", "segment", "order_date")
+        new_orders = orders.select("order_key", "segment")
         if COUNTED_ORDERS in warehouse:
-            counted = warehouse.read(COUNTED_ORDERS).join(new_orders, "order_key", "left_semi")
+            returning = orders.join(batch.selectExpr("first_seen as order_key").dropna(), "order_key", "left_anti")
+            counted = near_keys(warehouse.read(COUNTED_ORDERS), returning, "order_key")
             new_orders = new_orders.join(counted, ["order_key", "segment"], "left_anti")
         added = union_all([orders.select(*SEGMENT, *amounts), new_orders.selectExpr("segment.*", "1L as order_count")])
         mart = stored_plus(warehouse, SEGMENT_REVENUE, added, SEGMENT).select(*SEGMENT, *map(metric, SEGMENT_METRICS))
-        return [Replace(SEGMENT_REVENUE, mart), Append(COUNTED_ORDERS, new_orders, BY_ORDER_MONTH)]
+        return [Replace(SEGMENT_REVENUE, mart), Append(COUNTED_ORDERS, new_orders.sort("order_key"))]
 
-    return StreamJob(SEGMENT_REVENUE, warehouse, stage_order_items(sources.stream(ORDER_ITEMS)), changes_of)
+    items = stage_order_items(sources.stream(ORDER_ITEMS))
+    first_seen = first_arrivals(items.selectExpr("order_key as first_seen"))
+    return StreamJob(SEGMENT_REVENUE, warehouse, union_all([items, first_seen]), changes_of)
 
 
 def daily_category_revenue_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
@@ -77,21 +81,31 @@ def daily_category_revenue_job(sources: Sources, warehouse: Warehouse) -> Stream
     return StreamJob(DAILY_REVENUE, warehouse, items.select("order_date", "product_key", "sale_price"), changes_of)
 
 
-def hourly_revenue_job(sources: Sources, warehouse: Warehouse, wait: timedelta = timedelta(hours=6)) -> StreamJob:
+def hourly_revenue_job(
+    sources: Sources, warehouse: Warehouse, wait: timedelta = timedelta(hours=6), leeway: timedelta = timedelta(hours=1)
+) -> StreamJob:
     """Append each hour's units and revenue to ``hourly_revenue`` once, and never revise it.
 
     An hour closes when an item has been seen that was created at least ``wait`` after its end.
-    Items that arrive after their hour has closed, or have no time, go to ``hourly_revenue_late_items``.
-    Spark's own watermark would drop them silently, so the closing time is kept with the tables.
+    Other items go to ``hourly_revenue_late_items`` with a ``reason``: they came after their hour had
+    ``closed``, they are ``undated``, or they claim a ``future`` time, over ``leeway`` after they arrived.
+    None of those moves the clock. Spark's own watermark would drop them silently, or trust them, so the
+    closing time is kept with the tables.
     """
     closing_mark = f"{CLOSED_HOURS}.closed_until"
 
     def changes_of(items: DataFrame) -> list[Change]:
         was_closed_until = datetime.fromisoformat(warehouse.mark(closing_mark, datetime.min.isoformat()))
-        in_time = F.coalesce(F.col("item_created_at") >= utc_time(was_closed_until), F.lit(False))
+        created_at = F.col("item_created_at")
+        reason = (
+            F.when(created_at.isNull(), "undated")
+            .when(created_at > F.col("arrived_at") + leeway, "future")
+            .when(created_at < utc_time(was_closed_until), "closed")
+        )
+        in_time = reason.isNull()
         hours = materialize(stored_plus(warehouse, OPEN_HOURS, _per_hour(items.where(in_time)), ["hour_start"]))
 
-        (newest,) = items.agg(F.max("item_created_at")).first()
+        (newest,) = items.where(in_time).agg(F.max(created_at)).first()
         closed_until = was_closed_until
         if newest is not None and newest - was_closed_until > wait:
             closed_until = (newest - wait).replace(minute=0, second=0, microsecond=0)
@@ -99,21 +113,23 @@ def hourly_revenue_job(sources: Sources, warehouse: Warehouse, wait: timedelta =
         return [
             Append(CLOSED_HOURS, hours.where(closes), "year(date(hour_start))"),
             Replace(OPEN_HOURS, hours.where(~closes)),
-            Append(LATE_ITEMS, items.where(~in_time), BY_ORDER_MONTH),
+            Append(LATE_ITEMS, items.where(~in_time).withColumn("reason", reason), BY_ORDER_MONTH),
             Mark(closing_mark, closed_until.isoformat()),
         ]
 
-    items = stage_order_items(sources.stream(ORDER_ITEMS))
-    sales = items.select("order_item_key", "order_key", "item_created_at", "order_date", "sale_price")
+    items = stage_order_items(sources.stream_with_arrival(ORDER_ITEMS))
+    sales = items.select("order_item_key", "order_key", "item_created_at", "order_date", "sale_price", "arrived_at")
     return StreamJob(CLOSED_HOURS, warehouse, sales, changes_of)
 
 
 def hourly_revenue_accounts(warehouse: Warehouse) -> DataFrame:
-    """Where every streamed unit went, per hour: ``published``, still ``open``, or diverted as ``late``."""
+    """Where every unit went, per hour: ``published``, still ``open``, or diverted as ``late`` or ``future``."""
+    diverted = warehouse.read(LATE_ITEMS)
     parts = {
         "published": warehouse.read(CLOSED_HOURS),
         "open": warehouse.read(OPEN_HOURS),
-        "late": _per_hour(warehouse.read(LATE_ITEMS)),
+        "late": _per_hour(diverted.where("reason != 'future'")),
+        "future": _per_hour(diverted.where("reason = 'future'")),
     }
     return union_all(hours.withColumn("status", F.lit(status)) for status, hours in parts.items())
 

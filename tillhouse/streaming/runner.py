@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.session import is_local, temporary_defaults
 from tillhouse.storage.changes import Change, Mark, Replace
 from tillhouse.storage.files import Folder
@@ -54,8 +54,11 @@ class StreamJob:
             return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
-        """Process everything that has landed since the last run, and return."""
+        """Process everything that has landed since the last run. If nothing ever has, leave empty tables."""
         self.start().awaitTermination()
+        if self.warehouse.mark(f"{self.name}.stream") is None:
+            with scratch_scope():
+                self.warehouse.commit(*self.changes_of(small_frame(self.warehouse.spark, [], self.rows.schema)))
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, mark = self.warehouse.spark, f"{self.name}.stream"
