@@ -24,13 +24,15 @@ from tillhouse.llm.documents import doc_id, utf8
 from tillhouse.llm.execution import prepare, settle
 from tillhouse.storage.scratch import release
 
-PREFIX_BYTES = range(3, 9)
+PREFIX_BYTES = range(3, 13)
 # A feature is fully prominent when it occurs once, and once more for every so many words.
 WORDS_PER_MENTION = 200
 LEAST_PROMINENCE = 0.1
 # A feature is a candidate from this log-likelihood ratio, and this estimated share of toxic texts, on.
 LEAST_EVIDENCE, LEAST_PRECISION = 1.5, 0.4
-STEPS, LEARNING_RATE, WEIGHT_DECAY = 200, 0.3, 1e-4
+STEPS, LEARNING_RATE, WEIGHT_DECAY = 200, 0.3, 1e-3
+# The loss is (1 - p ** LOSS_POWER) / LOSS_POWER. It is bounded, so an inexact prior costs little.
+LOSS_POWER = 0.3
 
 # Every byte of a character beyond ASCII counts as a letter.
 _SPACE_OUT = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -142,7 +144,7 @@ def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
     """The text's number and a hash: first for every word, then for each length of word beginning."""
     data = b" ".join(texts).translate(_SPACE_OUT)
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != 32, prepend=False, append=False))
-    starts, ends, eight = edges[::2], edges[1::2], eight_bytes_at(data)
+    starts, ends, eight = edges[::2], edges[1::2], eight_bytes_at(data, padding=8)
     sizes, text_ends = ends - starts, np.cumsum([len(text) + 1 for text in texts])
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_ends), prepend=0))
 
@@ -152,8 +154,8 @@ def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
     yield rows, (word * MULTIPLIERS[0]).view(np.int64)
     for size in PREFIX_BYTES:
         longer = np.flatnonzero(sizes > size)
-        rows, head, sizes = rows[longer], head[longer], sizes[longer]
-        yield rows, ((head & _MASKS[size]) * MULTIPLIERS[0]).view(np.int64)
+        rest = (eight[starts[longer] + 8] & _MASKS[size - 8]) * MULTIPLIERS[1] if size > 8 else 0
+        yield rows[longer], (((head[longer] & _MASKS[min(size, 8)]) + rest) * MULTIPLIERS[0]).view(np.int64)
 
 
 def _flags(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -191,11 +193,13 @@ class Examples:
         return cls(size, rows, entries["column"].to_numpy(), entries["value"].to_numpy())
 
     def loss(self, parameters: np.ndarray, as_toxic: bool) -> tuple[float, np.ndarray]:
-        """The mean logistic loss of taking all texts as toxic or as clean, and its gradient. The bias comes last."""
+        """The mean loss of taking all texts as toxic or as clean, and its gradient. The bias comes last."""
         logits = np.bincount(self.rows, self.values * parameters[self.columns], self.size) + parameters[-1]
-        slopes = (_sigmoid(logits) - as_toxic) / self.size
+        sign = 1 if as_toxic else -1
+        right = _sigmoid(sign * logits)
+        slopes = -sign * right**LOSS_POWER * (1 - right) / self.size
         gradient = np.bincount(self.columns, self.values * slopes[self.rows], len(parameters) - 1)
-        return np.logaddexp(0, -logits if as_toxic else logits).mean(), np.append(gradient, slopes.sum())
+        return (1 - right**LOSS_POWER).mean() / LOSS_POWER, np.append(gradient, slopes.sum())
 
 
 def fit_weights(toxic: Examples, unlabelled: Examples, prior: float, decay: np.ndarray) -> tuple[np.ndarray, float]:
