@@ -87,7 +87,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
 
     Null html is an empty payload, a null url is ``about:blank``, and spaces and control characters in urls
     are percent-encoded. A null id sorts first, and a hash decides between pages of one id. Repeated rows
-    give repeated records. An empty table gives an empty manifest. A folder is published only once.
+    each get a record. An empty table gives an empty manifest. A folder is published only once.
     """
     spark = pages.sparkSession
     prepare(spark)
@@ -175,15 +175,16 @@ def _file_record(name: str, date: str) -> bytes:
 
 
 def _page_records(rows: Iterable[tuple], date: str) -> Iterator[bytes]:
-    noted_key = original = None
+    noted_key = original = last_key = None
+    copy = 0
     for _, key, note, page_id, url, payload in rows:
         if note is not None:
             noted_key, original = key, note
             continue
-        is_revisit = key == noted_key
+        is_revisit, copy, last_key = key == noted_key, copy + 1 if key == last_key else 0, key
         fields = {
             "WARC-Type": "revisit" if is_revisit else "response",
-            "WARC-Record-ID": warc_format.record_id(f"{date}/{key}"),
+            "WARC-Record-ID": warc_format.record_id(f"{date}/{key}/{copy}"),
             "WARC-Date": date,
             "WARC-Target-URI": _target(url),
             "WARC-Payload-Digest": warc_format.labelled_digest(payload),
@@ -194,7 +195,7 @@ def _page_records(rows: Iterable[tuple], date: str) -> Iterator[bytes]:
         if is_revisit:
             fields |= {
                 "WARC-Profile": warc_format.REVISIT_PROFILE,
-                "WARC-Refers-To": warc_format.record_id(f"{date}/{original['key']}"),
+                "WARC-Refers-To": warc_format.record_id(f"{date}/{original['key']}/0"),
                 "WARC-Refers-To-Target-URI": _target(original["url"]),
                 "WARC-Refers-To-Date": date,
                 REFERS_TO_PAGE: original["page_id"],
