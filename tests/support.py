@@ -8,17 +8,13 @@ import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.schemas import DECLARED
-
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the raw tables in ``source_dir`` as views."""
+    """An in-process DuckDB with the tables in ``source_dir`` as views."""
     connection = duckdb.connect()
-    for name in DECLARED:
-        path = Path(source_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+    for path in Path(source_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
