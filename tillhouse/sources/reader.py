@@ -70,14 +70,7 @@ class Sources:
             self.table(name)  # Refuses files that lack a declared column, which the stream would read as null.
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
-        rows = reader.load(f"{self.location}/{pattern}", self.source_format, declared_schema(name))
-        return rows.selectExpr(*DECLARED[name])
-
-    def stream_with_arrival(self, name: str) -> DataFrame:
-        """Like :meth:`stream`, plus ``arrived_at``: when the row's file landed, or else when the row was read."""
-        from_files = self.source_format != "catalog"
-        moment = F.col("_metadata.file_modification_time") if from_files else F.current_timestamp()
-        return self.stream(name).withColumn("arrived_at", instant_as_utc(moment))
+        return reader.load(f"{self.location}/{pattern}", self.source_format, declared_schema(name))
 
     def replacing(self, name: str, rows: DataFrame) -> "Sources":
         """The same sources, with ``rows`` standing in for one table in batch reads."""

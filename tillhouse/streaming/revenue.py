@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_of, utc_time
+from tillhouse.functions.dates import hour_of, instant_as_utc, utc_time
 from tillhouse.functions.money import total
 from tillhouse.models.catalog import Models
 from tillhouse.models.facts import BY_ORDER_MONTH
@@ -88,7 +88,7 @@ def hourly_revenue_job(
 
     An hour closes when an item has been seen that was created at least ``wait`` after its end.
     Other items go to ``hourly_revenue_late_items`` with a ``reason``: they came after their hour had
-    ``closed``, they are ``undated``, or they claim a ``future`` time, over ``leeway`` after they arrived.
+    ``closed``, they are ``undated``, or they claim a ``future`` time, over ``leeway`` after they were read.
     None of those moves the clock. Spark's own watermark would drop them silently, or trust them, so the
     closing time is kept with the tables.
     """
@@ -117,7 +117,9 @@ def hourly_revenue_job(
             Mark(closing_mark, closed_until.isoformat()),
         ]
 
-    items = stage_order_items(sources.stream_with_arrival(ORDER_ITEMS))
+    # The checkpoint fixes a batch's timestamp, so a repeated batch judges its items alike.
+    arrived_at = instant_as_utc(F.current_timestamp())
+    items = stage_order_items(sources.stream(ORDER_ITEMS)).withColumn("arrived_at", arrived_at)
     sales = items.select("order_item_key", "order_key", "item_created_at", "order_date", "sale_price", "arrived_at")
     return StreamJob(CLOSED_HOURS, warehouse, sales, changes_of)
 
