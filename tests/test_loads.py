@@ -39,8 +39,9 @@ def test_a_load_takes_only_what_was_created_after_the_cursor(sources_of, warehou
 
     for _ in range(2):
         load_item_fact(later, warehouse)
-        stored = {row.order_item_key: row for row in StoredModels(warehouse)[ITEM_FACT].collect()}
-        assert rows_of(StoredModels(warehouse)[ITEM_FACT], "order_item_key") == [(1,), (2,), (3,), (4,), (5,), (7,), (8,)]
+        fact = StoredModels(warehouse)[ITEM_FACT]
+        stored = {row.order_item_key: row for row in fact.collect()}
+        assert rows_of(fact, "order_item_key") == [(1,), (2,), (3,), (4,), (5,), (7,), (8,)]
         assert stored[3].sale_price == 40 and not stored[1].is_returned
 
     load_item_fact(later, warehouse, full_refresh=True)

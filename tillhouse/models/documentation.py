@@ -89,6 +89,7 @@ COLUMNS = {
     "day_of_week": "Position of the day in its week, from 1 for Sunday to 7 for Saturday.",
     "day_name": "The weekday in three English letters, such as Mon.",
     "is_weekend": "True on Saturdays and Sundays.",
+    "is_observed": "True if anything was ordered, shipped or delivered that day.",
     "order_key": "Id of the order header; joins to fct_orders.",
     "order_date": "UTC day on which this row's order or unit was created; a unit's can differ from its order's.",
     "order_status": "Stage that the order as a whole has reached, such as Shipped.",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import naive_utc, utc_time
+from tillhouse.models.stored import open_environment
 from tillhouse.operators.history import History, sightings, versions
 from tillhouse.operators.joins import distinct_keys, lookup_join
 from tillhouse.storage.changes import Append, Change, Mark
@@ -29,6 +30,7 @@ class StaleRunError(ValueError):
 def take_snapshot(warehouse: Warehouse, history: History, current: DataFrame, run_at: datetime) -> None:
     """Record the staged rows ``current`` as the state at ``run_at``. Repeating the latest run does nothing."""
     warehouse.commit(*snapshot_changes(warehouse, history, current, run_at))
+    open_environment(warehouse)
 
 
 def snapshot_changes(warehouse: Warehouse, history: History, current: DataFrame, run_at: datetime) -> list[Change]:
@@ -87,6 +89,7 @@ def snapshot_each_extract(warehouse: Warehouse, history: History, extracts: Data
         for run_at in extract_times(seen):
             in_run = F.col("extracted_at") == utc_time(run_at)
             warehouse.commit(*_advance(warehouse, history, seen.where(in_run), rejected.where(in_run), [run_at]))
+    open_environment(warehouse)
 
 
 def _conflicting_rows(extracts: DataFrame, seen: DataFrame, history: History) -> DataFrame:

@@ -50,7 +50,8 @@ def apply_item_changes(sources: Sources, warehouse: Warehouse, changes: DataFram
     with scratch_scope():
         entries = materialize(_new_entries(Models(sources), warehouse.read(JOURNAL), changes))
         totals = union_all([warehouse.read(TOTALS), entries]).groupBy(*CATEGORY).agg(*_sums())
-        warehouse.commit(Append(JOURNAL, entries.sortWithinPartitions(KEY)), Replace(TOTALS, totals.where("units_sold > 0")))
+        booking = Append(JOURNAL, entries.sortWithinPartitions(KEY))
+        warehouse.commit(booking, Replace(TOTALS, totals.where("units_sold > 0")))
 
 
 def category_totals(warehouse: Warehouse) -> DataFrame:
