@@ -24,7 +24,8 @@ def tangled(seed: int = 0) -> list[tuple]:
         source = draw.choice(texts) or ""
         start = draw.randrange(len(source) + 1)
         quoted = source[start : start + draw.choice([49, 50, 51, 80, 100, 700])]
-        texts.append(" ".join([prose(draw, 20), quoted, prose(draw, 5), boilerplate * (number % 3 == 0), prose(draw, 9)]))
+        footer = boilerplate if number % 3 == 0 else ""
+        texts.append(" ".join([prose(draw, 20), quoted, prose(draw, 5), footer, prose(draw, 9)]))
     texts += [texts[0], texts[0][7:9_000] + "!" + texts[0][9_000:], *draw.choices(texts, k=20)]
     rows = list(zip(draw.sample(range(-100, 900), len(texts)), texts))
     twice = prose(draw, 40)

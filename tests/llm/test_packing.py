@@ -54,7 +54,8 @@ def test_every_token_has_one_gapless_place_in_few_sequences(spark):
 def test_many_lanes_pack_tightly_and_alike_for_any_partitioning(spark):
     draw = random.Random(1)
     rows = [(number, 0, draw.randint(1, 60), "kept") for number in range(4_000)]
-    pieces = frame(spark, [*rows, rows[0], (None, None, None, None)], "doc_id long, piece int, length long, lane string")
+    rows += [rows[0], (None, None, None, None)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long, lane string")
     placed = rows_of(pack(pieces, 100, open_bins=64))
     assert placed == rows_of(pack(pieces.repartition(5), 100, open_bins=64))
 

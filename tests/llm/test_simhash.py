@@ -61,7 +61,8 @@ def test_links_connect_exactly_the_near_fingerprints_even_in_a_crowd(spark, dist
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(random.Random(seed), 900) for seed in range(3))
-    rows = [(4, first + " end"), (2, first), (2, first), (None, first), (None, second), (None, third), (7, None), (8, "")]
+    rows = [(4, first + " end"), (2, first), (2, first), (None, first)]
+    rows += [(None, second), (None, third), (7, None), (8, "")]
     documents = with_clashing_columns(frame(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

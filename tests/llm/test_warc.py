@@ -19,7 +19,8 @@ PAGES = "page_id long, url string, html string"
 def test_pages_come_back_whole_and_large_copies_are_revisits(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     rows = [(-5, "u:1", large), (9, "u:2", large), (3, None, large), (3, None, large), (None, "u:3", large)]
-    rows += [(10, "u:4", small), (11, "u:5", small), (12, "u:\r\n é", tricky), (13, "u:6", None), (14, "u:7", "ab" * 10**6)]
+    rows += [(10, "u:4", small), (11, "u:5", small), (12, "u:\r\n é", tricky)]
+    rows += [(13, "u:6", None), (14, "u:7", "ab" * 10**6)]
     write_archives(frame(spark, rows, PAGES).selectExpr("*", "1 as key", "2 as payload", "3 as shard"), str(tmp_path))
 
     expected = []
@@ -67,6 +68,7 @@ def test_only_published_and_undamaged_archives_are_read(spark, tmp_path):
         write_archives(pages, str(tmp_path))
 
     # Corrupted on purpose.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress((tmp_path / name).read_bytes()).replace(b"fir", b"wor")))
+    content = gzip.decompress((tmp_path / name).read_bytes())
+    (tmp_path / name).write_bytes(gzip.compress(content.replace(b"first", b"worst")))
     with pytest.raises(PythonException, match="does not match"):
         read_archives(spark, str(tmp_path)).collect()

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import lines, packing, piece_coding, recompression, simhash, suffix_dedup, toxicity, vector_search, warc
+from tillhouse.llm import (
+    lines,
+    packing,
+    piece_coding,
+    recompression,
+    simhash,
+    suffix_dedup,
+    toxicity,
+    vector_search,
+    warc,
+)
 from tillhouse.llm.piece_model import read_model
 from tillhouse.llm.tokens import ID_BYTES, tokenizer_file
 from tillhouse.storage.scratch import scratch_folder

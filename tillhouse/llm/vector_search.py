@@ -115,7 +115,8 @@ def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         dimensions, shared = vectors.shape[1], min(vectors.shape[1], queries.shape[1])
         cell = np.frombuffer(cells, np.uint8).reshape(vectors.shape)
         cell = (cell + np.arange(dimensions) * (len(lows) // max(1, dimensions)))[:, :shared]
-        found = list(best_in_block(ids, vectors[:, :shared], lows[cell], highs[cell], query_ids, queries[:, :shared], k))
+        vectors, queries = vectors[:, :shared], queries[:, :shared]
+        found = list(best_in_block(ids, vectors, lows[cell], highs[cell], query_ids, queries, k))
         counts = [len(rows) for rows, _ in found]
         yield pa.record_batch(
             {
