@@ -66,6 +66,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table of a few megabytes over the cores. It is often a single row group, which one task would read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    megabytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20
+    return rows.repartition(min(cores, megabytes)) if 2 <= megabytes < 4 * cores else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -14,6 +14,7 @@ from tillhouse.llm import (
     vector_search,
     warc,
 )
+from tillhouse.llm.execution import spread
 from tillhouse.llm.piece_model import read_model
 from tillhouse.llm.tokens import ID_BYTES, tokenizer_file
 from tillhouse.storage.scratch import scratch_folder
@@ -36,7 +37,8 @@ def _sha256(column: str | Column) -> Column:
 
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among the documents it is linked to."""
-    groups = simhash.near_duplicate_groups(read_table(spark, source_dir, "documents"), SHINGLE_WORDS, NEAR_BITS)
+    documents = spread(read_table(spark, source_dir, "documents"))
+    groups = simhash.near_duplicate_groups(documents, SHINGLE_WORDS, NEAR_BITS)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -76,7 +78,7 @@ def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
-    pieces = packing.cut_into_pieces(documents, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    pieces = packing.cut_into_pieces(spread(documents), vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
@@ -88,7 +90,7 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 def piece_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = read_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return piece_coding.round_trip(read_table(spark, source_dir, "documents"), model).select(
+    return piece_coding.round_trip(spread(read_table(spark, source_dir, "documents")), model).select(
         "doc_id",
         (F.octet_length("token_ids") / ID_BYTES).cast("long").alias("n_tokens"),
         _sha256("token_ids").alias("ids_sha256"),
