@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import gather, rows_of
+from tillhouse.llm.arrays import gather
 from tillhouse.llm.documents import doc_id, unused_name, utf8
-from tillhouse.llm.execution import prepare, settle
+from tillhouse.llm.execution import PerWorker, prepare, settle
 from tillhouse.llm.tokens import ID_BYTES, TextEncoder, pack_ids
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -40,24 +40,24 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
     prepare(documents.sparkSession)
-    cut = partial(_cut, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, capacity)
-    return documents.select(doc_id(), utf8("text")).mapInArrow(cut, PIECE_SCHEMA)
+    encoder = PerWorker(partial(TextEncoder, Path(tokenizer_path).read_text(encoding="utf-8")))
+    return documents.select(doc_id(), utf8("text")).mapInArrow(partial(_cut, encoder, end_id, capacity), PIECE_SCHEMA)
 
 
-def _cut(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, end = TextEncoder(definition), pack_ids([end_id])
-
+def _cut(
+    encoder: PerWorker[TextEncoder], end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def pieces() -> Iterator[tuple]:
-        for document, text in rows_of(batches):
-            ids = encoder.encode(text) + end
-            for number, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-                piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield document, number, start, len(piece) // ID_BYTES, piece
+        for documents, texts in (batch.columns for batch in batches):
+            for document, own_ids in zip(documents.to_pylist(), encoder.get().encode(texts)):
+                ids = own_ids + pack_ids([end_id])
+                for number, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+                    piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                    yield document, number, start, len(piece) // ID_BYTES, piece
 
     for group in gather(pieces(), lambda piece: piece[3], _IDS_PER_BATCH):
         columns = [pa.array(values, kind) for values, kind in zip(zip(*group), _PIECE_TYPES)]
         yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
-    encoder.words.clear()
 
 
 class BestFit:

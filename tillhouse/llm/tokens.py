@@ -8,6 +8,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
-CLOSING_MARKS = b".,;:!?"
+CLOSING_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,21 +33,6 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class Memo(dict):
-    """Remembers what ``compute`` gives for short keys. It starts afresh when full, so memory stays bounded."""
-
-    def __init__(self, compute: Callable, capacity: int = 650_000, longest_key: int = 64):
-        self._compute, self._capacity, self._longest_key = compute, capacity, longest_key
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= self._longest_key:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class WordCache:
     """Encodes texts word by word, and each distinct word once. It starts afresh when full, so memory stays bounded."""
 
@@ -87,36 +73,36 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._drops_spaces = self._parts(" a a\ta\na\va\fa\r a ") == ["a"] * 7
-        self._marks = bytes(mark for mark in CLOSING_MARKS if self._parts(f"a{mark:c}") == ["a", chr(mark)])
+        self._marks = "".join(mark for mark in CLOSING_MARKS if self._parts(f"a{mark}") == ["a", mark])
         self._spelling = self._letter_spellings()
         self._is_plain = re.compile(f"[{''.join(map(chr, self._spelling))}]+" if self._spelling else "(?!)").fullmatch
-        self.words = Memo(self._encode_word)
+        self._encode_ending = lru_cache(256)(self._encode_whole)
+        self._words = WordCache(self._encode_word)
 
-    def encode(self, text: bytes) -> bytes:
-        if self._drops_spaces:
-            return b"".join(map(self.words.__getitem__, text.split()))
-        return self._encode_whole(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each UTF-8 text of a binary array without nulls."""
+        if not self._drops_spaces:
+            return [self._encode_whole(text.decode(errors="replace")) for text in texts.to_pylist()]
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        return self._words.encode(words.values.view(pa.binary()), words.offsets).to_pylist()
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def _encode_whole(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: bytes) -> bytes:
+    def _encode_word(self, word: str) -> bytes:
         stem = word.rstrip(self._marks)
-        letters = stem.decode(errors="replace")
-        if not self._is_plain(letters):
+        if not self._is_plain(stem):
             return self._encode_whole(word)
-        if len(stem) < len(word):
-            return self.words[stem] + self.words[word[len(stem) :]]
-        return pack_ids([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+        tokens = self._model.tokenize(stem.translate(self._spelling))
+        return pack_ids([token.id for token in tokens]) + self._encode_ending(word[len(stem) :])
 
     def _letter_spellings(self) -> dict[int, str]:
-        """How each letter reaches the model. Empty if letters can split a word or belong to an added token."""
+        """How each letter that never splits a word reaches the model. Empty if plain words can hold added tokens."""
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if any(set(content) <= {*LATIN_LETTERS, *CLOSING_MARKS.decode()} for content in added):
+        if any(set(content) <= {*LATIN_LETTERS, *CLOSING_MARKS} for content in added):
             return {}
         parts = {ord(letter): self._parts(f"a{letter}a") for letter in LATIN_LETTERS}
-        whole = all(len(part) == 1 and re.fullmatch("a.+a", part[0]) for part in parts.values())
-        return {code: part[0][1:-1] for code, part in parts.items()} if whole else {}
+        return {code: part[0][1:-1] for code, part in parts.items() if len(part) == 1 and re.fullmatch("a.+a", part[0])}
 
     def _parts(self, text: str) -> list[str]:
         """The parts of a text as the tokenizer hands them to its model."""
