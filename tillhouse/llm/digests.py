@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import gather
 from tillhouse.llm.documents import utf8
 from tillhouse.llm.execution import prepare
 
@@ -30,7 +31,7 @@ HEADER_DIGITS = 4
 OPPOSITE_QUARTILES, LENGTH_STEP, LENGTH_STEPS, RATIO_STEP, RATIO_STEPS = 6, 12, 16, 2, 15
 MAX_DIFFERENCE = BUCKETS * OPPOSITE_QUARTILES + LENGTH_STEP * LENGTH_STEPS + 2 * RATIO_STEP * RATIO_STEPS
 
-_CHUNK = 1 << 16
+_CHUNK, _TEXTS_AT_ONCE = 1 << 16, 256
 # One odd 32-bit multiplier per triplet, the powers of Knuth's.
 _SALTS = [np.uint32(pow(2654435761, number + 1, 2**32)) for number in range(len(TRIPLETS))]
 
@@ -46,15 +47,19 @@ def with_digest(rows: DataFrame, text: str = "text", output: str = "fingerprint"
 
 
 def _digests(texts: pa.Array) -> pa.Array:
-    values = texts.to_pylist()
-    counts = _bucket_counts(values)
+    groups = gather(texts.to_pylist(), lambda text: 1, _TEXTS_AT_ONCE)
+    return pa.array([digest for group in groups for digest in _digests_of(group)], pa.string())
+
+
+def _digests_of(texts: list[bytes]) -> list[str]:
+    counts = _bucket_counts(texts)
     quartiles = np.sort(counts, axis=1)[:, [BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     levels = sum((counts > quartiles[:, [number]]).astype(np.uint8) for number in range(3))
     body = levels[:, 0::4] << 6 | levels[:, 1::4] << 4 | levels[:, 2::4] << 2 | levels[:, 3::4]
     ratios = quartiles[:, :2] * RATIO_STEPS // np.maximum(quartiles[:, 2:], 1)
-    lengths = [int(math.log(len(text) + 1, LENGTH_BASE)) for text in values]
+    lengths = [int(math.log(len(text) + 1, LENGTH_BASE)) for text in texts]
     digests = np.column_stack([lengths, ratios[:, 0] << 4 | ratios[:, 1], body]).astype(np.uint8)
-    return pa.array([digest.tobytes().hex() for digest in digests], pa.string())
+    return [digest.tobytes().hex() for digest in digests]
 
 
 def _bucket_counts(texts: list[bytes]) -> np.ndarray:
