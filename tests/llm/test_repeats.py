@@ -77,8 +77,9 @@ def test_repeated_words_equal_brute_force_across_many_shards(spark, window, shar
 
 
 def test_boilerplate_is_common_everywhere_and_unique_text_is_set_aside(spark):
-    crowd = spark.range(200, numPartitions=1).selectExpr("id as doc_id", "repeat('All rights reserved. ', 3) as text")
-    others = frame(spark, [(500, "All rights reserved. " * 3), (501, "This sentence is long enough, but occurs once.!?")])
+    notice = "All rights reserved. " * 3
+    crowd = spark.range(200, numPartitions=1).selectExpr("id as doc_id", f"'{notice}' as text")
+    others = frame(spark, [(500, notice), (501, "This sentence is long enough, but occurs once.!?")])
     passages = shared_passages(crowd.union(others), Windows(40), lambda data: suffix_dedup.minimizers(40, data))
     assert set(rows_of(passages, "doc_id", "bucket")) == {(doc_id, COMMON_BUCKET) for doc_id in [*range(200), 500]}
 
