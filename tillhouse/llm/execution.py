@@ -1,5 +1,6 @@
 """What the corpus operators need from a session: their code on the executors, and durable steps."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable
@@ -36,6 +37,7 @@ class PerWorker(Generic[Value]):
     def get(self) -> Value:
         if self._job not in _held_by_worker:
             _held_by_worker.clear()
+            gc.collect()
             _held_by_worker[self._job] = self._make()
         return _held_by_worker[self._job]
 

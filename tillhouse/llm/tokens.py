@@ -42,6 +42,12 @@ class WordCache:
 
     def encode(self, words: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
         """The joined ids of each text, whose words lie between neighbouring ``offsets``."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._ids_of(words)), b"")
+        # Arrow would otherwise keep the space of earlier copies of the cache for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return joined
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
         # The extra place at the end takes the cached words that this batch lacks.
         place = np.full(len(coded.dictionary) + 1, -1)
@@ -56,7 +62,7 @@ class WordCache:
         ids = self._ids.take(place[:-1]).take(coded.indices)
         if self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
             self._words = self._ids = pa.array([], pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
+        return ids
 
 
 class TextEncoder:
