@@ -187,8 +187,10 @@ def _keep_shared(packed: pa.Table, windows: Windows, slices: int) -> pa.Table:
     order = order[repeats | np.roll(repeats, 1) | common[order]]
 
     runs, keys = run_starts(anchor[order]), key[order]
-    place = scramble((keys + start[order] // windows.per_block).view(np.uint64)) >> np.uint64(33)
-    bucket = np.minimum.reduceat(np.where(common[order], COMMON_BUCKET, place.astype(np.int32)), runs)
+    place = scramble((keys + start[order] // windows.per_block).view(np.uint64))
+    # The low bits of the smallest tag stay evenly spread, however many places an anchor has.
+    tag = (np.minimum.reduceat(place, runs) & np.uint64(2**31 - 1)).astype(np.int32)
+    bucket = np.where(np.logical_or.reduceat(common[order], runs), COMMON_BUCKET, tag)
     shared = (np.minimum.reduceat(keys, runs) != np.maximum.reduceat(keys, runs)) | (bucket == COMMON_BUCKET)
 
     kept = np.flatnonzero(over_runs(shared, runs, len(order)))
