@@ -48,7 +48,7 @@ def apply_notes(documents: DataFrame, notes: DataFrame, columns: Callable[[Colum
     key, name = unused_name(documents, "own_key"), unused_name(documents, "note")
     note = F.col(name)
     same_row = (F.col(key) == note["row_key"]) & doc_id().eqNullSafe(note["doc_id"])
-    noted = documents.withColumn(key, row_key()).join(
-        splittable(notes.select(F.struct("*").alias(name))), same_row, "left"
-    )
+    # Notes grow with the corpus, and their lists compress so well that the stored size is no bound for a broadcast.
+    lookup = splittable(notes.select(F.struct("*").alias(name))).hint("merge")
+    noted = documents.withColumn(key, row_key()).join(lookup, same_row, "left")
     return noted.withColumns(dict(columns(note))).drop(key, name)
