@@ -15,7 +15,9 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import CENTERS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 from tillhouse.sources.writer import write_sources
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.files import Folder
+
+KEPT = "kept"
 
 
 @dataclass(frozen=True)
@@ -57,35 +59,27 @@ def quarantine_sources(sources: Sources, location: str) -> Quarantined:
 
     Identical rows collapse to one. A key is otherwise rejected, with all its rows, for the first
     reason that applies: ``conflict``, ``missing_value``, ``bad_value`` or ``orphan``.
+
+    Each source is written once, to ``<location>/screened`` by verdict, and its clean part is published
+    by renaming. One row per rejected key stays behind there.
     """
     spark = sources.spark
-    verdicts: dict[str, DataFrame] = {}
+    kept = write_sources(spark, {CENTERS: sources.with_undeclared(CENTERS)}, f"{location}/{KEPT}")
+
+    def split(name: str) -> DataFrame:
+        rows, key = sources.with_undeclared(name), RULES[name].key
+        faults = _publish_kept(_screen(rows, RULES[name], kept), location, name)
+        return lookup_join(rows, faults.select(key, "reason"), key)
+
+    rejected_rows: dict[str, DataFrame] = {}
     for names in PASSES:
-        screened = [_screen(sources.with_undeclared(name), RULES[name], verdicts) for name in names]
-        verdicts.update(zip(names, in_parallel(spark, [partial(materialize, rows) for rows in screened])))
-
-    kept_rows, rejected_rows, rejected_keys = {CENTERS: sources.with_undeclared(CENTERS)}, {}, []
-    for name, verdict in verdicts.items():
-        key, rows = RULES[name].key, sources.with_undeclared(name)
-        faults = verdict.where(F.isnotnull("reason"))
-        kept_rows[name] = verdict.where(F.isnull("reason")).select(*rows.columns)
-        rejected_rows[name] = lookup_join(rows, faults.select(key, "reason"), key)
-        rejected_keys.append(
-            faults.select(F.lit(name).alias("source"), F.col(key).alias("row_key"), "reason", "row_count")
-        )
-
-    kept, rejected = in_parallel(
-        spark,
-        [
-            partial(write_sources, spark, kept_rows, f"{location}/kept"),
-            partial(write_sources, spark, rejected_rows, f"{location}/quarantine"),
-        ],
-    )
-    return Quarantined(kept, rejected, union_all(rejected_keys))
-
-
-def _screen(rows: DataFrame, rules: Rules, verdicts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per key, with the ``reason`` for rejecting it or null."""
+        rejected_rows.update(zip(names, in_parallel(spark, [partial(split, name) for name in names])))
+    rejected = write_sources(spark, rejected_rows, f"{location}/quarantine")
+    return Quarantined(kept, rejected, union_all(_rejected_keys(rejected, name) for name in RULES))
+
+
+def _screen(rows: DataFrame, rules: Rules, kept: Sources) -> DataFrame:
+    """One row per key, with the ``reason`` for rejecting it or else ``kept``."""
     keys = collapse_by_key(rows, [rules.key])
     reason = F.when(F.col("conflict"), "conflict")
     for column in rules.required:
@@ -93,7 +87,23 @@ def _screen(rows: DataFrame, rules: Rules, verdicts: Mapping[str, DataFrame]) ->
     for column, values in rules.accepted.items():
         reason = reason.when(~F.col(column).isin(*values), "bad_value")
     for column, parent in rules.parents.items():
-        kept_parents = verdicts[parent].where(F.isnull("reason")).select(F.col(RULES[parent].key).alias(column))
-        keys = flag_known(keys, kept_parents, f"{column}_is_kept")
+        keys = flag_known(keys, kept.table(parent).select(F.col(RULES[parent].key).alias(column)), f"{column}_is_kept")
         reason = reason.when(~F.col(f"{column}_is_kept"), "orphan")
-    return keys.select(*rows.columns, "row_count", reason.alias("reason"))
+    return keys.select(*rows.columns, reason.otherwise(KEPT).alias("reason"))
+
+
+def _publish_kept(screened: DataFrame, location: str, name: str) -> DataFrame:
+    """Write the screened rows, make the kept ones a source, and return the others."""
+    spark, draft = screened.sparkSession, f"screened/{name}"
+    screened.write.parquet(f"{location}/{draft}", partitionBy="reason")
+    folder = Folder(spark, location)
+    if folder.exists(f"{draft}/reason={KEPT}"):
+        folder.publish(f"{draft}/reason={KEPT}", f"{KEPT}/{name}.parquet")
+    else:
+        write_sources(spark, {name: screened.drop("reason").limit(0)}, f"{location}/{KEPT}")
+    return spark.read.schema(screened.schema).parquet(f"{location}/{draft}")
+
+
+def _rejected_keys(rejected: Sources, name: str) -> DataFrame:
+    keys = F.lit(name).alias("source"), F.col(RULES[name].key).alias("row_key"), "reason"
+    return rejected.with_undeclared(name).groupBy(*keys).agg(F.count("*").alias("row_count"))
