@@ -156,3 +156,15 @@ def test_a_range_number_counts_the_bounds_below_a_value(spark):
 def test_a_spine_has_every_day_once_across_its_stretches(spark):
     days = spine(spark.sql("select explode(array(date'2000-01-01', date'2009-12-31')) as day"), "day")
     assert rows_of(days.agg(F.count("*"), F.count_distinct("day"))) == [(3653, 3653)]
+
+
+def test_a_peak_is_carried_over_slices_but_not_into_the_next_group(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw = random.Random(0)
+    rows = [(min(step % 10, 2), step, draw.choice([None, draw.randrange(step + 1)])) for step in range(300)]
+    scanned = scan_in_order(small_frame(spark, rows, "key int, step int, size int"), ["key"], ["step"], peaks=["size"])
+
+    def peak(key, step):
+        return max((size for other, _, size in rows[:step] if other == key and size is not None), default=None)
+
+    assert rows_of(scanned, "step", "peak_size") == [(step, peak(key, step)) for key, step, _ in rows]

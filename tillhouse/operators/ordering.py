@@ -18,22 +18,27 @@ from tillhouse.storage.scratch import materialize
 
 
 def scan_in_order(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Sequence[str] = ()
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    sums: Sequence[str] = (),
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Walk each group in ascending ``order_by``, which must identify a row within its group.
 
     Adds ``previous``, a struct of the ``order_by`` values of the row before or null, and for each
     non-null column in ``sums`` its ``running_<name>`` through this row and its group's ``total_<name>``.
+    Each column in ``peaks`` gets ``peak_<name>``, its greatest value in the rows before or null.
     """
     if not group_by:
-        return scan_in_order(rows.withColumn("_whole", F.lit(True)), ["_whole"], order_by, sums).drop("_whole")
+        return scan_in_order(rows.withColumn("_whole", F.lit(True)), ["_whole"], order_by, sums, peaks).drop("_whole")
 
     # Written out, because slice bounds come from a sample and must not move between reads.
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
     piece_columns = ["_slice", *group_by]
     same_piece = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece_columns])
     # Only a slice's first and last group can reach beyond it, so this is at most two rows per slice.
-    carries = F.broadcast(_carries(sliced, group_by, order_by, sums))
+    carries = F.broadcast(_carries(sliced, group_by, order_by, sums, peaks))
 
     piece = Window.partitionBy(*piece_columns).orderBy(*order_by)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -42,19 +47,25 @@ def scan_in_order(
     for name in sums:
         added.append((F.sum(name).over(so_far) + or_zero(f"_before_{name}")).alias(f"running_{name}"))
         added.append(F.coalesce(f"_total_{name}", F.sum(name).over(entire)).alias(f"total_{name}"))
+    for name in peaks:
+        in_piece = F.max(name).over(piece.rowsBetween(Window.unboundedPreceding, -1))
+        added.append(F.greatest(in_piece, f"_peak_{name}").alias(f"peak_{name}"))
     return sliced.join(carries, same_piece, "left").select(*rows.columns, *added)
 
 
-def _carries(sliced: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _carries(
+    sliced: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Sequence[str], peaks: Sequence[str]
+) -> DataFrame:
     """For the first and last group of each slice, what it needs to know about its pieces in other slices."""
     key = F.struct(*group_by)
     # One row per slice, and so at most one per shuffle partition.
     edges = sliced.groupBy("_slice").agg(F.min(key).alias("_first_group"), F.max(key).alias("_last_group"))
+    summaries = [*[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(f"_max_{name}") for name in peaks]]
     pieces = (
         sliced.join(F.broadcast(edges), "_slice")
         .where((key == F.col("_first_group")) | (key == F.col("_last_group")))
         .groupBy("_slice", *group_by)
-        .agg(F.max(F.struct(*order_by)).alias("_last"), *[F.sum(name).alias(name) for name in sums])
+        .agg(F.max(F.struct(*order_by)).alias("_last"), *summaries)
     )
     group = Window.partitionBy(*group_by).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -64,6 +75,7 @@ def _carries(sliced: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
         F.lag("_last").over(group).alias("_previous"),
         *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums],
         *[F.sum(name).over(entire).alias(f"_total_{name}") for name in sums],
+        *[F.max(f"_max_{name}").over(earlier).alias(f"_peak_{name}") for name in peaks],
     )
 
 
