@@ -1,7 +1,7 @@
 """Small source tables for the tests. Every name, address and email here is made up."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,16 +10,20 @@ import pyarrow.parquet
 
 from tillhouse.sources.schemas import DECLARED, USERS
 
+FILTER = pyarrow.struct({"dimension": pyarrow.string(), "value": pyarrow.string()})
 ARROW_TYPES = {
+    "array<string>": pyarrow.list_(pyarrow.string()),
+    "array<struct<dimension:string,value:string>>": pyarrow.list_(FILTER),
     "bigint": pyarrow.int64(),
     "boolean": pyarrow.bool_(),
+    "date": pyarrow.date32(),
     "decimal(18,2)": pyarrow.decimal128(18, 2),
     "double": pyarrow.float64(),
     "string": pyarrow.string(),
     "timestamp_ntz": pyarrow.timestamp("us"),
 }
 UNDECLARED = {USERS: {"street_address": "string", "latitude": "double", "longitude": "double"}}
-PARSERS = {"decimal(18,2)": Decimal, "timestamp_ntz": datetime.fromisoformat}
+PARSERS = {"date": date.fromisoformat, "decimal(18,2)": Decimal, "timestamp_ntz": datetime.fromisoformat}
 
 
 def land(folder, table: str, rows: list[dict]) -> None:
@@ -68,6 +72,10 @@ def change(change_id, batch_no, item_row, is_deleted=False, changed_at="2024-02-
     return {"change_id": change_id, "batch_no": batch_no, "changed_at": changed_at, "is_deleted": is_deleted} | item_row
 
 
+def request(request_id, *filters: tuple, **values) -> dict:
+    return {"request_id": request_id, "filters": list(filters) or None} | values
+
+
 def clean() -> dict[str, list[dict]]:
     """A shop that passes every data test and audit."""
     return {
@@ -206,6 +214,21 @@ class _Mess(random.Random):
             row |= self.journey(datetime(2025, 3, 27) + timedelta(days=self.randint(0, batch_no + 1)))
         return change(change_id, batch_no, row, self.random() < 0.15, self.near(datetime(2025, 1, 1)))
 
+    def arrival(self, id: int) -> dict:
+        row = self.item(id)
+        landed_at = self.near(row["created_at"] or self.choice(self.MOMENTS))
+        return row | {"arrived_at": landed_at.replace(minute=0, second=0, microsecond=0)}
+
+    def request(self, request_id: int) -> dict:
+        allowed = [("category", "Jeans"), ("category", None), ("country", "US"), ("item_status", "Complete")]
+        values = {
+            "time_grain": self.choice([None, "day", "week", "month", "quarter", "year", "Year"]),
+            "group_by": self.choices(["brand", "department", "distribution_center_name", "gender"], k=request_id % 4),
+            "first_day": self.choice([None, None, "2024-02-29"]),
+            "last_day": self.choice([None, None, "2023-12-31", "2024-07-01"]),
+        }
+        return request(request_id, *self.choices([*allowed * 3, (None, "US")], k=request_id % 3), **values)
+
 
 def messy(seed: int = 0) -> dict[str, list[dict]]:
     """A random shop full of nulls, copies, conflicts, orphans, hot keys and times on exact boundaries."""
@@ -229,4 +252,10 @@ def messy(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "order_item_feed": mess.sample(changes + changes[:20], 170),
         "product_extracts": extracts,
+        "order_item_arrivals": _partly_sent_again(mess.with_repeats(mess.arrival, range(1, 301))),
+        "metric_requests": [mess.request(request_id) for request_id in range(24)],
     }
+
+
+def _partly_sent_again(arrivals: list[dict]) -> list[dict]:
+    return arrivals + [row | {"arrived_at": row["arrived_at"] + timedelta(days=200)} for row in arrivals[:30]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of, instant_as_utc
 from tillhouse.session import expect_skew
-from tillhouse.sources.schemas import CREATED_DATE, DECLARED, PRODUCT_EXTRACTS, TIME, declared_schema
+from tillhouse.sources.schemas import CREATED_DATE, DECLARED, DELIVERED_WHOLE, TIME, declared_schema
 from tillhouse.storage.files import Folder
 
 SOURCE_FORMATS = ("parquet", "orc", "catalog")
@@ -25,7 +25,7 @@ class Sources:
     A table is the file or folder ``<location>/<name>.<source_format>``. With the format
     ``catalog``, ``location`` is a database and the table is ``<location>.<name>``.
     ``files_per_batch`` bounds the size of a stream's micro-batches. It does not apply to the catalog
-    extracts, since the files of one extract must be seen together.
+    extracts and the item arrivals, since the files of one delivery must be seen together.
     """
 
     def __init__(
@@ -58,7 +58,7 @@ class Sources:
     def stream(self, name: str) -> DataFrame:
         """The files that land in a table, as a stream with the declared schema. There need not be any yet."""
         reader = self.spark.readStream
-        if self.files_per_batch and name != PRODUCT_EXTRACTS:
+        if self.files_per_batch and name not in DELIVERED_WHOLE:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.source_format == "catalog":
             return _conform(reader.table(f"{self.location}.{name}"), name).selectExpr(*DECLARED[name])

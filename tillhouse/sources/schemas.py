@@ -11,9 +11,14 @@ PRODUCTS = "raw_products"
 CENTERS = "raw_distribution_centers"
 ITEM_FEED = "order_item_feed"
 PRODUCT_EXTRACTS = "product_extracts"
+ITEM_ARRIVALS = "order_item_arrivals"
+METRIC_REQUESTS = "metric_requests"
 
 WAREHOUSE_SOURCES = (USERS, ORDERS, ORDER_ITEMS, PRODUCTS, CENTERS)
 
+# The files of one extract or delivery of these sources must be seen together.
+DELIVERED_WHOLE = (PRODUCT_EXTRACTS, ITEM_ARRIVALS)
+
 # An optional partition column of a source, which holds the UTC date of its ``created_at``.
 CREATED_DATE = "created_date"
 
@@ -63,6 +68,15 @@ DECLARED: dict[str, dict[str, str]] = {
     CENTERS: {"id": "bigint", "name": "string", "latitude": "double", "longitude": "double"},
     ITEM_FEED: {"change_id": "bigint", "batch_no": "bigint", "changed_at": TIME, "is_deleted": "boolean", **_ITEM},
     PRODUCT_EXTRACTS: {**_PRODUCT, "extracted_at": TIME},
+    ITEM_ARRIVALS: {**_ITEM, "arrived_at": TIME},
+    METRIC_REQUESTS: {
+        "request_id": "bigint",
+        "time_grain": "string",
+        "group_by": "array<string>",
+        "filters": "array<struct<dimension:string,value:string>>",
+        "first_day": "date",
+        "last_day": "date",
+    },
 }
 
 
