@@ -21,6 +21,7 @@ from tillhouse.streaming import item_changes, queries, revenue
 from tillhouse.streaming.products import product_history_job
 from tillhouse.streaming.runner import StreamJob
 
+LATE_ITEMS = revenue.late_items_of(revenue.CLOSED_HOURS)
 STREAMED_TABLES = {
     queries.stream_item_fact_upsert: [ITEM_FEED],
     queries.stream_feed_quality: [ITEM_FEED],
@@ -108,7 +109,7 @@ def test_a_unit_from_the_future_is_diverted_and_later_hours_are_still_published(
         accounts = queries.stream_hourly_revenue_closed(spark, str(tmp_path), warehouse)
     statuses = [status for _, status in rows_of(accounts, "hour_start", "status")]
     assert statuses == ["published", "published", "open", "future", "future"]
-    assert rows_of(warehouse.read(revenue.LATE_ITEMS), "reason") == [("future",)] * 2
+    assert rows_of(warehouse.read(LATE_ITEMS), "reason") == [("future",)] * 2
 
 
 def test_units_that_arrive_after_their_hour_has_closed_are_diverted(spark, data_dir, tmp_path, warehouse):
@@ -122,7 +123,7 @@ def test_units_that_arrive_after_their_hour_has_closed_are_diverted(spark, data_
         newest = max(at for _, at in delivered if at)
         closed_until = max(closed_until, (newest - timedelta(hours=6)).replace(minute=0, second=0, microsecond=0))
     assert any(at for _, at in late)
-    assert rows_of(warehouse.read(revenue.LATE_ITEMS), "order_item_key", "item_created_at") == ordered(late)
+    assert rows_of(warehouse.read(LATE_ITEMS), "order_item_key", "item_created_at") == ordered(late)
 
 
 def test_an_hour_is_published_once_and_later_units_are_diverted(spark, tmp_path, warehouse):

@@ -46,6 +46,7 @@ STREAMS = {
     "segment-revenue": revenue.segment_revenue_job,
     "daily-revenue": revenue.daily_category_revenue_job,
     "hourly-revenue": revenue.hourly_revenue_job,
+    "hourly-revenue-by-arrival": revenue.hourly_revenue_by_arrival_job,
     "customer-lifetime": customers.customer_lifetime_job,
     "order-item-match": matching.order_item_match_job,
     "product-history": products.product_history_job,

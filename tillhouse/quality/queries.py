@@ -30,13 +30,14 @@ from tillhouse.quality.declarations import (
 )
 from tillhouse.quality.freshness import change_ages, check_freshness
 from tillhouse.quality.history_audit import history_findings
+from tillhouse.quality.lateness import late_by_wait
 from tillhouse.quality.profile import profile_text_columns
 from tillhouse.quality.quarantine import quarantine_sources
 from tillhouse.quality.suite import declared_on, run_data_tests
 from tillhouse.session import in_parallel
 from tillhouse.sources.feed import sources_after
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ITEM_FEED, ORDER_ITEMS, PRODUCT_EXTRACTS, WAREHOUSE_SOURCES
+from tillhouse.sources.schemas import ITEM_ARRIVALS, ITEM_FEED, ORDER_ITEMS, PRODUCT_EXTRACTS, WAREHOUSE_SOURCES
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
@@ -198,6 +199,11 @@ def feed_change_ages(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_ages(Sources(spark, source_dir).table(ITEM_FEED))
 
 
+def closing_wait_tradeoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The units and revenue that hourly publishing would miss at each length of wait, to choose that wait."""
+    return decimals_as_doubles(late_by_wait(Sources(spark, source_dir).table(ITEM_ARRIVALS)))
+
+
 def _built(sources: Sources) -> Models:
     warehouse = Warehouse.temporary(sources.spark)
     build_models(sources, warehouse, TABLES)

@@ -56,6 +56,14 @@ def stream_hourly_revenue_closed(spark: SparkSession, source_dir: str, warehouse
     return decimals_as_doubles(revenue.hourly_revenue_accounts(warehouse))
 
 
+def stream_hourly_revenue_by_arrival(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Each hour's revenue as it was published delivery by delivery, next to the open hours and the diverted units."""
+    warehouse = _caught_up(revenue.hourly_revenue_by_arrival_job, spark, source_dir, warehouse)
+    return decimals_as_doubles(revenue.hourly_revenue_accounts(warehouse, revenue.CLOSED_HOURS_BY_ARRIVAL))
+
+
 def stream_customer_lifetime(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every customer's lifetime measures, from the stream of sold units."""
     warehouse = _caught_up(customers.customer_lifetime_job, spark, source_dir, warehouse)

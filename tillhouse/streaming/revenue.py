@@ -14,8 +14,9 @@ from tillhouse.models.metrics import measures_for, metric
 from tillhouse.models.staging import stage_order_items
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join, near_keys
+from tillhouse.quality.lateness import LEEWAY, is_from_the_future, with_sales_clock
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ORDER_ITEMS
+from tillhouse.sources.schemas import ITEM_ARRIVALS, ORDER_ITEMS
 from tillhouse.storage.changes import Append, Change, Mark, Replace
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
@@ -25,8 +26,10 @@ SEGMENT_REVENUE = "live_revenue_by_segment"
 COUNTED_ORDERS = "live_segment_orders"
 DAILY_REVENUE = "live_daily_category_revenue"
 CLOSED_HOURS = "hourly_revenue"
-OPEN_HOURS = "hourly_revenue_open"
-LATE_ITEMS = "hourly_revenue_late_items"
+CLOSED_HOURS_BY_ARRIVAL = "hourly_revenue_by_arrival"
+
+CLOSING_WAIT = timedelta(hours=6)
+_SALE = ("order_item_key", "order_key", "item_created_at", "order_date", "sale_price", "arrived_at")
 
 
 def segment_revenue_job(sources: Sources, warehouse: Warehouse) -> StreamJob:
@@ -82,7 +85,7 @@ def daily_category_revenue_job(sources: Sources, warehouse: Warehouse) -> Stream
 
 
 def hourly_revenue_job(
-    sources: Sources, warehouse: Warehouse, wait: timedelta = timedelta(hours=6), leeway: timedelta = timedelta(hours=1)
+    sources: Sources, warehouse: Warehouse, wait: timedelta = CLOSING_WAIT, leeway: timedelta = LEEWAY
 ) -> StreamJob:
     """Append each hour's units and revenue to ``hourly_revenue`` once, and never revise it.
 
@@ -92,44 +95,81 @@ def hourly_revenue_job(
     None of those moves the clock. Spark's own watermark would drop them silently, or trust them, so the
     closing time is kept with the tables.
     """
-    closing_mark = f"{CLOSED_HOURS}.closed_until"
 
     def changes_of(items: DataFrame) -> list[Change]:
-        was_closed_until = datetime.fromisoformat(warehouse.mark(closing_mark, datetime.min.isoformat()))
-        created_at = F.col("item_created_at")
-        reason = (
-            F.when(created_at.isNull(), "undated")
-            .when(created_at > F.col("arrived_at") + leeway, "future")
-            .when(created_at < utc_time(was_closed_until), "closed")
-        )
-        in_time = reason.isNull()
-        hours = materialize(stored_plus(warehouse, OPEN_HOURS, _per_hour(items.where(in_time)), ["hour_start"]))
-
-        (newest,) = items.where(in_time).agg(F.max(created_at)).first()
-        closed_until = was_closed_until
-        if newest is not None and newest - was_closed_until > wait:
-            closed_until = (newest - wait).replace(minute=0, second=0, microsecond=0)
-        closes = F.col("hour_start") < utc_time(closed_until)
-        return [
-            Append(CLOSED_HOURS, hours.where(closes), "year(date(hour_start))"),
-            Replace(OPEN_HOURS, hours.where(~closes)),
-            Append(LATE_ITEMS, items.where(~in_time).withColumn("reason", reason), BY_ORDER_MONTH),
-            Mark(closing_mark, closed_until.isoformat()),
-        ]
+        # A micro-batch is one delivery, so only the stored closing time can make an item late.
+        unclocked = items.withColumn("clock", F.lit(None).cast("timestamp_ntz"))
+        return _close_hours(warehouse, CLOSED_HOURS, unclocked, wait, leeway)
 
     # The checkpoint fixes a batch's timestamp, so a repeated batch judges its items alike.
     arrived_at = instant_as_utc(F.current_timestamp())
     items = stage_order_items(sources.stream(ORDER_ITEMS)).withColumn("arrived_at", arrived_at)
-    sales = items.select("order_item_key", "order_key", "item_created_at", "order_date", "sale_price", "arrived_at")
-    return StreamJob(CLOSED_HOURS, warehouse, sales, changes_of)
+    return StreamJob(CLOSED_HOURS, warehouse, items.select(*_SALE), changes_of)
 
 
-def hourly_revenue_accounts(warehouse: Warehouse) -> DataFrame:
+def hourly_revenue_by_arrival_job(
+    sources: Sources, warehouse: Warehouse, wait: timedelta = CLOSING_WAIT, leeway: timedelta = LEEWAY
+) -> StreamJob:
+    """Like :func:`hourly_revenue_job`, for items that state when they arrived. Fills ``hourly_revenue_by_arrival``.
+
+    The deliveries within a micro-batch are judged in their order, so a replay or a catch-up publishes
+    just what a live run did, and a wrong date is diverted even once it lies in the past. A row that is
+    sent again counts once. A delivery that lands out of order is judged by the hours closed by then.
+    """
+
+    def changes_of(items: DataFrame) -> list[Change]:
+        clocked = materialize(with_sales_clock(items, leeway))
+        return _close_hours(warehouse, CLOSED_HOURS_BY_ARRIVAL, clocked, wait, leeway)
+
+    items = stage_order_items(first_arrivals(sources.stream(ITEM_ARRIVALS), "arrived_at"))
+    return StreamJob(CLOSED_HOURS_BY_ARRIVAL, warehouse, items.select(*_SALE), changes_of)
+
+
+def open_hours_of(table: str) -> str:
+    """The table of the hours that are not yet published in ``table``."""
+    return f"{table}_open"
+
+
+def late_items_of(table: str) -> str:
+    """The table of the items that were diverted from ``table``."""
+    return f"{table}_late_items"
+
+
+def _close_hours(
+    warehouse: Warehouse, table: str, items: DataFrame, wait: timedelta, leeway: timedelta
+) -> list[Change]:
+    """Count or divert a batch's items, each with the sales ``clock`` within the batch, and publish what is due."""
+    closing_mark = f"{table}.closed_until"
+    was_closed_until = datetime.fromisoformat(warehouse.mark(closing_mark, datetime.min.isoformat()))
+    created_at = F.col("item_created_at")
+    closes_at = hour_of("item_created_at") + (timedelta(hours=1) + wait)
+    reason = (
+        F.when(created_at.isNull(), "undated")
+        .when(is_from_the_future(leeway), "future")
+        .when((created_at < utc_time(was_closed_until)) | (closes_at <= F.col("clock")), "closed")
+    )
+    in_time, diverted = items.where(reason.isNull()), items.withColumn("reason", reason).dropna(subset="reason")
+    hours = materialize(stored_plus(warehouse, open_hours_of(table), _per_hour(in_time), ["hour_start"]))
+
+    (newest,) = in_time.agg(F.max(created_at)).first()
+    closed_until = was_closed_until
+    if newest is not None and newest - was_closed_until > wait:
+        closed_until = (newest - wait).replace(minute=0, second=0, microsecond=0)
+    closes = F.col("hour_start") < utc_time(closed_until)
+    return [
+        Append(table, hours.where(closes), "year(date(hour_start))"),
+        Replace(open_hours_of(table), hours.where(~closes)),
+        Append(late_items_of(table), diverted.drop("clock"), BY_ORDER_MONTH),
+        Mark(closing_mark, closed_until.isoformat()),
+    ]
+
+
+def hourly_revenue_accounts(warehouse: Warehouse, table: str = CLOSED_HOURS) -> DataFrame:
     """Where every unit went, per hour: ``published``, still ``open``, or diverted as ``late`` or ``future``."""
-    diverted = warehouse.read(LATE_ITEMS)
+    diverted = warehouse.read(late_items_of(table))
     parts = {
-        "published": warehouse.read(CLOSED_HOURS),
-        "open": warehouse.read(OPEN_HOURS),
+        "published": warehouse.read(table),
+        "open": warehouse.read(open_hours_of(table)),
         "late": _per_hour(diverted.where("reason != 'future'")),
         "future": _per_hour(diverted.where("reason = 'future'")),
     }

@@ -74,15 +74,18 @@ class StreamJob:
                 self.warehouse.commit(*self.changes_of(rows), Mark(mark, {"id": stream_id, "batch_id": batch_id}))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, *stamps: str) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch in which it first arrives.
 
+    The columns named as ``stamps`` are not compared, and keep their earliest value.
+
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines copies
     before the shuffle; a row is new when all its sightings bear the current batch's timestamp.
     """
-    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.drop(*stamps).columns)
     is_new = F.min("batch_time") == F.max("batch_time")
-    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    earliest = [F.min(name).alias(name) for name in stamps]
+    return sightings.agg(*earliest, is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 def stored_plus(warehouse: Warehouse, table: str, added: DataFrame, keys: Sequence[str]) -> DataFrame:
