@@ -10,10 +10,11 @@ from tests import shop
 from tests.support import assert_matches_sql, brute_force_page_rank, fetch, ordered, rows_of
 from tillhouse import Models, Sources
 from tillhouse.analytics import baskets, fulfillment, identity, queries, sketches
+from tillhouse.analytics.request_table import answer_table
 from tillhouse.analytics.semantic import MetricRequest, answer
 from tillhouse.models.marts import SEGMENT, SEGMENT_METRICS
 from tillhouse.plans.item_fact import load_item_fact
-from tillhouse.sources.schemas import USERS
+from tillhouse.sources.schemas import METRIC_REQUESTS, USERS
 from tillhouse.statements import statement
 
 
@@ -85,6 +86,36 @@ def test_an_ungoverned_request_is_refused(sources_of, arguments):
         answer(Models(sources_of()), MetricRequest(*arguments))
 
 
+def test_every_submitted_request_is_answered_or_told_why_not(sources_of):
+    requests = [
+        shop.request(1),
+        shop.request(2, group_by=["country", "country"]),
+        shop.request(3, ("category", "Socks"), ("category", None), time_grain="month"),
+        shop.request(4, ("category", "Jeans"), ("country", "DE"), first_day="2024-02-10", last_day="2024-02-10"),
+        shop.request(5, ("category", "jeans"), ("category", "Kids' Corner"), group_by=[]),
+        shop.request(6, time_grain="fortnight"),
+        shop.request(7, ("colour", "red")),
+        shop.request(8, group_by=[None]),
+        shop.request(9, first_day="2024-02-10", last_day="2024-02-09"),
+    ]
+    tables = shop.clean()
+    tables["raw_order_items"].append(shop.item(4, user_id=99, product_id=77))
+    models = Models(sources_of(**tables, metric_requests=requests))
+    answers = answer_table(models, models[METRIC_REQUESTS], per_pass=2)
+    assert rows_of(answers, "request_id", "status", "period", "country", "order_count", "total_revenue") == [
+        (1, "answered", None, None, 2, 200),
+        (2, "answered", None, "DE", 1, 50),
+        (2, "answered", None, "US", 1, 100),
+        (3, "answered", date(2024, 1, 1), None, 1, 100),
+        (4, "answered", None, None, 1, 50),
+        (5, "no_sales", None, None, None, None),
+        (6, "unknown_grain", None, None, None, None),
+        (7, "unknown_dimension", None, None, None, None),
+        (8, "unknown_dimension", None, None, None, None),
+        (9, "reversed_days", None, None, None, None),
+    ]
+
+
 def test_small_sketches_are_exact_at_every_level(spark, messy_dir):
     facts = f"(SELECT *, date_trunc('month', order_date)::DATE AS month FROM ({statement('item_facts')}))"
     levels = f"""SELECT ['month_category', 'month', 'category', 'all'][grouping(month, category) + 1] AS grain,

@@ -16,6 +16,7 @@ from tillhouse.analytics import (
     identity,
     pricing,
     products,
+    request_table,
     revenue,
     semantic,
     sketches,
@@ -27,7 +28,7 @@ from tillhouse.models.marts import with_segment
 from tillhouse.models.snapshots import product_versions
 from tillhouse.models.staging import stage_products
 from tillhouse.sources.reader import Sources
-from tillhouse.sources.schemas import ORDER_ITEMS, PRODUCT_EXTRACTS, USERS
+from tillhouse.sources.schemas import METRIC_REQUESTS, ORDER_ITEMS, PRODUCT_EXTRACTS, USERS
 from tillhouse.storage.changes import Replace
 from tillhouse.storage.warehouse import Warehouse
 
@@ -51,6 +52,12 @@ def governed_metric_requests(
     return semantic.answer_all(_models(spark, source_dir, warehouse), requests)
 
 
+def submitted_metric_requests(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The finance metrics for every request in the table of requests, or the reason why it has no answer."""
+    models = _models(spark, source_dir, warehouse)
+    return decimals_as_doubles(request_table.answer_table(models, models[METRIC_REQUESTS]))
+
+
 def daily_revenue_trend(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Gap-free daily orders, units and revenue, with trailing and year-to-date totals."""
     return decimals_as_doubles(revenue.daily_trend(_facts(spark, source_dir, warehouse)))

@@ -3,6 +3,8 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ class MetricRequest:
     last_day: date | None = None
 
     def __post_init__(self) -> None:
-        unknown = {*self.dimensions, *self.filters} - {*DIMENSIONS}
+        unknown = self.named - {*DIMENSIONS}
         if unknown:
             raise ValueError(f"Unknown dimension(s) {sorted(unknown)}; choose from {DIMENSIONS}")
         if self.time_grain not in (None, *TIME_GRAINS):
@@ -43,6 +45,26 @@ class MetricRequest:
         if not self.metrics:
             raise ValueError("A request needs at least one metric")
 
+    @property
+    def named(self) -> set[str]:
+        """The dimensions that the request splits or filters by."""
+        return {*self.dimensions, *self.filters}
+
+    def covers(self) -> Column:
+        """Whether a fact passes the filters and lies within the days."""
+        conditions = [_is_among(dimension, values) for dimension, values in self.filters.items()]
+        if self.first_day:
+            conditions.append(F.col("order_date") >= self.first_day)
+        if self.last_day:
+            conditions.append(F.col("order_date") <= self.last_day)
+        return reduce(and_, conditions, F.lit(True))
+
+    def period(self) -> Column:
+        """The first day of a fact's period, or null without a time grain."""
+        if self.time_grain is None:
+            return F.lit(None).cast("date")
+        return F.col("order_date") if self.time_grain == "day" else F.trunc("order_date", self.time_grain)
+
 
 # The views that finance, marketing, merchandising and operations look at routinely.
 STANDING_REQUESTS = {
@@ -64,17 +86,10 @@ def answer(models: Models, request: MetricRequest) -> DataFrame:
     Only the dimension tables that the request names are joined. As in the segment mart, a request
     that names a customer dimension covers the facts of known customers only.
     """
-    facts = _with_dimensions(models, {*request.dimensions, *request.filters})
-    for dimension, values in request.filters.items():
-        facts = facts.where(_is_among(dimension, values))
-    if request.first_day:
-        facts = facts.where(F.col("order_date") >= request.first_day)
-    if request.last_day:
-        facts = facts.where(F.col("order_date") <= request.last_day)
+    facts = with_dimensions(models, request.named).where(request.covers())
     if request.time_grain is None:
         return summarize(facts, request.dimensions, request.metrics)
-    period = F.col("order_date") if request.time_grain == "day" else F.trunc("order_date", request.time_grain)
-    return summarize(facts.withColumn("period", period), ["period", *request.dimensions], request.metrics)
+    return summarize(facts.withColumn("period", request.period()), ["period", *request.dimensions], request.metrics)
 
 
 def answer_all(models: Models, requests: Mapping[str, MetricRequest]) -> DataFrame:
@@ -123,7 +138,8 @@ def _with_spread(order_cells: DataFrame, dimensions: Sequence[str]) -> DataFrame
     return compared.withColumn("varies_in", F.array_compact(F.array(*varying)))
 
 
-def _with_dimensions(models: Models, needed: set[str]) -> DataFrame:
+def with_dimensions(models: Models, needed: set[str]) -> DataFrame:
+    """The item fact with the ``needed`` dimensions. One of the customer's leaves only the facts of known customers."""
     facts = models["fct_order_items"]
     of_customer = [name for name in CUSTOMER_DIMENSIONS if name in needed]
     if of_customer:
