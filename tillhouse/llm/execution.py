@@ -10,7 +10,7 @@ from typing import Generic, TypeVar
 from uuid import uuid4
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 import tillhouse
 from tillhouse.session import apply_defaults, expect_skew, temporary_defaults
@@ -80,5 +80,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def slices_for(spark: SparkSession, amount: int, per_slice: int) -> int:
-    """Into how many slices to cut ``amount`` of work so that each holds about ``per_slice`` at most."""
-    return max(shuffle_partitions(spark), -(-amount // per_slice))
+    """Into how many slices of at most about ``per_slice`` to cut ``amount`` of work: equally many for each task."""
+    tasks = shuffle_partitions(spark)
+    return tasks * max(1, -(-amount // (tasks * per_slice)))
+
+
+def by_slice(rows: DataFrame) -> GroupedData:
+    """Group by ``slice`` number, dealt to the tasks in turn. Hashing would give some several slices and others none."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "slice").groupBy("slice")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import gather, over_runs, pack_slices, rows_of, run_starts, scramble, unpack
 from tillhouse.llm.documents import doc_id, row_key, utf8
-from tillhouse.llm.execution import prepare, settle, slices_for
+from tillhouse.llm.execution import by_slice, prepare, settle, slices_for
 from tillhouse.storage.scratch import release
 
 COMMON_BUCKET = -1
@@ -34,6 +34,7 @@ _UNITS_AT_ONCE = 1 << 15
 _ANCHORS_AT_ONCE = 1_500_000
 
 _STRETCHES = "row_key array<long>, start array<int>, count array<short>"
+_LOCATED = "row_key long, bucket array<int>, sketch array<int>, start array<int>, count array<int>"
 _PASSAGES = pa.schema(
     {
         "bucket": pa.int32(),
@@ -94,17 +95,12 @@ def shared_passages(documents: DataFrame, windows: Windows, anchors: Anchors) ->
     def locate(packed: pa.Table) -> pa.Table:
         return _locate(packed, windows)
 
-    located = settle(
-        texts.select("row_key", "text")
-        .mapInArrow(
-            partial(_deal_anchors, windows, anchors, slices),
-            f"slice int, anchor array<int>, common array<boolean>, {_STRETCHES}",
-        )
-        .groupBy("slice")
-        .applyInArrow(keep_shared, f"slice int, anchor array<int>, bucket array<int>, {_STRETCHES}")
-        .groupBy("slice")
-        .applyInArrow(locate, "row_key long, bucket array<int>, sketch array<int>, start array<int>, count array<int>")
+    dealt = texts.select("row_key", "text").mapInArrow(
+        partial(_deal_anchors, windows, anchors, slices),
+        f"slice int, anchor array<int>, common array<boolean>, {_STRETCHES}",
     )
+    shared = by_slice(dealt).applyInArrow(keep_shared, f"slice int, anchor array<int>, bucket array<int>, {_STRETCHES}")
+    located = settle(by_slice(shared).applyInArrow(locate, _LOCATED))
     passages = settle(
         texts.join(located, "row_key").mapInArrow(
             partial(_cut_passages, windows),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import MULTIPLIERS, eight_bytes_at, pack_slices, unpack
 from tillhouse.llm.documents import apply_notes, unused_name, utf8, with_fields
-from tillhouse.llm.execution import slices_for
+from tillhouse.llm.execution import by_slice, slices_for
 from tillhouse.llm.passages import Windows, shared_passages
 from tillhouse.llm.shards import SPAN_ROWS, SPANS, SPANS_TYPE, maximal_spans, parts_between, repeated_spans
 from tillhouse.llm.suffix_array import common_prefixes, sort_suffixes
@@ -99,12 +99,9 @@ def _merge_shards(undecided: DataFrame) -> DataFrame:
     size = undecided.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     slices = slices_for(undecided.sparkSession, size, MERGED_BYTES_PER_SLICE)
     lists = ", ".join(f"{name} array<long>" for name in _SPAN_COLUMNS)
-    return (
-        undecided.withColumn("slice", F.pmod(F.xxhash64("window"), F.lit(slices)))
-        .mapInArrow(_slice_runs, f"slice int, {lists}, window array<binary>")
-        .groupBy("slice")
-        .applyInArrow(_later_windows, SPAN_ROWS)
-    )
+    sliced = undecided.withColumn("slice", F.pmod(F.xxhash64("window"), F.lit(slices)))
+    runs = sliced.mapInArrow(_slice_runs, f"slice int, {lists}, window array<binary>")
+    return by_slice(runs).applyInArrow(_later_windows, SPAN_ROWS)
 
 
 def _slice_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
