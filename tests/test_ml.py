@@ -10,6 +10,7 @@ import pytest
 from tests import shop
 from tests.support import assert_matches_sql, fetch, rows_of
 from tillhouse.ml import queries
+from tillhouse.ml.features import with_held_out_sums
 from tillhouse.ml.recommendations import recommend
 from tillhouse.operators.frames import small_frame
 from tillhouse.statements import statement
@@ -187,3 +188,12 @@ def test_models_cope_with_next_to_no_data(spark, sources_of, empty_dir, query):
     items = [shop.item(1, delivered_at="2024-01-08"), anonymous]
     rows = query(spark, sources_of(**shop.clean() | {"raw_order_items": items}).location).collect()
     assert all(row[-1] is not None and row[-1] == row[-1] for row in rows)
+
+
+def test_sums_at_every_level_leave_out_the_own_fold(spark):
+    rows = [(1, 10, "a", 0, 1), (2, 10, "a", 1, 2), (3, 11, "a", 1, 4), (4, 12, "a", None, 8)]
+    rows += [(5, 13, None, 0, 16), (6, 13, None, 2, 32), (7, None, None, 3, 64)]
+    items = small_frame(spark, rows, "id int, product int, brand string, fold int, units int")
+    summed = with_held_out_sums(items, items, "product", ["units"], coarser=["brand"])
+    expected = [(1, 2, 6), (2, 1, 1), (3, 0, 1), (4, 0, 7), (5, 32, 0), (6, 16, 0), (7, 0, 0)]
+    assert rows_of(summed, "id", "product_units", "brand_units") == expected

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import lookup_join
+from tillhouse.storage.scratch import materialize
 
 FOLDS = 5
 
@@ -34,21 +35,36 @@ def fold_of(key: str, label: Column) -> Column:
     return F.when(label.isNotNull(), F.pmod(F.hash(key), F.lit(FOLDS)))
 
 
-def with_held_out_sums(rows: DataFrame, examples: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+def with_held_out_sums(
+    rows: DataFrame, examples: DataFrame, key: str, amounts: Sequence[str], coarser: Sequence[str] = ()
+) -> DataFrame:
     """Add ``<key>_<amount>``: its sum over the labelled examples with the row's key but another ``fold``.
 
     A model trained on these never sees a row's own label through them. A row without a fold gets
     the sum over all folds, and a key without examples gets 0.
+
+    Each ``coarser`` column, which the key must determine, gets such sums too. They are attached to the
+    examples' keys, labelled or not, so that the rows are joined only once.
     """
+    folds = range(FOLDS + 1)
 
     def without_each_fold(amount: str) -> Column:
-        return F.array(*[F.sum(F.when(F.col("fold") != fold, F.col(amount))) for fold in range(FOLDS + 1)])
+        sums = [F.sum(F.when(F.col("fold") != fold, F.col(amount))) for fold in folds]
+        return F.array(*sums).alias(f"{key}_{amount}")
+
+    def rolled_up(level: str, amount: str) -> Column:
+        return F.array(*[F.sum(F.get(f"{key}_{amount}", fold)) for fold in folds]).alias(f"{level}_{amount}")
+
+    lookup = per_key = examples.dropna(subset=key).groupBy(key, *coarser).agg(*map(without_each_fold, amounts))
+    if coarser:
+        lookup = per_key = materialize(per_key)
+    for level in coarser:
+        per_level = per_key.groupBy(level).agg(*[rolled_up(level, amount) for amount in amounts])
+        lookup = lookup_join(lookup, per_level, level, "left").drop(level)
 
-    names = [f"{key}_{amount}" for amount in amounts]
-    per_fold = [without_each_fold(amount).alias(name) for amount, name in zip(amounts, names)]
-    sums = examples.dropna(subset=[key, "fold"]).groupBy(key).agg(*per_fold)
+    names = [f"{level}_{amount}" for level in (key, *coarser) for amount in amounts]
     own_fold = F.coalesce("fold", F.lit(FOLDS))
-    return lookup_join(rows, sums, key, "left").withColumns({name: or_zero(F.get(name, own_fold)) for name in names})
+    return lookup_join(rows, lookup, key, "left").withColumns({name: or_zero(F.get(name, own_fold)) for name in names})
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:

@@ -31,9 +31,8 @@ def return_risk(facts: DataFrame, products: DataFrame, customers: DataFrame, tra
     returns, units = items.agg(F.count_if(F.col("returns") == 1), F.count("returns")).first()
     overall_rate = F.lit((returns + 1) / (units + 2))
 
-    encoded = items
-    for key in ("category", "brand", "product_key", "customer_key"):
-        encoded = with_held_out_sums(encoded, items, key, ("returns", "units"))
+    encoded = with_held_out_sums(items, items, "product_key", ("returns", "units"), coarser=("category", "brand"))
+    encoded = with_held_out_sums(encoded, items, "customer_key", ("returns", "units"))
     category_rate = _smoothed_rate("category", overall_rate)
     features = {
         "category_risk": F.log(category_rate),
