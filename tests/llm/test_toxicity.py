@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 from tests.support import rows_of
 from tillhouse.llm import queries
-from tillhouse.llm.toxicity import Examples, fit_weights, score, train
+from tillhouse.llm.toxicity import Examples, fit_weights, prominences, score, train
+
+# These insults are made up for the test. No two share a word beginning.
+INSULTS = [f"{first}{vowel}xgub" for first in "dfghjp" for vowel in "aeiou"]
 
 
 def insulting(draw, words):
@@ -16,6 +19,12 @@ def insulting(draw, words):
     return " ".join(f"{prose(draw, 20)} Grumb{prose(draw, 1)}!" for _ in range(words // 20))
 
 
+def varied_insults(draw, words):
+    """A text with an insult in every 40 words, and none of them twice."""
+    parts = [f"{prose(draw, 39)} {insult}" for insult in draw.sample(INSULTS, words // 40)]
+    return " ".join([*parts, prose(draw, words % 40)])
+
+
 def test_a_few_confirmed_texts_teach_it_to_find_the_unconfirmed(spark):
     draw = random.Random(0)
     rows = [(id, insulting(draw, 60) if id % 5 == 0 else prose(draw, 60)) for id in range(600)]
@@ -28,6 +37,36 @@ def test_a_few_confirmed_texts_teach_it_to_find_the_unconfirmed(spark):
     assert {id for id, value in scores if value >= 0.5} == {*range(0, 600, 5), None, 2_000}
 
 
+@pytest.fixture(scope="module")
+def model_of_varied_insults(spark):
+    draw = random.Random(0)
+    rows = [(id, varied_insults(draw, 200) if id % 5 == 0 else prose(draw, 200)) for id in range(600)]
+    return train(frame(spark, rows), frame(spark, [*zip(range(0, 400, 5))], "doc_id long"), 0.2)
+
+
+def test_many_different_insults_count_even_if_none_is_repeated(spark, model_of_varied_insults):
+    draw, lengths = random.Random(1), (450, 700, 1_200)
+    rows = [(words, varied_insults(draw, words)) for words in lengths]
+    rows += [(-words, prose(draw, words)) for words in lengths]
+    scores = rows_of(score(frame(spark, rows), model_of_varied_insults), "doc_id", "score")
+    assert {id for id, value in scores if value >= 0.5} == {*lengths}
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, model_of_varied_insults):
+    draw, places = random.Random(2), (0, 200, 10_111, 20_000)
+    clean, passage = prose(draw, 20_000).split(), varied_insults(draw, 200)
+    rows = [(at, " ".join([*clean[:at], passage, *clean[at:]])) for at in places] + [(-1, " ".join(clean))]
+    scores = rows_of(score(frame(spark, rows), model_of_varied_insults), "doc_id", "score")
+    assert {id for id, value in scores if value >= 0.5} == {*places}
+
+
+@pytest.mark.parametrize("words", [300, 301, 450, 451, 700_000])
+def test_a_single_mention_weighs_the_same_however_long_the_text(words):
+    texts = [b"a " * at + b"ox " + b"a " * (words - at - 1) for at in (0, words // 2, words - 1)]
+    row, *_, value = prominences(texts, only=prominences([b"ox"])[-2])
+    assert set(row) == {0, 1, 2} and value == pytest.approx(0.16)
+
+
 def test_without_confirmed_texts_everything_scores_the_prior(spark):
     documents = frame(spark, [(1, "some words"), (2, None)])
     model = train(documents, documents.limit(0), 0.1)

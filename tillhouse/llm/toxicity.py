@@ -5,9 +5,10 @@ text can so be estimated without clean examples: it is the loss on unlabelled te
 share of it. A model that memorises its examples drives that estimate below zero, and training steps
 back whenever it does (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-The model is linear in how prominent certain words and word beginnings are in a text. Spark draws a
-bounded sample and finds the features that mark its toxic texts; numpy then fits their weights.
-Scoring is one narrow pass over whole texts.
+The model is linear in how prominent certain words and word beginnings are in a window of words.
+Overlapping windows cover the whole text, and the most toxic one decides, in training as in scoring,
+so clean text around a toxic passage does not dilute it. Spark draws a bounded sample and finds the
+features that mark its toxic texts; numpy then fits their weights. Scoring is one narrow pass over whole texts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import MULTIPLIERS, eight_bytes_at, gather, run_starts
+from tillhouse.llm.arrays import MULTIPLIERS, eight_bytes_at, gather, over_runs, run_starts
 from tillhouse.llm.documents import doc_id, utf8
 from tillhouse.llm.execution import prepare, settle
 from tillhouse.storage.scratch import release
@@ -27,7 +28,8 @@ from tillhouse.storage.scratch import release
 PREFIX_BYTES = range(3, 13)
 # A feature is fully prominent when it occurs once, and once more for every so many words.
 WORDS_PER_MENTION = 200
-LEAST_PROMINENCE = 0.1
+# Windows overlap by half, so any passage of half this many words lies whole in one of them.
+WINDOW_WORDS = 300
 # A feature is a candidate from this log-likelihood ratio, and this estimated share of toxic texts, on.
 LEAST_EVIDENCE, LEAST_PRECISION = 1.5, 0.4
 STEPS, LEARNING_RATE, WEIGHT_DECAY = 200, 0.3, 1e-3
@@ -80,17 +82,17 @@ def train(
     chosen = sorted(candidates.orderBy(F.desc("evidence"), "feature").limit(max_features).collect())
     features, strengths = np.array([row[0] for row in chosen], np.int64), np.array([row[1] for row in chosen])
 
-    schema = "doc_id long, toxic boolean, unlabelled boolean, column int, value double"
+    schema = "doc_id long, toxic boolean, unlabelled boolean, window long, column int, value double"
     entries = sample.mapInArrow(partial(_matrix_entries, features), schema).toArrow()
     release(sample)
-    entries = entries.sort_by([("doc_id", "ascending"), ("column", "ascending")])
+    entries = entries.sort_by([("doc_id", "ascending"), ("window", "ascending"), ("column", "ascending")])
     sizes = {"toxic": toxic, "unlabelled": unlabelled}
     examples = [Examples.of(entries.filter(entries[name]), size) for name, size in sizes.items()]
     return ToxicityModel(features, *fit_weights(*examples, prior, WEIGHT_DECAY / strengths**2))
 
 
 def score(rows: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
-    """Add ``output``: from 0 to 1, how likely the whole text is toxic. It depends on the text alone.
+    """Add ``output``: from 0 to 1, how likely the text is toxic, by its worst window. It depends on the text alone.
 
     A null or empty text has no features, and so gets the model's lowest score.
     """
@@ -98,8 +100,10 @@ def score(rows: DataFrame, model: ToxicityModel, text: str = "text", output: str
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        row, feature, value = prominences(texts.to_pylist(), model.features)
-        logits = np.bincount(row, value * model.weights[np.searchsorted(model.features, feature)], len(texts))
+        row, window, feature, value = prominences(texts.to_pylist(), model.features)
+        sums = np.bincount(window, value * model.weights[np.searchsorted(model.features, feature)])
+        logits = np.zeros(len(texts))
+        np.maximum.at(logits, row, sums[window])
         return pa.array(_sigmoid(logits + model.bias))
 
     # Marked so that a filter on the score does not evaluate it a second time.
@@ -119,52 +123,103 @@ def _sample(documents: DataFrame, confirmed: DataFrame, max_confirmed: int, max_
     )
 
 
-def prominences(texts: Sequence[bytes], only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's number, the feature and its prominence, for all features of the texts or ``only`` these."""
+def prominences(texts: Sequence[bytes], only: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The text's number, the window's, the feature and its prominence there, for all features or ``only`` these.
+
+    Windows are numbered through all the texts.
+    """
     sieve = np.full(1 << _SIEVE_BITS, only is None)
     if only is not None:
         sieve[only >> 64 - _SIEVE_BITS] = True
     lowered = (text.decode(errors="replace").lower().encode() for text in texts)
-    parts, first, row_mask = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0, (1 << _ROW_BITS) - 1
+    parts, first_text, first_window = [(*np.empty((3, 0), np.int64), np.empty(0))], 0, 0
     for chunk in gather(lowered, lambda text: len(text) + (_BYTES_AT_ONCE >> _ROW_BITS), _BYTES_AT_ONCE):
-        occurrences = list(_occurrences(chunk))
-        words = np.bincount(occurrences[0][0], minlength=len(chunk))
-        sifted = [(hashes & ~row_mask | rows)[sieve[hashes >> 64 - _SIEVE_BITS]] for rows, hashes in occurrences]
-        keys = np.sort(np.concatenate(sifted))
-        starts = run_starts(keys)
-        row, feature = keys[starts] & row_mask, keys[starts] & ~row_mask
-        value = np.minimum(np.diff(starts, append=len(keys)) / (1 + words[row] / WORDS_PER_MENTION), 1) ** 2
-        kept = (value >= LEAST_PROMINENCE) & (only is None or np.isin(feature, only))
-        parts.append((row[kept] + first, feature[kept], value[kept]))
-        first += len(chunk)
+        data, starts, ends, words = _words(chunk)
+        row, begin, size = _windows(words)
+        sifted = []
+        for places, hashes in _occurrences(data, starts, ends):
+            wanted = sieve[hashes >> 64 - _SIEVE_BITS]
+            sifted.append((places[wanted], hashes[wanted]))
+        for window, feature, count in _counts(sifted, begin, begin + size):
+            value = np.minimum(count / (1 + size[window] / WORDS_PER_MENTION), 1) ** 2
+            kept = slice(None) if only is None else np.isin(feature, only)
+            parts.append((row[window[kept]] + first_text, window[kept] + first_window, feature[kept], value[kept]))
+        first_text, first_window = first_text + len(chunk), first_window + len(row)
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _occurrences(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text's number and a hash: first for every word, then for each length of word beginning."""
+def _words(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined, where each word starts and ends in them, and each text's number of words."""
     data = b" ".join(texts).translate(_SPACE_OUT)
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != 32, prepend=False, append=False))
-    starts, ends, eight = edges[::2], edges[1::2], eight_bytes_at(data, padding=8)
-    sizes, text_ends = ends - starts, np.cumsum([len(text) + 1 for text in texts])
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, text_ends), prepend=0))
+    starts, text_ends = edges[::2], np.cumsum([len(text) + 1 for text in texts])
+    return data, starts, edges[1::2], np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def _windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's text, first word and size. A text's last window is moved back, so that it is a full one too."""
+    step, size = WINDOW_WORDS // 2, np.minimum(words, WINDOW_WORDS)
+    spare = words - size
+    row, number = _numbered(1 + -(-spare // step))
+    return row, (np.cumsum(words) - words)[row] + np.minimum(number * step, spare[row]), size[row]
+
+
+def _numbered(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the members of groups of these sizes, their group and their number within it."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    return group, np.arange(len(group)) - (np.cumsum(sizes) - sizes)[group]
+
+
+def _counts(
+    occurrences: Sequence[tuple[np.ndarray, np.ndarray]], begin: np.ndarray, end: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The window, the feature and how often it occurs there, for as many windows at a time as a sort key can number."""
+    row_mask = (1 << _ROW_BITS) - 1
+    for first in range(0, len(begin), 1 << _ROW_BITS):
+        some, found = slice(first, first + (1 << _ROW_BITS)), []
+        for places, hashes in occurrences:
+            lowest = np.searchsorted(places, begin[some])
+            window, number = _numbered(np.searchsorted(places, end[some]) - lowest)
+            found.append(hashes[lowest[window] + number] & ~row_mask | window)
+        keys = np.sort(np.concatenate(found))
+        starts = run_starts(keys)
+        yield (keys[starts] & row_mask) + first, keys[starts] & ~row_mask, np.diff(starts, append=len(keys))
+
 
+def _occurrences(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word's number and a hash: first for every word, then for each length of word beginning."""
+    sizes, eight = ends - starts, eight_bytes_at(data, padding=8)
     fitting = _MASKS[np.minimum(sizes, 8)]
     head, tail = eight[starts] & fitting, eight[np.maximum(starts, ends - 8)] & fitting
     word = head * MULTIPLIERS[1] + tail.byteswap() * MULTIPLIERS[2] + sizes.view(np.uint64)
-    yield rows, (word * MULTIPLIERS[0]).view(np.int64)
+    yield np.arange(len(starts)), (word * MULTIPLIERS[0]).view(np.int64)
     for size in PREFIX_BYTES:
         longer = np.flatnonzero(sizes > size)
         rest = (eight[starts[longer] + 8] & _MASKS[size - 8]) * MULTIPLIERS[1] if size > 8 else 0
-        yield rows[longer], (((head[longer] & _MASKS[min(size, 8)]) + rest) * MULTIPLIERS[0]).view(np.int64)
+        yield longer, (((head[longer] & _MASKS[min(size, 8)]) + rest) * MULTIPLIERS[0]).view(np.int64)
 
 
 def _flags(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: batch[name].to_numpy(zero_copy_only=False)[rows] for name in ("toxic", "unlabelled")}
 
 
+def _strongest(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+    """The text's number, the feature and its greatest prominence in any of the text's windows."""
+    parts, first = [(*np.empty((2, 0), np.int64), np.empty(0))], 0
+    for chunk in gather(texts, len, _BYTES_AT_ONCE):
+        row, _, feature, value = prominences(chunk)
+        # A feature's windows come in order, so a stable sort keeps those of one text together.
+        order = np.argsort(feature, kind="stable")
+        row, feature = row[order], feature[order]
+        starts = run_starts(feature, row)
+        parts.append((row[starts] + first, feature[starts], np.maximum.reduceat(value[order], starts)))
+        first += len(chunk)
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 def _sum_prominences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row, feature, value = prominences(batch["text"].to_pylist())
+        row, feature, value = _strongest(batch["text"].to_pylist())
         features, column = np.unique(feature, return_inverse=True)
         flags = {**_flags(batch, row), "total": True}
         sums = {name: np.bincount(column, value * flag).astype(float) for name, flag in flags.items()}
@@ -173,32 +228,45 @@ def _sum_prominences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _matrix_entries(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row, feature, value = prominences(batch["text"].to_pylist(), features)
-        cells = {"column": np.searchsorted(features, feature).astype(np.int32), "value": value}
+        row, window, feature, value = prominences(batch["text"].to_pylist(), features)
+        cells = {"window": window, "column": np.searchsorted(features, feature).astype(np.int32), "value": value}
         yield pa.record_batch({"doc_id": batch["doc_id"].take(row), **_flags(batch, row), **cells})
 
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """A sparse matrix of ``size`` texts by features."""
+    """A sparse matrix of windows by features, from ``size`` texts.
+
+    ``starts`` holds the first row of each text that has features. Without it, every row is a text.
+    """
 
     size: int
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    starts: np.ndarray | None = None
 
     @classmethod
     def of(cls, entries: pa.Table, size: int) -> "Examples":
-        rows = np.unique(entries["doc_id"].to_numpy(), return_inverse=True)[1]
-        return cls(size, rows, entries["column"].to_numpy(), entries["value"].to_numpy())
+        """From entries in the order of ``doc_id`` and ``window``."""
+        ids = entries["doc_id"].to_numpy()
+        windows = run_starts(ids, entries["window"].to_numpy())
+        rows = over_runs(np.arange(len(windows)), windows, len(ids))
+        return cls(size, rows, entries["column"].to_numpy(), entries["value"].to_numpy(), run_starts(ids[windows]))
 
     def loss(self, parameters: np.ndarray, as_toxic: bool) -> tuple[float, np.ndarray]:
         """The mean loss of taking all texts as toxic or as clean, and its gradient. The bias comes last."""
-        logits = np.bincount(self.rows, self.values * parameters[self.columns], self.size) + parameters[-1]
+        sums = np.bincount(self.rows, self.values * parameters[self.columns])
+        starts = np.arange(len(sums)) if self.starts is None else self.starts
+        text, worst = over_runs(np.arange(len(starts)), starts, len(sums)), np.maximum.reduceat(sums, starts)
+        logits = np.pad(worst, (0, self.size - len(worst))) + parameters[-1]
         sign = 1 if as_toxic else -1
         right = _sigmoid(sign * logits)
         slopes = -sign * right**LOSS_POWER * (1 - right) / self.size
-        gradient = np.bincount(self.columns, self.values * slopes[self.rows], len(parameters) - 1)
+        # Windows that tie for the worst share their text's slope.
+        decides = sums == worst[text]
+        shares = slopes[text] * decides / np.bincount(text, decides)[text]
+        gradient = np.bincount(self.columns, self.values * shares[self.rows], len(parameters) - 1)
         return (1 - right**LOSS_POWER).mean() / LOSS_POWER, np.append(gradient, slopes.sum())
 
 
