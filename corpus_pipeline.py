@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before. Every document stays, if need be with an empty text."""
-    return _recounted(lines.remove_repeated_lines(docs, queries.REPEAT_LINES))
+    """Delete all lines that occurred before. Every document stays, if need be with an empty text."""
+    return _recounted(lines.remove_repeated_lines(docs, queries.REPEAT_LINES, short_repeats=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

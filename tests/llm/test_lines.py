@@ -27,6 +27,14 @@ def test_every_later_run_goes_even_where_the_first_match_differs(spark, min_run)
     assert rows_of(remove_repeated_lines(frame(spark, rows), min_run)) == list(brute_force(rows, min_run))
 
 
+def test_short_repeats_leave_each_line_once_at_its_first_place(spark):
+    draw = random.Random(0)
+    rows = [(id, "\n".join(map(str, draw.choices(range(300), k=draw.randint(1, 6))))) for id in range(150)]
+    first = {line: id for id, text in reversed(rows) for line in text.split()}
+    kept = rows_of(remove_repeated_lines(frame(spark, rows), short_repeats=True))
+    assert sorted((line, id) for id, text in kept for line in text.split()) == sorted(first.items())
+
+
 def test_odd_ids_and_clashing_columns_have_defined_results(spark):
     run = "a\nb\n\nc"
     rows = [(None, run), (5, run), (5, run), (7, f"x\n{run}\n"), (8, run), (9, None)]

@@ -52,6 +52,15 @@ def test_unusable_embeddings_take_no_part(spark, tmp_path):
     assert rows_of(found) == [(0, 1, 1, 32 * 64 - 64)]
 
 
+def test_repeats_of_one_and_two_lines_go_like_longer_ones(spark, tmp_path):
+    texts = ["a\nb\n\nc", "b", "own\na\nb\n\nend\nown", "a\nb\n\nc", None]
+    kept = list(enumerate([texts[0], "", "own\n\nend", "", None]))
+    source_dir = write_tables(spark, tmp_path, documents=[(id, text, None) for id, text in enumerate(texts)])
+    assert rows_of(queries.repeated_line_removal(spark, source_dir), "doc_id", "text") == kept
+    docs = queries.read_table(spark, source_dir, "documents")
+    assert rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, source_dir), "doc_id", "text") == kept
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_kind_of_planted_case(spark, tmp_path):
     draw = random.Random(0)
     texts = {id: insulting(draw, 60) if id % 5 == 4 else prose(draw, 60) for id in range(300)}

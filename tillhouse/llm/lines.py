@@ -5,9 +5,12 @@ Wilkerson and Aiken, "Winnowing", 2003). Two copies of a run of that length are
 share a fingerprint. Positions are joined on their fingerprints, and the shared ones are extended to
 the left and right into full windows. Each is compared with the earliest position that extends in the
 same way, never with all of them, so boilerplate in a third of the corpus costs no more than other text.
-A longer repeat is the union of its overlapping windows.
+A longer repeat is the union of its overlapping windows. A shorter one need not hold a fingerprint, so
+those are found with windows of one line, in which every line selects itself.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +21,16 @@ from tillhouse.session import expect_skew
 from tillhouse.storage.scratch import release
 
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = 3, report: str | None = None) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_run: int = 3, report: str | None = None, short_repeats: bool = False
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_run`` or more lines that also starts at an earlier place.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, and is judged on
     the input. Lines end at line feeds and are compared by their 64-bit hashes. Blank lines are not counted
     or compared, and go only when they lie inside a deleted run. ``report`` names a column to add, which lists
-    the deleted lines' numbers from 0.
+    the deleted lines' numbers from 0. With ``short_repeats``, every other later copy of a non-blank line
+    goes too, whatever its length, so that only the first stays.
 
     Every row is returned. A null text stays null, and one that loses all its lines becomes empty. Repeated
     rows get the same result, different texts of one id are ordered by a hash, and a row without an id
@@ -33,16 +39,16 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3, report: str |
     if min_run < 1:
         raise ValueError("A run has at least one line.")
     expect_skew(documents.sparkSession)
-    fingerprints = settle(winnow(documents, min_run))
-    shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = settle(_extend(lookup_join(fingerprints, shared, "fingerprint", "left_semi"), min_run))
+    lengths = sorted({1, min_run}) if short_repeats else [min_run]
+    fingerprints = [settle(winnow(documents, length)) for length in lengths]
+    runs = settle(reduce(DataFrame.union, map(_extend, map(_shared, fingerprints), lengths)))
 
     place = F.struct("doc_id", "row_key", "first_line")
     earliest = runs.groupBy("hashes").agg(F.min(place).alias("earliest"))
     later = lookup_join(runs, earliest, "hashes", "left_semi", F.col("earliest") < place)
     lines = later.select("doc_id", "row_key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     notes = settle(lines.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
-    release(fingerprints, runs)
+    release(*fingerprints, runs)
 
     removed, none = report or unused_name(documents, "removed"), F.array().cast("array<int>")
     cleaned = _delete(apply_notes(documents, notes, lambda note: {removed: F.coalesce(note["lines"], none)}), removed)
@@ -75,6 +81,11 @@ def _leftmost_minimum(hashes: Column) -> Column:
     return (F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
 
 
+def _shared(fingerprints: DataFrame) -> DataFrame:
+    shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    return lookup_join(fingerprints, shared, "fingerprint", "left_semi")
+
+
 def _extend(fingerprints: DataFrame, min_run: int) -> DataFrame:
     """Extend each fingerprint both ways, into every window that selected it."""
     shifted = fingerprints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - min_run)))

@@ -67,10 +67,10 @@ def repeated_word_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the lines that occurred before, be it alone or in runs."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     counted = documents.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"))
-    return lines.remove_repeated_lines(counted, REPEAT_LINES, report="removed_lines").select(
+    return lines.remove_repeated_lines(counted, REPEAT_LINES, report="removed_lines", short_repeats=True).select(
         "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text"
     )
 

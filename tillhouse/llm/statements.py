@@ -20,14 +20,19 @@ REPEATED_LINE_REMOVAL = r"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
 runs AS (
-    SELECT doc_id, place AS first_place, lead(place, 2) OVER below AS last_place,
+    SELECT doc_id, line, place AS first_place, lead(place, 2) OVER below AS last_place,
         [line, lead(line) OVER below, lead(line, 2) OVER below] AS run
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW below AS (PARTITION BY doc_id ORDER BY place)
 ),
 later AS (
     FROM runs WHERE last_place NOTNULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_place) > 1
 ),
-removed AS (SELECT DISTINCT doc_id, unnest(generate_series(first_place, last_place)) AS place, 1 AS gone FROM later)
+removed AS (
+    SELECT doc_id, unnest(generate_series(first_place, last_place)) AS place, 1 AS gone FROM later
+    UNION
+    SELECT doc_id, first_place, 1 FROM runs
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, first_place) > 1
+)
 SELECT doc_id, count(line) AS n_lines, count(gone) AS n_removed,
     if(n_lines = 0, NULL, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone ISNULL), '')) AS text
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, place) GROUP BY doc_id
