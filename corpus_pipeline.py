@@ -7,7 +7,7 @@ last return the columns of ``docs``. Results pass from stage to stage as Parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import lines, queries, simhash, suffix_dedup, toxicity
+from tillhouse.llm import lines, packing, queries, simhash, suffix_dedup, toxicity
 from tillhouse.llm.documents import unused_name
 from tillhouse.llm.execution import settle
 from tillhouse.storage.scratch import release
@@ -36,8 +36,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return queries.packing_plan(docs)
+    """Tokenize the documents, and give each piece its place in a training sequence.
+
+    The pieces keep their ``token_ids``, which ``packing.assemble`` joins into one row per sequence.
+    """
+    return packing.pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``, and return the packed pieces."""
+    """Apply all stages to the ``documents`` in ``sf_dir``, and return the packed pieces with their token ids."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         earlier, docs = docs, settle(stage(spark, docs, sf_dir))

@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
 from tests.llm.test_toxicity import insulting
 from tests.support import assert_matches_sql, rows_of
-from tillhouse.llm import queries, statements
+from tillhouse.llm import packing, queries, statements
+from tillhouse.llm.tokens import pack_ids, tokenizer_file
 from tillhouse.storage.scratch import materialize
 
 TABLES = {
@@ -83,3 +85,15 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_planted_case(spark,
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, source_dir)
     assert rows_of(pieces.where("piece = 0"), "doc_id") == list(zip(kept["suffix_array_dedup"]))
+
+
+def test_the_pipeline_ends_in_sequences_of_the_cleaned_texts_ids(spark, tmp_path):
+    draw = random.Random(0)
+    longer, shorter = prose(draw, 80), prose(draw, 20)
+    source_dir = write_tables(spark, tmp_path, documents=[(1, longer, None), (2, f"{shorter}\n{longer}", None)])
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_VOCABULARY))
+    first, second = (
+        [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT] for text in (longer, shorter)
+    )
+    [sequence] = packing.assemble(corpus_pipeline.run(spark, source_dir)).collect()
+    assert (sequence.token_ids, sequence.offsets) == (pack_ids(first + second), [0, len(first)])

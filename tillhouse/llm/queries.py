@@ -75,11 +75,16 @@ def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document in pieces that fit a sequence, with their ``token_ids`` and a checksum of them."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_into_pieces(spread(documents), vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its ids."""
+    return packing.pack(token_pieces(documents, tokenizer_dir).drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
