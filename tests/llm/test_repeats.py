@@ -1,18 +1,23 @@
 """Removal of repeated bytes and words, against brute force."""
 
 import os
+import random
+from functools import partial
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as search
 from hypothesis import strategies as some
 
-from tests.llm.corpus import CLASHING, frame, tangled, with_clashing_columns
+from tests.llm.corpus import CLASHING, frame, prose, tangled, with_clashing_columns
 from tests.support import ordered, rows_of
 from tillhouse.llm import recompression, suffix_dedup
-from tillhouse.llm.passages import COMMON_BUCKET, Windows, shared_passages
+from tillhouse.llm.arrays import run_starts
+from tillhouse.llm.passages import COMMON_BUCKET, Windows, _deal_anchors, shared_passages
+from tillhouse.llm.shards import _match_shards
 from tillhouse.llm.suffix_array import common_prefixes, sort_suffixes
 
 quick_search = search(max_examples=150, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -96,3 +101,34 @@ def test_kept_words_keep_their_spacing(spark):
         ("\tx\n\ny\n",),
         (" a b\nc ",),
     ]
+
+
+def test_an_anchor_travels_as_eight_bytes_however_many_slices_there_are():
+    draw = random.Random(2)
+    texts = pa.record_batch({"row_key": range(50), "text": [prose(draw, 3_000).encode() for _ in range(50)]})
+    anchors = partial(suffix_dedup.minimizers, 50)
+    stretches = sum(len(run_starts(anchors(text))) for text in texts["text"].to_pylist())
+    assert sum(batch.nbytes for batch in _deal_anchors(Windows(50), anchors, 600, [texts])) < 9 * stretches
+
+
+def test_copies_of_a_passage_are_matched_once():
+    sizes = []
+
+    def classes(data):
+        sizes.append(len(data))
+        return np.arange(len(data))
+
+    ids = [*range(100, 0, -1), 1]
+    rows = {"bucket": [5] * 101, "doc_id": ids, "row_key": range(101), "start": [3] * 101, "count": [5] * 101}
+    found = _match_shards(Windows(4), classes, 1_000, [pa.record_batch(rows | {"passage": [b"abcdefgh"] * 101})])
+    decided = [row for row in pa.Table.from_batches(found).to_pylist() if row["window"] is None]
+    assert sorted((row["doc_id"], row["start"], row["end"]) for row in decided) == [(n, 3, 11) for n in range(2, 101)]
+    assert sizes == [16]
+
+
+def test_a_document_that_lies_in_two_bundles_loses_no_repeat(spark):
+    long = prose(random.Random(3), 3_000)
+    rows = [*((number, f"{number:050}") for number in range(4_094)), (5_000, long), (5_001, long), (5_000, long)]
+    result = suffix_dedup.remove_repeated_bytes(frame(spark, [*rows, (-1, long[9:])]).coalesce(1))
+    cut = result.where("size(removed_spans) > 0")
+    assert rows_of(cut, "doc_id", "kept_bytes") == [*[(5_000, long[:9].encode())] * 2, (5_001, b"")]

@@ -80,3 +80,16 @@ def pack_slices(slice_of: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 def unpack(packed: pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns of rows made by :func:`pack_slices`, each as one flat array."""
     return [packed[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in names]
+
+
+def as_binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each start to the next. Spark copies those whole, but a list entry by entry."""
+    offsets = pa.array(np.append(starts, len(values)) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def from_binary(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values in rows made by :func:`as_binary` as one flat array, and where each row starts in it."""
+    rows = column.to_numpy()
+    sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // dtype.itemsize
+    return np.frombuffer(b"".join(rows), dtype), np.cumsum(sizes) - sizes

@@ -10,19 +10,23 @@ a long stretch, and travels as one passage rather than as many overlapping windo
 
 An anchor that a task sees in many documents is common. Its occurrences are spread over all slices, and one
 of them goes to the anchor's own slice as a signal, so that all of them end up in ``COMMON_BUCKET``.
+
+Texts are cut into blocks, and a task takes its blocks in bundles. A stretch of windows with one anchor travels
+as eight bytes, which place it within its bundle. Whose blocks those are is said once, in the bundle's directory.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.arrays import gather, over_runs, pack_slices, rows_of, run_starts, scramble, unpack
+from tillhouse.llm.arrays import as_binary, from_binary, gather, over_runs, rows_of, run_starts, scramble
 from tillhouse.llm.documents import doc_id, row_key, utf8
 from tillhouse.llm.execution import by_slice, prepare, settle, slices_for
 from tillhouse.storage.scratch import release
@@ -31,10 +35,16 @@ COMMON_BUCKET = -1
 COMMON_AFTER = 32
 TEXT_BYTES_PER_SLICE = 16 << 20
 _UNITS_AT_ONCE = 1 << 15
-_ANCHORS_AT_ONCE = 1_500_000
 
-_STRETCHES = "row_key array<long>, start array<int>, count array<short>"
-_LOCATED = "row_key long, bucket array<int>, sketch array<int>, start array<int>, count array<int>"
+# A stretch takes 32 bits: 12 for its block in the bundle, 12 for its first window there, and 8 for its windows.
+_BLOCKS_PER_BUNDLE, _BLOCK_SHIFT = 1 << 12, 20
+_LAST_OFFSET, _OFFSET_SHIFT = (1 << 12) - 1, 8
+_LONGEST_STRETCH = (1 << 8) - 1
+
+# The label is 31 bits of the anchor, and on the way back the bucket. A common anchor's label is negative both ways.
+_RECORD = np.dtype([("label", "<i4"), ("stretch", "<u4")])
+_BLOCK = np.dtype([("row_key", "<i8"), ("start", "<i4")])
+_BUNDLED = "bundle long, records binary, directory binary"
 _PASSAGES = pa.schema(
     {
         "bucket": pa.int32(),
@@ -89,18 +99,12 @@ def shared_passages(documents: DataFrame, windows: Windows, anchors: Anchors) ->
     texts = identified.select(doc_id(), row_key().alias("row_key"), utf8("text").alias("text"))
     slices = slices_for(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, TEXT_BYTES_PER_SLICE)
 
-    def keep_shared(packed: pa.Table) -> pa.Table:
-        return _keep_shared(packed, windows, slices)
-
-    def locate(packed: pa.Table) -> pa.Table:
-        return _locate(packed, windows)
-
     dealt = texts.select("row_key", "text").mapInArrow(
-        partial(_deal_anchors, windows, anchors, slices),
-        f"slice int, anchor array<int>, common array<boolean>, {_STRETCHES}",
+        partial(_deal_anchors, windows, anchors, slices), f"slice int, {_BUNDLED}"
     )
-    shared = by_slice(dealt).applyInArrow(keep_shared, f"slice int, anchor array<int>, bucket array<int>, {_STRETCHES}")
-    located = settle(by_slice(shared).applyInArrow(locate, _LOCATED))
+    shared = by_slice(dealt).applyInArrow(_keep_shared, _BUNDLED)
+    per_bundle = shared.groupBy("bundle").applyInArrow(_locate, "row_key long, places binary")
+    located = settle(per_bundle.groupBy("row_key").agg(F.collect_set("places").alias("places")))
     passages = settle(
         texts.join(located, "row_key").mapInArrow(
             partial(_cut_passages, windows),
@@ -124,9 +128,8 @@ def _blocks(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[tup
             yield key, start, units[start : start + windows.per_block + windows.length - 1]
 
 
-def _stretches(blocks: list[tuple], windows: Windows, anchors: Anchors) -> tuple[np.ndarray, ...]:
-    """The anchor, row key, first window and number of windows of each run of windows that share an anchor."""
-    keys, starts, parts = zip(*blocks)
+def _stretches(parts: list[Sequence], first_block: int, windows: Windows, anchors: Anchors) -> tuple[np.ndarray, ...]:
+    """The anchor and the stretch of each run of windows that share an anchor, in consecutive blocks of a bundle."""
     anchor = anchors(windows.concatenate(parts))
     edges = np.cumsum([0, *map(len, parts)])
     beyond = edges[1:] - windows.length + 1
@@ -134,28 +137,59 @@ def _stretches(blocks: list[tuple], windows: Windows, anchors: Anchors) -> tuple
     np.not_equal(anchor[1:], anchor[:-1], out=opens[1:-1])
     opens[edges[:-1]] = opens[beyond] = True
     cuts = np.flatnonzero(opens)
+    if np.diff(cuts).max() > _LONGEST_STRETCH:
+        opens[::_LONGEST_STRETCH] = True
+        cuts = np.flatnonzero(opens)
     block = over_runs(np.arange(len(parts)), np.searchsorted(cuts, edges[:-1]), len(cuts) - 1)
     inside = cuts[:-1] < beyond[block]
     at, block = cuts[:-1][inside], block[inside]
-    start = at + (np.array(starts) - edges[:-1])[block]
-    return scramble(anchor[at]), np.array(keys)[block], start.astype(np.int32), np.diff(cuts)[inside].astype(np.int16)
+    stretch = (first_block + block) << _BLOCK_SHIFT | (at - edges[block]) << _OFFSET_SHIFT | np.diff(cuts)[inside]
+    return scramble(anchor[at]), stretch.astype(np.uint32)
+
+
+def _bundles(windows: Windows, anchors: Anchors, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The directory, the anchors and the stretches of each bundle."""
+    blocks = _blocks(windows, batches)
+    for first in blocks:
+        bundle, directory, found = chain([first], islice(blocks, _BLOCKS_PER_BUNDLE - 1)), [], []
+        for chunk in gather(bundle, lambda block: len(block[2]), _UNITS_AT_ONCE):
+            found.append(_stretches([block[2] for block in chunk], len(directory), windows, anchors))
+            directory += [block[:2] for block in chunk]
+        yield np.array(directory, _BLOCK), *map(np.concatenate, zip(*found))
+
+
+def _records(label: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """Records as plain integers, which sort by their stretch."""
+    records = np.empty(len(label), _RECORD)
+    records["label"], records["stretch"] = label, stretch
+    return records.view("<u8")
 
 
 def _deal_anchors(
     windows: Windows, anchors: Anchors, slices: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    chunks = gather(_blocks(windows, batches), lambda block: len(block[2]), _UNITS_AT_ONCE)
-    found = (_stretches(chunk, windows, anchors) for chunk in chunks)
-    for group in gather(found, lambda stretches: len(stretches[0]), _ANCHORS_AT_ONCE):
-        anchor, key, start, count = map(np.concatenate, zip(*group))
-        group.clear()
-        common = _in_many_documents(anchor, key)
-        spread = np.flatnonzero(common)
-        spread = np.delete(spread, np.unique(anchor[spread], return_index=True)[1])
+    for directory, anchor, stretch in _bundles(windows, anchors, batches):
+        bundle = xxh3_64_intdigest(directory.tobytes()) >> 1
+        common = np.flatnonzero(_in_many_documents(anchor, directory["row_key"][stretch >> _BLOCK_SHIFT]))
+        label = anchor.astype(np.int32) & (2**31 - 1)
+        label[common] = ~label[common]
+
+        spread = np.delete(common, np.unique(anchor[common], return_index=True)[1])
         target = (anchor >> np.uint64(32)).astype(np.uint32)
-        target[spread] = key[spread] + start[spread]
-        short = anchor.astype(np.int32)
-        yield pack_slices(target % slices, anchor=short, common=common, row_key=key, start=start, count=count)
+        target[spread] = scramble(stretch[spread] + np.uint64(bundle))
+        target = (target % slices).astype(np.min_scalar_type(slices))
+        order = np.argsort(target, kind="stable")
+        starts = run_starts(target[order])
+        yield pa.record_batch(
+            {
+                "slice": target[order[starts]].astype(np.int32),
+                "bundle": np.full(len(starts), bundle),
+                "records": as_binary(_records(label, stretch)[order], starts),
+                "directory": pa.array(
+                    [directory.tobytes() if row == bundle % len(starts) else None for row in range(len(starts))]
+                ),
+            }
+        )
 
 
 def _in_many_documents(anchor: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -171,56 +205,63 @@ def _in_many_documents(anchor: np.ndarray, key: np.ndarray) -> np.ndarray:
 def _occurs_over(values: np.ndarray, times: int) -> np.ndarray:
     ordered = np.sort(values)
     frequent = np.unique(ordered[times:][ordered[times:] == ordered[:-times]])
-    return frequent[np.searchsorted(frequent[:-1], values)] == values if len(frequent) else np.zeros(len(values), bool)
-
-
-def _keep_shared(packed: pa.Table, windows: Windows, slices: int) -> pa.Table:
-    """Give each anchor of a slice its bucket, and send the shared ones back to their documents' slices."""
-    anchor, common, key, start, count = unpack(packed, "anchor", "common", "row_key", "start", "count")
-    keyed = np.sort(anchor.astype(np.int64) << 32 | np.arange(len(anchor)))
-    repeats = np.append(keyed[1:] >> 32 == keyed[:-1] >> 32, False)
-    order = keyed & 0xFFFFFFFF
-    order = order[repeats | np.roll(repeats, 1) | common[order]]
-
-    runs, keys = run_starts(anchor[order]), key[order]
-    place = scramble((keys + start[order] // windows.per_block).view(np.uint64))
+    # A look at the low bits spares most values the search.
+    endings, found = np.zeros(1 << 16, bool), np.zeros(len(values), bool)
+    endings[frequent.astype(np.uint16)] = True
+    likely = np.flatnonzero(endings[values.astype(np.uint16)])
+    found[likely] = frequent[np.searchsorted(frequent[:-1], values[likely])] == values[likely]
+    return found
+
+
+def _keep_shared(dealt: pa.Table) -> pa.Table:
+    """Give each anchor of a slice its bucket, and leave in each row the stretches whose anchor is shared."""
+    records, starts = from_binary(dealt["records"], _RECORD)
+    label, stretch = records["label"], records["stretch"]
+    keyed = np.sort((label ^ label >> 31).astype(np.int64) << 32 | np.arange(len(label)))
+    anchor, order = keyed >> 32, keyed & 0xFFFFFFFF
+    repeats = np.append(anchor[1:] == anchor[:-1], False)
+    suspects = np.flatnonzero(repeats | np.roll(repeats, 1) | (label < 0)[order])
+    runs, order = run_starts(anchor[suspects]), order[suspects]
+
+    bundle = over_runs(dealt["bundle"].to_numpy().view(np.uint64), starts, len(records))
+    place = scramble(bundle[order] + (stretch[order] >> _BLOCK_SHIFT))
+    first_place, least_label = np.minimum.reduceat(place, runs), np.minimum.reduceat(label[order], runs)
     # The low bits of the smallest tag stay evenly spread, however many places an anchor has.
-    tag = (np.minimum.reduceat(place, runs) & np.uint64(2**31 - 1)).astype(np.int32)
-    bucket = np.where(np.logical_or.reduceat(common[order], runs), COMMON_BUCKET, tag)
-    shared = (np.minimum.reduceat(keys, runs) != np.maximum.reduceat(keys, runs)) | (bucket == COMMON_BUCKET)
-
-    kept = np.flatnonzero(over_runs(shared, runs, len(order)))
-    kept = kept[np.argsort(order[kept])]
-    rows, bucket = order[kept], over_runs(bucket, runs, len(order))[kept]
-    stretches = {"row_key": key[rows], "start": start[rows], "count": count[rows]}
-    return pa.table(pack_slices(key[rows] % slices, anchor=anchor[rows], bucket=bucket, **stretches))
-
-
-def _locate(packed: pa.Table, windows: Windows) -> pa.Table:
-    """Join each document's adjoining stretches of one bucket into passages."""
-    columns = unpack(packed, "row_key", "start", "count", "bucket", "anchor")
-    order = np.lexsort((columns[1], columns[0]))
-    order = order[run_starts(*(column[order] for column in columns))]
-    key, start, count, bucket, anchor = (column[order] for column in columns)
-    # Within adjoining stretches, the windows counted so far and the start advance in step.
-    firsts = run_starts(key, bucket, start // windows.per_block, start - (np.cumsum(count) - count))
-    documents = run_starts(key[firsts])
-    offsets = np.append(documents, len(firsts)).astype(np.int32)
-    passages = {
-        "bucket": bucket[firsts],
-        "sketch": np.minimum.reduceat(anchor, firsts),
-        "start": start[firsts],
-        "count": np.add.reduceat(count, firsts, dtype=np.int32),
-    }
-    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in passages.items()}
-    return pa.table({"row_key": key[firsts][documents], **lists})
+    bucket = np.where(least_label < 0, least_label, first_place.astype(np.int32) & (2**31 - 1))
+    shared = (first_place != np.maximum.reduceat(place, runs)) | (least_label < 0)
+
+    answers = order << 32 | over_runs(bucket.view(np.uint32), runs, len(order))
+    answers = np.sort(answers[over_runs(shared, runs, len(order))])
+    kept = answers >> 32
+    replies = as_binary(_records(answers.astype(np.int32), stretch[kept]), np.searchsorted(kept, starts))
+    return pa.table({"bundle": dealt["bundle"], "records": replies, "directory": dealt["directory"]}).combine_chunks()
+
+
+def _locate(bundle: pa.Table) -> pa.Table:
+    """Join adjoining stretches of one bucket into passages: per document their bucket, sketch, start and count."""
+    directories = bundle["directory"].drop_null()
+    if not len(directories):
+        raise RuntimeError("A repeated task read its documents in another order. Store them before removing repeats.")
+    directory = np.frombuffer(directories[0].as_py(), _BLOCK)
+    records = np.sort(from_binary(bundle["records"], np.dtype("<u8"))[0])
+    records = records[run_starts(records)].view(_RECORD)
+    label, stretch = records["label"], records["stretch"].astype(np.int64)
+    block, offset, count = stretch >> _BLOCK_SHIFT, stretch >> _OFFSET_SHIFT & _LAST_OFFSET, stretch & _LONGEST_STRETCH
+    bucket = np.maximum(label, COMMON_BUCKET)
+    # Within adjoining stretches, the windows counted so far and the offset advance in step.
+    firsts = run_starts(block, bucket, offset - (np.cumsum(count) - count))
+    blocks, bucket, count = directory[block[firsts]], bucket[firsts], np.add.reduceat(count, firsts)
+    sketch = np.where(bucket == COMMON_BUCKET, np.minimum.reduceat(label, firsts), count)
+    places = np.column_stack([bucket, sketch, blocks["start"] + offset[firsts], count]).astype("<i4")
+    documents = run_starts(blocks["row_key"])
+    return pa.table({"row_key": blocks["row_key"][documents], "places": as_binary(places.ravel(), 4 * documents)})
 
 
 def _cut_passages(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def passages() -> Iterator[tuple]:
-        for key, document, text, *located in _distinct_documents(batches):
+        for key, document, text, places in _distinct_documents(batches):
             units, overlap = windows.split(text), windows.length - 1
-            for bucket, sketch, start, count in zip(*(values.tolist() for values in located)):
+            for bucket, sketch, start, count in np.frombuffer(b"".join(places), "<i4").reshape(-1, 4).tolist():
                 yield bucket, sketch, document, key, start, count, windows.join(units[start : start + count + overlap])
 
     for group in gather(passages(), lambda row: len(row[-1]) + 100, 4 << 20):

@@ -3,10 +3,13 @@
 Passages are range-partitioned by bucket and cut into shards of a fixed size, so a bucket of any size
 is spread evenly. Equal windows share a bucket. Only a bucket that is cut by a shard's edge goes on
 in other shards, so only its windows need a second look, and of those only the shard's earliest.
+
+Passages that are equal byte for byte enter a shard once, for the earliest document that has them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,30 +51,45 @@ def repeated_spans(
     return notes
 
 
-def _shards(rows: Iterator[tuple], overlap: int, shard_units: int) -> Iterator[tuple[list[tuple], list[int]]]:
+def _shards(
+    rows: Iterator[tuple], overlap: int, shard_units: int
+) -> Iterator[tuple[list[tuple], list[tuple], list[int]]]:
     """Cut a partition's passages into shards, between buckets if that at most doubles a shard's size.
 
-    Each comes with its buckets that may go on elsewhere: at the partition's ends, or beyond a forced cut.
+    Each comes with the later copies of its passages, which take no room in it, and with its buckets that may
+    go on elsewhere: at the partition's ends, or beyond a forced cut.
     """
-    shard, size, cut_buckets = [], 0, None
+    earliest, copies, size, cut_buckets, last_bucket = {}, [], 0, None, None
     for row in rows:
-        bucket, count = row[0], row[4]
+        bucket, document, _, _, count, passage = row
         if cut_buckets is None:
             cut_buckets = [bucket]
-        elif size >= shard_units and (bucket != shard[-1][0] or size >= 2 * shard_units):
-            continued = [bucket] if bucket == shard[-1][0] else []
-            yield shard, cut_buckets + continued
-            shard, size, cut_buckets = [], 0, continued
-        shard.append(row)
-        size += count + overlap
-    if shard:
-        yield shard, [*cut_buckets, shard[-1][0]]
+        elif size >= shard_units and (bucket != last_bucket or size >= 2 * shard_units):
+            continued = [bucket] if bucket == last_bucket else []
+            yield list(chain.from_iterable(earliest.values())), copies, cut_buckets + continued
+            earliest, copies, size, cut_buckets = {}, [], 0, continued
+        last_bucket, held = bucket, earliest.setdefault(passage, [])
+        if not held or document == held[0][1]:
+            held.append(row)
+            size += count + overlap
+            continue
+        later = [row]
+        if document < held[0][1]:
+            earliest[passage], later = later, held
+        copies += [copy[1:5] for copy in later]
+        size += 1
+    if earliest:
+        yield list(chain.from_iterable(earliest.values())), copies, [*cut_buckets, last_bucket]
 
 
 def _match_shards(
     windows: Windows, classes: Classes, shard_units: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for shard, cut_buckets in _shards(rows_of(batches), windows.length - 1, shard_units):
+    for shard, copies, cut_buckets in _shards(rows_of(batches), windows.length - 1, shard_units):
+        if copies:
+            doc_id, key, start, count = map(np.array, zip(*copies))
+            yield _span_rows(doc_id, key, start, start + count + windows.length - 1, [None] * len(copies))
+
         *numbers, passages = zip(*shard)
         bucket, doc_id, key, start, count = map(np.array, numbers)
         units = windows.concatenate([windows.split(passage) for passage in passages])
@@ -92,15 +110,13 @@ def _match_shards(
         shift = start - (np.cumsum(count) - count)
         for first, last, window in ((firsts, lasts, [None] * len(firsts)), (undecided, undecided, contents)):
             own = passage[first]
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_id[own],
-                    "row_key": key[own],
-                    "start": first + shift[own],
-                    "end": last + shift[own] + windows.length,
-                    "window": pa.array(window, pa.binary()),
-                }
-            )
+            yield _span_rows(doc_id[own], key[own], first + shift[own], last + shift[own] + windows.length, window)
+
+
+def _span_rows(doc_id: np.ndarray, key: np.ndarray, start: np.ndarray, end: np.ndarray, window: list) -> pa.RecordBatch:
+    return pa.record_batch(
+        {"doc_id": doc_id, "row_key": key, "start": start, "end": end, "window": pa.array(window, pa.binary())}
+    )
 
 
 def maximal_spans(spans: list[list[int]] | None) -> list[tuple[int, int]]:
