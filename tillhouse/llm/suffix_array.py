@@ -8,6 +8,7 @@ from tillhouse.llm.arrays import eight_bytes_at
 POSITION_BITS = 21
 MAX_BYTES = (1 << POSITION_BITS) - 1
 _LANE = 32
+_DEEP = 16
 
 
 def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
@@ -24,7 +25,8 @@ def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
     keys = (eight_bytes_at(data).byteswap() >> np.uint64(64 - 8 * known)).view(np.int64) << POSITION_BITS | slots
     order, rank = np.empty(len(data), np.int64), np.zeros(len(data) + depth, np.int32)
     while len(slots):
-        keys.sort()
+        # Deep groups seldom split, so their keys are nearly in order already, which a merging sort exploits.
+        keys.sort(stable=known > _DEEP)
         order[slots] = suffixes = keys & MAX_BYTES
         if known == depth:
             break

@@ -23,6 +23,7 @@ from tillhouse.llm.suffix_array import common_prefixes, sort_suffixes
 
 SHARD_BYTES = 1 << 18
 MERGED_BYTES_PER_SLICE = 12 << 20
+_WINDOWS_PER_RUN = 1 << 12
 _SPAN_COLUMNS = ("doc_id", "row_key", "start", "end")
 
 
@@ -113,12 +114,18 @@ def _slice_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _later_windows(packed: pa.Table) -> pa.Table:
     contents, *columns = unpack(packed, "window", *_SPAN_COLUMNS)
     windows, documents = np.frombuffer(b"".join(contents), f"S{len(contents[0])}"), columns[0]
-    cuts = np.flatnonzero(windows[1:] < windows[:-1]) + 1
-    merged, earliest = _merge_runs(list(zip(np.split(windows, cuts), np.split(documents, cuts))))
+    merged, earliest = _merge_runs(list(_long_runs(windows, documents)))
     later = earliest[np.searchsorted(merged, windows)] < documents
     return pa.table({name: column[later] for name, column in zip(_SPAN_COLUMNS, columns)})
 
 
+def _long_runs(windows: np.ndarray, documents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Put neighbouring runs together. With many slices, a shard leaves only a window or two in each."""
+    for start in range(0, len(windows), _WINDOWS_PER_RUN):
+        order = start + np.argsort(windows[start : start + _WINDOWS_PER_RUN], kind="stable")
+        yield windows[order], documents[order]
+
+
 def _merge_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct windows of sorted runs, in order, each with the smallest document that has it."""
     if len(runs) == 1:
