@@ -136,10 +136,17 @@ def compare_builds(current: Models, proposed: Models) -> DataFrame:
 
 
 def compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], amount: str | None = None) -> DataFrame:
-    """Per key: whether its multiset of rows ``differs``, its rows on each side, and the change in an amount."""
+    """Per key: whether its multiset of rows ``differs``, its rows on each side, and the change in an amount.
+
+    Rows are compared by a 128-bit hash of all their columns, so only that is shuffled with the key and the amount.
+    """
     is_new = F.col("is_new")
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    variants = both.groupBy(*new.columns).agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
+    # The hash skips nulls, and so has to be told where they are.
+    contents = [*new.columns, *map(F.isnull, new.columns)]
+    halves = [F.xxhash64(F.lit(seed), *contents).alias(f"half_{seed}") for seed in (1, 2)]
+    carried = [name for name in new.columns if name in (*keys, amount)]
+    variants = both.groupBy(*carried, *halves).agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
     surplus = F.col("new") - F.col("old")
     return variants.groupBy(*keys).agg(
         F.bool_or(surplus != 0).alias("differs"),
