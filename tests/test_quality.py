@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import fetch, rows_of
+from tests.support import fetch, plan_of, rows_of
 from tillhouse import Models, Sources
 from tillhouse.models.snapshots import PRODUCT_HISTORY
 from tillhouse.operators.frames import small_frame
@@ -16,10 +16,10 @@ from tillhouse.quality.audit import ITEM_COUNT, NULL_PRICES, ORDER_COUNT, ORPHAN
 from tillhouse.quality.declarations import DATA_TESTS
 from tillhouse.quality.freshness import check_freshness
 from tillhouse.quality.history_audit import history_findings
-from tillhouse.quality.quarantine import RULES, quarantine_sources
+from tillhouse.quality.quarantine import RULES, _screen, quarantine_sources
 from tillhouse.quality.queries import product_history_audit, promotion_impact
 from tillhouse.quality.suite import run_data_tests
-from tillhouse.sources.schemas import CENTERS, PRODUCTS, USERS, WAREHOUSE_SOURCES
+from tillhouse.sources.schemas import CENTERS, ORDERS, PRODUCTS, USERS, WAREHOUSE_SOURCES
 from tillhouse.storage.changes import Append
 
 
@@ -135,3 +135,13 @@ def test_a_sample_is_a_stable_tenth_with_all_its_orders_and_items(spark, data_di
     fewer = sources.replacing(USERS, sources.with_undeclared(USERS).where("id < 1000").repartition(3))
     earlier = rows_of(rows_per_customer(sample_customers(fewer, str(tmp_path / "fewer"))))
     assert earlier == [row for row in drawn if row[0] < 1000]
+
+
+def test_screening_joins_rows_without_a_shuffle_and_collapses_null_keys(spark, sources_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    buyers = [(1, 1), (2, 1), (2, 1), (3, 1), (3, 2), (4, 9), (5, None), (None, 1), (None, 2)]
+    orders = small_frame(spark, buyers, "order_id bigint, user_id bigint").withColumn("status", F.lit("Shipped"))
+    screened = _screen(orders, RULES[ORDERS], sources_of(raw_users=[shop.user(1), shop.user(2)]))
+    assert "SortMergeJoin" not in plan_of(screened)
+    reasons = [(1, "kept"), (2, "kept"), (3, "conflict"), (4, "orphan"), (5, "missing_value"), (None, "conflict")]
+    assert rows_of(screened, "order_id", "reason") == reasons

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import flag_known, lookup_join
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.merge import collapse_by_key
 from tillhouse.quality.declarations import GENDERS, ORDER_STATUSES
 from tillhouse.session import in_parallel
@@ -16,6 +17,7 @@ from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import CENTERS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 from tillhouse.sources.writer import write_sources
 from tillhouse.storage.files import Folder
+from tillhouse.storage.scratch import materialize, scratch_scope
 
 KEPT = "kept"
 
@@ -68,8 +70,9 @@ def quarantine_sources(sources: Sources, location: str) -> Quarantined:
 
     def split(name: str) -> DataFrame:
         rows, key = sources.with_undeclared(name), RULES[name].key
-        faults = _publish_kept(_screen(rows, RULES[name], kept), location, name)
-        return lookup_join(rows, faults.select(key, "reason"), key)
+        with scratch_scope():
+            faults = _publish_kept(_screen(rows, RULES[name], kept), location, name)
+        return lookup_join(KeySet(faults, key).inside(rows, key), faults.select(key, "reason"), key)
 
     rejected_rows: dict[str, DataFrame] = {}
     for names in PASSES:
@@ -80,18 +83,26 @@ def quarantine_sources(sources: Sources, location: str) -> Quarantined:
 
 def _screen(rows: DataFrame, rules: Rules, kept: Sources) -> DataFrame:
     """One row per key, with the ``reason`` for rejecting it or else ``kept``."""
-    keys = collapse_by_key(rows, [rules.key])
+    keys = _one_row_per_key(rows, rules.key)
     reason = F.when(F.col("conflict"), "conflict")
     for column in rules.required:
         reason = reason.when(F.isnull(column), "missing_value")
     for column, values in rules.accepted.items():
         reason = reason.when(~F.col(column).isin(*values), "bad_value")
     for column, parent in rules.parents.items():
-        keys = flag_known(keys, kept.table(parent).select(F.col(RULES[parent].key).alias(column)), f"{column}_is_kept")
+        keys = KeySet(kept.table(parent), RULES[parent].key).flag(keys, column, f"{column}_is_kept")
         reason = reason.when(~F.col(f"{column}_is_kept"), "orphan")
     return keys.select(*rows.columns, reason.otherwise(KEPT).alias("reason"))
 
 
+def _one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Collapse each key's rows, adding ``conflict``. The keys are counted first, so a lone row is never shuffled."""
+    repeated = KeySet(materialize(rows.groupBy(key).count().where("count > 1")), key)
+    lone = repeated.outside(rows.where(F.isnotnull(key)), key).withColumn("conflict", F.lit(False))
+    others = repeated.inside(rows, key).unionByName(rows.where(F.isnull(key)))
+    return lone.unionByName(collapse_by_key(others, [key]).drop("row_count"))
+
+
 def _publish_kept(screened: DataFrame, location: str, name: str) -> DataFrame:
     """Write the screened rows, make the kept ones a source, and return the others."""
     spark, draft = screened.sparkSession, f"screened/{name}"
