@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force_page_rank, ordered, rows_of
 from tillhouse.functions.geo import great_circle_km, location
 from tillhouse.functions.money import rounded_ratio
+from tillhouse.operators import cooccurrence
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.cooccurrence import neighbour_counts, page_rank, pairs_in_baskets, repeated_pairs
 from tillhouse.operators.frames import small_frame, spine
@@ -124,6 +125,15 @@ def test_shared_baskets_are_exact_for_any_block_size(spark, block):
     assert scores == pytest.approx(brute_force_page_rank(weights, 7), rel=1e-10)
 
 
+def test_an_iteration_joins_scores_to_a_few_bounded_lists_of_links(spark, monkeypatch):
+    joined, flows = [], cooccurrence._flows
+    monkeypatch.setattr(cooccurrence, "_flows", lambda links, *others: joined.append(links) or flows(links, *others))
+    star = spark.range(1, 3_001).selectExpr("id as basket", "explode(array(0L, id)) as item")
+    expected = brute_force_page_rank({(0, item): 1 for item in range(1, 3_001)}, 1)
+    assert dict(page_rank(star, 1, 0.85).collect()) == pytest.approx(expected, rel=1e-10)
+    assert joined[0].where("item = 0").count() == 3
+
+
 def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     giant = spark.range(50_000).selectExpr("0L as basket", "id as item")
     members = giant.union(small_frame(spark, [(1, 3), (1, 4), (1, -1)], "basket bigint, item bigint"))

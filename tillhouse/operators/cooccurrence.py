@@ -6,7 +6,7 @@ The other baskets list a pair at most once each, and a wide one is cut into bloc
 pair of blocks can go to a task of its own. PageRank needs no pairs of wide baskets at all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
@@ -15,6 +15,7 @@ from tillhouse.storage.scratch import advance, materialize
 
 BLOCK_ITEMS = 100
 ITERATIONS_PER_WRITE = 5
+LINKS_PER_ROW = 1000
 
 
 def repeated_pairs(members: DataFrame, block: int = BLOCK_ITEMS) -> DataFrame:
@@ -90,7 +91,8 @@ def pairs_in_baskets(rows: DataFrame, block: int) -> DataFrame:
     return (
         tiles.agg(sides[0].alias("lefts"), sides[1].alias("rights"))
         .withColumn("left", F.explode("lefts"))
-        .withColumn("right", F.explode(F.expr("if(low = high, filter(rights, each -> each > left), rights)")))
+        .withColumn("right", F.explode("rights"))
+        .where("low < high or left < right")
         .select(F.least("left", "right").alias("one"), F.greatest("left", "right").alias("other"))
     )
 
@@ -107,12 +109,13 @@ def page_rank(members: DataFrame, iterations: int, damping: float, block: int =
     Members of a basket wider than a block exchange score through it: each pays in once, receives the
     basket's sum, and takes its own payment back out. An iteration is therefore linear in the memberships.
     """
-    links = materialize(_links(members, block))
+    links = materialize(_in_lists(_links(members, block)))
     items = links.select("item").distinct()
     payouts = None
     if not links.where("via_basket").isEmpty():
-        to_itself = items.selectExpr("item", "item as target", "false as via_basket")
-        payouts = materialize(union_all([links.where("via_basket"), to_itself]).select("item", _pool()))
+        from_basket = links.where("via_basket").selectExpr("item", "explode(targets) as target", "true as is_pooled")
+        to_itself = items.selectExpr("item", "item as target", "false as is_pooled")
+        payouts = materialize(union_all([from_basket, to_itself]))
 
     even_share = 1 / max(items.count(), 1)
     scores = written = items.withColumn("score", F.lit(even_share))
@@ -140,19 +143,23 @@ def _links(members: DataFrame, block: int) -> DataFrame:
             pooled.selectExpr("item", "item as target", "-1 as weight", "false as via_basket"),
         ]
     )
-    strengths = links.groupBy("item").agg(F.sum("strength").alias("total_strength"))
+    strengths = links.groupBy("item").agg(F.sum("strength").alias("total_strength"), F.count("*").alias("degree"))
     share = (F.col("weight") / F.col("total_strength")).alias("share")
-    return lookup_join(links, strengths, "item").select("item", "target", "via_basket", share)
+    return lookup_join(links, strengths, "item").select("item", "degree", "target", "via_basket", share)
 
 
-def _pool() -> Column:
-    return F.struct("target", "via_basket").alias("pool")
+def _in_lists(links: DataFrame) -> DataFrame:
+    """An item's ``targets`` and ``shares`` in a few bounded rows, so that an iteration sorts and joins only those."""
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / LINKS_PER_ROW))
+    lists = links.groupBy("item", "via_basket", part).agg(F.collect_list(F.struct("target", "share")).alias("links"))
+    return lists.selectExpr("item", "via_basket", "links.target as targets", "links.share as shares")
 
 
 def _flows(links: DataFrame, scores: DataFrame, payouts: DataFrame | None) -> DataFrame:
     """The amounts (``flow``) that arrive at each ``item`` in one iteration."""
-    sent = lookup_join(links, scores, "item").withColumn("flow", F.col("score") * F.col("share"))
+    each = lookup_join(links, scores, "item").select("*", F.posexplode("targets").alias("at", "target"))
+    sent = each.selectExpr("target", "via_basket", "score * shares[at] as flow")
     if payouts is None:
         return sent.selectExpr("target as item", "flow")
     pools = sent.groupBy("target", "via_basket").agg(F.sum("flow").alias("flow"))
-    return lookup_join(payouts, pools.select(_pool(), "flow"), "pool")
+    return lookup_join(payouts, pools, "target", condition=F.col("is_pooled") == F.col("via_basket"))
