@@ -1,6 +1,8 @@
 """Held-out accuracy of each model, and that none of them can see what it predicts."""
 
+import re
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
 
 import numpy
@@ -8,8 +10,8 @@ import pandas
 import pytest
 
 from tests import shop
-from tests.support import assert_matches_sql, fetch, rows_of
-from tillhouse.ml import queries
+from tests.support import assert_matches_sql, fetch, plan_of, rows_of
+from tillhouse.ml import queries, repeat_purchase
 from tillhouse.ml.features import with_held_out_sums
 from tillhouse.ml.recommendations import recommend
 from tillhouse.operators.frames import small_frame
@@ -77,6 +79,17 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, data_dir):
     assert customers.buy_probability.mean() == pytest.approx(customers.bought_again.mean(), abs=0.08)
 
 
+def test_orders_are_grouped_by_as_many_tasks_as_their_sales_need(spark, monkeypatch):
+    plans, advance = [], repeat_purchase.advance
+    monkeypatch.setattr(repeat_purchase, "advance", lambda old, rows: plans.append(plan_of(rows)) or advance(old, rows))
+    monkeypatch.setattr(repeat_purchase, "SALES_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    facts = spark.range(10 * tasks).selectExpr("1 as customer_key", "id as order_key", "date'2024-01-01' as order_date")
+    scored = repeat_purchase.repeat_purchase(facts, date(2024, 10, 1), 92)
+    assert rows_of(scored, "past_orders", "bought_again") == [(10 * tasks, False)]
+    assert re.search(rf"hashpartitioning\(.*order_key#\w+, {tasks}\)", plans[0])
+
+
 @pytest.mark.parametrize("scale", ["0.001", "0.01"])
 def test_segments_are_tight_and_numbered_by_spend(spark, data_dir, scale):
     segmented = queries.customer_value_segments(spark, data_dir(scale))

@@ -1,12 +1,15 @@
 """Which existing customers will buy again soon."""
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.ml.features import fit_probability
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import advance, materialize
+
+SALES_PER_TASK = 250_000
 
 
 def repeat_purchase(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -17,8 +20,12 @@ def repeat_purchase(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     """
     rehearsal = cutoff - timedelta(days=horizon_days)
     days_ago = F.datediff("cutoff", "order_date")
+    dated = facts.dropna(subset=["customer_key", "order_date"])
+    sales = materialize(dated.select("customer_key", "order_key", "order_date"))
+    # A task holds all of its orders in memory, so the number of tasks follows the number of sales.
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, ceil(sales.count() / SALES_PER_TASK))
     orders = (
-        facts.dropna(subset=["customer_key", "order_date"])
+        sales.repartition(tasks, "customer_key", "order_key")
         .withColumn("cutoff", F.explode(F.lit([rehearsal, cutoff])))
         .groupBy("cutoff", "customer_key", "order_key")
         .agg(
@@ -26,7 +33,8 @@ def repeat_purchase(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFr
             F.bool_or(days_ago.between(1 - horizon_days, 0)).alias("in_horizon"),
         )
     )
-    habits = materialize(
+    habits = advance(
+        sales,
         orders.groupBy("cutoff", "customer_key")
         .agg(
             F.count("days_ago").alias("past_orders"),
@@ -36,7 +44,7 @@ def repeat_purchase(facts: DataFrame, cutoff: date, horizon_days: int) -> DataFr
             F.max("days_ago").alias("tenure_days"),
             F.bool_or("in_horizon").alias("bought_again"),
         )
-        .where("past_orders > 0")
+        .where("past_orders > 0"),
     )
     probability = fit_probability(habits.where(F.col("cutoff") == rehearsal), _features(), F.col("bought_again"))
     scored = habits.where(F.col("cutoff") == cutoff)
