@@ -6,9 +6,10 @@ symbol's name is a hash of what it replaces, and its side is a bit of its name.
 give the same names without exchanging a dictionary, and the rounds need no shuffle between them.
 
 Equal windows are parsed alike wherever they stand, except for a symbol or so at each end per round.
-What is left without those is the window's interior. Spark shuffles the name of each window's
-highest interior that is still long enough to be rare. Shared names reveal the candidate passages
-(:mod:`.passages`), which are then verified with names that cannot collide (:mod:`.shards`).
+What is left without those is the window's interior. Each part of a window is named by its highest
+interior that is still long enough to be rare, and Spark shuffles the least of these names, which
+neighbouring windows mostly share. Shared names reveal the candidate passages (:mod:`.passages`),
+which are then verified with names that cannot collide (:mod:`.shards`).
 """
 
 import re
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from tillhouse.llm.arrays import MULTIPLIERS, scramble
 from tillhouse.llm.documents import apply_notes, unused_name, utf8, with_fields
@@ -69,8 +70,18 @@ def _without(text: bytes, spans: list[tuple[int, int]], keep_spacing: bool) -> t
 
 
 def interior_names(window: int, words: Sequence[bytes]) -> np.ndarray:
-    """For each window, a name of its interior symbols in the last round at which they cover over a third of it."""
-    symbols = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    """For each window, the least interior name among its parts of three quarters its length."""
+    names = _highest_interiors(window - window // 4, window // 3, words)
+    covered, parts = 1, window // 4 + 1
+    while covered < parts:
+        step = min(covered, parts - covered)
+        names, covered = np.minimum(names[:-step], names[step:]), covered + step
+    return names
+
+
+def _highest_interiors(window: int, too_few: int, words: Sequence[bytes]) -> np.ndarray:
+    """For each window, a name of its interior symbols in the last round at which they cover over ``too_few`` words."""
+    symbols = np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<u8")
     edges = np.arange(len(words) + 1)  # The word at which each symbol starts.
     windows = np.arange(len(words) - window + 1)
     first, last, names = windows, windows + window - 1, np.empty(len(windows), np.uint64)
@@ -80,7 +91,7 @@ def interior_names(window: int, words: Sequence[bytes]) -> np.ndarray:
         parent, edges = np.cumsum(opens) - 1, edges[np.flatnonzero(np.append(opens, True))]
         # An end symbol that could join something outside the window is no longer part of its interior.
         new_first, new_last = (parent + leans_left)[first], (parent - leans_right)[last]
-        is_long = edges[new_last + 1] - edges[new_first] > window // 3
+        is_long = edges[new_last + 1] - edges[new_first] > too_few
         going, done = np.flatnonzero(is_long), np.flatnonzero(~is_long)
         if len(done):
             names[windows[done]] = _name_sequences(symbols, first[done], last[done])
