@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.merge import collapse_by_key
 from tillhouse.quality.declarations import GENDERS, ORDER_STATUSES
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, table_codec
 from tillhouse.sources.reader import Sources
 from tillhouse.sources.schemas import CENTERS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
 from tillhouse.sources.writer import write_sources
@@ -106,7 +106,7 @@ def _one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
 def _publish_kept(screened: DataFrame, location: str, name: str) -> DataFrame:
     """Write the screened rows, make the kept ones a source, and return the others."""
     spark, draft = screened.sparkSession, f"screened/{name}"
-    screened.write.parquet(f"{location}/{draft}", partitionBy="reason")
+    screened.write.parquet(f"{location}/{draft}", partitionBy="reason", compression=table_codec(spark))
     folder = Folder(spark, location)
     if folder.exists(f"{draft}/reason={KEPT}"):
         folder.publish(f"{draft}/reason={KEPT}", f"{KEPT}/{name}.parquet")
