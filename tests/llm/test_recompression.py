@@ -1,10 +1,17 @@
 """The names that recompression gives to windows. The text is made up for the test."""
 
 import random
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import prose
 from tillhouse.llm.arrays import run_starts
-from tillhouse.llm.recompression import interior_names
+from tillhouse.llm.passages import Windows, _deal_anchors
+from tillhouse.llm.recompression import _exact_names, interior_names
+from tillhouse.llm.shards import _match_shards
 
 
 def test_neighbouring_windows_mostly_share_a_name_that_distant_ones_lack():
@@ -12,3 +19,35 @@ def test_neighbouring_windows_mostly_share_a_name_that_distant_ones_lack():
     stretches = len(run_starts(names))
     assert len(names) == 20_000 - 12 and stretches < 0.4 * len(names)
     assert len(set(names.tolist())) > 0.95 * stretches
+
+
+def test_naming_and_matching_hold_no_python_object_per_word():
+    text, held = prose(random.Random(1), 50_000).encode(), []
+
+    def watched(name):
+        def naming(words):
+            held.append(sys.getallocatedblocks())
+            return name(13, words)
+
+        return naming
+
+    def work():
+        texts = pa.record_batch({"row_key": [1], "text": [text]})
+        place = {"bucket": [1, 2, 3], "doc_id": [1] * 3, "row_key": [1] * 3, "start": [0] * 3}
+        passages = {"count": [1, 50_000 - 12, 1], "passage": [b"a " * 12 + b"a", text, b"b " * 12 + b"b"]}
+        list(_deal_anchors(Windows(13, True), watched(interior_names), 4, [texts]))
+        list(_match_shards(Windows(13, True), watched(_exact_names), 1 << 17, [pa.record_batch(place | passages)]))
+
+    work()  # The first call also imports modules.
+    held[:] = [sys.getallocatedblocks()]
+    work()
+    assert len(held) > 2 and max(held) - held[0] < 5_000
+
+
+@pytest.mark.parametrize("window", [1, 2, 13, 60])
+@pytest.mark.parametrize("vocabulary", [2, 500])
+def test_every_window_of_a_long_text_is_named_as_it_is_alone(window, vocabulary):
+    words = [b"%d" % number for number in random.Random(2).choices(range(vocabulary), k=400)]
+    words[200:200] = [b"ha"] * 70
+    alone = [interior_names(window, words[at : at + window]).item() for at in range(len(words) - window + 1)]
+    assert interior_names(window, words).tolist() == alone

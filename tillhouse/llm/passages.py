@@ -15,7 +15,7 @@ Texts are cut into blocks, and a task takes its blocks in bundles. A stretch of
 as eight bytes, which place it within its bundle. Whose blocks those are is said once, in the bundle's directory.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
@@ -29,6 +29,7 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.llm.arrays import as_binary, from_binary, gather, over_runs, rows_of, run_starts, scramble
 from tillhouse.llm.documents import doc_id, row_key, utf8
 from tillhouse.llm.execution import by_slice, prepare, settle, slices_for
+from tillhouse.llm.words import Words, split_words
 from tillhouse.storage.scratch import release
 
 COMMON_BUCKET = -1
@@ -57,7 +58,8 @@ _PASSAGES = pa.schema(
     }
 )
 
-Anchors = Callable[[Sequence], np.ndarray]
+Units = bytes | Words
+Anchors = Callable[[Units], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -76,14 +78,16 @@ class Windows:
         """Texts are worked on in blocks of so many windows, which bounds a passage however long the text."""
         return 512 if self.of_words else 4096
 
-    def split(self, text: bytes) -> Sequence:
-        return text.split() if self.of_words else text
+    def split(self, texts: Iterable[bytes]) -> Iterable[Units]:
+        return split_words(texts) if self.of_words else texts
 
-    def join(self, units: Sequence) -> bytes:
-        return b" ".join(units) if self.of_words else units
+    def passage(self, units: Units, start: int, count: int) -> bytes:
+        """The text of ``count`` windows from unit ``start``. Equal units give equal texts."""
+        end = start + count + self.length - 1
+        return units.phrase(start, end) if self.of_words else units[start:end]
 
-    def concatenate(self, parts: Sequence[Sequence]) -> Sequence:
-        return list(chain.from_iterable(parts)) if self.of_words else b"".join(parts)
+    def concatenate(self, passages: Sequence[bytes]) -> Units:
+        return Words.of(passages) if self.of_words else b"".join(passages)
 
 
 def shared_passages(documents: DataFrame, windows: Windows, anchors: Anchors) -> DataFrame:
@@ -115,23 +119,28 @@ def shared_passages(documents: DataFrame, windows: Windows, anchors: Anchors) ->
     return passages
 
 
-def _distinct_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of each batch, whose first column is the row key, without repeats."""
+def _distinct_documents(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Units]]:
+    """The rows of each batch, whose first column is the row key, without repeats and with the units of their text."""
     for batch in batches:
-        yield from {row[0]: row for row in rows_of([batch])}.values()
+        rows, text = {row[0]: row for row in rows_of([batch])}.values(), batch.schema.get_field_index("text")
+        yield from zip(rows, windows.split(row[text] for row in rows))
 
 
-def _blocks(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Sequence]]:
-    for key, text in _distinct_documents(batches):
-        units = windows.split(text)
-        for start in range(0, len(units) - windows.length + 1, windows.per_block):
-            yield key, start, units[start : start + windows.per_block + windows.length - 1]
+def _blocks(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
+    """Each block's row key, first unit, number of units and text."""
+    overlap = windows.length - 1
+    for (key, _), units in _distinct_documents(windows, batches):
+        total = len(units) - overlap
+        for start in range(0, total, windows.per_block):
+            count = min(windows.per_block, total - start)
+            yield key, start, count + overlap, windows.passage(units, start, count)
 
 
-def _stretches(parts: list[Sequence], first_block: int, windows: Windows, anchors: Anchors) -> tuple[np.ndarray, ...]:
+def _stretches(blocks: list[tuple], first_block: int, windows: Windows, anchors: Anchors) -> tuple[np.ndarray, ...]:
     """The anchor and the stretch of each run of windows that share an anchor, in consecutive blocks of a bundle."""
+    _, _, sizes, parts = zip(*blocks)
     anchor = anchors(windows.concatenate(parts))
-    edges = np.cumsum([0, *map(len, parts)])
+    edges = np.cumsum([0, *sizes])
     beyond = edges[1:] - windows.length + 1
     opens = np.ones(len(anchor) + 1, bool)
     np.not_equal(anchor[1:], anchor[:-1], out=opens[1:-1])
@@ -152,8 +161,8 @@ def _bundles(windows: Windows, anchors: Anchors, batches: Iterator[pa.RecordBatc
     blocks = _blocks(windows, batches)
     for first in blocks:
         bundle, directory, found = chain([first], islice(blocks, _BLOCKS_PER_BUNDLE - 1)), [], []
-        for chunk in gather(bundle, lambda block: len(block[2]), _UNITS_AT_ONCE):
-            found.append(_stretches([block[2] for block in chunk], len(directory), windows, anchors))
+        for chunk in gather(bundle, lambda block: block[2], _UNITS_AT_ONCE):
+            found.append(_stretches(chunk, len(directory), windows, anchors))
             directory += [block[:2] for block in chunk]
         yield np.array(directory, _BLOCK), *map(np.concatenate, zip(*found))
 
@@ -259,10 +268,9 @@ def _locate(bundle: pa.Table) -> pa.Table:
 
 def _cut_passages(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def passages() -> Iterator[tuple]:
-        for key, document, text, places in _distinct_documents(batches):
-            units, overlap = windows.split(text), windows.length - 1
+        for (key, document, _, places), units in _distinct_documents(windows, batches):
             for bucket, sketch, start, count in np.frombuffer(b"".join(places), "<i4").reshape(-1, 4).tolist():
-                yield bucket, sketch, document, key, start, count, windows.join(units[start : start + count + overlap])
+                yield bucket, sketch, document, key, start, count, windows.passage(units, start, count)
 
     for group in gather(passages(), lambda row: len(row[-1]) + 100, 4 << 20):
         yield pa.record_batch(list(zip(*group)), schema=_PASSAGES)

@@ -1,6 +1,6 @@
 """Removing the word sequences that an earlier document already holds, found by recompression.
 
-Rounds alternately replace each run of one symbol, and each pair of a left and a right symbol, by a
+A round replaces each run of one symbol, and then each pair of a left and a right symbol, by a
 new symbol (Jeż, "Recompression: A Simple and Powerful Technique for Word Equations", 2016). A
 symbol's name is a hash of what it replaces, and its side is a bit of its name. All tasks therefore
 give the same names without exchanging a dictionary, and the rounds need no shuffle between them.
@@ -9,24 +9,24 @@ Equal windows are parsed alike wherever they stand, except for a symbol or so at
 What is left without those is the window's interior. Each part of a window is named by its highest
 interior that is still long enough to be rare, and Spark shuffles the least of these names, which
 neighbouring windows mostly share. Shared names reveal the candidate passages (:mod:`.passages`),
-which are then verified with names that cannot collide (:mod:`.shards`).
+whose windows are then compared byte for byte (:mod:`.shards`).
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
 
-from tillhouse.llm.arrays import MULTIPLIERS, scramble
+from tillhouse.llm.arrays import MULTIPLIERS, over_runs, run_starts
 from tillhouse.llm.documents import apply_notes, unused_name, utf8, with_fields
 from tillhouse.llm.passages import Windows, shared_passages
 from tillhouse.llm.shards import SPANS, SPANS_TYPE, maximal_spans, parts_between, repeated_spans
+from tillhouse.llm.words import Words, split_words
 from tillhouse.operators.joins import lookup_join
 
 _SPACED_WORDS = re.compile(rb"(?:\A\s*)?\S+\s*")
@@ -50,8 +50,9 @@ def remove_repeated_words(
 
     @F.arrow_udf(f"n_words long, removed_spans {SPANS}, kept_text binary")
     def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        removed = [maximal_spans(found) for found in spans.to_pylist()]
-        cut = [_without(text, gone, keep_spacing) for text, gone in zip(texts.to_pylist(), removed)]
+        removed = [maximal_spans(found) for found in _span_lists(spans)]
+        contents = texts.to_numpy(zero_copy_only=False)
+        cut = list(map(_cut_spaced, contents, removed) if keep_spacing else map(_cut, split_words(contents), removed))
         sizes, kept = (pa.array([row[at] for row in cut], kind) for at, kind in enumerate((pa.int64(), pa.binary())))
         columns = [sizes, pa.array(removed, SPANS_TYPE), kept]
         return pa.StructArray.from_arrays(columns, ["n_words", "removed_spans", "kept_text"])
@@ -62,16 +63,30 @@ def remove_repeated_words(
     return result.withColumn("kept_text", F.col("kept_text").cast("string")).drop(found)
 
 
-def _without(text: bytes, spans: list[tuple[int, int]], keep_spacing: bool) -> tuple[int, bytes]:
-    if keep_spacing and not spans:
+def _span_lists(spans: pa.Array) -> Iterator[list[list[int]]]:
+    """Each row's spans, and none for a null. Going through numpy spares an Arrow object per number."""
+    found = iter(spans.flatten().flatten().to_numpy().reshape(-1, 2).tolist())
+    return (list(islice(found, size)) for size in spans.value_lengths().fill_null(0).to_numpy().tolist())
+
+
+def _cut(words: Words, spans: list[tuple[int, int]]) -> tuple[int, bytes]:
+    """The number of words, and those outside the spans, joined by one space."""
+    kept = parts_between(range(len(words)), spans)
+    return len(words), b" ".join([words.phrase(part.start, part.stop) for part in kept if part])
+
+
+def _cut_spaced(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, bytes]:
+    """Like :func:`_cut`, but each word keeps the white space after it."""
+    if not spans:
         return len(text.split()), text
-    words, separator = (_SPACED_WORDS.findall(text), b"") if keep_spacing else (text.split(), b" ")
-    return len(words), separator.join(chain.from_iterable(parts_between(words, spans)) if spans else words)
+    words = _SPACED_WORDS.findall(text)
+    return len(words), b"".join(chain.from_iterable(parts_between(words, spans)))
 
 
-def interior_names(window: int, words: Sequence[bytes]) -> np.ndarray:
+def interior_names(window: int, words: Words | Sequence[bytes]) -> np.ndarray:
     """For each window, the least interior name among its parts of three quarters its length."""
-    names = _highest_interiors(window - window // 4, window // 3, words)
+    symbols = (words if isinstance(words, Words) else Words.of(words)).hashes()
+    names = _highest_interiors(window - window // 4, window // 3, symbols)
     covered, parts = 1, window // 4 + 1
     while covered < parts:
         step = min(covered, parts - covered)
@@ -79,57 +94,107 @@ def interior_names(window: int, words: Sequence[bytes]) -> np.ndarray:
     return names
 
 
-def _highest_interiors(window: int, too_few: int, words: Sequence[bytes]) -> np.ndarray:
+def _highest_interiors(window: int, too_few: int, symbols: np.ndarray) -> np.ndarray:
     """For each window, a name of its interior symbols in the last round at which they cover over ``too_few`` words."""
-    symbols = np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<u8")
-    edges = np.arange(len(words) + 1)  # The word at which each symbol starts.
-    windows = np.arange(len(words) - window + 1)
-    first, last, names = windows, windows + window - 1, np.empty(len(windows), np.uint64)
+    edges = np.arange(len(symbols) + 1)  # The word at which each symbol starts.
+    windows = np.arange(len(symbols) - window + 1)
+    first, last, names = windows, windows + (window - 1), np.empty(len(windows), np.uint64)
     for level in count():
-        compress = _compress_pairs if level % 2 else _compress_runs
-        higher, opens, leans_left, leans_right = compress(symbols, level)
-        parent, edges = np.cumsum(opens) - 1, edges[np.flatnonzero(np.append(opens, True))]
-        # An end symbol that could join something outside the window is no longer part of its interior.
-        new_first, new_last = (parent + leans_left)[first], (parent - leans_right)[last]
-        is_long = edges[new_last + 1] - edges[new_first] > too_few
+        runs, run_edges, new_first, beyond = _compress_runs(symbols, level, first, last)
+        higher, pair_edges, new_first, beyond = _compress_pairs(runs, level, new_first, beyond - 1)
+        edges = edges[run_edges[pair_edges]]
+        is_long = edges[beyond] - edges[new_first] > too_few
         going, done = np.flatnonzero(is_long), np.flatnonzero(~is_long)
         if len(done):
             names[windows[done]] = _name_sequences(symbols, first[done], last[done])
         if not len(going):
             return names
-        symbols, windows, first, last = higher, windows[going], new_first[going], new_last[going]
+        symbols, windows, first, last = higher, windows[going], new_first[going], beyond[going] - 1
+        if packed := _end_to_end(first, last, len(symbols)):
+            kept, first, last = packed
+            symbols, edges = symbols[kept], np.cumulative_sum(edges[1:][kept] - edges[kept], include_initial=True)
 
 
-def _compress_runs(symbols: np.ndarray, level: int) -> tuple:
-    """The next symbols, where each begins, and whether a symbol could join its left or its right neighbour."""
-    opens = np.append(True, symbols[1:] != symbols[:-1])
-    starts = np.flatnonzero(opens)
-    repeats = (np.diff(starts, append=len(symbols)) - 1).astype(np.uint64)
-    return symbols[starts] + repeats * (MULTIPLIERS[0] + np.uint64(2 * level)), opens, True, True
+def _end_to_end(first: np.ndarray, last: np.ndarray, symbols: int) -> tuple | None:
+    """The places of the interiors' symbols, and each one's first and last among those. None if that saves no work.
+
+    No later name of an interior depends on a symbol outside it.
+    """
+    sizes = last - first + 1
+    if sizes.sum() >= symbols:
+        return None
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + np.repeat(last + 1 - ends, sizes), ends - sizes, ends - 1
 
 
-def _compress_pairs(symbols: np.ndarray, level: int) -> tuple:
-    """Like :func:`_compress_runs`, for each left symbol that is followed by a right one."""
-    is_right = (symbols & np.uint64(1 << level % 64)) != 0
-    opens = np.append(True, is_right[:-1] | ~is_right[1:])
-    lefts, renamed = np.flatnonzero(~opens) - 1, symbols.copy()
-    renamed[lefts] = _name_pairs(symbols[lefts], symbols[lefts + 1])
-    return renamed[np.flatnonzero(opens)], opens, is_right, ~is_right
+def _compress_runs(symbols: np.ndarray, level: int, first: np.ndarray, last: np.ndarray) -> tuple:
+    """The next symbols, their edges among these, and the half-open range of them that is left of each interior.
+
+    An end symbol that could join something outside the window is no longer part of its interior.
+    """
+    opens = np.ones(len(symbols) + 1, bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=opens[1:-1])
+    starts, begun, repeats = np.flatnonzero(opens), opens.astype(np.intp).cumsum(), np.flatnonzero(~opens)
+    higher = symbols[starts[:-1]]
+    np.add.at(higher, begun[repeats] - 1, MULTIPLIERS[0] + np.uint64(2 * level))
+    return higher, starts, begun[first], begun[last] - 1
+
+
+def _compress_pairs(symbols: np.ndarray, level: int, first: np.ndarray, last: np.ndarray) -> tuple:
+    """Like :func:`_compress_runs`, for each left symbol that is followed by a right one. Empty ranges stay empty."""
+    is_left = (symbols & np.uint64(1 << level % 64)) == 0
+    opens = np.ones(len(symbols) + 1, bool)
+    np.less_equal(is_left[:-1], is_left[1:], out=opens[1:-1])
+    starts, lefts = np.flatnonzero(opens), np.flatnonzero(~opens[1:])
+    higher = symbols[starts[:-1]]
+    higher[lefts - np.arange(len(lefts))] = _name_pairs(symbols[lefts], symbols[1:][lefts])
+    # A new symbol begins before each left symbol and after each right one, whatever their neighbours are.
+    certain_edge = opens[:-1].astype(np.intp).cumsum() - is_left
+    return higher, starts, certain_edge.take(first, mode="clip"), certain_edge.take(last, mode="clip")
 
 
 def _name_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return scramble(left * MULTIPLIERS[0] + right)
+    mixed = left * MULTIPLIERS[0]
+    mixed += right
+    mixed *= MULTIPLIERS[1]
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
 def _name_sequences(symbols: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Name the symbols from ``first`` through ``last`` by the first one and the pairs of neighbours."""
-    pairs = np.cumulative_sum(_name_pairs(symbols[:-1], symbols[1:]), include_initial=True)
+    if packed := _end_to_end(first, last, len(symbols)):
+        kept, first, last = packed
+        symbols = symbols[kept]
+    pairs = np.zeros(len(symbols), np.uint64)
+    np.cumsum((symbols[:-1] >> np.uint64(1)) * symbols[1:], out=pairs[1:])
     return symbols[first] + pairs[last] - pairs[first]
 
 
-def _exact_names(window: int, words: Sequence[bytes]) -> np.ndarray:
-    """Number a shard's windows through dictionaries: first its words, then ever longer pairs of names."""
-    names, covered = pa.array(words, pa.large_binary()).dictionary_encode().indices.to_numpy(), 1
+def _exact_names(window: int, words: Words) -> np.ndarray:
+    """Number a shard's windows by the first place of each. Hashes propose that place, and the bytes confirm it."""
+    hashes, covered = words.hashes(), 1
+    while covered < window:
+        step = min(covered, window - covered)
+        hashes, covered = _name_pairs(hashes[:-step], hashes[step:]), covered + step
+    places, bits = np.arange(len(hashes)), len(hashes).bit_length()
+    keyed = np.sort(hashes.view(np.int64) >> bits << bits | places)
+    order, classes, names = keyed & (1 << bits) - 1, run_starts(keyed >> bits), np.empty_like(places)
+    names[order] = over_runs(order[classes], classes, len(order))
+
+    # Consecutive windows that lie equally far from their first places are confirmed as one passage.
+    distance = places - names
+    starts = run_starts(distance)
+    runs = np.column_stack([starts, np.append(starts[1:], len(places)) + window - 1, distance[starts]])
+    for start, end, back in runs[distance[starts] > 0].tolist():
+        if words.phrase(start, end) != words.phrase(start - back, end - back):
+            return _dictionary_names(window, words)
+    return names
+
+
+def _dictionary_names(window: int, words: Words) -> np.ndarray:
+    """Number the windows of a shard in which hashes collide: first its words, then ever longer pairs of names."""
+    names, covered = words.to_arrow().dictionary_encode().indices.to_numpy(), 1
     while covered < window:
         step = min(covered, window - covered)
         pairs = names[:-step].astype(np.int64) * len(words) + names[step:]

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import rows_of, run_starts
 from tillhouse.llm.execution import settle
-from tillhouse.llm.passages import Windows
+from tillhouse.llm.passages import Units, Windows
 from tillhouse.storage.scratch import release
 
 SPAN_ROWS = "doc_id long, row_key long, start long, end long"
 SPANS = "array<struct<start: long, end: long>>"
 SPANS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-Classes = Callable[[Sequence], np.ndarray]
+Classes = Callable[[Units], np.ndarray]
 
 
 def repeated_spans(
@@ -92,7 +92,7 @@ def _match_shards(
 
         *numbers, passages = zip(*shard)
         bucket, doc_id, key, start, count = map(np.array, numbers)
-        units = windows.concatenate([windows.split(passage) for passage in passages])
+        units = windows.concatenate(passages)
 
         passage = np.repeat(np.arange(len(shard)), count)
         position = np.arange(len(passage)) + passage * (windows.length - 1)
@@ -105,7 +105,7 @@ def _match_shards(
         firsts, lasts = runs[repeated[runs]], np.append(runs[1:], len(passage))[repeated[runs]] - 1
         undecided = np.flatnonzero(np.isin(bucket, cut_buckets)[passage] & ~repeated)
         undecided = undecided[np.argsort(window_class[undecided])]
-        contents = [windows.join(units[at : at + windows.length]) for at in position[undecided].tolist()]
+        contents = [windows.passage(units, at, 1) for at in position[undecided].tolist()]
 
         shift = start - (np.cumsum(count) - count)
         for first, last, window in ((firsts, lasts, [None] * len(firsts)), (undecided, undecided, contents)):
